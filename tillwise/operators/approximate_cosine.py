@@ -1,0 +1,140 @@
+"""Good neighbours at a cost that grows with the entries instead of with the pairs.
+
+Only the choice of neighbours is approximate; every similarity returned is the exact cosine. Vectors
+that a method cannot serve are handed to the exact search. Input and output are as in ``cosine``.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.numbers import bucket, highest_first
+from tillwise.operators import cosine, kernels
+from tillwise.operators.joins import lookup
+from tillwise.operators.ranking import top_per_group
+from tillwise.sources.scratch import materialize
+
+MAIN_AXES = 4
+LEADERS_PER_NEIGHBOUR = 3
+SHORTLIST_PER_NEIGHBOUR = 2
+
+SORTINGS = 6
+BLOCK_SIZE = 128
+VECTORS_PER_GROUP = 4096
+LONGEST_PACKED_VECTOR = 4096
+
+
+def nearest_by_main_axes(entries: DataFrame, top_n: int, main_axes: int = MAIN_AXES) -> DataFrame:
+    """Search where a vector's weight lies. Suits vectors of any length, such as products over their buyers.
+
+    A high cosine needs an axis on which both vectors are strong. So each vector looks at the
+    strongest vectors on its own main axes, and the most promising of those are scored in full.
+    A vector whose list comes out short although it has further axes is searched exactly.
+    """
+    weighted = materialize(_unit_weights(entries))
+    probes = top_per_group(weighted, ["vector"], [-F.col("weight"), "axis"], main_axes, "rank").drop("rank")
+    leaders = top_per_group(weighted, ["axis"], [-F.col("weight"), "vector"], LEADERS_PER_NEIGHBOUR * top_n, "rank")
+    promises = (
+        lookup(probes, _as_neighbours(leaders), ["axis"], spread_by=["vector"], how="inner")
+        .where(F.col("vector") != F.col("neighbour"))
+        .groupBy("vector", "size", "neighbour", "neighbour_size")
+        .agg(F.sum(F.col("weight") * F.col("neighbour_weight")).alias("promise"))
+    )
+    order = [highest_first("promise"), "neighbour"]
+    shortlist = materialize(top_per_group(promises, ["vector"], order, SHORTLIST_PER_NEIGHBOUR * top_n, "rank"))
+    found = cosine.best_neighbours(_full_cosines(shortlist, weighted), top_n)
+
+    has_more_axes = weighted.where(F.col("size") > main_axes).select("vector").distinct()
+    underserved = has_more_axes.join(shortlist.where(F.col("rank") == top_n), "vector", "left_anti")
+    if underserved.isEmpty():
+        return found
+    return found.join(underserved, "vector", "left_anti").unionByName(cosine.nearest(entries, top_n, underserved))
+
+
+def nearest_by_signatures(entries: DataFrame, top_n: int, sortings: int = SORTINGS) -> DataFrame:
+    """Sorting LSH. Suits very many short vectors, such as customers over their products.
+
+    Each vector picks two of its axes by weighted MinHash, so similar vectors tend to pick alike.
+    Sorted by their picks, the vectors are cut into small blocks and compared exactly within each.
+    A pick that very many share just fills more blocks; nobody is left out. This is repeated with
+    other hashes. Vectors too long for one row are compared exactly with everyone, both ways.
+    """
+    sizes = materialize(_sizes(entries))
+    is_long = F.col("size") > LONGEST_PACKED_VECTOR
+    count, long_count = sizes.agg(F.count("*"), F.count_if(is_long)).first()
+
+    members = F.collect_list(F.struct(F.xxhash64("axis").alias("axis"), "weight"))
+    picks = [F.struct(_pick(2 * n).alias("first_pick"), _pick(2 * n + 1).alias("second_pick")) for n in range(sortings)]
+    vectors = materialize(
+        _unit_weights(entries, sizes)
+        .where(~is_long)
+        .groupBy("vector")
+        .agg(members["axis"].alias("axes"), members["weight"].alias("weights"), F.array(*picks).alias("picks"))
+    )
+    signed = vectors.select("*", F.posexplode("picks").alias("sorting", "pick"))
+    signed = signed.select("vector", "axes", "weights", "sorting", "pick.*")
+    crowds = signed.groupBy("sorting", "first_pick").agg(F.ceil(F.count("*") / VECTORS_PER_GROUP).alias("parts"))
+    part = F.pmod(F.xxhash64("vector", "sorting"), F.col("parts"))
+    group = bucket(max(1, math.ceil(count / VECTORS_PER_GROUP)), "first_pick", part)
+    compare, block_size = kernels.block_neighbours, BLOCK_SIZE
+    found = (
+        lookup(signed, crowds, ["sorting", "first_pick"], spread_by=["vector"], how="inner")
+        .withColumn("group", group)
+        .groupBy("sorting", "group")
+        .applyInArrow(lambda rows: compare(rows, block_size, top_n), cosine.similarity_schema(entries))
+    )
+    if long_count:
+        exact = materialize(cosine.against_all(entries, sizes.where(is_long)))
+        found = found.union(exact).union(exact.select("neighbour", "vector", "similarity"))
+    distinct = found.groupBy("vector", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return cosine.best_neighbours(cosine.at_most_one(distinct), top_n)
+
+
+def _sizes(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("vector").agg(cosine.length(), F.count("*").alias("size"))
+
+
+def _unit_weights(entries: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    sized = lookup(entries, _sizes(entries) if sizes is None else sizes, ["vector"], spread_by=["axis"], how="inner")
+    return sized.select("vector", "axis", (F.col("amount") / F.col("length")).alias("weight"), "size")
+
+
+def _as_neighbours(weighted: DataFrame) -> DataFrame:
+    return weighted.select(
+        F.col("vector").alias("neighbour"),
+        "axis",
+        F.col("weight").alias("neighbour_weight"),
+        F.col("size").alias("neighbour_size"),
+    )
+
+
+def _full_cosines(pairs: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Exact cosines of given pairs: walk along the shorter vector and look its axes up in the longer."""
+    swap = F.col("neighbour_size") < F.col("size")
+    oriented = pairs.select(
+        F.when(swap, F.col("neighbour")).otherwise(F.col("vector")).alias("vector"),
+        F.when(swap, F.col("vector")).otherwise(F.col("neighbour")).alias("neighbour"),
+        swap.alias("swapped"),
+    )
+    sums = (
+        lookup(weighted, oriented, ["vector"], spread_by=["axis"], how="inner")
+        .join(_as_neighbours(weighted), ["neighbour", "axis"])
+        .groupBy("vector", "neighbour", "swapped")
+        .agg(F.sum(F.col("weight") * F.col("neighbour_weight")).alias("similarity"))
+    )
+    swap = F.col("swapped")
+    return cosine.at_most_one(sums).select(
+        F.when(swap, F.col("neighbour")).otherwise(F.col("vector")).alias("vector"),
+        F.when(swap, F.col("vector")).otherwise(F.col("neighbour")).alias("neighbour"),
+        "similarity",
+    )
+
+
+def _pick(draw: int) -> Column:
+    """An aggregate that picks an axis with a chance of its squared weight, by a race that all vectors share."""
+    axis = F.xxhash64("axis", F.lit(draw))
+    uniform = (F.shiftrightunsigned(axis, 11) + 1) / 2.0**53
+    return F.min_by(axis, -F.log(uniform) / (F.col("weight") * F.col("weight")))
