@@ -14,7 +14,10 @@ LIST_SEPARATOR = "|"
 
 def strip(text: Column | str) -> Column:
     """Remove white space at both ends. Unlike ``trim`` this covers tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Searching the list is slow, and most texts begin and end with a visible ASCII character.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def joined(codes: Column | str) -> Column:

@@ -34,7 +34,8 @@ def nearest_by_main_axes(entries: DataFrame, top_n: int, main_axes: int = MAIN_A
     strongest vectors on its own main axes, and the most promising of those are scored in full.
     A vector whose list comes out short although it has further axes is searched exactly.
     """
-    weighted = materialize(_unit_weights(entries))
+    sizes = materialize(cosine.vector_sizes(entries))
+    weighted = cosine.unit_weights(entries, sizes)
     probes = top_per_group(weighted, ["vector"], [-F.col("weight"), "axis"], main_axes, "rank").drop("rank")
     leaders = top_per_group(weighted, ["axis"], [-F.col("weight"), "vector"], LEADERS_PER_NEIGHBOUR * top_n, "rank")
     promises = (
@@ -47,7 +48,7 @@ def nearest_by_main_axes(entries: DataFrame, top_n: int, main_axes: int = MAIN_A
     shortlist = materialize(top_per_group(promises, ["vector"], order, SHORTLIST_PER_NEIGHBOUR * top_n, "rank"))
     found = cosine.best_neighbours(_full_cosines(shortlist, weighted), top_n)
 
-    has_more_axes = weighted.where(F.col("size") > main_axes).select("vector").distinct()
+    has_more_axes = sizes.where(F.col("size") > main_axes).select("vector")
     underserved = has_more_axes.join(shortlist.where(F.col("rank") == top_n), "vector", "left_anti")
     if underserved.isEmpty():
         return found
@@ -62,14 +63,14 @@ def nearest_by_signatures(entries: DataFrame, top_n: int, sortings: int = SORTIN
     A pick that very many share just fills more blocks; nobody is left out. This is repeated with
     other hashes. Vectors too long for one row are compared exactly with everyone, both ways.
     """
-    sizes = materialize(_sizes(entries))
+    sizes = materialize(cosine.vector_sizes(entries))
     is_long = F.col("size") > LONGEST_PACKED_VECTOR
     count, long_count = sizes.agg(F.count("*"), F.count_if(is_long)).first()
 
     members = F.collect_list(F.struct(F.xxhash64("axis").alias("axis"), "weight"))
-    picks = [F.struct(_pick(2 * n).alias("first_pick"), _pick(2 * n + 1).alias("second_pick")) for n in range(sortings)]
+    picks = [F.struct(_pick(2 * n, "first_pick"), _pick(2 * n + 1, "second_pick")) for n in range(sortings)]
     vectors = materialize(
-        _unit_weights(entries, sizes)
+        cosine.unit_weights(entries, sizes)
         .where(~is_long)
         .groupBy("vector")
         .agg(members["axis"].alias("axes"), members["weight"].alias("weights"), F.array(*picks).alias("picks"))
@@ -79,27 +80,19 @@ def nearest_by_signatures(entries: DataFrame, top_n: int, sortings: int = SORTIN
     crowds = signed.groupBy("sorting", "first_pick").agg(F.ceil(F.count("*") / VECTORS_PER_GROUP).alias("parts"))
     part = F.pmod(F.xxhash64("vector", "sorting"), F.col("parts"))
     group = bucket(max(1, math.ceil(count / VECTORS_PER_GROUP)), "first_pick", part)
-    compare, block_size = kernels.block_neighbours, BLOCK_SIZE
+    compare, block_size, id_type = kernels.block_neighbours, BLOCK_SIZE, dict(entries.dtypes)["vector"]
+    schema = f"vector {id_type}, neighbour {id_type}, similarity double"
     found = (
         lookup(signed, crowds, ["sorting", "first_pick"], spread_by=["vector"], how="inner")
         .withColumn("group", group)
         .groupBy("sorting", "group")
-        .applyInArrow(lambda rows: compare(rows, block_size, top_n), cosine.similarity_schema(entries))
+        .applyInArrow(lambda rows: compare(rows, block_size, top_n), schema)
     )
     if long_count:
         exact = materialize(cosine.against_all(entries, sizes.where(is_long)))
         found = found.union(exact).union(exact.select("neighbour", "vector", "similarity"))
-    distinct = found.groupBy("vector", "neighbour").agg(F.max("similarity").alias("similarity"))
-    return cosine.best_neighbours(cosine.at_most_one(distinct), top_n)
-
-
-def _sizes(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("vector").agg(cosine.length(), F.count("*").alias("size"))
-
-
-def _unit_weights(entries: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
-    sized = lookup(entries, _sizes(entries) if sizes is None else sizes, ["vector"], spread_by=["axis"], how="inner")
-    return sized.select("vector", "axis", (F.col("amount") / F.col("length")).alias("weight"), "size")
+    distinct = found.groupBy("vector", "neighbour").agg(cosine.at_most_one(F.max("similarity")))
+    return cosine.best_neighbours(distinct, top_n)
 
 
 def _as_neighbours(weighted: DataFrame) -> DataFrame:
@@ -123,18 +116,18 @@ def _full_cosines(pairs: DataFrame, weighted: DataFrame) -> DataFrame:
         lookup(weighted, oriented, ["vector"], spread_by=["axis"], how="inner")
         .join(_as_neighbours(weighted), ["neighbour", "axis"])
         .groupBy("vector", "neighbour", "swapped")
-        .agg(F.sum(F.col("weight") * F.col("neighbour_weight")).alias("similarity"))
+        .agg(cosine.at_most_one(F.expr("sum(weight * neighbour_weight)")))
     )
     swap = F.col("swapped")
-    return cosine.at_most_one(sums).select(
+    return sums.select(
         F.when(swap, F.col("neighbour")).otherwise(F.col("vector")).alias("vector"),
         F.when(swap, F.col("vector")).otherwise(F.col("neighbour")).alias("neighbour"),
         "similarity",
     )
 
 
-def _pick(draw: int) -> Column:
+def _pick(draw: int, name: str) -> Column:
     """An aggregate that picks an axis with a chance of its squared weight, by a race that all vectors share."""
-    axis = F.xxhash64("axis", F.lit(draw))
-    uniform = (F.shiftrightunsigned(axis, 11) + 1) / 2.0**53
-    return F.min_by(axis, -F.log(uniform) / (F.col("weight") * F.col("weight")))
+    axis = f"xxhash64(axis, {draw})"
+    uniform = f"(shiftrightunsigned({axis}, 11) + 1) / pow(2, 53)"
+    return F.expr(f"min_by({axis}, -ln({uniform}) / (weight * weight)) AS {name}")

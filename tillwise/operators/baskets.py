@@ -1,37 +1,11 @@
-"""Market-basket analysis: which products sell together, and what that suggests to the next buyer.
-
-Sets of products are sorted arrays of codes throughout.
-"""
+"""Baskets: the distinct products of each invoice."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import exact, highest_first
-from tillwise.functions.text import joined, strip
-from tillwise.operators.joins import lookup
-from tillwise.operators.ranking import DEFAULT_TOP_N, top_per_group, top_rows
-from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import literal_table
-
-MIN_SUPPORT = 0.01
-MIN_CONFIDENCE = 0.5
-RULE_MEASURES = (
-    "antecedent_support",
-    "consequent_support",
-    "support",
-    "confidence",
-    "lift",
-    "leverage",
-    "conviction",
-)
+from tillwise.functions.text import strip
 
 
 def basket_lines(lines: DataFrame) -> DataFrame:
@@ -40,6 +14,11 @@ def basket_lines(lines: DataFrame) -> DataFrame:
     return trimmed.where(F.col("invoice_no").isNotNull() & (F.col("stock_code") != ""))
 
 
+def basket_items(lines: DataFrame) -> DataFrame:
+    """The basket-by-product table as its filled cells: one row per ``invoice_no`` and ``stock_code``."""
+    return basket_lines(lines).select("invoice_no", "stock_code").distinct()
+
+
 def baskets(lines: DataFrame, *more_aggregates: Column) -> DataFrame:
     """The distinct ``products`` of each invoice. Repeats are dropped before the shuffle."""
     products = F.sort_array(F.collect_set("stock_code")).alias("products")
@@ -61,205 +40,3 @@ def basket_statistics(lines: DataFrame) -> DataFrame:
         F.count_if(is_invoice & F.col("is_basket")).alias("baskets"),
         F.count("code").alias("basket_products"),
     )
-
-
-@dataclass(frozen=True)
-class Itemsets:
-    """Frequent product sets: a table of ``items`` with the number of ``baskets`` that hold them all."""
-
-    table: DataFrame
-    basket_count: int
-
-    def support(self, baskets_column: str = "baskets") -> Column:
-        """A number of baskets as a share of all baskets."""
-        return F.try_divide(F.col(baskets_column), F.lit(self.basket_count))
-
-    def reaches(self, min_support: float) -> Column:
-        """Whether ``baskets`` meets a support, decided in whole numbers so that equality counts."""
-        return F.col("baskets") >= _baskets_needed(min_support, self.basket_count)
-
-    def at_least(self, min_support: float) -> Itemsets:
-        """The sets that mining with this higher support would have found."""
-        return Itemsets(self.table.where(self.reaches(min_support)), self.basket_count)
-
-
-def frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> Itemsets:
-    """All product sets, of any size, that occur in at least ``min_support`` of the baskets.
-
-    Single products are counted by a plain aggregation. Only the frequent ones are gathered into
-    baskets for FP-growth. There are at most (mean basket size / ``min_support``) of them, which
-    bounds the largest basket, and baskets left with one product need not be mined at all.
-    """
-    entries = materialize(basket_lines(lines).select("invoice_no", "stock_code").distinct())
-    basket_count = entries.select("invoice_no").distinct().count()
-    needed = _baskets_needed(min_support, basket_count)
-    counts = entries.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-    frequent = materialize(counts.where(F.col("baskets") >= needed))
-    found = frequent.select(F.array("stock_code").alias("items"), "baskets")
-    reduced = (
-        lookup(entries, frequent, ["stock_code"], spread_by=["invoice_no"], how="left_semi")
-        .groupBy("invoice_no")
-        .agg(F.collect_list("stock_code").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-        .persist()
-    )
-    try:
-        mined_count = reduced.count()
-        if mined_count >= needed:
-            # FP-growth rounds its threshold up, so half a basket less is safe from float error.
-            miner = FPGrowth(
-                minSupport=(needed - 0.5) / mined_count,
-                numPartitions=lines.sparkSession.sparkContext.defaultParallelism,
-            )
-            larger = miner.fit(reduced).freqItemsets.where(F.size("items") > 1)
-            found = found.union(larger.select(F.sort_array("items"), "freq"))
-        return Itemsets(materialize(found), basket_count)
-    finally:
-        reduced.unpersist()
-
-
-def association_rules(itemsets: Itemsets, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Every division of a frequent set into ``antecedents`` and ``consequents`` that is confident enough.
-
-    Spark's own rule generator only knows single consequents. Here the bits of a counter pick the
-    antecedents, and both sides find their counts among the frequent sets, where they must be.
-    """
-
-    def counts_of(side: str) -> DataFrame:
-        return itemsets.table.select(F.col("items").alias(f"{side}s"), F.col("baskets").alias(f"{side}_baskets"))
-
-    last_mask = F.pow(2, F.size("items")).cast("bigint") - 2
-    divisions = (
-        itemsets.table.where(F.size("items") > 1)
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), last_mask)))
-        .withColumn("antecedents", F.filter("items", lambda _, index: F.bit_get("mask", index) == 1))
-        .withColumn("consequents", F.array_except("items", "antecedents"))
-    )
-    rules = (
-        divisions.join(counts_of("antecedent"), "antecedents")
-        .where(_is_confident(min_confidence))
-        .join(counts_of("consequent"), "consequents")
-    )
-    before, after = itemsets.support("antecedent_baskets"), itemsets.support("consequent_baskets")
-    confidence = F.col("baskets") / F.col("antecedent_baskets")
-    return rules.select(
-        "antecedents",
-        "consequents",
-        "baskets",
-        "antecedent_baskets",
-        before.alias("antecedent_support"),
-        after.alias("consequent_support"),
-        itemsets.support().alias("support"),
-        confidence.alias("confidence"),
-        (confidence / after).alias("lift"),
-        (itemsets.support() - before * after).alias("leverage"),
-        F.try_divide(1 - after, 1 - confidence).alias("conviction"),
-    )
-
-
-def rules_as_text(rules: DataFrame) -> DataFrame:
-    """Write both sides of each rule as ``a|b``."""
-    return rules.withColumns({side: joined(side) for side in ("antecedents", "consequents")})
-
-
-def strongest_rules(rules: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The ``n`` rules with the highest confidence, then lift, numbered by ``rule_rank``."""
-    return top_rows(rules, _strongest_first(), n, "rule_rank")
-
-
-def rule_recommendations(rules: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """For each product in any antecedents, the first ``top_n`` consequents of its ``top_n`` strongest rules.
-
-    A shorter list also draws on fewer rules. ``min_length`` is the least ``top_n`` that gives the
-    entry, so that one table serves every length up to the one asked for.
-    """
-    triggers = rules.withColumn("stock_code", F.explode("antecedents"))
-    strongest = top_per_group(triggers, ["stock_code"], _strongest_first(), top_n, "rule_rank")
-    offers = (
-        strongest.withColumn("recommended", F.explode("consequents"))
-        .groupBy("stock_code", "recommended")
-        .agg(F.min("rule_rank").alias("rule_rank"), F.min_by("confidence", "rule_rank").alias("confidence"))
-    )
-    ranked = top_per_group(offers, ["stock_code"], ["rule_rank", "recommended"], top_n)
-    return ranked.select(
-        "stock_code", "rec_rank", "recommended", "confidence", F.greatest("rec_rank", "rule_rank").alias("min_length")
-    )
-
-
-def cart_recommendations(requests: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each request, its ``top_n`` most confident additions by the rules that its ``cart`` fulfils.
-
-    Carts meet rules by an equi-join on single products. A rule applies if as many of its
-    antecedents turned up as it has. ``requests`` has one row per ``request_id``.
-    """
-    codes = F.array_distinct(F.transform("cart", lambda code: strip(code)))
-    in_cart = materialize(requests.select("request_id", "top_n", F.explode(codes).alias("stock_code")))
-    conditions = rules.select("antecedents").distinct().withColumn("stock_code", F.explode("antecedents"))
-    fulfilled = (
-        lookup(in_cart, conditions, ["stock_code"], spread_by=["request_id"], how="inner")
-        .groupBy("request_id", "top_n", "antecedents")
-        .count()
-        .where(F.col("count") == F.size("antecedents"))
-    )
-    offers = (
-        rules.withColumn("stock_code", F.explode("consequents"))
-        .groupBy("antecedents", "stock_code")
-        .agg(F.max("confidence").alias("confidence"))
-    )
-    candidates = (
-        lookup(fulfilled, offers, ["antecedents"], spread_by=["request_id"], how="inner")
-        .groupBy("request_id", "top_n", "stock_code")
-        .agg(F.max("confidence").alias("confidence"))
-        .join(in_cart, ["request_id", "top_n", "stock_code"], "left_anti")
-    )
-    longest = in_cart.agg(F.max("top_n")).first()[0] or DEFAULT_TOP_N
-    ranked = top_per_group(candidates, ["request_id"], [highest_first("confidence"), "stock_code"], longest)
-    return ranked.where(F.col("rec_rank") <= F.col("top_n")).select("request_id", "rec_rank", "stock_code", "confidence")
-
-
-def threshold_sweep(
-    itemsets: Itemsets, first_products: DataFrame, supports: Sequence[float], confidences: Sequence[float]
-) -> DataFrame:
-    """Sets, rules, triggering products and customers served, for every pair of thresholds.
-
-    ``itemsets`` are mined once at the lowest support; stricter settings only filter them.
-    """
-    setting = ["min_support", "min_confidence"]
-    settings = list(product(supports, confidences))
-
-    def per_setting_met(rows: DataFrame, is_rule: bool) -> DataFrame:
-        met = [
-            F.when(
-                itemsets.reaches(support) & (_is_confident(confidence) if is_rule else F.lit(True)),
-                F.struct(F.lit(support).alias("min_support"), F.lit(confidence).alias("min_confidence")),
-            )
-            for support, confidence in settings
-        ]
-        return rows.select("*", F.inline(F.array_compact(F.array(*met))))
-
-    rules = per_setting_met(materialize(association_rules(itemsets, min(confidences))), is_rule=True)
-    starters = first_products.groupBy("stock_code").agg(F.count("*").alias("covered_customers"))
-    triggers = rules.select(*setting, F.explode("antecedents").alias("stock_code")).distinct()
-    tallies = literal_table(rules.sparkSession, settings, "min_support double, min_confidence double")
-    for part in (
-        per_setting_met(itemsets.table, is_rule=False).select(*setting, F.lit(1).alias("itemsets")),
-        rules.select(*setting, F.lit(1).alias("rule_count")),
-        triggers.join(starters, "stock_code", "left").withColumn("trigger_products", F.lit(1)),
-    ):
-        tallies = tallies.unionByName(part, allowMissingColumns=True)
-    counts = ("itemsets", "rule_count", "trigger_products", "covered_customers")
-    return tallies.groupBy(*setting).agg(*[F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts])
-
-
-def _baskets_needed(min_support: float, basket_count: int) -> int:
-    return max(1, math.ceil(exact(min_support) * basket_count))
-
-
-def _is_confident(min_confidence: float) -> Column:
-    # Division rounds correctly, so counts in exactly the given proportion yield the very same double.
-    return F.col("baskets") / F.col("antecedent_baskets") >= min_confidence
-
-
-def _strongest_first() -> list[Column]:
-    return [highest_first("confidence"), highest_first("lift"), joined("antecedents"), joined("consequents")]

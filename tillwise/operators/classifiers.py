@@ -10,20 +10,22 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import SEED
 from tillwise.operators import splits
-from tillwise.operators.model_inputs import ModelInputs
+from tillwise.operators.model_inputs import DEFAULT_COLUMNS, ModelInputs
+from tillwise.session import side_by_side
 from tillwise.sources.scratch import enable_checkpoints
 
 LOGISTIC, TREE, FOREST = "LogisticRegression", "DecisionTree", "RandomForest"
 # Simplest first, which is also the order that settles a tie for the best model.
 MODEL_NAMES = (LOGISTIC, TREE, FOREST)
 
-ROWS_PER_TRAINING_TASK = 200_000
-MIN_TRAINING_TASKS = 8
+ROWS_PER_TRAINING_TASK = 50_000
+# The least number of tasks. A forest does hundreds of times more work per row than the other two.
+MIN_TASKS = {LOGISTIC: 2, TREE: 2, FOREST: 8}
 
 
 @dataclass(frozen=True)
@@ -72,13 +74,21 @@ class Experiment:
     """Customers with a ``side`` and a 0/1 label, on which any number of models can be fitted and tested."""
 
     def __init__(
-        self, customers: DataFrame, inputs: ModelInputs | None = None, label: str = "repeat_buyer", balanced: bool = True
+        self,
+        customers: DataFrame,
+        columns: Sequence[str] = DEFAULT_COLUMNS,
+        label: str = "repeat_buyer",
+        balanced: bool = True,
     ):
-        self.customers, self.label, self.balanced = customers, label, balanced
-        self.inputs = inputs or ModelInputs.fit(customers)
-        self.class_sizes = splits.training_class_sizes(customers, label)
+        self.customers, self.test = customers, customers.where(F.col("side") == splits.TEST)
+        self.inputs, self.class_sizes = side_by_side(
+            customers.sparkSession,
+            lambda: ModelInputs.fit(customers, columns),
+            lambda: splits.training_class_sizes(customers, label),
+        )
         self.train_size = sum(self.class_sizes.values())
-        self.test = customers.where(F.col("side") == splits.TEST)
+        weight = splits.class_weight(self.class_sizes, label) if balanced else F.lit(1.0)
+        self._examples = self._checkpoint_examples(label, weight)
 
     def fit(self, name: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Classifier:
         """Fit one of ``MODEL_NAMES``. With one class the model always says that class; with none, 0.5."""
@@ -87,30 +97,28 @@ class Experiment:
             chance = next(iter(self.class_sizes), 0.5)
             fitted = SQLTransformer(statement=f"SELECT *, CAST({chance} AS DOUBLE) AS probability FROM __THIS__")
         else:
-            enable_checkpoints(self.customers.sparkSession)
-            examples = self._examples().persist()
-            try:
-                fitted = estimator.fit(examples)
-            finally:
-                examples.unpersist()
+            fitted = estimator.fit(self._examples.coalesce(self._tasks(name)))
         return Classifier(name, self.inputs, PipelineModel([fitted]))
 
-    def _examples(self) -> DataFrame:
+    def _tasks(self, name: str) -> int:
+        return max(MIN_TASKS[name], math.ceil(self.train_size / ROWS_PER_TRAINING_TASK))
+
+    def _checkpoint_examples(self, label: str, weight: Column) -> DataFrame:
         """Training rows in a layout that only depends on the data, since trees sample by partition and position."""
-        tasks = max(MIN_TRAINING_TASKS, math.ceil(self.train_size / ROWS_PER_TRAINING_TASK))
-        weight = splits.class_weight(self.class_sizes, self.label) if self.balanced else F.lit(1.0)
+        enable_checkpoints(self.customers.sparkSession)
         # Saying how many classes and inputs there are saves the passes that would find out.
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        width = {"ml_attr": {"num_attrs": len(self.inputs.inputs)}}
+        width = {"ml_attr": {"num_attrs": len(self.inputs.names)}}
         return (
             self.customers.where(F.col("side") == splits.TRAIN)
-            .repartition(tasks, "customer_id")
+            .repartition(self._tasks(FOREST), "customer_id")
             .sortWithinPartitions("customer_id")
             .select(
-                F.col(self.label).cast("double").alias("label", metadata=two_classes),
+                F.col(label).cast("double").alias("label", metadata=two_classes),
                 weight.alias("weight"),
                 array_to_vector(self.inputs.values()).alias("features", metadata=width),
             )
+            .checkpoint()
         )
 
     def _estimator(self, name: str, settings: ModelSettings) -> Estimator:
@@ -144,5 +152,5 @@ def propensity(customers: DataFrame, features: Sequence[str], label: str) -> Dat
     logarithms = {f"log_{name}": F.log1p(name) for name in features}
     prepared = customers.withColumns(logarithms)
     numeric = [*logarithms, *[name for name in features if name.endswith("_days")]]
-    experiment = Experiment(prepared, ModelInputs.fit(prepared, numeric, with_country=False), label, balanced=False)
+    experiment = Experiment(prepared, numeric, label, balanced=False)
     return experiment.fit(LOGISTIC).score(experiment.test).drop(*logarithms)

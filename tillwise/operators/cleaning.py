@@ -2,41 +2,34 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import strip
-from tillwise.operators.quantiles import quantiles
+from tillwise.operators.quantiles import SKETCH_ACCURACY, quantiles
+from tillwise.sources.scratch import materialize
 
-CANCELLATION_PREFIX = "C"
 OUTLIER_QUANTILE = 0.999
-SKETCH_ACCURACY = 20_000
-
 
-def line_rules() -> dict[str, Column]:
-    """What a line must meet to be a purchase, in the order in which faults are counted. Never null."""
-    invoice_no, quantity, price = F.col("invoice_no"), F.col("quantity"), F.col("unit_price")
-    return {
-        "customer": F.col("customer_id").isNotNull(),
-        "date": F.col("invoice_date").isNotNull(),
-        "cancellation": invoice_no.isNull() | ~invoice_no.startswith(CANCELLATION_PREFIX),
-        "quantity": quantity.isNotNull() & (quantity > 0),
-        # Spark sorts NaN above every number, so it would pass the comparison.
-        "price": price.isNotNull() & (price > 0) & ~F.isnan(price),
-    }
+# What a line must meet to be a purchase, in the order in which faults are counted. None is ever null.
+LINE_RULES = {
+    "customer": "customer_id IS NOT NULL",
+    "date": "invoice_date IS NOT NULL",
+    "cancellation": "invoice_no IS NULL OR NOT startswith(invoice_no, 'C')",
+    "quantity": "quantity IS NOT NULL AND quantity > 0",
+    # Spark sorts NaN above every number, so it would pass the comparison.
+    "price": "unit_price IS NOT NULL AND unit_price > 0 AND NOT isnan(unit_price)",
+}
 
 
 def broken_rule() -> Column:
     """The name of the first rule that a line breaks; null for a valid line."""
-    return F.coalesce(*[F.when(~holds, name) for name, holds in line_rules().items()])
+    return F.coalesce(*[F.when(~F.expr(rule), name) for name, rule in LINE_RULES.items()])
 
 
 def line_total() -> Column:
     """What a line cost, unrounded."""
-    return F.col("quantity") * F.col("unit_price")
+    return F.expr("quantity * unit_price")
 
 
 def is_outlier(threshold: float | None) -> Column:
@@ -46,7 +39,7 @@ def is_outlier(threshold: float | None) -> Column:
 
 def valid_lines(raw: DataFrame) -> DataFrame:
     """The lines that meet every rule, with a trimmed description and ``total_price``."""
-    kept = raw.where(reduce(and_, line_rules().values()))
+    kept = raw.where(" AND ".join(f"({rule})" for rule in LINE_RULES.values()))
     return kept.withColumns({"description": strip("description"), "total_price": line_total()})
 
 
@@ -55,9 +48,13 @@ def valid_messages(feed: DataFrame) -> DataFrame:
     return valid_lines(feed).dropDuplicates(["message_id"])
 
 
-def outlier_threshold(raw: DataFrame, quantile: float = OUTLIER_QUANTILE) -> float | None:
-    """The exact quantile of the valid lines' totals, or ``None`` if there are none."""
-    found = quantiles(valid_lines(raw), F.col("total_price"), [quantile])
+def outlier_threshold(valid: DataFrame, quantile: float = OUTLIER_QUANTILE) -> float | None:
+    """The exact quantile of the totals of ``valid_lines``, or ``None`` if there are none.
+
+    Totals repeat a lot, so one scan reduces the lines to a far smaller table to search in.
+    """
+    totals = materialize(valid.groupBy("total_price").count())
+    found = quantiles(totals, F.col("total_price"), [quantile], copies=F.col("count"))
     return found[None][0] if found else None
 
 
@@ -66,13 +63,15 @@ def clean_lines(raw: DataFrame, quantile: float = OUTLIER_QUANTILE) -> DataFrame
 
     Finding the threshold scans the input once, now. What is returned is a plain filter on the input.
     """
-    return valid_lines(raw).where(~is_outlier(outlier_threshold(raw, quantile)))
+    valid = valid_lines(raw)
+    return valid.where(~is_outlier(outlier_threshold(valid, quantile)))
 
 
 def cleaning_funnel(raw: DataFrame, quantile: float = OUTLIER_QUANTILE) -> DataFrame:
     """How many lines each rule removes and leaves. A line counts only at its first fault."""
-    fault = F.coalesce(broken_rule(), F.when(is_outlier(outlier_threshold(raw, quantile)), "outlier"))
-    names = ["raw", *line_rules(), "outlier"]
+    threshold = outlier_threshold(valid_lines(raw), quantile)
+    fault = F.coalesce(broken_rule(), F.when(is_outlier(threshold), "outlier"))
+    names = ["raw", *LINE_RULES, "outlier"]
     counts = raw.select(fault.alias("fault")).agg(
         F.count("*").alias("lines"), *[F.count_if(F.col("fault") == name).alias(name) for name in names]
     )

@@ -46,13 +46,6 @@ def similar_items(matrix: DataFrame, top_n: int = DEFAULT_TOP_N, products: DataF
     return cosine.nearest(_vectors(matrix, "stock_code", "customer_id"), top_n, queries).toDF(*_SIMILAR_ITEMS)
 
 
-def similar_items_from_pairs(similarities: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """What ``similar_items`` gives, taken from a stored ``item_similarities`` table."""
-    sides = [("item_a", "item_b"), ("item_b", "item_a")]
-    both_ways = F.array(*[F.struct(F.col(one).alias("vector"), F.col(other).alias("neighbour")) for one, other in sides])
-    return cosine.best_neighbours(similarities.select(F.inline(both_ways), "similarity"), top_n).toDF(*_SIMILAR_ITEMS)
-
-
 def approximate_similar_items(matrix: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Nearly the lists of ``similar_items``, at a cost that does not depend on the widest customers."""
     products = _vectors(matrix, "stock_code", "customer_id")
@@ -62,7 +55,8 @@ def approximate_similar_items(matrix: DataFrame, top_n: int = DEFAULT_TOP_N) ->
 def similar_customers(matrix: DataFrame, targets: DataFrame, top_n: int = LOOK_ALIKES) -> DataFrame:
     """For each ``customer_id`` in ``targets``, the most similar among all other customers."""
     queries = targets.select(F.col("customer_id").alias("vector"))
-    return cosine.nearest(_vectors(matrix, "customer_id", "stock_code"), top_n, queries).toDF(*_SIMILAR_CUSTOMERS)
+    similarities = cosine.against_all(_vectors(matrix, "customer_id", "stock_code"), queries)
+    return cosine.best_neighbours(similarities, top_n).toDF(*_SIMILAR_CUSTOMERS)
 
 
 def approximate_similar_customers(matrix: DataFrame, top_n: int = LOOK_ALIKES) -> DataFrame:
@@ -73,17 +67,18 @@ def approximate_similar_customers(matrix: DataFrame, top_n: int = LOOK_ALIKES) -
 
 def user_based_recommendations(matrix: DataFrame, look_alikes: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The products of which a customer's look-alikes bought the most units, and the customer none."""
-    followers = look_alikes.select("neighbour_id", "customer_id")
+    followers = materialize(look_alikes.select("neighbour_id", "customer_id"))
     theirs = matrix.withColumnRenamed("customer_id", "neighbour_id")
     offers = lookup(theirs, followers, ["neighbour_id"], spread_by=["stock_code"], how="inner")
     scores = offers.groupBy(*CELL).agg(F.sum("quantity").alias("score"))
-    return _best_unbought(scores, matrix, [-F.col("score"), "stock_code"], top_n)
+    owned = lookup(matrix, followers, ["customer_id"], spread_by=["stock_code"], how="left_semi")
+    return _best_unbought(scores, owned, [-F.col("score"), "stock_code"], top_n)
 
 
 def history_recommendations(matrix: DataFrame, neighbours: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The unbought products that are most similar, in sum, to all that a customer has bought."""
     offers = lookup(matrix, neighbours, ["stock_code"], spread_by=["customer_id"], how="inner")
-    scores = offers.groupBy("customer_id", F.col("recommended").alias("stock_code")).agg(F.sum("similarity").alias("score"))
+    scores = offers.groupBy("customer_id", "recommended").sum("similarity").toDF(*CELL, "score")
     return _best_unbought(scores, matrix, [highest_first("score"), "stock_code"], top_n)
 
 

@@ -2,38 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators import kernels
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize
 
+EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an undirected edge ``(a, b)``, with a ``component`` label shared by all it can reach.
 
     In each pass every node merges into the one of its neighbourhood with the lowest hash. The graph
     shrinks by a constant factor whatever its shape, so even a chain takes a logarithmic number of
-    passes. They go on until no edge is left, and each starts from a written table.
+    passes, each starting from a written table. Once no more than ``EDGES_PER_TASK`` edges are left,
+    one task finishes them, which saves the last dozen passes.
     """
-    merges = []
-    while not edges.isEmpty():
+    merges, edges = [], materialize(edges)
+    while edges.count() > EDGES_PER_TASK:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contracted(edges, merges[-1]))
-    if not merges:
-        return edges.toDF("node", "component")
-    labels = merges.pop()
+    node_type, label = dict(edges.dtypes)["a"], kernels.component_labels
+    labels = edges.groupBy().applyInArrow(lambda rest: label(rest), f"node {node_type}, component {node_type}")
     for merge in reversed(merges):
-        onward = labels.toDF("target", "final")
-        labels = lookup(merge, onward, ["target"], spread_by=["node"]).select("node", F.coalesce("final", "target"))
-    return labels.toDF("node", "component")
+        onward = lookup(merge, labels.toDF("target", "component"), ["target"], spread_by=["node"])
+        labels = onward.select("node", F.coalesce("component", "target").alias("component"))
+    return labels
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("best"))
+    best = F.least(priority("a"), priority("b")).alias("best")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best)
     return ends.groupBy("node").agg(F.min("best")["node"].alias("target"))
 
 
@@ -41,5 +45,5 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for _ in ("a", "b"):
         # Replace the first end and swap the two, so that the next turn replaces the other.
         edges = lookup(edges.toDF("node", "other"), merge, ["node"], spread_by=["other"]).select("other", "target")
-    apart = edges.where(F.col("other") != F.col("target"))
-    return apart.select(F.least("other", "target").alias("a"), F.greatest("other", "target").alias("b")).distinct()
+    apart = edges.where("other != target")
+    return apart.selectExpr("least(other, target) AS a", "greatest(other, target) AS b").distinct()

@@ -1,60 +1,75 @@
-"""Exact cosine similarity of sparse vectors, as a blocked matrix product.
+"""Exact cosine similarity of sparse vectors.
 
 The input has the columns ``vector``, ``axis`` and ``amount`` (above 0): products over customers, or
-customers over products. A self-join on ``axis`` would emit a row for every pair on every axis and
-leave the widest axis to one task. Instead the vectors are cut into *bands* of queries and *slices* of
-partners. A band and a slice make a *tile*: one task that receives the entries as packed arrays and
-sums their products itself. The grid is sized from the measured work, so tiles do not grow with the
-data:
-
-- A wide axis, such as a reseller who buys everything, is spread over the whole grid.
-- An ordinary vector stays in one band. Its sums are complete there, so only its best partners leave.
-- A heavy vector, such as a product that everyone buys, is divided by axis over bands reserved for
-  that, and its partial sums are added afterwards.
+customers over products. It is read several times and should come from a stored table.
+
+A self-join on ``axis`` would emit a row for every pair on every axis, and leave the widest axis to
+one task. The matrix product is computed in two shuffles instead, by the "stripes" method (Lin and
+Dyer, 2010):
+
+1. Entries are partitioned by axis. Each task multiplies its block and emits one *stripe* per query
+   vector: its partners and their partial dot products, as arrays.
+2. Stripes are partitioned by query and added up, and only the best partners leave that task.
+
+Neither side of the matrix can overload a task:
+
+- A vector with many entries, such as a product that everyone buys, is already summed per block in
+  step 1, and its stripes are cut into *slices* of partners that step 2 handles apart.
+- A wide axis, such as a reseller who buys everything, is cut into a grid of small ones.
+- For best-neighbour lists the pairs on the widest axis are not formed at all; see ``_defer_hub``.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import bucket, highest_first
+from tillwise.functions.numbers import SCORE_SCALE, highest_first
 from tillwise.operators import kernels
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_per_group
+from tillwise.session import side_by_side
 from tillwise.sources.scratch import materialize
 
-TERMS_PER_TILE = 8_000_000
-ENTRIES_PER_ARRAY = 4096
-# Every further slice is another copy of the queries; only a wide axis justifies more than these.
-USUAL_SLICES = 8
+WIDE_AXIS = 2048
+ENTRIES_PER_BLOCK = 4_000_000
+ENTRIES_PER_SLICE = 20_000
+TERMS_PER_MERGE = 250_000
 
 
-class _Grid(NamedTuple):
-    slices: int
-    ordinary_bands: int
-    heavy_bands: int
+class _Workload(NamedTuple):
+    """The measured size of a matrix product, from which the numbers of tasks and groups follow."""
+
+    entries: float
+    terms: float
+    wide_partners: int
+    widest_axis: Any
 
 
 def all_pairs(entries: DataFrame) -> DataFrame:
     """The ``similarity`` of every ``vector`` with every higher ``neighbour`` that shares an axis with it."""
-    return _products(entries, None, None)
+    return _matrix_product(entries, queries=None, top_n=None)
 
 
 def nearest(entries: DataFrame, top_n: int, queries: DataFrame | None = None) -> DataFrame:
     """The ``top_n`` most similar others of each vector, or of just the ``vector`` values in ``queries``."""
-    # One more than asked for, since a vector also meets itself.
-    found = _products(entries, queries, top_n + 1)
-    return best_neighbours(found.where(F.col("vector") != F.col("neighbour")), top_n)
+    return best_neighbours(_matrix_product(entries, queries, top_n), top_n)
 
 
 def against_all(entries: DataFrame, queries: DataFrame) -> DataFrame:
-    """The similarity of each vector in ``queries`` with every other one that shares an axis with it."""
-    return _products(entries, queries, math.inf).where(F.col("vector") != F.col("neighbour"))
+    """The similarity of a few chosen vectors with all others that share an axis with them.
+
+    With few ``queries`` the work is in proportion to the entries, and a plain join is cheapest.
+    """
+    weighted = unit_weights(entries, vector_sizes(entries, queries))
+    asked = weighted.where("is_query").select("vector", "axis", "weight")
+    others = weighted.select(F.col("vector").alias("neighbour"), "axis", F.col("weight").alias("neighbour_weight"))
+    terms = lookup(others, asked, ["axis"], spread_by=["neighbour"], how="inner").where("vector != neighbour")
+    return terms.groupBy("vector", "neighbour").agg(at_most_one(F.expr("sum(weight * neighbour_weight)")))
 
 
 def best_neighbours(similarities: DataFrame, top_n: int) -> DataFrame:
@@ -63,79 +78,118 @@ def best_neighbours(similarities: DataFrame, top_n: int) -> DataFrame:
     return best.select("vector", "rank", "neighbour", "similarity")
 
 
-def length() -> Column:
-    """The aggregate for a vector's Euclidean length."""
-    return F.sqrt(F.sum(F.col("amount") * F.col("amount"))).alias("length")
-
-
-def similarity_schema(entries: DataFrame) -> str:
-    """What a task returns for these entries."""
-    id_type = dict(entries.dtypes)["vector"]
-    return f"vector {id_type}, neighbour {id_type}, similarity double"
+def vector_sizes(entries: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+    """Each vector's Euclidean ``length``, its number of entries as ``size``, and ``is_query``."""
+    sizes = entries.groupBy("vector").agg(F.expr("sqrt(sum(amount * amount)) AS length"), F.expr("count(*) AS size"))
+    if queries is None:
+        return sizes.withColumn("is_query", F.lit(True))
+    asked = queries.select("vector").distinct().withColumn("is_query", F.lit(True))
+    return sizes.join(asked, "vector", "left").fillna({"is_query": False})
 
 
-def at_most_one(similarities: DataFrame) -> DataFrame:
-    """Undo the rounding error that can lift the cosine of parallel vectors above 1."""
-    return similarities.withColumn("similarity", F.least("similarity", F.lit(1.0)))
+def unit_weights(entries: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The entries with their vector's ``sizes`` and the ``weight`` that scales it to length 1."""
+    sized = lookup(entries, sizes, ["vector"], spread_by=["axis"], how="inner")
+    return sized.withColumn("weight", F.expr("amount / length")).drop("amount", "length")
 
 
-def _products(entries: DataFrame, queries: DataFrame | None, top_n: float | None) -> DataFrame:
-    widths = materialize(entries.groupBy("axis").agg(F.count("*").alias("width")))
-    sizes = materialize(_vector_sizes(entries, widths, queries))
-    grid = _plan_grid(sizes)
-    weighted = lookup(entries, sizes, ["vector"], spread_by=["axis"], how="inner")
+def at_most_one(cosine: Column) -> Column:
+    """``similarity`` without the rounding error that can lift the cosine of parallel vectors above 1."""
+    return F.least(cosine, F.lit(1.0)).alias("similarity")
 
-    band = F.when(_is_heavy(), grid.ordinary_bands + bucket(max(grid.heavy_bands, 1), "axis"))
-    band = band.otherwise(bucket(grid.ordinary_bands, "vector"))
-    bands = _packed(weighted.where(F.col("work") > 0), band.alias("band"), "queries", "query_weights")
-    slices = _packed(weighted, bucket(grid.slices, "vector").alias("slice"), "partners", "partner_weights")
 
-    # Bands meet slices in one task per axis, or in several if the axis is wide.
-    salts = widths.select("axis", F.ceil(F.col("width") / ENTRIES_PER_ARRAY).alias("salts"))
-    bands = bands.join(salts, "axis").withColumn("salt", F.col("band") % F.col("salts"))
-    slices = slices.join(salts, "axis").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    tile_count = (grid.ordinary_bands + grid.heavy_bands) * grid.slices
-    tiles = (
-        bands.join(slices.hint("merge"), ["axis", "salt"])
-        .withColumn("is_partial", F.col("band") >= grid.ordinary_bands)
-        .repartitionById(tile_count, F.col("band") * grid.slices + F.col("slice"))
-        .select("queries", "query_weights", "partners", "partner_weights", "is_partial")
+def _matrix_product(entries: DataFrame, queries: DataFrame | None, top_n: int | None) -> DataFrame:
+    # Numbers in the order of the vectors travel in the arrays, and let a task break ties correctly.
+    numbered = vector_sizes(entries, queries).orderBy("vector").withColumn("id", F.monotonically_increasing_id())
+    widths = entries.groupBy("axis").count().selectExpr("axis", "count AS queries", "count AS partners")
+    vectors, workload = side_by_side(entries.sparkSession, lambda: materialize(numbered), lambda: _measure(widths))
+    roles = unit_weights(entries, vectors).selectExpr(
+        "axis", "id", "size", "if(is_query, weight, 0) AS query_weight", "weight AS partner_weight"
     )
-    sums = tiles.mapInArrow(partial(kernels.tile_products, top_n=top_n), similarity_schema(entries))
-    if grid.heavy_bands:
-        sums = sums.groupBy("vector", "neighbour").agg(F.sum("similarity").alias("similarity"))
-    return at_most_one(sums)
-
-
-def _vector_sizes(entries: DataFrame, widths: DataFrame, queries: DataFrame | None) -> DataFrame:
-    """Each vector's length, its widest axis, and ``work``: the terms to sum for it, 0 if it is no query."""
-    sizes = (
-        lookup(entries, widths, ["axis"], spread_by=["vector"], how="inner")
-        .groupBy("vector")
-        .agg(length(), F.max("width").alias("widest"), F.sum("width").alias("work"))
+    if workload.wide_partners:
+        if top_n is not None:
+            roles = _defer_hub(roles, workload.widest_axis, top_n)
+        roles, workload = _split_wide_axes(materialize(roles))
+
+    found = _summed_stripes(roles, workload, top_n)
+    half_named = lookup(found, vectors, ["id"], spread_by=["partner"], how="inner")
+    half_named = half_named.selectExpr("vector AS query", "partner AS id", "similarity")
+    named = lookup(half_named, vectors, ["id"], spread_by=["query"], how="inner")
+    return named.select("query", "vector", at_most_one(F.col("similarity"))).toDF("vector", "neighbour", "similarity")
+
+
+def _measure(widths: DataFrame) -> _Workload:
+    """Sum up a table of the number of ``queries`` and ``partners`` on each axis."""
+    copies = f"queries * ceil(partners / {WIDE_AXIS}) + partners * ceil(queries / {WIDE_AXIS})"
+    totals = widths.selectExpr(
+        f"coalesce(sum(double({copies})), 0)",
+        "coalesce(sum(double(queries) * partners), 0)",
+        f"coalesce(sum(partners) FILTER (WHERE partners > {WIDE_AXIS}), 0)",
+        "max_by(axis, partners)",
     )
-    if queries is None:
-        return sizes
-    asked = queries.select("vector").distinct().withColumn("asked", F.lit(True))
-    work = F.when(F.col("asked"), F.col("work")).otherwise(0)
-    return sizes.join(asked, "vector", "left").withColumn("work", work).drop("asked")
-
+    return _Workload(*totals.first())
+
+
+def _defer_hub(roles: DataFrame, hub: Any, top_n: int) -> DataFrame:
+    """Make the work on one axis, the hub, linear instead of quadratic, without changing any list.
+
+    Partners that share nothing but the hub with a query rank by their own weight on it. So only the
+    hub's leaders can enter a list that way, and only they remain partners on it. All others carry
+    their weight along as ``deferred_weight``, which is added where a pair meets on another axis.
+    """
+    is_hub = F.col("axis") == hub
+    on_hub = materialize(roles.where(is_hub).selectExpr("id", "partner_weight AS hub_weight"))
+    # One more than a list holds, since a query may itself be a leader.
+    places = top_n + 1
+    heaviest = top_per_group(roles.where(is_hub), ["axis"], [-F.col("partner_weight"), "id"], places)
+    last_place, lightest = heaviest.agg(F.min("partner_weight")).scalar(), on_hub.agg(F.min("hub_weight")).scalar()
+    # Scores are compared rounded, so a slightly lower weight can still tie and then win by its id.
+    contenders = on_hub.where(F.col("hub_weight") >= last_place - 2 / (SCORE_SCALE * lightest))
+    leaders = top_per_group(contenders, ["hub_weight"], ["id"], places, "place").select("id", "place")
+    weights = on_hub.join(leaders, "id", "left").selectExpr(
+        "id", "hub_weight", "if(place IS NULL, hub_weight, 0) AS deferred_weight"
+    )
+    marked = lookup(roles, weights, ["id"], spread_by=["axis"]).fillna(0.0, ["hub_weight", "deferred_weight"])
+    is_deferred = is_hub & (F.col("deferred_weight") > 0)
+    return marked.withColumn("partner_weight", F.when(is_deferred, 0.0).otherwise(F.col("partner_weight")))
 
-def _is_heavy() -> Column:
-    return F.col("work") > TERMS_PER_TILE
 
+def _split_wide_axes(roles: DataFrame) -> tuple[DataFrame, _Workload]:
+    """Cut each axis into a grid of narrow ones, in exactly one of which a query meets a partner."""
+    counts = [F.expr("count_if(query_weight > 0) AS queries"), F.expr("count_if(partner_weight > 0) AS partners")]
+    widths = materialize(roles.groupBy("axis").agg(*counts).where("queries > 0"))
+    sized = lookup(roles, widths, ["axis"], spread_by=["id"], how="inner")
+    rows, columns = F.ceil(F.col("queries") / WIDE_AXIS), F.ceil(F.col("partners") / WIDE_AXIS)
 
-def _plan_grid(sizes: DataFrame) -> _Grid:
-    totals = sizes.where(F.col("work") > 0).agg(F.sum("work"), F.sum(F.when(_is_heavy(), F.col("work"))), F.max("widest"))
-    work, heavy_work, widest = (total or 0 for total in totals.first())
-    tiles = max(sizes.sparkSession.sparkContext.defaultParallelism, math.ceil(work / TERMS_PER_TILE))
-    slices = max(min(math.isqrt(tiles), USUAL_SLICES), math.ceil(widest / ENTRIES_PER_ARRAY))
-    bands = math.ceil(tiles / slices)
-    heavy_share = heavy_work / max(work, 1)
-    return _Grid(slices, max(1, math.ceil(bands * (1 - heavy_share))), math.ceil(bands * heavy_share))
+    def one_of(count: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), count)
 
+    def each_of(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
 
-def _packed(weighted: DataFrame, part: Column, ids: str, weights: str) -> DataFrame:
-    """One row per axis and part of the vectors, with their ids and unit-length weights as arrays."""
-    members = F.collect_list(F.struct("vector", (F.col("amount") / F.col("length")).alias("weight")))
-    return weighted.groupBy("axis", part).agg(members["vector"].alias(ids), members["weight"].alias(weights))
+    as_queries = sized.where("query_weight > 0").withColumns(
+        {"partner_weight": F.lit(0.0), "row": one_of(rows), "column": each_of(columns)}
+    )
+    as_partners = sized.where("partner_weight > 0").withColumns(
+        {"query_weight": F.lit(0.0), "row": each_of(rows), "column": one_of(columns)}
+    )
+    cells = as_queries.unionByName(as_partners).withColumn("axis", F.concat_ws(":", "row", "column", "axis"))
+    return cells.select(*roles.columns), _measure(widths)
+
+
+def _summed_stripes(roles: DataFrame, workload: _Workload, top_n: int | None) -> DataFrame:
+    """``id``, ``partner`` and ``similarity``: the best of each slice, or without ``top_n`` every pair once."""
+    blocks = max(roles.sparkSession.sparkContext.defaultParallelism, math.ceil(workload.entries / ENTRIES_PER_BLOCK))
+    merges = max(1, math.ceil(workload.terms / TERMS_PER_MERGE))
+    slices = F.ceil(F.col("size") / ENTRIES_PER_SLICE) + workload.wide_partners // TERMS_PER_MERGE
+    stripe = "id bigint, slice bigint, partners array<bigint>, sums array<double>, hub_terms array<double>"
+    merge = kernels.merge_stripes
+    return (
+        roles.withColumn("slices", slices)
+        .drop("size")
+        .repartition(blocks, "axis")
+        .mapInArrow(partial(kernels.block_stripes, each_pair_once=top_n is None), stripe)
+        .withColumn("merge", F.pmod(F.xxhash64("id", "slice"), F.lit(merges)))
+        .groupBy("merge")
+        .applyInArrow(lambda stripes: merge(stripes, top_n), "id bigint, partner bigint, similarity double")
+    )

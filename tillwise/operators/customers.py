@@ -19,6 +19,7 @@ from tillwise.sources.scratch import materialize
 
 CUSTOMER = ("customer_id",)
 FACETS = ("invoice_no", "stock_code", "country")
+AMOUNTS = ("line_count", "items", "total_spend")
 RETURN_WINDOW_DAYS = 90
 
 
@@ -26,7 +27,7 @@ def customer_facts(lines: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFram
     """Subtotals per customer and invoice, per customer and product, and per customer and country.
 
     Each row has at most one of the three filled. The country rows, marked ``by_country``, hold every
-    line once. Facts of different sets of lines add up with ``combine_facts``.
+    line once.
     """
     return lines.groupingSets([[*keys, facet] for facet in FACETS], *keys, *FACETS).agg(
         (F.grouping("country") == 0).alias("by_country"),
@@ -38,15 +39,6 @@ def customer_facts(lines: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFram
     )
 
 
-def combine_facts(facts: DataFrame) -> DataFrame:
-    """Add up fact rows about the same thing, so that an invoice or product seen twice counts once."""
-    return facts.groupBy(*CUSTOMER, *FACETS, "by_country").agg(
-        *[F.sum(amount).alias(amount) for amount in ("line_count", "items", "total_spend")],
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
-    )
-
-
 def customer_totals(facts: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
     """All that is known of a customer without looking at anyone else.
 
@@ -56,16 +48,45 @@ def customer_totals(facts: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFra
     return facts.groupBy(*keys).agg(
         F.count("invoice_no").alias("invoices"),
         F.count("stock_code").alias("unique_products"),
-        *[
-            F.sum(F.when(F.col("by_country"), F.col(amount))).alias(amount)
-            for amount in ("line_count", "items", "total_spend")
-        ],
+        *[F.expr(f"sum({amount}) FILTER (WHERE by_country) AS {amount}") for amount in AMOUNTS],
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
         F.min(country_vote)["country"].alias("country"),
     )
 
 
+def updated_totals(
+    totals: DataFrame, old_facts: DataFrame, new_facts: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``customer_totals`` of those who have ``new_facts``, given the ``totals`` of the ``old_facts``.
+
+    Of the old facts only the country rows and the invoices and products that come again are carried
+    on, so a small batch stays cheap even if it has a customer with a huge history.
+    """
+    subject = F.coalesce("invoice_no", "stock_code", F.lit(""))
+    new = new_facts.withColumns({"subject": subject, "is_new": F.lit(True)})
+    old = old_facts.withColumns({"subject": subject, "is_new": F.lit(False)})
+    combined = (
+        old.join(new, [*CUSTOMER, "subject"], "left_semi")
+        .unionByName(new)
+        .groupBy(*CUSTOMER, *FACETS, "by_country")
+        .agg(
+            *[F.sum(amount).alias(amount) for amount in AMOUNTS],
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.bool_and("is_new").alias("is_new"),
+        )
+    )
+    counts = ("invoices", "unique_products")
+    earlier = totals.select(*CUSTOMER, F.struct(*counts).alias("earlier"), *keep)
+    return (
+        customer_totals(combined.where("by_country OR is_new"))
+        .join(earlier, list(CUSTOMER), "left")
+        .withColumns({count: F.expr(f"{count} + coalesce(earlier.{count}, 0)") for count in counts})
+        .drop("earlier")
+    )
+
+
 def features_from_totals(totals: DataFrame, as_of: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The customer table. Recency counts up to ``as_of``, by default anyone's latest purchase."""
     as_of = latest_moment(totals, "last_purchase") if as_of is None else as_of
@@ -86,9 +107,15 @@ def features_from_totals(totals: DataFrame, as_of: Column | None = None, keep: S
     )
 
 
-def customer_features(lines: DataFrame) -> DataFrame:
+def customer_features(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Activity, spend, recency, tenure, main country and the repeat-buyer label, in one scan."""
-    return features_from_totals(materialize(customer_totals(customer_facts(lines))))
+    return features_from_totals(materialize(customer_totals(customer_facts(lines))), keep=keep)
+
+
+def customer_activity(lines: DataFrame) -> DataFrame:
+    """``customer_features`` without ``unique_products``, which accounts for most of what is shuffled."""
+    without_products = lines.withColumn("stock_code", F.lit(None).cast("string"))
+    return customer_features(without_products).drop("unique_products")
 
 
 def invoice_counts(lines: DataFrame) -> DataFrame:

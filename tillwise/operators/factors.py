@@ -13,6 +13,7 @@ from tillwise.functions.numbers import SEED, bucket
 from tillwise.operators import kernels
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N, top_per_group
+from tillwise.session import side_by_side
 from tillwise.sources.scratch import enable_checkpoints, materialize
 from tillwise.sources.tables import literal_table
 
@@ -21,7 +22,8 @@ ITERATIONS = 6
 REGULARIZATION = 0.1
 CONFIDENCE_PER_PURCHASE = 4.0
 CELLS_PER_BLOCK = 5_000_000
-MIN_BLOCKS = 8
+CELLS_PER_SHARD = 500_000
+MIN_BLOCKS = 4
 
 FIRST_SHELF = 4096
 LARGEST_SHELF = 262_144
@@ -37,16 +39,21 @@ def factor_recommendations(matrix: DataFrame, top_n: int = DEFAULT_TOP_N) -> Dat
     return best_by_factors(*learn_factors(matrix), matrix, top_n)
 
 
-def learn_factors(matrix: DataFrame, rank: int = RANK, iterations: int = ITERATIONS) -> tuple[DataFrame, DataFrame]:
+def learn_factors(matrix: DataFrame, rank: int = RANK, iterations: int = ITERATIONS) -> list[DataFrame]:
     """Customers and products with their ``features``, by alternating least squares on implicit feedback.
 
     Confidence grows with the logarithm of the quantity, so that bulk orders do not drown the rest.
+    ALS solves each row and column of the matrix in one task, so a very long one is learned as
+    several shards. Each purchase is in just one of them, and their features add up to the whole's.
     """
-    enable_checkpoints(matrix.sparkSession)
+    spark = matrix.sparkSession
+    enable_checkpoints(spark)
     blocks = max(MIN_BLOCKS, math.ceil(matrix.count() / CELLS_PER_BLOCK))
-    customers, products = _numbered(matrix, "customer_id", "user", blocks), _numbered(matrix, "stock_code", "item", blocks)
-    ratings = lookup(matrix, customers, ["customer_id"], spread_by=["stock_code"])
-    ratings = lookup(ratings, products, ["stock_code"], spread_by=["customer_id"])
+    customers, products = side_by_side(
+        spark, lambda: _shards(matrix, "customer_id", blocks), lambda: _shards(matrix, "stock_code", blocks)
+    )
+    ratings = _with_shard(matrix, customers, "customer_id", "stock_code", "user")
+    ratings = _with_shard(ratings, products, "stock_code", "customer_id", "item")
     model = ALS(
         rank=rank,
         maxIter=iterations,
@@ -56,10 +63,11 @@ def learn_factors(matrix: DataFrame, rank: int = RANK, iterations: int = ITERATI
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=SEED,
-    ).fit(ratings.withColumn("rating", F.log1p("quantity")))
-    return (
-        customers.join(model.userFactors.withColumnRenamed("id", "user"), "user").drop("user"),
-        products.join(model.itemFactors.withColumnRenamed("id", "item"), "item").drop("item"),
+    ).fit(ratings.select("user", "item", F.log1p("quantity").alias("rating")).checkpoint())
+    return side_by_side(
+        spark,
+        lambda: _summed_features(customers, "customer_id", model.userFactors, rank),
+        lambda: _summed_features(products, "stock_code", model.itemFactors, rank),
     )
 
 
@@ -70,8 +78,7 @@ def best_by_factors(customers: DataFrame, products: DataFrame, matrix: DataFrame
     bounded size, longest first, and a customer is done once the next shelf cannot beat their list.
     Most are done after the first, so the long tail of rare products is hardly ever scored.
     """
-    waiting = materialize(customers.withColumn("length", _length()))
-    untried = materialize(products.withColumn("length", _length()))
+    waiting, untried = customers.withColumn("length", _length()), products.withColumn("length", _length())
     best, shelf_size = None, FIRST_SHELF
     while True:
         shelf = untried.orderBy(-F.col("length"), "stock_code").limit(shelf_size + 1).toArrow()
@@ -80,7 +87,8 @@ def best_by_factors(customers: DataFrame, products: DataFrame, matrix: DataFrame
         if len(shelf) <= shelf_size:
             return best
         length, code = shelf["length"][shelf_size].as_py(), shelf["stock_code"][shelf_size].as_py()
-        untried = untried.where((F.col("length") < length) | (F.col("length") == length) & (F.col("stock_code") >= code))
+        is_tied = (F.col("length") == length) & (F.col("stock_code") >= code)
+        untried = untried.where((F.col("length") < length) | is_tied)
         to_beat = best.where(F.col("rec_rank") == top_n).select("customer_id", "score")
         beatable = F.col("score").isNull() | (F.col("score") < F.col("length") * length)
         waiting = materialize(waiting.join(to_beat, "customer_id", "left").where(beatable).drop("score"))
@@ -93,6 +101,7 @@ def _score_shelf(customers: DataFrame, shelf: pa.Table, matrix: DataFrame, top_n
     spark = customers.sparkSession
     factors = shelf["features"].combine_chunks().flatten().to_numpy().reshape(len(shelf), -1)
     shared = spark.sparkContext.broadcast((shelf["stock_code"].combine_chunks(), factors))
+    # A shelf has at most LARGEST_SHELF products.
     on_shelf = matrix.join(F.broadcast(spark.createDataFrame(shelf.select(["stock_code"]))), "stock_code", "left_semi")
     owned = on_shelf.groupBy("customer_id").agg(F.collect_list("stock_code").alias("owned"))
     best_unbought = kernels.best_unbought
@@ -108,11 +117,29 @@ def _best(scores: DataFrame, top_n: int) -> DataFrame:
     return best.select("customer_id", "rec_rank", "stock_code", "score")
 
 
-def _numbered(matrix: DataFrame, key: str, number: str, lanes: int) -> DataFrame:
-    """A distinct small integer per key, as ALS needs. Each lane counts by itself, so nothing is sorted globally."""
-    lane = bucket(lanes, key)
-    position = F.row_number().over(Window.partitionBy(lane).orderBy(key))
-    return materialize(matrix.select(key).distinct().withColumn(number, position * lanes + lane))
+def _shards(matrix: DataFrame, key: str, lanes: int) -> DataFrame:
+    """Each key with the ``ids`` of its shards, the distinct small integers that ALS needs.
+
+    Each lane counts by itself, so nothing is sorted globally.
+    """
+    lane, shards, last = bucket(lanes, key), F.col("shards"), F.col("last")
+    return materialize(
+        matrix.groupBy(key)
+        .agg(F.ceil(F.count("*") / CELLS_PER_SHARD).alias("shards"))
+        .withColumn("last", F.sum(shards).over(Window.partitionBy(lane).orderBy(key)))
+        .select(key, F.transform(F.sequence(last - shards, last - 1), lambda n: n * lanes + lane).alias("ids"))
+    )
+
+
+def _with_shard(cells: DataFrame, shards: DataFrame, key: str, other_key: str, name: str) -> DataFrame:
+    shard_id = F.expr(f"int(ids[int(pmod(xxhash64({other_key}), size(ids)))])")
+    return lookup(cells, shards, [key], spread_by=[other_key]).withColumn(name, shard_id).drop("ids")
+
+
+def _summed_features(shards: DataFrame, key: str, factors: DataFrame, rank: int) -> DataFrame:
+    sums = ", ".join(f"float(sum(features[{index}]))" for index in range(rank))
+    learned = shards.withColumn("id", F.explode("ids")).join(factors, "id")
+    return materialize(learned.groupBy(key).agg(F.expr(f"array({sums}) AS features")))
 
 
 def _length() -> Column:

@@ -21,7 +21,7 @@ CUSTOMERS_PER_CIRCLE = 1000
 
 def impurity_importance(spark: SparkSession, model: Classifier) -> DataFrame:
     """Each input's share of the decrease in Gini impurity over a tree model's splits; all 0 without splits."""
-    features = [item.feature for item in model.inputs.inputs]
+    features = model.inputs.names
     shares = getattr(model.pipeline.stages[-1], "featureImportances", [0.0] * len(features))
     rows = [(feature, float(shares[position])) for position, feature in enumerate(features)]
     table = literal_table(spark, rows, "feature string, importance double")
@@ -29,7 +29,9 @@ def impurity_importance(spark: SparkSession, model: Classifier) -> DataFrame:
     return ranked.select("feature", "importance", "importance_rank")
 
 
-def permutation_importance(model: Classifier, customers: DataFrame, shuffles: int = SHUFFLES, seed: int = SEED) -> DataFrame:
+def permutation_importance(
+    model: Classifier, customers: DataFrame, shuffles: int = SHUFFLES, seed: int = SEED
+) -> DataFrame:
     """Mean and population deviation of the fall in F1 when one input at a time is shuffled among the customers.
 
     All inputs and shuffles are scored in one pass. A customer is scored again only where the
@@ -37,13 +39,13 @@ def permutation_importance(model: Classifier, customers: DataFrame, shuffles: in
     are corrected by the difference.
     """
     spark, outcomes = customers.sparkSession, ("tp", "fp", "fn")
-    prepared = model.score(customers).select("customer_id", "repeat_buyer", "predicted", model.inputs.values().alias("own"))
-    baseline = materialize(prepared)
+    own_values = model.inputs.values().alias("own")
+    baseline = materialize(model.score(customers).select("customer_id", "repeat_buyer", "predicted", own_values))
     unshuffled = scores(baseline).first()
 
-    position = F.col("position")
-    differences = F.transform("own", lambda value, index: F.when(value != F.col("donated")[index], index))
-    swapped = F.transform("own", lambda value, index: F.when(index == position, F.col("donated")[index]).otherwise(value))
+    position, donated = F.col("position"), F.col("donated")
+    differences = F.transform("own", lambda value, index: F.when(value != donated[index], index))
+    swapped = F.transform("own", lambda value, index: F.when(index == position, donated[index]).otherwise(value))
     altered = (
         _with_donors(baseline, unshuffled["customers"], shuffles, seed)
         .withColumn("position", F.explode(F.array_compact(differences)))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import bucket
 from tillwise.sources.scratch import materialize, stored_bytes
 
 BROADCAST_BYTES = 8 * 1024**2
-MIN_SALTS = 16
+ROWS_PER_SALT = 1_000_000
+MAX_HOT_KEYS = 100_000
 
 
 def lookup(
@@ -19,15 +21,28 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key.
 
-    The table is stored and measured. A small one is broadcast. Otherwise each key's rows are spread
-    over many tasks by a hash of ``spread_by``, columns that vary within a key. A table row is copied
-    only to the tasks that ask for it, so rare keys cost nothing extra. ``rows`` is then read twice
-    and should be cheap to compute.
+    The table is computed now, stored and measured. A small one is broadcast. Otherwise the join is
+    salted: the rows of a hot key are spread over many tasks by a hash of ``spread_by``, columns
+    that vary within a key.
     """
-    keys, table = list(keys), materialize(table)
+    table = materialize(table)
     if stored_bytes(table) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), keys, how)
-    salts = max(MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
-    salted = rows.withColumn("salt", bucket(salts, *spread_by))
-    copies = salted.select(*keys, "salt").distinct().join(table, keys)
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+        return rows.join(F.broadcast(table), list(keys), how)
+    return _salted_join(materialize(rows), table, list(keys), spread_by, how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
+    """Each key gets salts in proportion to its rows, so only the table rows of hot keys are copied.
+
+    The limit bounds the list of hot keys, not the result. A key beyond it is joined without salt,
+    and holds less than one in ``MAX_HOT_KEYS`` of the rows.
+    """
+    needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    hot = F.broadcast(materialize(needs.where("salts > 1").orderBy(F.desc("salts")).limit(MAX_HOT_KEYS)))
+    salts, scatter = F.coalesce("salts", F.lit(1)), F.xxhash64(*spread_by)
+    # A row with a null key matches nothing, so it may go to any task.
+    has_null_key = reduce(or_, [F.isnull(key) for key in keys])
+    salt = F.when(has_null_key, scatter).otherwise(F.pmod(scatter, salts))
+    salted = rows.join(hot, keys, "left").withColumn("salt", salt)
+    copies = table.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")

@@ -15,47 +15,64 @@ from tillwise.functions.numbers import SCORE_SCALE
 # Tasks receive these functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TERMS_PER_STEP = 1 << 18
-DENSE_FILL = 1 / 8
+TERMS_PER_STEP = 1 << 17
+# Keys that fill at least this share of their range are told apart by a table instead of by sorting.
+DENSE_FILL = 1 / 32
 
 
-def tile_products(batches: Iterable[pa.RecordBatch], top_n: int | None) -> Iterator[pa.RecordBatch]:
-    """Dot products of one tile, whose rows hold the queries and partners found on one axis.
-
-    With ``top_n`` only each query's best partners leave the task, unless the tile has just a part
-    of the sums. Without it every pair leaves once, lower id first.
-    """
+def block_stripes(batches: Iterable[pa.RecordBatch], each_pair_once: bool) -> Iterator[pa.RecordBatch]:
+    """Multiply a block of axes: per query and slice, the partners met here and the dot products so far."""
     batches = list(batches)
     if not batches:
         return
-    tile = pa.concat_batches(batches)
-    queries, query_of, query_weight, row_of = _entries(tile["queries"], tile["query_weights"])
-    partners, partner_of, partner_weight, _ = _entries(tile["partners"], tile["partner_weights"])
-    widths = tile["partners"].value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(widths) - widths
-
-    step_of_query = np.cumsum(np.bincount(query_of, widths[row_of])) // TERMS_PER_STEP
-    by_query = np.argsort(query_of, kind="stable")
-    for step in np.split(by_query, np.flatnonzero(np.diff(step_of_query[query_of[by_query]])) + 1):
-        width, first = widths[row_of[step]], query_of[step[0]]
-        met = np.repeat(starts[row_of[step]] - np.cumsum(width) + width, width) + np.arange(width.sum())
-        pairs, sums = _sum_by_key(
-            np.repeat((query_of[step] - first) * len(partners), width) + partner_of[met],
-            np.repeat(query_weight[step], width) * partner_weight[met],
+    block = pa.concat_batches(batches)
+    axis_of = block["axis"].dictionary_encode().indices.to_numpy()
+    values = {name: block[name].to_numpy() for name in block.column_names if name != "axis"}
+    ids, row_of, vector_of = np.unique(values["id"], return_index=True, return_inverse=True)
+    slices = values["slices"][row_of]
+    most_slices = slices.max()
+
+    for query, partner, sums in _sparse_product(vector_of, axis_of, values["query_weight"], values["partner_weight"]):
+        stripe = query * most_slices + ids[partner] % slices[query]
+        kept = np.flatnonzero(partner > query if each_pair_once else partner != query)
+        kept = kept[np.argsort(stripe[kept], kind="stable")]
+        query, partner, stripe = query[kept], partner[kept], stripe[kept]
+        starts = np.flatnonzero(np.diff(stripe, prepend=-1))
+        offsets = np.append(starts, len(kept))
+        hub_terms = pa.nulls(len(starts), pa.list_(pa.float64()))
+        if "hub_weight" in values:
+            terms = values["hub_weight"][row_of[query]] * values["deferred_weight"][row_of[partner]]
+            hub_terms = pa.ListArray.from_arrays(offsets, terms)
+        yield pa.record_batch(
+            {
+                "id": ids[query[starts]],
+                "slice": stripe[starts] % most_slices,
+                "partners": pa.ListArray.from_arrays(offsets, ids[partner]),
+                "sums": pa.ListArray.from_arrays(offsets, sums[kept]),
+                "hub_terms": hub_terms,
+            }
         )
-        query, partner = np.divmod(pairs, len(partners))
-        if top_n is not None and not tile["is_partial"][0].as_py():
-            best = _best_per_query(query, sums, top_n)
-            query, partner, sums = query[best], partner[best], sums[best]
-        found = _similarities(queries.take(query + first), partners.take(partner), sums)
-        yield found if top_n is not None else found.filter(pc.less(found["vector"], found["neighbour"]))
+
+
+def merge_stripes(stripes: pa.Table, top_n: int | None) -> pa.Table:
+    """Add up the stripes of some queries, and with ``top_n`` keep just the best partners of each."""
+    queries, query_of = np.unique(stripes["id"].to_numpy(), return_inverse=True)
+    partners, partner_of, row_of = _flattened(stripes["partners"])
+    pairs, pair_of = _distinct(query_of[row_of] * len(partners) + partner_of)
+    cosines = np.bincount(pair_of, pc.list_flatten(stripes["sums"]).to_numpy())
+    if not stripes["hub_terms"].null_count:
+        # Every stripe that has a pair repeats its hub term. An indexed assignment applies it once.
+        cosines[pair_of] += pc.list_flatten(stripes["hub_terms"]).to_numpy()
+    query, partner = np.divmod(pairs, len(partners))
+    kept = slice(None) if top_n is None else _best_per_query(query, cosines, top_n)
+    return pa.table({"id": queries[query[kept]], "partner": partners[partner[kept]], "similarity": cosines[kept]})
 
 
 def block_neighbours(group: pa.Table, block_size: int, top_n: int) -> pa.Table:
     """Each vector's best neighbours within its block of vectors with nearby signatures."""
-    group = group.sort_by([(key, "ascending") for key in ("first_pick", "second_pick", "vector")]).combine_chunks()
-    _, axis_of, weight, row_of = _entries(group["axes"].chunk(0), group["weights"].chunk(0))
-    ids, found = group["vector"].chunk(0), []
+    group = group.sort_by([(key, "ascending") for key in ("first_pick", "second_pick", "vector")])
+    _, axis_of, row_of = _flattened(group["axes"])
+    weight, ids, found = pc.list_flatten(group["weights"]).to_numpy(), group["vector"], []
     for rows in np.array_split(np.arange(len(group)), -(-len(group) // block_size)):
         inside = slice(*np.searchsorted(row_of, [rows[0], rows[-1] + 1]))
         _, column, uses = np.unique(axis_of[inside], return_inverse=True, return_counts=True)
@@ -65,9 +82,9 @@ def block_neighbours(group: pa.Table, block_size: int, top_n: int) -> pa.Table:
         block[row_of[inside] - rows[0], column] = weight[inside]
         cosines = block[:, 1:] @ block[:, 1:].T
         np.fill_diagonal(cosines, 0)
-        vector, neighbour, similarity = _best_per_row(cosines, top_n, above=0)
-        found.append(_similarities(ids.take(rows[vector]), ids.take(rows[neighbour]), similarity))
-    return pa.Table.from_batches(found)
+        one, other, cosine = _best_per_row(cosines, top_n, above=0)
+        found.append({"vector": ids.take(rows[one]), "neighbour": ids.take(rows[other]), "similarity": cosine})
+    return pa.concat_tables(map(pa.table, found))
 
 
 def best_unbought(
@@ -86,22 +103,60 @@ def best_unbought(
             yield pa.record_batch(columns, ["customer_id", "stock_code", "score"])
 
 
-def _entries(ids: pa.ListArray, weights: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct ids of a list column, and each entry's place among them, weight and row."""
-    encoded = ids.flatten().dictionary_encode()
-    order = pc.sort_indices(encoded.dictionary)
-    place = np.argsort(order.to_numpy())[encoded.indices.to_numpy()]
-    return encoded.dictionary.take(order), place, weights.flatten().to_numpy(), ids.value_parent_indices().to_numpy()
-
-
-def _sum_by_key(keys: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending distinct keys with the sums of their positive terms."""
-    if len(keys) >= DENSE_FILL * keys.max():
-        sums = np.bincount(keys, terms)
-        used = np.flatnonzero(sums > 0)
-        return used, sums[used]
-    used, slot = np.unique(keys, return_inverse=True)
-    return used, np.bincount(slot, terms)
+def component_labels(edges: pa.Table) -> pa.Table:
+    """Each node of a small graph with the node that stands for its component, by hooking and pointer jumping."""
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    a, b = np.split(ends.indices.to_numpy(), 2)
+    root = np.arange(len(ends.dictionary))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+
+
+def _sparse_product(
+    vector_of: np.ndarray, axis_of: np.ndarray, query_weight: np.ndarray, partner_weight: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sorted queries, partners and their dot products, a few queries at a time. Weight 0 means no entry."""
+    partners = _rows_sorted_by(axis_of, partner_weight > 0)
+    partner_vector, partner_weight = vector_of[partners], partner_weight[partners]
+    widths = np.bincount(axis_of[partners], minlength=axis_of.max() + 1)
+    starts, vectors = np.cumsum(widths) - widths, vector_of.max() + 1
+    queries = _rows_sorted_by(vector_of, (query_weight > 0) & (widths[axis_of] > 0))
+    terms_so_far = np.cumsum(np.bincount(vector_of[queries], widths[axis_of[queries]]))
+    step_of = terms_so_far[vector_of[queries]] // TERMS_PER_STEP
+
+    for step in np.split(queries, np.flatnonzero(np.diff(step_of, prepend=-1)))[1:]:
+        width, first = widths[axis_of[step]], vector_of[step[0]]
+        met = np.repeat(starts[axis_of[step]] - np.cumsum(width) + width, width) + np.arange(width.sum())
+        pairs, pair_of = _distinct(np.repeat((vector_of[step] - first) * vectors, width) + partner_vector[met])
+        query, partner = np.divmod(pairs, vectors)
+        yield query + first, partner, np.bincount(pair_of, np.repeat(query_weight[step], width) * partner_weight[met])
+
+
+def _rows_sorted_by(key: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(wanted)[np.argsort(key[wanted])]
+
+
+def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct numbers in a list column, and each element's place among them and its row."""
+    lists = lists.combine_chunks()
+    encoded = lists.flatten().dictionary_encode()
+    numbers, place = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return numbers, place[encoded.indices.to_numpy()], lists.value_parent_indices().to_numpy()
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct keys, and the place of each key among them."""
+    span = keys.max() + 1
+    if len(keys) < DENSE_FILL * span:
+        return np.unique(keys, return_inverse=True)
+    is_used, place = np.zeros(span, bool), np.empty(span, np.int32)
+    is_used[keys] = True
+    used = np.flatnonzero(is_used)
+    place[used] = np.arange(len(used))
+    return used, place[keys]
 
 
 def _best_per_query(query: np.ndarray, cosine: np.ndarray, top_n: int) -> np.ndarray:
@@ -120,7 +175,3 @@ def _best_per_row(scores: np.ndarray, top_n: int, above: float) -> tuple[np.ndar
         scores[rows, columns] = -np.inf
         picks.append([part[values > above] for part in (rows, columns, values)])
     return tuple(np.concatenate(parts) for parts in zip(*picks, strict=True))
-
-
-def _similarities(vectors: pa.Array, neighbours: pa.Array, similarities: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([vectors, neighbours, similarities], ["vector", "neighbour", "similarity"])

@@ -32,30 +32,32 @@ RECOMMENDER_NAMES = {
 Recommender = Callable[[DataFrame], DataFrame]
 
 
-def score_lists(shown: DataFrame, purchases: DataFrame) -> DataFrame:
+def product_count(purchases: DataFrame) -> int:
+    """The number of products that were ever sold, from which a blind recommender would draw."""
+    return purchases.select("stock_code").distinct().count()
+
+
+def score_lists(shown: DataFrame, purchases: DataFrame, products: int) -> DataFrame:
     """Replace the array ``products`` by ``n_relevant``, ``hits`` and the five scores at each row's ``k``.
 
-    The other columns of ``shown``, which include ``customer_id``, must identify a list. List entries
-    are joined to purchases one by one, so no customer's purchases are ever gathered into a set.
+    The other columns of ``shown``, which include ``customer_id``, must identify a list. Lift is
+    measured against drawing blindly from that many ``products``. List entries are joined to purchases
+    one by one, so no customer's purchases are ever gathered into a set.
     """
     keys = [column for column in shown.columns if column != "products"]
-    entries = shown.select(*keys, F.posexplode_outer(F.slice("products", 1, F.col("k"))).alias("index", "stock_code"))
-    hit_position = F.when(F.col("quantity").isNotNull(), F.col("index") + 1)
-    matched = (
-        lookup(entries, purchases, ["customer_id", "stock_code"], spread_by=keys)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(hit_position)).alias("positions"))
-    )
+    entries = shown.select(*keys, F.expr("posexplode_outer(slice(products, 1, k)) AS (index, stock_code)"))
+    positions = F.expr("sort_array(collect_list(index + 1) FILTER (WHERE quantity IS NOT NULL)) AS positions")
+    matched = lookup(entries, purchases, ["customer_id", "stock_code"], spread_by=keys).groupBy(*keys).agg(positions)
     relevant_counts = purchases.groupBy("customer_id").agg(F.count("*").alias("relevant"))
     hits, relevant, k = F.col("positions"), F.coalesce("relevant", F.lit(0)), F.col("k")
-    baseline = metrics.random_baseline(purchases.agg(F.count_distinct("stock_code")).scalar(), k)
+    precision = metrics.precision_at_k(hits, k)
     return lookup(matched, relevant_counts, ["customer_id"], spread_by=keys).select(
         *keys,
         relevant.alias("n_relevant"),
         F.size(hits).alias("hits"),
-        metrics.precision_at_k(hits, k).alias("precision_at_k"),
+        precision.alias("precision_at_k"),
         metrics.recall_at_k(hits, relevant).alias("recall_at_k"),
-        metrics.lift(metrics.precision_at_k(hits, k), baseline).alias("lift"),
+        metrics.lift(precision, metrics.random_baseline(F.lit(products), k)).alias("lift"),
         metrics.ndcg_at_k(hits, relevant, k).alias("ndcg_at_k"),
         metrics.average_precision_at_k(hits, relevant, k).alias("map_at_k"),
     )
@@ -78,16 +80,18 @@ def ask_recommenders(recommenders: Mapping[str, Recommender], customers: DataFra
     return reduce(DataFrame.union, answers).toDF("recommender", "customer_id", "products")
 
 
-def compare_recommenders(shown: DataFrame, customers: DataFrame, purchases: DataFrame, k: int = DEFAULT_TOP_N) -> DataFrame:
+def compare_recommenders(
+    shown: DataFrame, customers: DataFrame, purchases: DataFrame, k: int = DEFAULT_TOP_N
+) -> DataFrame:
     """Coverage of the test ``customers``, and mean and spread of the scores, for every recommender in ``shown``.
 
     ``shown`` has at most one list per ``recommender`` and customer. Empty lists only lower coverage.
     """
-    asked = customers.count()
+    asked, products = side_by_side(shown.sparkSession, customers.count, lambda: product_count(purchases))
     answered = shown.where(F.size("products") > 0).join(customers, "customer_id", "left_semi")
     compared = SCORES[:3]
     summary = (
-        score_lists(answered.withColumn("k", F.lit(k)), purchases)
+        score_lists(answered.withColumn("k", F.lit(k)), purchases, products)
         .groupBy("recommender")
         .agg(
             F.count("*").alias("n_evaluated"),
@@ -101,25 +105,24 @@ def compare_recommenders(shown: DataFrame, customers: DataFrame, purchases: Data
 
 
 def evaluate_sources(
-    customers: DataFrame, entries: DataFrame, purchases: DataFrame, lengths: Sequence[int] = LIST_LENGTHS
+    customers: DataFrame, stock: DataFrame, purchases: DataFrame, products: int, lengths: Sequence[int] = LIST_LENGTHS
 ) -> DataFrame:
     """Mean scores and coverage of best sellers, rules and similarity, each without a fallback.
 
     ``customers`` are the test customers with their first product, if any, in ``stock_code``.
     """
     source = F.col("source")
-    asked = (
-        customers.withColumn("source", F.explode(F.lit(list(RECOMMENDER_NAMES))))
-        .withColumn("top_n", F.explode(F.lit(list(lengths))))
-        .withColumn("list_key", F.when(source == lists.OVERALL, "").otherwise(F.col("stock_code")))
-    )
-    answers = lists.build_lists(asked.select(*lists.DEMAND).distinct(), entries)
-    name = F.coalesce(*[F.when(source == key, name) for key, name in RECOMMENDER_NAMES.items()])
-    shown = lookup(asked, answers, lists.DEMAND, spread_by=["customer_id"], how="inner").select(
-        name.alias("recommender"), F.col("top_n").alias("k"), "customer_id", "products"
+    trials = customers.withColumn("source", F.explode(F.lit(list(RECOMMENDER_NAMES))))
+    trials = trials.withColumn("top_n", F.explode(F.lit(list(lengths))))
+    key = F.when(source == lists.OVERALL, "").otherwise(F.col("stock_code"))
+    name = F.coalesce(*[F.when(source == list_source, name) for list_source, name in RECOMMENDER_NAMES.items()])
+    shown = (
+        lists.attach(trials, stock, source, key, ["customer_id"])
+        .where("products IS NOT NULL")
+        .select(name.alias("recommender"), F.col("top_n").alias("k"), "customer_id", "products")
     )
     coverage = ratio(F.count("*"), F.lit(customers.count())).alias("coverage")
-    by_recommender = score_lists(shown, purchases).groupBy("recommender", "k")
+    by_recommender = score_lists(shown, purchases, products).groupBy("recommender", "k")
     return by_recommender.agg(*[F.avg(score).alias(score) for score in SCORES], coverage)
 
 
@@ -145,7 +148,9 @@ def evaluate_against_best_sellers(
 ) -> DataFrame:
     """Mean scores per method for the customers with ``purchases``, beside the precision of the ``k`` best sellers."""
     buyers = served.join(purchases.select("customer_id").distinct(), "customer_id", "left_semi")
-    scored = score_lists(buyers.select("customer_id", "method", F.lit(k).alias("k"), "products"), purchases)
+    shown = buyers.select("customer_id", "method", F.lit(k).alias("k"), "products")
+    scored = score_lists(shown, purchases, products=0)
+    # At most k rows.
     popular = F.broadcast(best_sellers.where(F.col("rec_rank") <= k))
     popular_hits = purchases.join(popular, "stock_code", "left_semi").groupBy("customer_id").count()
     return (

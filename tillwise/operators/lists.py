@@ -1,49 +1,27 @@
-"""Answering many rows with recommendation lists of the length that each asks for.
+"""Recommendation lists, built once and handed to every row that asks for them.
 
 A recommender supplies *entries*: ``source``, ``list_key``, ``rec_rank``, ``recommended`` and
-``min_length``, the shortest list that includes the entry. A *demand* is a ``source``, a ``list_key``
-and a length ``top_n``. Each distinct demand is built once, however many rows share it.
+``min_length``, the shortest list that includes the entry. They are gathered into a *stock* with one
+row per list. A row asks for a list by ``source`` and ``list_key``, and gets it cut to its ``top_n``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators import baskets, collaborative, popularity
+from tillwise.operators import popularity
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N
-from tillwise.sources.scratch import materialize
+from tillwise.operators.rules import rule_recommendations
 
 OVERALL, COUNTRY, RULES, SIMILARITY = "global", "country", "rules", "similarity"
-DEMAND = ["source", "list_key", "top_n"]
-
-# Lists up to this length are made in bulk. A rare longer one must not make all the others as deep.
 USUAL_LENGTH = 20
 
-
-@dataclass(frozen=True)
-class Neighbours:
-    """Similar products, from ``stock`` for lists up to ``length`` and from the matrix for longer ones."""
-
-    matrix: DataFrame
-    stock: DataFrame
-    length: int
-
-    @classmethod
-    def stocked(cls, matrix: DataFrame, length: int, products: DataFrame | None = None) -> Neighbours:
-        """Compute the stock now, for all products or for the given ones."""
-        return cls(matrix, materialize(collaborative.similar_items(matrix, length, products)), length)
-
-    def entries(self, demands: DataFrame | None = None, longest: int = 0) -> DataFrame:
-        """The entries in stock, and further ones up to ``longest`` for just the demands that need them."""
-        found = self.stock
-        if longest > self.length:
-            wanted = demands.where((F.col("source") == SIMILARITY) & (F.col("top_n") > self.length))
-            deeper = collaborative.similar_items(self.matrix, longest, wanted.withColumnRenamed("list_key", "stock_code"))
-            found = found.unionByName(deeper.where(F.col("rec_rank") > self.length))
-        return _entries(found, SIMILARITY, F.col("stock_code"), "recommended")
+_LIST = ["source", "list_key"]
 
 
 def overall_entries(sales: DataFrame, longest: int) -> DataFrame:
@@ -58,51 +36,55 @@ def country_entries(sales: DataFrame, longest: int) -> DataFrame:
 
 def rule_entries(rules: DataFrame, longest: int) -> DataFrame:
     """Entries of what the rules suggest for each product."""
-    return _entries(baskets.rule_recommendations(rules, longest), RULES, F.col("stock_code"), "recommended", "min_length")
+    return _entries(rule_recommendations(rules, longest), RULES, F.col("stock_code"), "recommended", "min_length")
+
+
+def similarity_entries(similar_items: DataFrame) -> DataFrame:
+    """Entries of each product's most similar products."""
+    return _entries(similar_items, SIMILARITY, F.col("stock_code"), "recommended")
+
+
+def gather(*entries: DataFrame) -> DataFrame:
+    """The stock of lists. Store it if it is to be used more than once."""
+    in_order = F.expr("sort_array(collect_list(struct(rec_rank, recommended, min_length))) AS entries")
+    return reduce(DataFrame.unionByName, entries).groupBy(*_LIST).agg(in_order)
+
+
+def attach(rows: DataFrame, stock: DataFrame, source: Column, key: Column, ids: Sequence[str]) -> DataFrame:
+    """Add ``source`` and the array ``products``, which is null if there is no such list. ``ids`` tell rows apart."""
+    found = lookup(rows.withColumns({"source": source, "list_key": key}), stock, _LIST, spread_by=ids)
+    return found.withColumn("products", _cut(F.col("entries"))).drop("list_key", "entries")
+
+
+def products_or_best_sellers(stock: DataFrame) -> Column:
+    """``products`` as attached, or else the overall list; empty if nothing was ever sold."""
+    overall = stock.where(F.col("source") == OVERALL).select("entries.recommended").scalar()
+    return F.coalesce("products", F.slice(overall, 1, F.col("top_n")), F.array()).alias("products")
 
 
 def answerable(requests: DataFrame, *columns: str) -> DataFrame:
     """Each request once, with ``top_n`` and the given columns, leaving out those that want no products."""
     length = F.coalesce("top_n", F.lit(DEFAULT_TOP_N)).alias("top_n")
-    return requests.select("request_id", length, *columns).where(F.col("top_n") >= 1).distinct()
-
+    return requests.select("request_id", length, *columns).where("top_n >= 1").distinct()
 
-def longest_demand(demands: DataFrame) -> int:
-    """The depth to which entries are needed."""
-    return demands.agg(F.max("top_n")).first()[0] or DEFAULT_TOP_N
 
+def answer_by_length(requests: DataFrame, answer: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Call ``answer`` with the requests and their highest ``top_n``.
 
-def build_lists(demands: DataFrame, entries: DataFrame) -> DataFrame:
-    """The array ``products`` for each of the distinct demands that has any entries."""
-    in_order = F.sort_array(F.collect_list(F.struct("rec_rank", "recommended")))
-    return (
-        demands.join(entries, ["source", "list_key"])
-        .where(F.col("min_length") <= F.col("top_n"))
-        .groupBy(*DEMAND)
-        .agg(in_order["recommended"].alias("products"))
-    )
+    Those beyond ``USUAL_LENGTH`` get a call of their own, so that a rare long list does not make all
+    the others as deep.
+    """
+    longest = requests.agg(F.max("top_n")).first()[0] or DEFAULT_TOP_N
+    if longest <= USUAL_LENGTH:
+        return answer(requests, longest)
+    is_usual = F.col("top_n") <= USUAL_LENGTH
+    return answer(requests.where(is_usual), USUAL_LENGTH).unionByName(answer(requests.where(~is_usual), longest))
 
 
-def lists_or_best_sellers(demands: DataFrame, entries: DataFrame, overall: DataFrame) -> DataFrame:
-    """``products`` for every demand: its own list, or the overall one with ``fell_back`` set."""
-    lengths = demands.select(F.lit(OVERALL).alias("source"), F.lit("").alias("list_key"), "top_n").distinct()
-    fallbacks = build_lists(lengths, overall).select("top_n", F.col("products").alias("fallback"))
-    return (
-        demands.join(build_lists(demands, entries), DEMAND, "left")
-        .join(fallbacks, "top_n", "left")
-        .select(
-            *DEMAND,
-            F.col("products").isNull().alias("fell_back"),
-            F.coalesce("products", "fallback", F.array()).alias("products"),
-        )
-    )
+def _cut(entries: Column) -> Column:
+    return F.filter(entries, lambda entry: entry["min_length"] <= F.col("top_n"))["recommended"]
 
 
 def _entries(ranked: DataFrame, source: str, key: Column, product: str, min_length: str = "rec_rank") -> DataFrame:
-    return ranked.select(
-        F.lit(source).alias("source"),
-        key.alias("list_key"),
-        "rec_rank",
-        F.col(product).alias("recommended"),
-        F.col(min_length).alias("min_length"),
-    )
+    entries = ranked.select(F.lit(source), key, "rec_rank", product, min_length)
+    return entries.toDF(*_LIST, "rec_rank", "recommended", "min_length")

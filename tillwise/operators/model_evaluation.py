@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions import metrics
 from tillwise.functions.numbers import highest_first, ratio
 from tillwise.operators import splits
-from tillwise.operators.classifiers import DEFAULT_SETTINGS, FOREST, Classifier, Experiment, ModelSettings
+from tillwise.operators.classifiers import DEFAULT_SETTINGS, FOREST, MODEL_NAMES, Classifier, Experiment, ModelSettings
 from tillwise.operators.customers import first_visit_features
 from tillwise.operators.ranking import latest_per_group
+from tillwise.session import side_by_side
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import literal_table
 
@@ -32,11 +33,23 @@ def scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summary.withColumns(metrics.binary_scores())
 
 
-def compare_models(experiment: Experiment, models: Sequence[Classifier]) -> DataFrame:
-    """Each model's scores on the test side. ``is_best`` marks the highest F1, and the first among equals."""
-    tested = [_tested(model, experiment, experiment.test, F.lit(model.name).alias("model")) for model in models]
-    seniority = F.array_position(F.lit([model.name for model in models]), F.col("model"))
-    return _with_best(reduce(DataFrame.unionByName, tested), [-F.col("f1"), seniority])
+def compare_models(
+    experiment: Experiment, settings: ModelSettings = DEFAULT_SETTINGS
+) -> tuple[list[Classifier], DataFrame]:
+    """Fit every kind of model. Returns them with the highest test F1 first, and a table of their scores."""
+
+    def fit_and_test(name: str) -> tuple[Classifier, Row]:
+        model = experiment.fit(name, settings)
+        return model, _tested(model, experiment, experiment.test, F.lit(name).alias("model")).first()
+
+    spark = experiment.customers.sparkSession
+    results = side_by_side(spark, *[partial(fit_and_test, name) for name in MODEL_NAMES])
+    ranked = sorted(results, key=lambda result: -result[1]["f1"])
+    rows = [(*row, place == 0) for place, (_, row) in enumerate(ranked)]
+    counts = ", ".join(f"{name} bigint" for name in ("train_size", "test_size", *COUNTS))
+    shares = ", ".join(f"{name} double" for name in SCORES)
+    table = literal_table(spark, rows, f"model string, {counts}, {shares}, is_best boolean")
+    return [model for model, _ in ranked], table
 
 
 def latest_guesses(guesses: DataFrame) -> DataFrame:
@@ -53,7 +66,9 @@ def score_guesses(guesses: DataFrame, customers: DataFrame) -> DataFrame:
 
 def compare_guesses(guesses: DataFrame, customers: DataFrame) -> DataFrame:
     """``score_guesses`` with ``is_best`` on the highest F1, and the lowest name among equals."""
-    return _with_best(score_guesses(guesses, customers), [highest_first("f1"), F.col("model")])
+    comparison = materialize(score_guesses(guesses, customers))
+    best = comparison.agg(F.min_by("model", F.struct(highest_first("f1"), "model"))).scalar()
+    return comparison.withColumn("is_best", F.col("model") == best)
 
 
 def tenure_rule_scores(customers: DataFrame) -> DataFrame:
@@ -86,9 +101,7 @@ def classification_reports(comparison: DataFrame) -> DataFrame:
         "weighted avg": ({name: ratio(of_0[name] * zeros + of_1[name] * ones, everyone) for name in of_0}, everyone),
     }
     rows = [
-        F.struct(
-            F.lit(label).alias("label"), *[value.alias(name) for name, value in values.items()], support.alias("support")
-        )
+        F.struct(F.lit(label).alias("label"), *[values[name].alias(name) for name in values], support.alias("support"))
         for label, (values, support) in lines.items()
     ]
     return comparison.select("model", F.inline(F.array(*rows)))
@@ -111,9 +124,10 @@ def temporal_check(customers: DataFrame, settings: ModelSettings = DEFAULT_SETTI
     experiment = Experiment(splits.temporal_split(customers))
     test_size = experiment.test.count()
     if min(experiment.train_size, test_size) <= TOO_FEW_CUSTOMERS:
-        logger.warning("Skipping the temporal check: %d training and %d test customers", experiment.train_size, test_size)
+        logger.warning("Skipping the temporal check: %d customers train, %d test", experiment.train_size, test_size)
         return None
-    return _tested(experiment.fit(FOREST, settings), experiment, experiment.test, _evaluation_type("temporal"))
+    forest = experiment.fit(FOREST, settings)
+    return materialize(_tested(forest, experiment, experiment.test, _evaluation_type("temporal")))
 
 
 def _evaluation_type(name: str) -> Column:
@@ -122,10 +136,5 @@ def _evaluation_type(name: str) -> Column:
 
 def _tested(model: Classifier, experiment: Experiment, customers: DataFrame, title: Column) -> DataFrame:
     train_size = F.lit(experiment.train_size).cast("bigint").alias("train_size")
-    return scores(model.score(customers)).select(title, train_size, F.col("customers").alias("test_size"), *COUNTS, *SCORES)
-
-
-def _with_best(comparison: DataFrame, order: Sequence[Column]) -> DataFrame:
-    comparison = materialize(comparison)
-    best = comparison.agg(F.min_by("model", F.struct(*order))).scalar()
-    return comparison.withColumn("is_best", F.col("model") == best)
+    test_size = F.col("customers").alias("test_size")
+    return scores(model.score(customers)).select(title, train_size, test_size, *COUNTS, *SCORES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,14 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.splits import TRAIN
+from tillwise.session import side_by_side
 from tillwise.sources.tables import literal_table
 
 # The invoice count and the purchase rate are left out: they would give the label away.
 NUMERIC_INPUTS = ("items", "unique_products", "total_spend", "avg_line_value", "recency_days", "tenure_days")
+DEFAULT_COLUMNS = (*NUMERIC_INPUTS, "country")
 COUNTRY_PREFIX = "Country_"
 MAX_COUNTRIES = 10_000
 
-_TABLE_COLUMNS = "position int, feature string, country string, mean double, deviation double"
+_FIELDS = "feature string, country string, mean double, deviation double"
 
 
 class Input(NamedTuple):
@@ -29,64 +32,83 @@ class Input(NamedTuple):
     mean: float
     deviation: float
 
-    def standardised(self) -> Column:
-        """The input's value for a row of the customer table."""
-        raw = F.col(self.feature) if self.country is None else F.col("country").eqNullSafe(self.country)
-        return (raw.cast("double") - self.mean) / self.deviation
-
 
 @dataclass(frozen=True)
 class ModelInputs:
     """The inputs in the order in which a model expects them. An unknown country sets no indicator."""
 
-    inputs: tuple[Input, ...]
+    numeric: tuple[Input, ...]
+    indicators: tuple[Input, ...]
 
     @classmethod
-    def fit(cls, customers: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS, with_country: bool = True) -> ModelInputs:
+    def fit(cls, customers: DataFrame, columns: Sequence[str] = DEFAULT_COLUMNS) -> ModelInputs:
         """Take means and population deviations from the ``train`` side. A deviation of 0 counts as 1.
 
-        Every country on either side gets an indicator, except the lowest, which all zeros stand for.
+        If ``country`` is among the columns, every country on either side gets an indicator, except
+        the lowest, which all zeros stand for.
         """
-        moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in numeric]
-        train_size, *found = customers.where(F.col("side") == TRAIN).agg(F.count("*"), *moments).first()
-        inputs = [
-            Input(name, None, mean or 0.0, deviation or 1.0)
-            for name, (mean, deviation) in zip(numeric, found, strict=True)
-        ]
-        for country, count in _training_customers_by_country(customers)[1:] if with_country else []:
-            share = count / max(train_size, 1)
-            inputs.append(Input(COUNTRY_PREFIX + country, country, share, math.sqrt(share * (1 - share)) or 1.0))
-        return cls(tuple(inputs))
+        numeric, indicators = side_by_side(
+            customers.sparkSession,
+            lambda: _fit_numeric(customers, [name for name in columns if name != "country"]),
+            lambda: _fit_indicators(customers) if "country" in columns else [],
+        )
+        return cls(tuple(numeric), tuple(indicators))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> ModelInputs:
         """Restore what ``to_table`` gave."""
-        rows = sorted(table.select("position", *Input._fields).collect())
-        return cls(tuple(Input(*row[1:]) for row in rows))
+        inputs = [Input(*row[1:]) for row in sorted(table.select("position", *Input._fields).collect())]
+        numeric = tuple(item for item in inputs if item.country is None)
+        return cls(numeric, tuple(inputs[len(numeric) :]))
+
+    @property
+    def names(self) -> list[str]:
+        """The names of all inputs."""
+        return [item.feature for item in self.numeric + self.indicators]
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per input, with its ``position`` from 0."""
-        return literal_table(spark, [(position, *item) for position, item in enumerate(self.inputs)], _TABLE_COLUMNS)
+        rows = [(position, *item) for position, item in enumerate(self.numeric + self.indicators)]
+        return literal_table(spark, rows, f"position int, {_FIELDS}")
 
     def values(self) -> Column:
         """All standardised inputs of a customer as an array."""
-        return F.array(*[item.standardised() for item in self.inputs])
+        # One constant for all countries keeps the plan small, however many there are.
+        as_json = json.dumps([item._asdict() for item in self.indicators])
+        indicators = F.transform(
+            F.from_json(F.lit(as_json), f"array<struct<{_FIELDS}>>"),
+            lambda item: (item.country.eqNullSafe(F.col("country")).cast("double") - item.mean) / item.deviation,
+        )
+        return F.concat(F.array(*self._standardised_numbers()), indicators)
 
     def compact_matrix(self, customers: DataFrame) -> DataFrame:
         """The standardised inputs as columns, showing only the one country indicator that is set."""
-        indicators = self.to_table(customers.sparkSession).select(
-            "country",
-            F.col("feature").alias("country_feature"),
-            ((1 - F.col("mean")) / F.col("deviation")).alias("country_z"),
+        indicators = self.to_table(customers.sparkSession).selectExpr(
+            "country", "feature AS country_feature", "(1 - mean) / deviation AS country_z"
         )
-        numeric = [item.standardised().alias(f"{item.feature}_z") for item in self.inputs if item.country is None]
+        # At most MAX_COUNTRIES rows.
         matched = customers.join(F.broadcast(indicators), "country", "left")
-        return matched.select("customer_id", "side", *numeric, "country_feature", "country_z")
-
-
-def _training_customers_by_country(customers: DataFrame) -> list[tuple[str, int]]:
-    counts = customers.where(F.col("country").isNotNull()).groupBy("country").agg(F.count_if(F.col("side") == TRAIN))
-    found = counts.orderBy("country").take(MAX_COUNTRIES + 1)
-    if len(found) > MAX_COUNTRIES:
-        raise ValueError(f"More than {MAX_COUNTRIES} different countries cannot be model inputs; map them to fewer first")
-    return found
+        return matched.select("customer_id", "side", *self._standardised_numbers(), "country_feature", "country_z")
+
+    def _standardised_numbers(self) -> list[Column]:
+        return [((F.col(name) - mean) / deviation).alias(f"{name}_z") for name, _, mean, deviation in self.numeric]
+
+
+def _fit_numeric(customers: DataFrame, names: Sequence[str]) -> list[Input]:
+    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in names]
+    found = customers.where(F.col("side") == TRAIN).agg(*moments).first() if names else []
+    return [
+        Input(name, None, mean or 0.0, deviation or 1.0) for name, (mean, deviation) in zip(names, found, strict=True)
+    ]
+
+
+def _fit_indicators(customers: DataFrame) -> list[Input]:
+    counts = dict(customers.groupBy("country").agg(F.count_if(F.col("side") == TRAIN)).take(MAX_COUNTRIES + 1))
+    if len(counts) > MAX_COUNTRIES:
+        raise ValueError(f"More than {MAX_COUNTRIES} countries cannot be model inputs; map them to fewer first")
+    train_size = max(sum(counts.values()), 1)
+    shares = sorted((country, count / train_size) for country, count in counts.items() if country is not None)
+    return [
+        Input(COUNTRY_PREFIX + country, country, share, math.sqrt(share * (1 - share)) or 1.0)
+        for country, share in shares[1:]
+    ]

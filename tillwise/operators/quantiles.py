@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value in one task. Here a coarse histogram shows which
 cell holds a wanted position, and only that cell is split further, until the position falls on a
-cell's lowest or highest value. The input is scanned once, and only histograms are collected; their
-size depends on the range of the numbers, not on how many there are.
+cell's lowest or highest value. Only histograms are collected; their size depends on the range of the
+numbers, not on how many there are. Each split reads the input again, so it should be a stored table.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tillwise.functions.numbers import exact
 CELLS_PER_DOUBLING = 1024
 CELLS_PER_SPLIT = 4096
 HEX_DIGITS_PER_SPLIT = 3
+# Where an estimate will do, ``percentile_approx`` is off by at most one position in this many.
+SKETCH_ACCURACY = 20_000
 
 
 class Ranked(NamedTuple):
@@ -40,7 +42,7 @@ class _Cell(NamedTuple):
 
 
 def quantiles(
-    rows: DataFrame, value: Column, shares: Sequence[float], group: Column | None = None
+    rows: DataFrame, value: Column, shares: Sequence[float], group: Column | None = None, copies: Column | None = None
 ) -> dict[Any, list[float]]:
     """Linearly interpolated quantiles, one per share, for each group that has values."""
 
@@ -52,41 +54,41 @@ def quantiles(
         below, above = ranked.at[math.floor(position)], ranked.at[math.ceil(position)]
         return float(below) if below == above else below + (above - below) * float(position % 1)
 
-    found = order_statistics(rows, value, positions, group)
+    found = order_statistics(rows, value, positions, group, copies)
     return {key: [interpolated(ranked, share) for share in shares] for key, ranked in found.items()}
 
 
 def order_statistics(
-    rows: DataFrame, value: Column, positions: Callable[[int], Iterable[int]], group: Column | None = None
+    rows: DataFrame,
+    value: Column,
+    positions: Callable[[int], Iterable[int]],
+    group: Column | None = None,
+    copies: Column | None = None,
 ) -> dict[Any, Ranked]:
     """The values at given zero-based sorted positions. Nulls are ignored.
 
-    ``value`` is a number other than NaN, or a hexadecimal digest. ``positions`` maps a group's size
-    to the positions wanted in it. ``group`` is for a fixed handful of labels, such as stages;
-    without it the result has the single key ``None``.
+    ``value`` is a number other than NaN, or a hexadecimal digest; it counts ``copies`` times, by
+    default once. ``positions`` maps a group's size to the positions wanted in it. ``group`` is for
+    a fixed handful of labels, such as stages; without it the result has the single key ``None``.
     """
-    label = F.lit(None).cast("string") if group is None else group
-    values = rows.select(label.alias("label"), value.alias("value")).where(F.col("value").isNotNull())
-    counts = values.groupBy("label", "value").count().persist()
-    try:
-        cells = _histogram(counts, _coarse_cell(is_digest=dict(values.dtypes)["value"] == "string"))
-        while True:
-            found, too_wide = _locate(cells, positions)
-            if not too_wide:
-                return found
-            finer = _histogram(counts, F.coalesce(*[_split(key, cell) for key, cell in too_wide]))
-            for key, parts in finer.items():
-                cells[key] = sorted([cell for cell in cells[key] if (key, cell) not in too_wide] + parts)
-    finally:
-        counts.unpersist()
+    label = F.expr("string(NULL)") if group is None else group
+    counts = rows.select(label, value, F.lit(1) if copies is None else copies).toDF("label", "value", "copies")
+    cells = _histogram(counts, _coarse_cell(is_digest=dict(counts.dtypes)["value"] == "string"))
+    while True:
+        found, too_wide = _locate(cells, positions)
+        if not too_wide:
+            return found
+        finer = _histogram(counts, F.coalesce(*[_split(key, cell) for key, cell in too_wide]))
+        for key, parts in finer.items():
+            cells[key] = sorted([cell for cell in cells[key] if (key, cell) not in too_wide] + parts)
 
 
 def _histogram(counts: DataFrame, cell: Column) -> dict[Any, list[_Cell]]:
     summary = (
         counts.withColumn("cell", cell)
-        .where(F.col("cell").isNotNull())
+        .where("cell IS NOT NULL")
         .groupBy("label", "cell")
-        .agg(F.min("value"), F.max("value"), F.sum("count"))
+        .agg(F.min("value"), F.max("value"), F.sum("copies"))
         .drop("cell")
     )
     cells = defaultdict(list)
@@ -96,10 +98,9 @@ def _histogram(counts: DataFrame, cell: Column) -> dict[Any, list[_Cell]]:
 
 
 def _coarse_cell(is_digest: bool) -> Column:
-    value = F.col("value")
     if is_digest:
-        return F.substring(value, 1, HEX_DIGITS_PER_SPLIT)
-    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1.0) * CELLS_PER_DOUBLING)
+        return F.substring("value", 1, HEX_DIGITS_PER_SPLIT)
+    return F.expr(f"floor(signum(value) * log2(abs(double(value)) + 1) * {CELLS_PER_DOUBLING})")
 
 
 def _split(key: Any, cell: _Cell) -> Column:

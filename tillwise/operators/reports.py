@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import stages
 from tillwise.functions.dates import elapsed_days, month_end
-from tillwise.operators.cleaning import SKETCH_ACCURACY
-from tillwise.operators.quantiles import quantiles
+from tillwise.operators.quantiles import SKETCH_ACCURACY, quantiles
 from tillwise.operators.ranking import top_per_group, top_rows
 
 RFM_FEATURES = ("recency_days", "invoices", "total_spend")

@@ -20,12 +20,12 @@ from tillwise.functions import stages
 from tillwise.functions.numbers import ratio
 from tillwise.operators import lists
 from tillwise.operators.joins import lookup
-from tillwise.operators.lists import COUNTRY, DEMAND, OVERALL, RULES, SIMILARITY, Neighbours
+from tillwise.operators.lists import COUNTRY, OVERALL, RULES, SIMILARITY
 from tillwise.operators.ranking import DEFAULT_TOP_N
 from tillwise.sources.scratch import materialize
 
 HYBRID_MIN_SUPPORT = 0.03
-DEFAULT_COUNTRY = "United Kingdom"
+HOME_COUNTRY = "United Kingdom"
 COLD_START = "cold_start"
 
 # The method that an answer reports for each source of lists, and for a personal list that was not found.
@@ -33,30 +33,30 @@ METHODS = {COUNTRY: "popularity_country", RULES: "apriori", SIMILARITY: "collabo
 FALLBACK_METHOD = "popularity_fallback"
 ALL_METHODS = "all"
 
+# The two lists on a product page, and where each comes from.
+PRODUCT_LISTS = {"similar_products": SIMILARITY, "also_bought": RULES}
+
 
 @dataclass(frozen=True)
 class HybridRecommender:
-    """What the hybrid draws on. ``units`` are those sold per country and product.
+    """What the hybrid draws on: each customer's first product, and a stored ``stock`` of all four kinds of list.
 
     Its methods take ``customers`` with ``invoices``, ``country`` and ``predicted``; a missing
     prediction counts as "not expected back".
     """
 
     first_products: DataFrame
-    units: DataFrame
-    rules: DataFrame
-    neighbours: Neighbours
+    stock: DataFrame
 
     def for_customers(self, customers: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
         """The ``method`` and ``products`` for every customer."""
         return self._serve(self._profiles(customers).withColumn("top_n", F.lit(top_n)), ["customer_id"])
 
-    def for_requests(self, requests: DataFrame, customers: DataFrame, default_country: str = DEFAULT_COUNTRY) -> DataFrame:
-        """Answer each request at its own length. Unknown visitors get the default country's best sellers."""
-        asked = lists.answerable(requests, "customer_id")
-        matched = lookup(asked, self._profiles(customers), ["customer_id"], spread_by=["request_id"])
+    def for_requests(self, requests: DataFrame, customers: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+        """Answer each request at its own ``top_n``. Unknown visitors get the best sellers of the home country."""
+        matched = lookup(requests, self._profiles(customers), ["customer_id"], spread_by=["request_id"])
         is_unknown = F.col("is_repeat_predicted").isNull()
-        stand_ins = {"stage": COLD_START, "country": default_country}
+        stand_ins = {"stage": COLD_START, "country": home_country}
         visitors = matched.withColumns(
             {name: F.when(is_unknown, value).otherwise(F.col(name)) for name, value in stand_ins.items()}
         )
@@ -73,50 +73,32 @@ class HybridRecommender:
         )
 
     def _serve(self, visitors: DataFrame, ids: Sequence[str]) -> DataFrame:
-        stage, route = F.col("stage"), F.col("route")
+        stage, source = F.col("stage"), F.col("source")
         is_casual = ~F.col("is_repeat_predicted").eqNullSafe(1) | (stage == stages.NEW)
-        choice = F.when(is_casual, COUNTRY).when(stage == stages.EARLY, RULES).otherwise(SIMILARITY)
-        key = F.when(route == COUNTRY, F.col("country")).otherwise(F.col("first_product"))
-        routed = materialize(_with_demand(visitors.withColumn("route", choice), route, key))
-
-        demands, longest = routed.select(*DEMAND).distinct(), lists.longest_demand(routed)
-        entries = (
-            lists.country_entries(self.units, longest)
-            .unionByName(lists.rule_entries(self.rules, longest))
-            .unionByName(self.neighbours.entries(demands, longest))
+        route = F.when(is_casual, COUNTRY).when(stage == stages.EARLY, RULES).otherwise(SIMILARITY)
+        key = F.when(is_casual, F.col("country")).otherwise(F.col("first_product"))
+        method = F.when(F.col("products").isNull() & (source != COUNTRY), FALLBACK_METHOD)
+        for list_source, name in METHODS.items():
+            method = method.when(source == list_source, name)
+        return lists.attach(visitors, self.stock, route, key, ids).select(
+            *ids, "is_repeat_predicted", "stage", method.alias("method"), lists.products_or_best_sellers(self.stock)
         )
-        answers = lists.lists_or_best_sellers(demands, entries, lists.overall_entries(self.units, longest))
-        method = F.when(F.col("fell_back") & (route != COUNTRY), FALLBACK_METHOD)
-        for source, name in METHODS.items():
-            method = method.when(route == source, name)
-        served = lookup(routed, answers, DEMAND, spread_by=ids)
-        return served.select(*ids, "is_repeat_predicted", "stage", method.alias("method"), "products")
-
-
-def country_answers(requests: DataFrame, units: DataFrame) -> DataFrame:
-    """The best sellers of each request's country, or the overall ones if it has no sales."""
-    asked = materialize(_with_demand(lists.answerable(requests, "country"), F.lit(COUNTRY), F.col("country")))
-    longest = lists.longest_demand(asked)
-    answers = lists.lists_or_best_sellers(
-        asked.select(*DEMAND).distinct(), lists.country_entries(units, longest), lists.overall_entries(units, longest)
-    )
-    source = F.when(F.col("fell_back"), OVERALL).otherwise(COUNTRY)
-    return lookup(asked, answers, DEMAND, spread_by=["request_id"]).select("request_id", source.alias("source"), "products")
-
-
-def product_answers(requests: DataFrame, rules: DataFrame, neighbours: Neighbours) -> DataFrame:
-    """``similar_products`` and ``also_bought`` for the ``stock_code`` of each answerable request; null if none."""
-    asked = requests.select(F.col("stock_code").alias("list_key"), "top_n").distinct()
-    demands, longest = asked.withColumn("source", F.explode(F.lit([SIMILARITY, RULES]))), lists.longest_demand(requests)
-    entries = neighbours.entries(demands, longest).unionByName(lists.rule_entries(rules, longest))
-    answers = (
-        lists.build_lists(demands, entries)
-        .groupBy(F.col("list_key").alias("stock_code"), "top_n")
-        .pivot("source", [SIMILARITY, RULES])
-        .agg(F.first("products"))
-        .withColumnsRenamed({SIMILARITY: "similar_products", RULES: "also_bought"})
-    )
-    return lookup(requests, answers, ["stock_code", "top_n"], spread_by=["request_id"])
+
+
+def country_answers(rows: DataFrame, units: DataFrame, longest: int, id_column: str = "request_id") -> DataFrame:
+    """The best sellers of each row's ``country``, or the overall ones if it has no sales; ``source`` says which."""
+    stock = materialize(lists.gather(lists.country_entries(units, longest), lists.overall_entries(units, longest)))
+    served = lists.attach(rows, stock, F.lit(COUNTRY), F.col("country"), [id_column])
+    source = F.when(F.col("products").isNull(), OVERALL).otherwise(COUNTRY)
+    return served.select(id_column, source.alias("source"), lists.products_or_best_sellers(stock))
+
+
+def product_answers(requests: DataFrame, stock: DataFrame) -> DataFrame:
+    """Add ``similar_products`` and ``also_bought`` for the ``stock_code`` of each request; null if there are none."""
+    for name, source in PRODUCT_LISTS.items():
+        served = lists.attach(requests, stock, F.lit(source), F.col("stock_code"), ["request_id"])
+        requests = served.drop("source").withColumnRenamed("products", name)
+    return requests
 
 
 def method_and_all() -> Column:
@@ -144,7 +126,7 @@ def diversity(served: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.count_distinct("department").alias("departments"))
         .withColumn("method", method_and_all())
         .groupBy("method")
-        .agg(F.sum("customers").alias("customers"), F.sum(F.col("departments") * F.col("customers")).alias("departments"))
+        .agg(F.sum("customers").alias("customers"), F.expr("sum(departments * customers) AS departments"))
     )
     reach = (
         slots.withColumn("method", method_and_all())
@@ -167,10 +149,3 @@ def diversity(served: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.col("most_shown") / F.col("slots")).alias("top_product_share"),
         (F.col("departments") / F.col("customers")).alias("mean_departments"),
     )
-
-
-def _with_demand(rows: DataFrame, source: Column, key: Column) -> DataFrame:
-    """Add the list that each row asks for. Without a key, that is the overall one straight away."""
-    return rows.withColumns(
-        {"source": F.when(key.isNull(), OVERALL).otherwise(source), "list_key": F.coalesce(key, F.lit(""))}
-    )

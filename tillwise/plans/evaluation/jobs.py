@@ -7,9 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, collaborative, list_evaluation, lists, popularity, splits
+from tillwise.operators import cleaning, collaborative, list_evaluation, lists, popularity, serving, splits
 from tillwise.operators.list_evaluation import LIST_LENGTHS, REPORT_DECIMALS
-from tillwise.operators.lists import Neighbours
 from tillwise.operators.moments import latest_moment
 from tillwise.operators.ranking import DEFAULT_TOP_N
 from tillwise.plans.recommending.jobs import served_by_guesses
@@ -28,7 +27,9 @@ def customer_holdout_split(spark: SparkSession, data_dir: str, output_dir: str |
     """Hold out a fifth of the customers, and store their lines and everyone else's as two tables."""
     store, lines = Store(spark, output_dir), Sales.from_ledger(spark, data_dir).lines
     buyers, is_test = _holdout(lines)
-    store.write_all({"test_transactions": lambda: lines.where(is_test), "train_transactions": lambda: lines.where(~is_test)})
+    store.write_all(
+        {"test_transactions": lambda: lines.where(is_test), "train_transactions": lambda: lines.where(~is_test)}
+    )
     return buyers.select("customer_id", splits.side(is_test).alias("side"), "line_count")
 
 
@@ -70,7 +71,8 @@ def list_ranking_metrics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TO
     """Score every served list by precision, recall, lift, NDCG and average precision."""
     served = read_table(spark, data_dir, "served_lists")
     shown = served.select("list_id", "customer_id", F.lit(k).alias("k"), F.col("stock_codes").alias("products"))
-    return list_evaluation.score_lists(shown, Sales.from_ledger(spark, data_dir).matrix).drop("customer_id", "k")
+    matrix = Sales.from_ledger(spark, data_dir).matrix
+    return list_evaluation.score_lists(shown, matrix, list_evaluation.product_count(matrix)).drop("customer_id", "k")
 
 
 def compare_recommenders(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_N) -> DataFrame:
@@ -85,28 +87,53 @@ def sampled_recommender_comparison(
     return _compare_served_lists(spark, data_dir, k, sample_size).withColumnRenamed("test_customers", "sampled")
 
 
-def evaluate_on_holdout(sales: Sales, leak_free: bool = False, neighbours: Neighbours | None = None) -> DataFrame:
-    """The evaluation table. Pass ``neighbours`` if lists of the longest length are at hand already."""
-    spark, longest = sales.lines.sparkSession, max(LIST_LENGTHS)
+def popularity_comparison(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_N) -> DataFrame:
+    """Test on held-out customers whether their own country's best sellers beat the overall ones."""
+    sales = Sales.from_ledger(spark, data_dir)
+    customers, matrix = side_by_side(spark, lambda: sales.activity, lambda: sales.matrix)
+    is_test = splits.held_out(customers)
+    units, tested = Sales(sales.lines.where(~is_test)).units, customers.where(is_test).withColumn("top_n", F.lit(k))
+
+    def by_country(asking: DataFrame) -> DataFrame:
+        return serving.country_answers(asking, units, k, "customer_id")
+
+    def overall(asking: DataFrame) -> DataFrame:
+        best = lists.gather(lists.overall_entries(units, k)).select("entries.recommended")
+        return asking.withColumn("products", best.scalar())
+
+    shown = list_evaluation.ask_recommenders({"popularity_country": by_country, "popularity_global": overall}, tested)
+    return list_evaluation.compare_recommenders(materialize(shown), tested, matrix, k).drop("test_customers")
+
+
+def evaluate_on_holdout(sales: Sales, leak_free: bool = False) -> DataFrame:
+    """The evaluation table. With ``leak_free``, rules and similarity too are learned without the test customers."""
+    spark, longest = sales.spark, max(LIST_LENGTHS)
     (buyers, is_test), matrix, firsts = side_by_side(
         spark, lambda: _holdout(sales.lines), lambda: sales.matrix, lambda: sales.first_products
     )
     if buyers.where(is_test).isEmpty():
         logger.warning("There are no test customers, so the recommender evaluation is skipped")
         return list_evaluation.no_evaluation(spark)
-    teachers = Sales(sales.lines.where(~is_test)) if leak_free else sales
-    tested, rules, neighbours = side_by_side(
+
+    def similar_items() -> DataFrame:
+        if leak_free:
+            return materialize(collaborative.similar_items(matrix.where(~is_test), longest, firsts.where(is_test)))
+        return sales.first_product_neighbours(longest)
+
+    rules, neighbours, tested, purchases, products = side_by_side(
         spark,
+        (Sales(sales.lines.where(~is_test)) if leak_free else sales).rules,
+        similar_items,
         lambda: materialize(buyers.where(is_test).join(firsts, "customer_id", "left")),
-        lambda: materialize(teachers.rules()),
-        lambda: neighbours or Neighbours.stocked(matrix.where(~is_test) if leak_free else matrix, longest, firsts.where(is_test)),
+        lambda: materialize(matrix.where(is_test)),
+        lambda: list_evaluation.product_count(matrix),
     )
-    entries = (
-        lists.overall_entries(matrix.where(~is_test), longest)
-        .unionByName(lists.rule_entries(rules, longest))
-        .unionByName(neighbours.entries())
+    stock = lists.gather(
+        lists.overall_entries(matrix.where(~is_test), longest),
+        lists.rule_entries(rules, longest),
+        lists.similarity_entries(neighbours),
     )
-    return list_evaluation.evaluate_sources(tested, entries, matrix)
+    return list_evaluation.evaluate_sources(tested, stock, purchases, products)
 
 
 def _holdout(lines: DataFrame) -> tuple[DataFrame, Column]:

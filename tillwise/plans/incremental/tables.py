@@ -7,76 +7,71 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tillwise.functions.dates import month_end
 from tillwise.operators import cleaning, collaborative, customers, reports
 from tillwise.operators.collaborative import CELL
+from tillwise.operators.joins import lookup
 from tillwise.sources import scratch
 from tillwise.sources.batched import AppendTable, KeyedTable
-from tillwise.sources.schemas import CLEAN_TRANSACTIONS, LONG
+from tillwise.sources.schemas import CLEAN_TRANSACTIONS
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import MissingOutputError, Store
 
-_MESSAGE_ID = StructField("message_id", LONG)
-
 
 class MergedTable(ABC):
     """The bookkeeping that makes merging safe to repeat and to interrupt.
 
-    Batch 0 is the ledger. Each later batch is the messages that no earlier one had. A batch counts
-    once its messages are in the log, which is written last; until then readers do not see it, and
-    the next merge writes over it.
+    Batch 0 is the ledger. Each later batch is the messages that no earlier one had, and is kept in a
+    log. A batch counts once it is in ``result``, which is written last; until then readers do not
+    see it, and the next merge writes over it.
     """
 
-    def __init__(self, store: Store, log_name: str, log_schema: StructType | None = None):
-        self.store = store
-        self.log = AppendTable(store, log_name, log_schema or StructType([_MESSAGE_ID]))
+    def __init__(self, result: KeyedTable, log_name: str):
+        self.result, self.store = result, result.store
+        self.log = AppendTable(self.store, log_name, f"message_id bigint, {CLEAN_TRANSACTIONS.toDDL()}")
 
     def start(self, clean_lines: Callable[[], DataFrame]) -> None:
         """Build the table from the ledger's clean lines, unless that was done before."""
-        if self.log.next_batch() == 0:
-            self._apply(clean_lines(), 0)
-            self.log.append(self.log.read(), 0)
+        if self.result.next_batch() == 0:
+            self.result.upsert(self._from_ledger(clean_lines()), 0)
 
     def merge(self, feed: DataFrame) -> None:
         """Take in those valid messages that have not been merged yet."""
         batch_id = self._committed()
-        with scratch.scope(self.store.spark):
-            fresh = materialize(cleaning.valid_messages(feed).join(self.log.read(), "message_id", "left_anti"))
-            if not fresh.isEmpty():
-                self._apply(fresh, batch_id)
-                self.log.append(fresh, batch_id)
+        unseen = cleaning.valid_messages(feed).join(self.log.read(batch_id), "message_id", "left_anti")
+        lines = self.log.append(unseen, batch_id)
+        if not lines.isEmpty():
+            with scratch.scope(self.store.spark):
+                self.result.upsert(self._changed_by(lines, batch_id), batch_id)
 
     def _committed(self) -> int:
-        batches = self.log.next_batch()
+        batches = self.result.next_batch()
         if batches == 0:
-            raise MissingOutputError(f"'{self.log.name}' in {self.store.folder} has not been started from a ledger")
+            raise MissingOutputError(f"'{self.result.name}' in {self.store.folder} has not been started from a ledger")
         return batches
 
     @abstractmethod
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        """Write what ``lines`` change, given the batches before ``batch_id``."""
+    def _from_ledger(self, lines: DataFrame) -> DataFrame:
+        """Write batch 0 of any supporting tables, and return the first rows of ``result``."""
+
+    @abstractmethod
+    def _changed_by(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Write this batch of any supporting tables, and return the rows of ``result`` that it replaces."""
 
 
 class CustomerTable(MergedTable):
-    """The customer table. A merge recomputes only the customers in it, from their stored subtotals."""
+    """The customer table. A merge touches only the customers in it, and of them only what it repeats."""
 
-    _AMOUNTS = "line_count bigint, items bigint, total_spend double, first_purchase timestamp_ntz, last_purchase timestamp_ntz"
+    _SUMS = "line_count bigint, items bigint, total_spend double"
+    _SPAN = "first_purchase timestamp_ntz, last_purchase timestamp_ntz"
 
     def __init__(self, store: Store):
-        super().__init__(store, "customer_messages")
-        self.facts = AppendTable(
-            store,
-            "customer_facts",
-            f"customer_id bigint, invoice_no string, stock_code string, country string, by_country boolean, {self._AMOUNTS}",
-        )
-        self.totals = KeyedTable(
-            store,
-            "customer_totals",
-            f"customer_id bigint, invoices bigint, unique_products bigint, {self._AMOUNTS}, country string, merge_status string",
-            keys=["customer_id"],
-        )
+        shared = f"customer_id bigint, country string, {self._SUMS}, {self._SPAN}"
+        totals = f"{shared}, invoices bigint, unique_products bigint, merge_status string"
+        facts = f"{shared}, invoice_no string, stock_code string, by_country boolean"
+        super().__init__(KeyedTable(store, "customer_totals", totals, ["customer_id"]), "customer_messages")
+        self.facts = AppendTable(store, "customer_facts", facts)
 
     def catch_up_by_month(self, clean_lines: Callable[[], DataFrame], feed: DataFrame) -> None:
         """Start if need be, then merge the feed one calendar month of ``sent_at`` at a time."""
@@ -87,19 +82,19 @@ class CustomerTable(MergedTable):
 
     def read(self) -> DataFrame:
         """The current features and ``merge_status``. Recency is derived here, so time passing rewrites no row."""
-        return customers.features_from_totals(self.totals.read(self._committed()), keep=["merge_status"])
+        totals = materialize(self.result.read(self._committed()))
+        return customers.features_from_totals(totals, keep=["merge_status"])
+
+    def _from_ledger(self, lines: DataFrame) -> DataFrame:
+        facts = self.facts.append(customers.customer_facts(lines), 0)
+        return customers.customer_totals(facts).withColumn("merge_status", F.lit("kept"))
 
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
+    def _changed_by(self, lines: DataFrame, batch_id: int) -> DataFrame:
         facts = self.facts.append(customers.customer_facts(lines), batch_id)
-        if batch_id == 0:
-            self.totals.upsert(customers.customer_totals(facts).withColumn("merge_status", F.lit("kept")), batch_id)
-            return
-        touched = facts.select("customer_id").distinct()
-        history = self.facts.read(batch_id).join(touched, "customer_id", "left_semi")
-        totals = customers.customer_totals(customers.combine_facts(history.unionByName(facts)))
-        earlier = self.totals.read(batch_id, only=touched).select("customer_id", "merge_status")
-        status = F.when(F.col("merge_status").isin("kept", "updated"), "updated").otherwise("inserted")
-        self.totals.upsert(totals.join(earlier, "customer_id", "left").withColumn("merge_status", status), batch_id)
+        earlier = self.result.read(batch_id, only=facts.where("by_country").select("customer_id"))
+        totals = customers.updated_totals(earlier, self.facts.read(batch_id), facts, keep=["merge_status"])
+        was_in_ledger = F.col("merge_status").isin("kept", "updated")
+        return totals.withColumn("merge_status", F.when(was_in_ledger, "updated").otherwise("inserted"))
 
 
 class MonthlyTable(MergedTable):
@@ -109,67 +104,71 @@ class MonthlyTable(MergedTable):
     _PARTITIONS = ("month_end", "source")
 
     def __init__(self, store: Store):
-        super().__init__(store, "monthly_messages", StructType([_MESSAGE_ID, *CLEAN_TRANSACTIONS]))
-        self.report = KeyedTable(
-            store,
-            "monthly_report",
-            "month_end date, ledger_lines bigint, ledger_revenue double, feed_lines bigint, feed_revenue double",
-            keys=["month_end"],
-        )
+        columns = "month_end date, ledger_lines bigint, ledger_revenue double, feed_lines bigint, feed_revenue double"
+        super().__init__(KeyedTable(store, "monthly_report", columns, ["month_end"]), "monthly_messages")
 
     def read(self) -> DataFrame:
         """Revenue by source for every month; ``restated`` where the feed added to a month of the ledger."""
-        return reports.fill_months(self.report.read(self._committed())).select(
+        return reports.fill_months(self.result.read(self._committed())).selectExpr(
             "month_end",
             "ledger_revenue",
             "feed_revenue",
-            (F.col("ledger_revenue") + F.col("feed_revenue")).alias("revenue"),
-            ((F.col("ledger_lines") > 0) & (F.col("feed_lines") > 0)).alias("restated"),
+            "ledger_revenue + feed_revenue AS revenue",
+            "ledger_lines > 0 AND feed_lines > 0 AS restated",
         )
 
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        source, month = "feed" if batch_id else "ledger", month_end(F.col("invoice_date"))
-        placed = self.log.read(batch_id).unionByName(lines, allowMissingColumns=True)
-        placed = placed.withColumns({"month_end": month, "source": F.lit(source)})
-        if batch_id == 0:
-            placed = self.store.write(self.LINES, placed, self._PARTITIONS)
-        else:
-            placed = placed.join(lines.select(month.alias("month_end")).distinct(), "month_end", "left_semi")
-            self.store.replace_partitions(self.LINES, placed, self._PARTITIONS)
-        figures = {f"{source}_lines": F.count("*"), f"{source}_revenue": F.sum("total_price")}
-        changed = placed.groupBy("month_end").agg(*[figure.alias(name) for name, figure in figures.items()])
-        self.report.upsert(changed.join(self.report.read(batch_id).drop(*figures), "month_end", "left"), batch_id)
+    def _from_ledger(self, lines: DataFrame) -> DataFrame:
+        placed = self._placed(lines.withColumn("message_id", F.lit(None).cast("bigint")), "ledger")
+        months = self._per_month(self.store.write(self.LINES, placed, self._PARTITIONS), "ledger")
+        return months.withColumns({"feed_lines": F.lit(0), "feed_revenue": F.lit(0.0)})
+
+    def _changed_by(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        # The calendar bounds the size of this broadcast.
+        touched = F.broadcast(self._placed(lines, "feed").select("month_end").distinct())
+        fed = self._placed(self.log.read(batch_id + 1), "feed").join(touched, "month_end", "left_semi")
+        self.store.replace_partitions(self.LINES, fed, self._PARTITIONS)
+        from_ledger = self.result.read(batch_id).drop("feed_lines", "feed_revenue")
+        return self._per_month(fed, "feed").join(from_ledger, "month_end", "left")
+
+    @staticmethod
+    def _placed(lines: DataFrame, source: str) -> DataFrame:
+        return lines.withColumns({"month_end": month_end(F.col("invoice_date")), "source": F.lit(source)})
+
+    @staticmethod
+    def _per_month(placed: DataFrame, source: str) -> DataFrame:
+        figures = placed.groupBy("month_end").agg(F.count("*"), F.sum("total_price"))
+        return figures.toDF("month_end", f"{source}_lines", f"{source}_revenue")
 
 
 class NeighbourTable(MergedTable):
     """The purchase matrix and every product's most similar products."""
 
     def __init__(self, store: Store):
-        super().__init__(store, "matrix_messages")
+        columns = "stock_code string, rec_rank int, recommended string, similarity double"
+        super().__init__(KeyedTable(store, "neighbour_lists", columns, ["stock_code"]), "matrix_messages")
         self.cells = KeyedTable(store, "matrix_cells", "customer_id bigint, stock_code string, quantity bigint", CELL)
-        self.neighbours = KeyedTable(
-            store, "neighbour_lists", "stock_code string, rec_rank int, recommended string, similarity double", ["stock_code"]
-        )
 
     def read(self) -> DataFrame:
         """The current lists, each entry with its ``previous_rank`` from before the latest merge."""
         batches = self._committed()
-        current, pair = self.neighbours.read(batches), ["stock_code", "recommended"]
-        previous = self.neighbours.read(max(batches - 1, 1)).select(*pair, F.col("rec_rank").alias("previous_rank"))
+        current, pair = self.result.read(batches), ["stock_code", "recommended"]
+        previous = self.result.read(max(batches - 1, 1)).select(*pair, F.col("rec_rank").alias("previous_rank"))
         return current.join(previous, pair, "left").select(*current.columns, "previous_rank")
 
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
+    def _from_ledger(self, lines: DataFrame) -> DataFrame:
+        return collaborative.similar_items(self.cells.upsert(collaborative.purchase_matrix(lines), 0))
+
+    def _changed_by(self, lines: DataFrame, batch_id: int) -> DataFrame:
         added = collaborative.purchase_matrix(lines)
-        if batch_id == 0:
-            self.neighbours.upsert(collaborative.similar_items(self.cells.upsert(added, batch_id)), batch_id)
-            return
         earlier = self.cells.read(batch_id, only=added.select(*CELL))
         changed = self.cells.upsert(collaborative.purchase_matrix(earlier.unionByName(added)), batch_id)
         matrix = materialize(self.cells.read(batch_id + 1))
         # A cosine can rise only through a customer who bought more. It can fall wherever one of the
         # two products sold more, but that only matters to a list in which the product stands.
-        may_rise = matrix.join(changed.select("customer_id").distinct(), "customer_id", "left_semi")
+        bought_more = changed.select("customer_id").distinct()
         sold_more = changed.select(F.col("stock_code").alias("recommended")).distinct()
-        may_fall = self.neighbours.read(batch_id).join(sold_more, "recommended", "left_semi")
+        may_rise = lookup(matrix, bought_more, ["customer_id"], spread_by=["stock_code"], how="left_semi")
+        listed = self.result.read(batch_id)
+        may_fall = lookup(listed, sold_more, ["recommended"], spread_by=["stock_code"], how="left_semi")
         affected = may_rise.select("stock_code").union(may_fall.select("stock_code"))
-        self.neighbours.upsert(collaborative.similar_items(matrix, products=affected), batch_id)
+        return collaborative.similar_items(matrix, products=affected)

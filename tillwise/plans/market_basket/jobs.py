@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import joined
-from tillwise.operators import baskets, customers, lists
-from tillwise.operators.baskets import MIN_CONFIDENCE, MIN_SUPPORT
+from tillwise.operators import baskets, customers, lists, rules
+from tillwise.operators.itemsets import MIN_SUPPORT
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N
+from tillwise.operators.rules import MIN_CONFIDENCE
 from tillwise.plans.sales import Sales
-from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import read_table
 
@@ -27,6 +27,11 @@ def transaction_baskets(spark: SparkSession, data_dir: str, output_dir: str | No
     return Store(spark, output_dir).write("transaction_baskets", table)
 
 
+def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List which product is in which basket: the basket-by-product table without its empty cells."""
+    return baskets.basket_items(Sales.from_ledger(spark, data_dir).lines)
+
+
 def basket_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many baskets there are, how long they are, and how many products they hold."""
     return baskets.basket_statistics(Sales.from_ledger(spark, data_dir).lines)
@@ -56,19 +61,19 @@ def association_rules(
 
 def top_association_rules(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Show the rules with the highest confidence."""
-    best = baskets.rules_as_text(baskets.strongest_rules(Sales.from_ledger(spark, data_dir).rules(), top_n))
+    best = rules.rules_as_text(rules.strongest_rules(Sales.from_ledger(spark, data_dir).rules(), top_n))
     return best.select("rule_rank", "antecedents", "consequents", "support", "confidence", "lift")
 
 
 def rule_recommendations(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """List, for every product that triggers a rule, what its strongest rules recommend."""
-    return baskets.rule_recommendations(Sales.from_ledger(spark, data_dir).rules(), top_n).drop("min_length")
+    return rules.rule_recommendations(Sales.from_ledger(spark, data_dir).rules(), top_n).drop("min_length")
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how support and confidence change the number of rules and of customers that they can serve."""
     sales = Sales.from_ledger(spark, data_dir)
-    sweep = baskets.threshold_sweep(
+    sweep = rules.threshold_sweep(
         sales.itemsets(min(SWEPT_SUPPORTS)), customers.first_products(sales.lines), SWEPT_SUPPORTS, SWEPT_CONFIDENCES
     )
     return sweep.select(
@@ -84,12 +89,12 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_cart_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest "customers also bought" products, with their names, for each shopping cart."""
     carts = lists.answerable(read_table(spark, data_dir, "rec_requests").where(F.size("cart") > 0), "cart")
-    suggestions = baskets.cart_recommendations(carts, materialize(Sales.from_ledger(spark, data_dir).rules()))
+    suggestions = rules.cart_recommendations(carts, Sales.from_ledger(spark, data_dir).rules())
     named = lookup(suggestions, read_table(spark, data_dir, "product_catalog"), ["stock_code"], spread_by=["request_id"])
     return named.select("request_id", "rec_rank", "stock_code", "product_name", "confidence")
 
 
-def write_rules(store: Store, rules: DataFrame) -> DataFrame:
+def write_rules(store: Store, mined: DataFrame) -> DataFrame:
     """Store the rule table, also when it is empty."""
-    table = baskets.rules_as_text(rules).select("antecedents", "consequents", *baskets.RULE_MEASURES)
+    table = rules.rules_as_text(mined).select("antecedents", "consequents", *rules.MEASURES)
     return store.write("association_rules", table)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import classifiers, customers, model_evaluation, splits
-from tillwise.operators.classifiers import DEFAULT_SETTINGS, FOREST, LOGISTIC, TREE, Classifier, Experiment, ModelSettings
-from tillwise.operators.model_inputs import NUMERIC_INPUTS, ModelInputs
+from tillwise.operators.classifiers import DEFAULT_SETTINGS, FOREST, LOGISTIC, TREE, Experiment, ModelSettings
+from tillwise.operators.model_inputs import DEFAULT_COLUMNS, NUMERIC_INPUTS, ModelInputs
 from tillwise.plans.incremental.tables import CustomerTable
 from tillwise.plans.prediction import training
 from tillwise.plans.sales import Sales
@@ -54,22 +54,33 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenure_rule_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the rule "tenure above zero", to show how much of the models' quality one input gives away."""
-    return model_evaluation.tenure_rule_scores(splits.stratified_split(Sales.from_ledger(spark, data_dir).customers))
+    return model_evaluation.tenure_rule_scores(splits.stratified_split(Sales.from_ledger(spark, data_dir).activity))
+
+
+def tenure_free_repeat_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the logistic regression without tenure, to show what the other inputs know by themselves."""
+    split = splits.stratified_split(Sales.from_ledger(spark, data_dir).customers)
+    experiment = Experiment(split, [column for column in DEFAULT_COLUMNS if column != "tenure_days"])
+    return _verdicts(experiment, LOGISTIC, DEFAULT_SETTINGS)
 
 
 def logistic_repeat_model(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit the class-weighted logistic regression and give its verdict on each test customer."""
-    return _verdicts(spark, data_dir, LOGISTIC, settings)
+    return _verdicts(Sales.from_ledger(spark, data_dir).experiment, LOGISTIC, settings)
 
 
-def decision_tree_repeat_model(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def decision_tree_repeat_model(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Fit the class-weighted decision tree and give its verdict on each test customer."""
-    return _verdicts(spark, data_dir, TREE, settings)
+    return _verdicts(Sales.from_ledger(spark, data_dir).experiment, TREE, settings)
 
 
-def random_forest_repeat_model(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def random_forest_repeat_model(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Fit the class-weighted random forest and give its verdict on each test customer."""
-    return _verdicts(spark, data_dir, FOREST, settings)
+    return _verdicts(Sales.from_ledger(spark, data_dir).experiment, FOREST, settings)
 
 
 def train_repeat_buyer_models(
@@ -85,9 +96,10 @@ def critical_evaluation(
 ) -> DataFrame:
     """Test the forest three ways: on a random split, on later customers, and on first visits alone."""
     sales = Sales.from_ledger(spark, data_dir)
-    dated = sales.dated_customers
     forest, temporal = side_by_side(
-        spark, lambda: sales.experiment.fit(FOREST, settings), lambda: model_evaluation.temporal_check(dated, settings)
+        spark,
+        lambda: sales.experiment.fit(FOREST, settings),
+        lambda: model_evaluation.temporal_check(sales.dated_customers, settings),
     )
     return training.write_critical_evaluation(Store(spark, output_dir), sales.experiment, forest, temporal)
 
@@ -147,11 +159,8 @@ def first_invoice_repeat_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the predictions that other systems logged with what the customers really did."""
-    store, name = Store(spark, output_dir), "classifier_comparison"
-    compared = model_evaluation.compare_guesses(read_table(spark, data_dir, "repeat_guesses"), _labels(spark, data_dir))
-    comparison = store.write(name, compared)
-    side_by_side(spark, *training.report_writers(store, name, comparison, prefix="classifier"))
-    return comparison
+    scores = model_evaluation.compare_guesses(read_table(spark, data_dir, "repeat_guesses"), _labels(spark, data_dir))
+    return training.write_comparison(Store(spark, output_dir), "classifier_comparison", scores, prefix="classifier")
 
 
 def classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -178,12 +187,11 @@ def _logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_evaluation.score_guesses(read_table(spark, data_dir, "repeat_guesses"), _labels(spark, data_dir))
 
 
-def _verdicts(spark: SparkSession, data_dir: str, name: str, settings: ModelSettings) -> DataFrame:
-    experiment = Sales.from_ledger(spark, data_dir).experiment
+def _verdicts(experiment: Experiment, name: str, settings: ModelSettings) -> DataFrame:
     scored = experiment.fit(name, settings).score(experiment.test)
     return scored.select("customer_id", "repeat_buyer", "probability", "predicted")
 
 
-def _saved_forest(store: Store, experiment: Experiment, settings: ModelSettings) -> Classifier:
+def _saved_forest(store: Store, experiment: Experiment, settings: ModelSettings) -> classifiers.Classifier:
     save_model(store, experiment.fit(FOREST, settings), SAVED_FOREST)
     return load_model(store, SAVED_FOREST)

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import joined
-from tillwise.operators import model_evaluation, popularity, serving
+from tillwise.operators import lists, model_evaluation, popularity, serving
 from tillwise.operators.classifiers import DEFAULT_SETTINGS, ModelSettings
-from tillwise.operators.lists import USUAL_LENGTH, Neighbours
 from tillwise.operators.ranking import DEFAULT_TOP_N
-from tillwise.operators.serving import HYBRID_MIN_SUPPORT, HybridRecommender
+from tillwise.operators.serving import HOME_COUNTRY, HYBRID_MIN_SUPPORT, HybridRecommender
 from tillwise.plans.prediction.training import train_and_save_best
 from tillwise.plans.sales import Sales
 from tillwise.session import side_by_side
@@ -38,8 +35,10 @@ def popularity_by_country(spark: SparkSession, data_dir: str, top_n: int = DEFAU
 
 def country_popularity_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with its country's best sellers, or the overall ones if it has no sales."""
-    requests = read_table(spark, data_dir, "rec_requests")
-    return _as_text(serving.country_answers(requests, Sales.from_ledger(spark, data_dir).units))
+    requests = lists.answerable(read_table(spark, data_dir, "rec_requests"), "country")
+    units = Sales.from_ledger(spark, data_dir).units
+    answers = lists.answer_by_length(requests, lambda asking, longest: serving.country_answers(asking, units, longest))
+    return _as_text(answers)
 
 
 def hybrid_recommendations(
@@ -74,14 +73,25 @@ def hybrid_routing(
 
 
 def hybrid_request_serving(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = ROUTING_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = ROUTING_MODEL,
+    home_country: str = HOME_COUNTRY,
 ) -> DataFrame:
     """Answer a batch of requests with the hybrid, including the cold start for unknown visitors."""
     sales = Sales.from_ledger(spark, data_dir)
-    predictions, recommender = side_by_side(
-        spark, _logged_predictions(sales, data_dir, model), lambda: prepare_hybrid(sales, top_n=USUAL_LENGTH)
-    )
-    answers = recommender.for_requests(read_table(spark, data_dir, "rec_requests"), predictions)
+    requests = lists.answerable(read_table(spark, data_dir, "rec_requests"), "customer_id")
+
+    def answer(asking: DataFrame, longest: int) -> DataFrame:
+        predictions, recommender = side_by_side(
+            spark,
+            lambda: _logged_predictions(sales, data_dir, model),
+            lambda: prepare_hybrid(sales, top_n=longest, customers=asking),
+        )
+        return recommender.for_requests(asking, predictions, home_country)
+
+    answers = lists.answer_by_length(requests, answer)
     return Store(spark, output_dir).write("hybrid_request_serving", _as_text(answers))
 
 
@@ -97,23 +107,26 @@ def recommendation_diversity(spark: SparkSession, data_dir: str, model: str = RO
 
 
 def prepare_hybrid(
-    sales: Sales, min_support: float = HYBRID_MIN_SUPPORT, top_n: int = DEFAULT_TOP_N
+    sales: Sales,
+    min_support: float = HYBRID_MIN_SUPPORT,
+    top_n: int = DEFAULT_TOP_N,
+    customers: DataFrame | None = None,
 ) -> HybridRecommender:
-    """Compute side by side all that the hybrid draws on, with neighbour lists of length ``top_n`` in stock."""
-    parts = side_by_side(
-        sales.lines.sparkSession,
-        lambda: sales.first_products,
+    """Stock lists up to the length ``top_n``, to serve everyone or just the given ``customers``."""
+    units, rules, neighbours = side_by_side(
+        sales.spark,
         lambda: sales.units,
-        lambda: materialize(sales.rules(min_support)),
-        lambda: Neighbours.stocked(sales.matrix, top_n),
+        lambda: materialize(lists.rule_entries(sales.rules(min_support), top_n)),
+        lambda: lists.similarity_entries(sales.first_product_neighbours(top_n, customers)),
     )
-    return HybridRecommender(*parts)
+    stock = lists.gather(lists.country_entries(units, top_n), lists.overall_entries(units, top_n), rules, neighbours)
+    return HybridRecommender(sales.first_products, materialize(stock))
 
 
 def served_by_guesses(sales: Sales, data_dir: str, model: str = ROUTING_MODEL) -> DataFrame:
     """Every customer's hybrid list as an array, steered by the logged predictions of ``model``."""
     predictions, recommender = side_by_side(
-        sales.lines.sparkSession, _logged_predictions(sales, data_dir, model), lambda: prepare_hybrid(sales)
+        sales.spark, lambda: _logged_predictions(sales, data_dir, model), lambda: prepare_hybrid(sales)
     )
     return recommender.for_customers(predictions)
 
@@ -127,9 +140,10 @@ def _saved_model_predictions(store: Store) -> DataFrame:
     return load_model(store).score(store.read("customer_features", CUSTOMER_FEATURES))
 
 
-def _logged_predictions(sales: Sales, data_dir: str, model: str) -> Callable[[], DataFrame]:
-    guesses = read_table(sales.lines.sparkSession, data_dir, "repeat_guesses").where(F.col("model") == model)
-    return lambda: sales.totals.join(model_evaluation.latest_guesses(guesses), "customer_id", "left")
+def _logged_predictions(sales: Sales, data_dir: str, model: str) -> DataFrame:
+    guesses = read_table(sales.spark, data_dir, "repeat_guesses").where(F.col("model") == model)
+    customers = sales.activity.select("customer_id", "invoices", "country")
+    return materialize(customers.join(model_evaluation.latest_guesses(guesses), "customer_id", "left"))
 
 
 def _write_with_sample(store: Store, served: DataFrame) -> DataFrame:

@@ -52,12 +52,12 @@ def stage_statistics(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how recency, frequency and spend are distributed over the customers."""
-    return reports.describe(Sales.from_ledger(spark, data_dir).customers)
+    return reports.describe(Sales.from_ledger(spark, data_dir).activity)
 
 
 def approx_rfm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of recency, frequency and spend in a single pass over the customers."""
-    return reports.estimated_quartiles(Sales.from_ledger(spark, data_dir).customers)
+    return reports.estimated_quartiles(Sales.from_ledger(spark, data_dir).activity)
 
 
 def approx_monthly_distincts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

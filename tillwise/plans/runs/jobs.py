@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import baskets, collaborative, model_evaluation, reports
+from tillwise.operators import collaborative, model_evaluation, reports
 from tillwise.operators.classifiers import DEFAULT_SETTINGS, FOREST, ModelSettings
+from tillwise.operators.itemsets import MIN_SUPPORT
 from tillwise.operators.list_evaluation import LIST_LENGTHS, REPORT_DECIMALS
 from tillwise.operators.serving import HYBRID_MIN_SUPPORT, HybridRecommender
 from tillwise.plans.evaluation.jobs import evaluate_on_holdout
@@ -35,17 +36,16 @@ def full_analytics_run(
     store, sales = _start(spark, data_dir, output_dir)
 
     def about_customers() -> tuple[Tables, training.Training, DataFrame | None]:
-        dated = sales.dated_customers
         return side_by_side(
             spark,
             lambda: {**_write_customer_tables(store, sales), **_write_summary_reports(store, sales)},
             lambda: training.train_and_save_best(store, sales.experiment, settings),
-            lambda: model_evaluation.temporal_check(dated, settings),
+            lambda: model_evaluation.temporal_check(sales.dated_customers, settings),
         )
 
     def about_products() -> tuple[Tables, HybridRecommender]:
         tables, recommender = _write_product_tables(store, sales, HYBRID_MIN_SUPPORT)
-        evaluation = evaluate_on_holdout(sales, neighbours=recommender.neighbours)
+        evaluation = evaluate_on_holdout(sales)
         tables["recommender_evaluation"] = store.write_report("recommender_evaluation", evaluation, REPORT_DECIMALS)
         return tables, recommender
 
@@ -76,13 +76,11 @@ def walkthrough_run_summary(
 ) -> DataFrame:
     """Run the short analysis, without reports and evaluations, and give its headline figures in one row."""
     store, sales = _start(spark, data_dir, output_dir)
-
-    def about_customers() -> training.Training:
-        _write_customer_tables(store, sales)
-        return training.train_and_save_best(store, sales.experiment, settings)
-
-    trained, (tables, recommender) = side_by_side(
-        spark, about_customers, lambda: _write_product_tables(store, sales, baskets.MIN_SUPPORT)
+    _, trained, (tables, recommender) = side_by_side(
+        spark,
+        lambda: _write_customer_tables(store, sales),
+        lambda: training.train_and_save_best(store, sales.experiment, settings),
+        lambda: _write_product_tables(store, sales, MIN_SUPPORT),
     )
     recommendations = write_hybrid_recommendations(store, recommender)
     return reports.stage_counts(sales.customers).withColumns(
@@ -118,11 +116,12 @@ def _write_summary_reports(store: Store, sales: Sales) -> Tables:
 
 def _write_product_tables(store: Store, sales: Sales, hybrid_support: float) -> tuple[Tables, HybridRecommender]:
     """Store rules and similarities, and prepare the hybrid from the same product sets and the same matrix."""
-    rules, matrix = side_by_side(store.spark, sales.rules, lambda: sales.matrix)
-    rule_table, similarities, recommender = side_by_side(
+    longest = max(LIST_LENGTHS)
+    rules, similarities, _ = side_by_side(
         store.spark,
-        lambda: write_rules(store, rules),
-        lambda: store.write("item_similarity_matrix", collaborative.item_similarities(matrix)),
-        lambda: prepare_hybrid(sales, hybrid_support, top_n=max(LIST_LENGTHS)),
+        lambda: write_rules(store, sales.rules()),
+        lambda: store.write("item_similarity_matrix", collaborative.item_similarities(sales.matrix)),
+        lambda: sales.first_product_neighbours(longest),
     )
-    return {"association_rules": rule_table, "item_similarity_matrix": similarities}, recommender
+    tables = {"association_rules": rules, "item_similarity_matrix": similarities}
+    return tables, prepare_hybrid(sales, hybrid_support, longest)

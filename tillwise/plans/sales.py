@@ -2,69 +2,97 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import threading
+from collections.abc import Callable, Hashable
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, cleaning, collaborative, customers, popularity, splits
+from tillwise.operators import cleaning, collaborative, customers, popularity, splits
 from tillwise.operators.classifiers import Experiment
+from tillwise.operators.itemsets import MIN_SUPPORT, Itemsets, frequent_itemsets
+from tillwise.operators.rules import MIN_CONFIDENCE, association_rules
+from tillwise.session import side_by_side
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_invoice_lines
 
+T = TypeVar("T")
+
 
 class Sales:
-    """Clean lines and what is derived from them. Each table is computed when first used, and only once."""
+    """Clean lines and what is derived from them.
+
+    Each table is computed when first used and only once, also if steps that run side by side ask for it.
+    """
 
     def __init__(self, lines: DataFrame):
-        self.lines = lines
-        self._mined: dict[float, baskets.Itemsets] = {}
+        self.lines, self.spark = lines, lines.sparkSession
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._results: dict[Hashable, Any] = {}
+        self._lowest_support = 1.0
 
     @classmethod
     def from_ledger(cls, spark: SparkSession, data_dir: str) -> Sales:
         """Read and clean the raw invoice lines."""
         return cls(cleaning.clean_lines(read_invoice_lines(spark, data_dir)))
 
-    @cached_property
-    def totals(self) -> DataFrame:
-        """Counts, sums and first and last purchase per customer."""
-        return materialize(customers.customer_totals(customers.customer_facts(self.lines)))
-
-    @cached_property
+    @property
     def dated_customers(self) -> DataFrame:
         """The customer table with each customer's ``last_purchase``."""
-        return customers.features_from_totals(self.totals, keep=["last_purchase"])
+        return self._once("customers", lambda: customers.customer_features(self.lines, keep=["last_purchase"]))
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
         """The customer table."""
         return self.dated_customers.drop("last_purchase")
 
-    @cached_property
+    @property
+    def activity(self) -> DataFrame:
+        """The customer table without ``unique_products``, which is much cheaper to build."""
+        return self._once("activity", lambda: customers.customer_activity(self.lines))
+
+    @property
     def experiment(self) -> Experiment:
         """The customers split 80/20 within each label, with the model inputs fitted on the training side."""
-        return Experiment(splits.stratified_split(self.customers))
+        return self._once("experiment", lambda: Experiment(splits.stratified_split(self.customers)))
 
-    @cached_property
+    @property
     def first_products(self) -> DataFrame:
         """Each customer's first product."""
-        return materialize(customers.first_products(self.lines))
+        return self._once("first_products", lambda: materialize(customers.first_products(self.lines)))
 
-    @cached_property
+    @property
     def matrix(self) -> DataFrame:
         """Units per customer and product."""
-        return materialize(collaborative.purchase_matrix(self.lines))
+        return self._once("matrix", lambda: materialize(collaborative.purchase_matrix(self.lines)))
 
-    @cached_property
+    @property
     def units(self) -> DataFrame:
         """Units per country and product."""
-        return materialize(popularity.units_sold(self.lines))
+        return self._once("units", lambda: materialize(popularity.units_sold(self.lines)))
 
-    def itemsets(self, min_support: float = baskets.MIN_SUPPORT) -> baskets.Itemsets:
+    def first_product_neighbours(self, top_n: int, of: DataFrame | None = None) -> DataFrame:
+        """The products most similar to everyone's first product, or to that of each ``customer_id`` in ``of``."""
+
+        def build() -> DataFrame:
+            matrix, starts = side_by_side(self.spark, lambda: self.matrix, lambda: self.first_products)
+            if of is not None:
+                starts = starts.join(of.select("customer_id").distinct(), "customer_id", "left_semi")
+            return materialize(collaborative.similar_items(matrix, top_n, starts))
+
+        return self._once(("neighbours", top_n), build) if of is None else build()
+
+    def itemsets(self, min_support: float = MIN_SUPPORT) -> Itemsets:
         """The frequent product sets. Sets already mined at a lower support are filtered, not mined again."""
-        if not self._mined or min_support < min(self._mined):
-            self._mined[min_support] = baskets.frequent_itemsets(self.lines, min_support)
-        return self._mined[min(self._mined)].at_least(min_support)
+        lowest = self._lowest_support = min(self._lowest_support, min_support)
+        return self._once(("itemsets", lowest), lambda: frequent_itemsets(self.lines, lowest)).at_least(min_support)
 
-    def rules(self, min_support: float = baskets.MIN_SUPPORT, min_confidence: float = baskets.MIN_CONFIDENCE) -> DataFrame:
+    def rules(self, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
         """The association rules."""
-        return baskets.association_rules(self.itemsets(min_support), min_confidence)
+        return association_rules(self.itemsets(min_support), min_confidence)
+
+    def _once(self, key: Hashable, build: Callable[[], T]) -> T:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = build()
+            return self._results[key]

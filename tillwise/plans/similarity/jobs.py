@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tillwise.functions import stages
 from tillwise.operators import cleaning, collaborative, customers, factors
 from tillwise.operators.collaborative import CELL, LOOK_ALIKES
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N
 from tillwise.plans.sales import Sales
+from tillwise.session import side_by_side
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import read_table
 
@@ -49,6 +52,12 @@ def approx_similar_customers(spark: SparkSession, data_dir: str, top_n: int = LO
     return collaborative.approximate_similar_customers(Sales.from_ledger(spark, data_dir).matrix, top_n)
 
 
+def similar_customers(spark: SparkSession, data_dir: str, top_n: int = LOOK_ALIKES) -> DataFrame:
+    """List the exact look-alikes of each campaign customer, on whom their recommendations rest."""
+    targets = read_table(spark, data_dir, "campaign_targets")
+    return collaborative.similar_customers(Sales.from_ledger(spark, data_dir).matrix, targets, top_n)
+
+
 def user_based_recommendations(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Recommend to each campaign customer what their ten most similar customers bought and they did not."""
     matrix = Sales.from_ledger(spark, data_dir).matrix
@@ -59,9 +68,14 @@ def user_based_recommendations(spark: SparkSession, data_dir: str, top_n: int =
 def full_history_recommendations(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Recommend to established customers from all that they bought, not from their first product alone."""
     sales = Sales.from_ledger(spark, data_dir)
-    established = customers.invoice_counts(sales.lines).where(stages.stage(F.col("invoices")) == stages.ESTABLISHED)
-    histories = sales.matrix.join(established, "customer_id", "left_semi")
-    return collaborative.history_recommendations(histories, collaborative.similar_items(sales.matrix), top_n)
+    is_established = stages.stage(F.col("invoices")) == stages.ESTABLISHED
+    established, neighbours = side_by_side(
+        spark,
+        lambda: materialize(customers.invoice_counts(sales.lines).where(is_established).select("customer_id")),
+        lambda: materialize(collaborative.similar_items(sales.matrix)),
+    )
+    histories = lookup(sales.matrix, established, ["customer_id"], spread_by=["stock_code"], how="left_semi")
+    return collaborative.history_recommendations(histories, neighbours, top_n)
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,7 @@
--- uses: customer_product_quantities
-WITH cells AS (
-    SELECT *, sqrt(sum(quantity ^ 2) OVER (PARTITION BY customer_id)) AS length FROM customer_product_quantities
-), look_alikes AS (
-    SELECT a.customer_id, b.customer_id AS neighbour_id, sum(a.quantity * b.quantity) / max(a.length * b.length) AS similarity
-    FROM cells AS a JOIN cells AS b ON a.stock_code = b.stock_code AND a.customer_id <> b.customer_id
-    WHERE a.customer_id IN (SELECT customer_id FROM campaign_targets)
-    GROUP BY a.customer_id, b.customer_id
-    QUALIFY row_number() OVER (PARTITION BY a.customer_id ORDER BY round(similarity, 9) DESC, neighbour_id) <= 10
-), scores AS (
-    SELECT look_alikes.customer_id, stock_code, sum(quantity)::BIGINT AS score
-    FROM look_alikes JOIN cells ON cells.customer_id = neighbour_id
+-- uses: customer_product_quantities, similar_customers
+WITH scores AS (
+    SELECT similar_customers.customer_id, stock_code, sum(quantity)::BIGINT AS score
+    FROM similar_customers JOIN customer_product_quantities AS cells ON cells.customer_id = neighbour_id
     GROUP BY ALL
 )
 SELECT
@@ -17,5 +9,5 @@ SELECT
     row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code)::INT AS rec_rank,
     stock_code,
     score
-FROM scores ANTI JOIN cells USING (customer_id, stock_code)
+FROM scores ANTI JOIN customer_product_quantities USING (customer_id, stock_code)
 QUALIFY rec_rank <= 5

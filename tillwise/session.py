@@ -16,6 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The learners shuffle JVM objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # A whole run generates several hundred classes. Keep them compiled, also across streams.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -46,7 +46,7 @@ class AppendTable:
         return rows.select(*declared, F.lit(batch_id).cast("bigint").alias("_batch"), F.lit(False).alias("_cleared"))
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> DataFrame:
-        return self.store.write(f"{self.name}/{kind}-{batch_id:09d}", rows)
+        return self.store.write(f"{self.name}/{_part_name(kind, batch_id)}", rows)
 
     def _parts(self, before: int | None) -> list[tuple[int, str]]:
         """Number and name of the subfolders that make up the table: the last snapshot and all after it."""
@@ -74,25 +74,33 @@ class KeyedTable(AppendTable):
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> DataFrame:
-        """Write a batch and return its rows. Keys in ``cleared`` lose their old rows even if they get no new ones."""
+        """Write a batch and return its rows. Keys in ``cleared`` lose their old rows even without new ones."""
         changes = self._stamped(rows, batch_id)
         if cleared is not None:
             marks = cleared.select(*self.keys, F.lit(batch_id).alias("_batch"), F.lit(True).alias("_cleared"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         written = self._write(CHANGES, batch_id, changes)
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
-            self._write(SNAPSHOT, batch_id, self._latest(self._scan(self._parts(batch_id)).unionByName(written)))
+            parts = [*self._parts(batch_id), (batch_id, _part_name(CHANGES, batch_id))]
+            self._write(SNAPSHOT, batch_id, self._current(parts))
         return written.where(~F.col("_cleared")).select(*self.schema.names)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows. ``only``, a table of key columns, narrows them down before versions are compared."""
-        parts = self._parts(before)
-        versions = self._scan(parts)
-        if only is not None:
-            versions = versions.join(only, only.columns, "left_semi")
-        current = self._latest(versions) if len(parts) > 1 else versions.where(~F.col("_cleared"))
-        return current.select(*self.schema.names)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest = versions.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
-        return versions.where(~F.col("_cleared")).join(newest, [*self.keys, "_batch"], "left_semi")
+        return self._current(self._parts(before), only).select(*self.schema.names)
+
+    def _current(self, parts: Sequence[tuple[int, str]], only: DataFrame | None = None) -> DataFrame:
+        def versions(some_parts: Sequence[tuple[int, str]]) -> DataFrame:
+            rows = self._scan(some_parts)
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+        rows = versions(parts).where("NOT _cleared")
+        if len(parts) < 2:
+            return rows
+        # The first part is by far the largest and replaces nothing, so its keys need not be compared.
+        newest = versions(parts[1:]).groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
+        return rows.join(newest, self.keys, "left").where("_newest IS NULL OR _batch = _newest").drop("_newest")
+
+
+def _part_name(kind: str, batch_id: int) -> str:
+    return f"{kind}-{batch_id:09d}"

@@ -29,7 +29,7 @@ def stream_clean_feed(
     store = Store(spark, output_dir)
 
     def ledger_threshold() -> DataFrame:
-        found = cleaning.outlier_threshold(read_invoice_lines(spark, data_dir))
+        found = cleaning.outlier_threshold(cleaning.valid_lines(read_invoice_lines(spark, data_dir)))
         return literal_table(spark, [[found]], "threshold double")
 
     threshold = store.read_or_write("outlier_threshold", ledger_threshold).first()["threshold"]

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days
 from tillwise.functions.text import joined
 from tillwise.operators import attribution, cleaning, collaborative, lists, serving
-from tillwise.operators.lists import USUAL_LENGTH, Neighbours
+from tillwise.operators.lists import USUAL_LENGTH
 from tillwise.operators.moments import earliest_moment
 from tillwise.plans.sales import Sales
 from tillwise.session import side_by_side
@@ -24,17 +22,30 @@ from tillwise.streaming.runner import run_stream
 def stream_product_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Answer product-page requests with similar and "also bought" products from tables stored beforehand."""
+    """Answer product-page requests with similar and "also bought" products from tables stored beforehand.
+
+    Lists of the usual lengths are in stock. Longer ones are made for just the products that need them.
+    """
     store = Store(spark, output_dir)
-    rules, neighbours = _serving_tables(store, data_dir)
-    on_product_page = stream_table(spark, data_dir, "rec_requests").where(F.col("stock_code").isNotNull())
+    rules, matrix = _serving_tables(store, data_dir)
+
+    def product_lists(longest: int, products: DataFrame | None = None) -> DataFrame:
+        similar = collaborative.similar_items(matrix, longest, products)
+        return lists.gather(lists.rule_entries(rules, longest), lists.similarity_entries(similar))
+
+    usual_lists = store.read_or_write("serving_lists", lambda: product_lists(USUAL_LENGTH))
     columns = "request_id bigint, stock_code string, similar_products string, also_bought string"
     table = AppendTable(store, "product_answers", columns)
 
+    def answer(asking: DataFrame, longest: int) -> DataFrame:
+        stock = usual_lists if longest <= USUAL_LENGTH else materialize(product_lists(longest, asking))
+        return serving.product_answers(asking, stock)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = serving.product_answers(materialize(batch, spark), rules, neighbours)
-        table.append(answers.withColumns({name: joined(name) for name in ("similar_products", "also_bought")}), batch_id)
+        answers = lists.answer_by_length(materialize(batch, spark), answer)
+        table.append(answers.withColumns({name: joined(name) for name in serving.PRODUCT_LISTS}), batch_id)
 
+    on_product_page = stream_table(spark, data_dir, "rec_requests").where(F.col("stock_code").isNotNull())
     run_stream(lists.answerable(on_product_page, "stock_code"), store, table.name, write_batch, every)
     return table.read()
 
@@ -74,13 +85,11 @@ def stream_served_list_hits(
     return outcomes.read()
 
 
-def _serving_tables(store: Store, data_dir: str) -> tuple[DataFrame, Neighbours]:
-    """Rules and neighbours from the store. The ledger is read only for those that are not there yet."""
-    sales = cache(lambda: Sales.from_ledger(store.spark, data_dir))
-    matrix = store.read_or_write("serving_matrix", lambda: collaborative.purchase_matrix(sales().lines))
-    rules, stock = side_by_side(
-        store.spark,
-        lambda: store.read_or_write("serving_rules", lambda: sales().rules()),
-        lambda: store.read_or_write("serving_neighbours", lambda: collaborative.similar_items(matrix, USUAL_LENGTH)),
-    )
-    return rules, Neighbours(matrix, stock, USUAL_LENGTH)
+def _serving_tables(store: Store, data_dir: str) -> list[DataFrame]:
+    """The stored rules and purchase matrix. The ledger is read only if they are not there yet."""
+    names = ("serving_rules", "serving_matrix")
+    if all(store.has(name) for name in names):
+        return [store.read(name) for name in names]
+    sales = Sales.from_ledger(store.spark, data_dir)
+    builders = (sales.rules, lambda: collaborative.purchase_matrix(sales.lines))
+    return list(store.write_all(dict(zip(names, builders, strict=True))).values())
