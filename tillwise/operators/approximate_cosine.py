@@ -46,13 +46,14 @@ def nearest_by_main_axes(entries: DataFrame, top_n: int, main_axes: int = MAIN_A
     )
     order = [highest_first("promise"), "neighbour"]
     shortlist = materialize(top_per_group(promises, ["vector"], order, SHORTLIST_PER_NEIGHBOUR * top_n, "rank"))
-    found = cosine.best_neighbours(_full_cosines(shortlist, weighted), top_n)
+    found = _full_cosines(shortlist, weighted)
 
     has_more_axes = sizes.where(F.col("size") > main_axes).select("vector")
     underserved = has_more_axes.join(shortlist.where(F.col("rank") == top_n), "vector", "left_anti")
-    if underserved.isEmpty():
-        return found
-    return found.join(underserved, "vector", "left_anti").unionByName(cosine.nearest(entries, top_n, underserved))
+    if not underserved.isEmpty():
+        exact = cosine.nearest(entries, top_n, underserved).drop("rank")
+        found = found.join(underserved, "vector", "left_anti").unionByName(exact)
+    return _best_first(found, top_n)
 
 
 def nearest_by_signatures(entries: DataFrame, top_n: int, sortings: int = SORTINGS) -> DataFrame:
@@ -92,7 +93,13 @@ def nearest_by_signatures(entries: DataFrame, top_n: int, sortings: int = SORTIN
         exact = materialize(cosine.against_all(entries, sizes.where(is_long)))
         found = found.union(exact).union(exact.select("neighbour", "vector", "similarity"))
     distinct = found.groupBy("vector", "neighbour").agg(cosine.at_most_one(F.max("similarity")))
-    return cosine.best_neighbours(distinct, top_n)
+    return _best_first(distinct, top_n)
+
+
+def _best_first(similarities: DataFrame, top_n: int) -> DataFrame:
+    """Rank by the unrounded similarity, so that it never rises down a list, not even in its last bit."""
+    best = top_per_group(similarities, ["vector"], [-F.col("similarity"), "neighbour"], top_n, "rank")
+    return best.select("vector", "rank", "neighbour", "similarity")
 
 
 def _as_neighbours(weighted: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def compare_models(
 
 def latest_guesses(guesses: DataFrame) -> DataFrame:
     """Each named model's last usable ``predicted`` value for each customer."""
-    usable = guesses.where(F.col("model").isNotNull() & F.col("customer_id").isNotNull() & F.col("predicted").isin(0, 1))
+    usable = guesses.where("model IS NOT NULL AND customer_id IS NOT NULL AND predicted IN (0, 1)")
     latest = latest_per_group(usable, ["model", "customer_id"], by=["scored_at", "guess_id"])
     return latest.select("model", "customer_id", "predicted")
 

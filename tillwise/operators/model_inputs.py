@@ -73,13 +73,16 @@ class ModelInputs:
 
     def values(self) -> Column:
         """All standardised inputs of a customer as an array."""
+        numbers = F.array(*self._standardised_numbers())
+        if not self.indicators:
+            return numbers
         # One constant for all countries keeps the plan small, however many there are.
         as_json = json.dumps([item._asdict() for item in self.indicators])
         indicators = F.transform(
             F.from_json(F.lit(as_json), f"array<struct<{_FIELDS}>>"),
             lambda item: (item.country.eqNullSafe(F.col("country")).cast("double") - item.mean) / item.deviation,
         )
-        return F.concat(F.array(*self._standardised_numbers()), indicators)
+        return F.concat(numbers, indicators)
 
     def compact_matrix(self, customers: DataFrame) -> DataFrame:
         """The standardised inputs as columns, showing only the one country indicator that is set."""

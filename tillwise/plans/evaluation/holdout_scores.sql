@@ -38,7 +38,10 @@ WITH cells AS (
     SELECT
         recommender, scope, k,
         coalesce(list(rec_rank ORDER BY rec_rank) FILTER (quantity IS NOT NULL), []) AS hits,
-        (SELECT greatest(count(*), 1) FROM customer_product_quantities AS own WHERE own.customer_id = shown.customer_id) AS relevant
+        (
+            SELECT greatest(count(*), 1) FROM customer_product_quantities AS own
+            WHERE own.customer_id = shown.customer_id
+        ) AS relevant
     FROM shown LEFT JOIN customer_product_quantities USING (customer_id, stock_code)
     GROUP BY recommender, scope, k, shown.customer_id
 )

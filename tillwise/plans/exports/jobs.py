@@ -25,7 +25,8 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def csv_export_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for each file whether it can be loaded, in which encoding, and what is wrong with it."""
-    return Store(spark, output_dir).write_report("csv_export_validation", csv_exports.validation(_parse(spark, data_dir)))
+    report = csv_exports.validation(_parse(spark, data_dir))
+    return Store(spark, output_dir).write_report("csv_export_validation", report)
 
 
 def csv_exports_to_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

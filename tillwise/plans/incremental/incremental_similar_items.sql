@@ -1,6 +1,8 @@
 -- uses: ledger_and_feed_lines, similar_items
 WITH cells AS (
-    SELECT customer_id, stock_code, sum(quantity) AS units, sqrt(sum(sum(quantity) ^ 2) OVER (PARTITION BY stock_code)) AS length
+    SELECT
+        customer_id, stock_code, sum(quantity) AS units,
+        sqrt(sum(sum(quantity) ^ 2) OVER (PARTITION BY stock_code)) AS length
     FROM ledger_and_feed_lines
     GROUP BY customer_id, stock_code
 ), rebuilt AS (

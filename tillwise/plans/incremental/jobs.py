@@ -16,8 +16,8 @@ from tillwise.sources.tables import read_table
 
 def merge_feed_into_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the customer table current by merging in the feed month by month."""
-    table = CustomerTable(Store(spark, output_dir))
-    table.catch_up_by_month(lambda: Sales.from_ledger(spark, data_dir).lines, read_table(spark, data_dir, "invoice_feed"))
+    table, feed = CustomerTable(Store(spark, output_dir)), read_table(spark, data_dir, "invoice_feed")
+    table.catch_up_by_month(lambda: Sales.from_ledger(spark, data_dir).lines, feed)
     return table.read()
 
 

@@ -90,7 +90,8 @@ def checkout_cart_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     """Suggest "customers also bought" products, with their names, for each shopping cart."""
     carts = lists.answerable(read_table(spark, data_dir, "rec_requests").where(F.size("cart") > 0), "cart")
     suggestions = rules.cart_recommendations(carts, Sales.from_ledger(spark, data_dir).rules())
-    named = lookup(suggestions, read_table(spark, data_dir, "product_catalog"), ["stock_code"], spread_by=["request_id"])
+    catalog = read_table(spark, data_dir, "product_catalog")
+    named = lookup(suggestions, catalog, ["stock_code"], spread_by=["request_id"])
     return named.select("request_id", "rec_rank", "stock_code", "product_name", "confidence")
 
 

@@ -10,7 +10,9 @@ WITH RECURSIVE totals AS (
     SELECT scope, total, invoice_no, [code], baskets FROM frequent
     UNION ALL
     SELECT * FROM (
-        SELECT scope, total, invoice_no, list_append(items, code), count(*) OVER (PARTITION BY scope, items, code) AS found
+        SELECT
+            scope, total, invoice_no, list_append(items, code),
+            count(*) OVER (PARTITION BY scope, items, code) AS found
         FROM occurrences JOIN frequent USING (scope, total, invoice_no)
         WHERE code > items[-1]
     )

@@ -5,12 +5,17 @@ WITH triggered AS (
         PARTITION BY scope, min_permille, stock_code
         ORDER BY round(confidence, 9) DESC, round(lift, 9) DESC, antecedents, consequents
     ) AS rule_rank
-    FROM (SELECT *, unnest(premise_codes) AS stock_code FROM (SELECT *, unnest([10, 30]) AS min_permille FROM mined_rules))
+    FROM (
+        SELECT *, unnest(premise_codes) AS stock_code
+        FROM (SELECT *, unnest([10, 30]) AS min_permille FROM mined_rules)
+    )
     WHERE support_permille >= min_permille AND confidence_pct >= 50
 ), first_offers AS (
     SELECT scope, min_permille, stock_code, recommended, rule_rank, confidence
     FROM (SELECT *, unnest(conclusion_codes) AS recommended FROM triggered)
     QUALIFY row_number() OVER (PARTITION BY scope, min_permille, stock_code, recommended ORDER BY rule_rank) = 1
 )
-SELECT *, row_number() OVER (PARTITION BY scope, min_permille, stock_code ORDER BY rule_rank, recommended)::INT AS rec_rank
+SELECT
+    *,
+    row_number() OVER (PARTITION BY scope, min_permille, stock_code ORDER BY rule_rank, recommended)::INT AS rec_rank
 FROM first_offers

@@ -2,7 +2,8 @@
 WITH classes AS (
     SELECT model, '1' AS label, precision, recall, f1, tp + fn AS support FROM classifier_comparison
     UNION ALL
-    SELECT model, '0', tn / greatest(tn + fn, 1), tn / greatest(tn + fp, 1), 2 * tn / greatest(2 * tn + fp + fn, 1), tn + fp
+    SELECT model, '0', tn / greatest(tn + fn, 1), tn / greatest(tn + fp, 1),
+        2 * tn / greatest(2 * tn + fp + fn, 1), tn + fp
     FROM classifier_comparison
 )
 SELECT * FROM classes

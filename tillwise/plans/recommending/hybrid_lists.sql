@@ -7,7 +7,9 @@ WITH guesses AS (
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY scored_at DESC, guess_id DESC) = 1
 ), known AS (
     SELECT customer_id, coalesce(predicted, 0) AS is_repeat_predicted, stage, country AS home, stock_code AS seed
-    FROM customer_profile_cards LEFT JOIN guesses USING (customer_id) LEFT JOIN first_purchased_product USING (customer_id)
+    FROM customer_profile_cards
+    LEFT JOIN guesses USING (customer_id)
+    LEFT JOIN first_purchased_product USING (customer_id)
 ), visitors AS (
     SELECT NULL AS request_id, 5 AS n, * FROM known
     UNION ALL
@@ -19,8 +21,12 @@ WITH guesses AS (
     SELECT
         *,
         coalesce(is_repeat_predicted, 0) = 0 OR coalesce(stage, '') = 'new' AS is_casual,
-        (SELECT list(stock_code ORDER BY rec_rank) FROM sales_ranking WHERE country IS NULL AND rec_rank <= n) AS overall,
-        (SELECT list(stock_code ORDER BY rec_rank) FROM sales_ranking WHERE country = home AND rec_rank <= n) AS at_home,
+        (
+            SELECT list(stock_code ORDER BY rec_rank) FROM sales_ranking WHERE country IS NULL AND rec_rank <= n
+        ) AS overall,
+        (
+            SELECT list(stock_code ORDER BY rec_rank) FROM sales_ranking WHERE country = home AND rec_rank <= n
+        ) AS at_home,
         CASE WHEN stage = 'early' THEN (
             SELECT list(recommended ORDER BY rec_rank)
             FROM rule_offers

@@ -8,6 +8,10 @@ WITH units AS (
     UNION ALL
     SELECT NULL, stock_code, sum(quantity)::BIGINT FROM clean_transactions GROUP BY stock_code
 )
-SELECT country, row_number() OVER (PARTITION BY country ORDER BY quantity DESC, stock_code)::INT AS rec_rank, stock_code, quantity
+SELECT
+    country,
+    row_number() OVER (PARTITION BY country ORDER BY quantity DESC, stock_code)::INT AS rec_rank,
+    stock_code,
+    quantity
 FROM units
 WHERE stock_code IS NOT NULL

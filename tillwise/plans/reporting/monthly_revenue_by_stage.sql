@@ -11,7 +11,9 @@ WITH spend AS (
 )
 SELECT
     month_end,
-    CASE WHEN invoices = 0 THEN 'none' WHEN invoices = 1 THEN 'new' WHEN invoices < 4 THEN 'early' ELSE 'established' END AS stage,
+    CASE
+        WHEN invoices = 0 THEN 'none' WHEN invoices = 1 THEN 'new' WHEN invoices < 4 THEN 'early' ELSE 'established'
+    END AS stage,
     count(*) AS customers,
     sum(revenue) AS revenue
 FROM counted

@@ -15,5 +15,6 @@ SELECT
     quantile_cont(value, 0.5) AS p50,
     quantile_cont(value, 0.75) AS p75,
     max(value) AS max_value
-FROM (VALUES ('recency_days'), ('invoices'), ('total_spend')) AS features (feature) LEFT JOIN observations USING (feature)
+FROM (VALUES ('recency_days'), ('invoices'), ('total_spend')) AS features (feature)
+LEFT JOIN observations USING (feature)
 GROUP BY feature

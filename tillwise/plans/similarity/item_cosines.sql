@@ -3,7 +3,10 @@
 WITH cells AS (
     SELECT *, sqrt(sum(quantity ^ 2) OVER (PARTITION BY stock_code)) AS length FROM customer_product_quantities
 ), pairs AS (
-    SELECT a.stock_code, b.stock_code AS recommended, sum(a.quantity * b.quantity) / max(a.length * b.length) AS similarity
+    SELECT
+        a.stock_code,
+        b.stock_code AS recommended,
+        sum(a.quantity * b.quantity) / max(a.length * b.length) AS similarity
     FROM cells AS a JOIN cells AS b ON a.customer_id = b.customer_id AND a.stock_code <> b.stock_code
     GROUP BY ALL
 )

@@ -106,14 +106,13 @@ def _examined(files: DataFrame) -> DataFrame:
     text = F.when(encoding == "UTF-8", as_utf8).otherwise(F.decode("content", "ISO-8859-1"))
     lines = F.array_remove(F.split(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r?\n"), "")
     missing = F.array_except(F.lit(REQUIRED_HEADERS), header)
+    status = F.when(header.isNull(), EMPTY).when(F.col("missing_columns").isNull(), OK).otherwise(MISSING_COLUMNS)
     return (
         files.withColumn("encoding", F.when(F.is_valid_utf8(as_utf8), "UTF-8").when(as_utf8.isNotNull(), "ISO-8859-1"))
         .withColumn("lines", lines)
         .withColumn("header", F.transform(_split(F.get("lines", 0)), lambda name: strip(_unquoted(name))))
         .withColumn("missing_columns", F.nullif(joined(missing), F.lit("")))
-        .withColumn(
-            "status", F.when(header.isNull(), EMPTY).when(F.col("missing_columns").isNull(), OK).otherwise(MISSING_COLUMNS)
-        )
+        .withColumn("status", status)
     )
 
 

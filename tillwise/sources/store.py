@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +14,8 @@ from tillwise.session import side_by_side
 from tillwise.sources import files, scratch
 from tillwise.sources.schemas import require_columns
 
+logger = logging.getLogger(__name__)
+
 
 class MissingOutputError(FileNotFoundError):
     """A job needs a table or model that no earlier job has finished writing."""
@@ -42,6 +45,7 @@ class Store:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        logger.info("Wrote %s", self.path(name))
         return scratch.read_stored(self.spark, self.path(name), rows.schema)
 
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:

@@ -17,19 +17,19 @@ from tillwise.streaming.runner import run_stream
 
 NAME = ["file_name"]
 
+_FILES = "file_name string, file_id bigint, delivered_at timestamp_ntz, deliveries bigint"
+_LINE_KEYS = "file_name string, file_id bigint, record_no bigint"
+_REJECTS = "file_id bigint, record_no bigint, reason string, detail string"
+
 
 class Deliveries:
     """The current file of each name, its lines, and everything that was set aside."""
 
     def __init__(self, store: Store):
         self.spark = store.spark
-        self.files = KeyedTable(
-            store, "current_exports", "file_name string, file_id bigint, delivered_at timestamp_ntz, deliveries bigint", NAME
-        )
-        self.lines = KeyedTable(
-            store, "current_export_lines", f"file_name string, file_id bigint, record_no bigint, {INVOICE_LINES.toDDL()}", NAME
-        )
-        self.rejects = AppendTable(store, "rejected_exports", "file_id bigint, record_no bigint, reason string, detail string")
+        self.files = KeyedTable(store, "current_exports", _FILES, NAME)
+        self.lines = KeyedTable(store, "current_export_lines", f"{_LINE_KEYS}, {INVOICE_LINES.toDDL()}", NAME)
+        self.rejects = AppendTable(store, "rejected_exports", _REJECTS)
 
     def take_in(self, files: DataFrame, batch_id: int) -> None:
         """Let each loadable file replace an older one of its name. A bad or outdated file replaces nothing."""
@@ -55,8 +55,9 @@ class Deliveries:
 
     def summary(self) -> DataFrame:
         """Per name, the current file, the number of accepted deliveries, and what is stored for it."""
-        stored = self.lines.read().groupBy(*NAME).agg(F.count("*").alias("line_count"), F.sum("quantity").alias("total_quantity"))
-        return self.files.read().drop("delivered_at").join(stored, NAME, "left").fillna(0, ["line_count", "total_quantity"])
+        figures = ["line_count", "total_quantity"]
+        stored = self.lines.read().groupBy(*NAME).agg(F.count("*"), F.sum("quantity")).toDF(*NAME, *figures)
+        return self.files.read().drop("delivered_at").join(stored, NAME, "left").fillna(0, figures)
 
 
 def stream_export_redeliveries(

@@ -98,7 +98,8 @@ def stream_weekly_top_products(
     units = (
         _valid_feed(spark, data_dir)
         .where(F.col("country").isNotNull() & F.col("stock_code").isNotNull())
-        .select("message_id", week_start(F.col("invoice_date")).alias("week_start"), "country", "stock_code", "quantity")
+        .withColumn("week_start", week_start(F.col("invoice_date")))
+        .select("message_id", *keys, "stock_code", "quantity")
         .dropDuplicates(["message_id"])
         .groupBy(*keys, "stock_code")
         .agg(F.sum("quantity").alias("quantity"))

@@ -21,7 +21,11 @@ STATE_SETTINGS = {
 
 
 def run_stream(
-    stream: DataFrame, store: Store, name: str, write_batch: Callable[[DataFrame, int], object], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    write_batch: Callable[[DataFrame, int], object],
+    every: str | None = None,
 ) -> None:
     """Hand each micro-batch of new or changed rows to ``write_batch``, with its number.
 

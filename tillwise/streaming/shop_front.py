@@ -78,7 +78,8 @@ def stream_served_list_hits(
             horizon = earliest_moment(new_purchases, "invoice_date") - days(attribution.WINDOW_DAYS)
             recent = seen_lists.read(batch_id).where(F.col("served_at") >= horizon)
             pending = materialize(pending.unionByName(attribution.lists_touched_by(recent, new_purchases)))
-        purchases = seen_purchases.read(batch_id + 1).where(F.col("invoice_date") > earliest_moment(pending, "served_at"))
+        first_served = earliest_moment(pending, "served_at")
+        purchases = seen_purchases.read(batch_id + 1).where(F.col("invoice_date") > first_served)
         outcomes.upsert(attribution.list_outcomes(pending, purchases), batch_id)
 
     run_stream(served.unionByName(bought, allowMissingColumns=True), store, outcomes.name, write_batch, every)

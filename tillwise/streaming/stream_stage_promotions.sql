@@ -10,6 +10,10 @@ WITH further AS (
         coalesce(invoices, 0) + row_number() OVER (PARTITION BY customer_id ORDER BY reached_at, invoice_no) AS total
     FROM further LEFT JOIN customer_segments USING (customer_id)
 )
-SELECT customer_id, CASE total WHEN 1 THEN 'new' WHEN 2 THEN 'early' ELSE 'established' END AS stage, invoice_no, reached_at
+SELECT
+    customer_id,
+    CASE total WHEN 1 THEN 'new' WHEN 2 THEN 'early' ELSE 'established' END AS stage,
+    invoice_no,
+    reached_at
 FROM counted
 WHERE total IN (1, 2, 4)
