@@ -1,5 +1,6 @@
 """CSV exports read one at a time with Python's ``csv`` module, to compare the Spark jobs with."""
 
+import codecs
 import csv
 import math
 import re
@@ -52,7 +53,7 @@ def _decoded(content):
     try:
         return "UTF-8", content.decode("utf-8-sig")
     except UnicodeDecodeError:
-        return "ISO-8859-1", content.decode("iso-8859-1")
+        return "ISO-8859-1", content.removeprefix(codecs.BOM_UTF8).decode("iso-8859-1")
 
 
 def _fields(row):

@@ -127,6 +127,7 @@ def _exports():
         ("e.csv", b""),
         ("e.csv", b"\r\n\n"),
         ("f.csv", f"{HEADER.lower()}\n{RECORD}".encode()),
+        ("g.csv", f"\ufeff{HEADER}\n{RECORD}".encode() + "é".encode("iso-8859-1")),
     ]
     return [
         {"file_id": n, "file_name": name, "delivered_at": FEED_START + timedelta(days=n // 2), "content": content}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import dense_cosines, rows_of, stated
-from tillwise.operators import approximate_cosine, factors, reports
+from tillwise.operators import collaborative, factors, reports, signatures
 from tillwise.plans.ledger import jobs as ledger
 from tillwise.plans.reporting import jobs as reporting
 from tillwise.plans.similarity import jobs as similarity
@@ -24,12 +24,12 @@ def assert_near_quantile(estimate, values, share, slack):
     assert values[math.floor((share - slack) * last)] <= estimate <= values[math.ceil((share + slack) * last)]
 
 
-def assert_good_neighbours(found, cosines, top_n, least_share):
-    """Lists are well formed, carry exact cosines, and reach a share of what the best lists sum to."""
+def assert_good_neighbours(found, cosines, top_n, least_share, error):
+    """Lists are well formed, carry the cosines within ``error``, and reach a share of what the best lists sum to."""
     found = found.toDF("vector", "place", "neighbour", "similarity").toPandas().sort_values(["vector", "place"])
     lists, table = found.groupby("vector"), cosines.to_numpy()
     exact = table[cosines.index.get_indexer(found.vector), cosines.index.get_indexer(found.neighbour)]
-    np.testing.assert_allclose(found.similarity, exact, rtol=1e-9)
+    np.testing.assert_allclose(found.similarity, exact, rtol=1e-9, atol=error)
     assert (exact > 0).all() and not found.duplicated(["vector", "neighbour"]).any()
     assert (found.place == lists.cumcount() + 1).all() and found.place.max() <= top_n
     assert (lists.similarity.diff().dropna() <= 0).all()
@@ -80,15 +80,28 @@ def test_estimates_without_any_sales(spark, empty_shop):
 
 def test_approximate_similar_items(spark, data_dir):
     cosines = dense_cosines(stated("customer_product_quantities", data_dir).to_pandas(), "stock_code", "customer_id")
-    assert_good_neighbours(similarity.approx_similar_items(spark, data_dir), cosines, 5, least_share=0.9)
+    assert_good_neighbours(similarity.approx_similar_items(spark, data_dir), cosines, 5, least_share=0.9, error=0.05)
+
+
+def test_estimated_similarities_hold_where_most_terms_are_skipped(spark):
+    """With tens of thousands of buyers per product, every term is small enough to be sampled."""
+    matrix = (
+        spark.range(100_000)
+        .selectExpr("id AS customer_id", "explode(sequence(3, 10)) AS n")
+        .where("pmod(xxhash64(customer_id, n), 10) < n")
+        .selectExpr("customer_id", "string(n) AS stock_code", "1 AS quantity")
+    )
+    cosines = dense_cosines(matrix.toArrow().to_pandas(), "stock_code", "customer_id")
+    found = collaborative.approximate_similar_items(matrix)
+    assert_good_neighbours(found, cosines, 5, least_share=0.99, error=0.05)
 
 
 def test_approximate_similar_customers(spark, data_dir, monkeypatch):
     cells = stated("customer_product_quantities", data_dir).to_pandas()
     # The largest customer takes the path for those that do not fit in one row.
-    monkeypatch.setattr(approximate_cosine, "LONGEST_PACKED_VECTOR", int(cells.customer_id.value_counts().max()) - 1)
+    monkeypatch.setattr(signatures, "LONGEST_PACKED_VECTOR", int(cells.customer_id.value_counts().max()) - 1)
     cosines = dense_cosines(cells, "customer_id", "stock_code")
-    assert_good_neighbours(similarity.approx_similar_customers(spark, data_dir), cosines, 10, least_share=0.8)
+    assert_good_neighbours(similarity.approx_similar_customers(spark, data_dir), cosines, 10, least_share=0.8, error=0)
 
 
 def test_the_search_by_shelves_finds_the_highest_scores(spark, monkeypatch):

@@ -26,6 +26,7 @@ _OPTION_HELP = {
     "min_confidence": "least confidence of a rule",
     "model": "the system whose logged predictions steer the hybrid",
     "home_country": "the country whose best sellers unknown visitors get",
+    "standard_error": "most that an estimated similarity may have; a larger one saves work",
     "sample_size": "number of customers to test on",
     "every": "keep running and look for new files this often, such as '1 minute'",
 }

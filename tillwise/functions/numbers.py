@@ -35,6 +35,11 @@ def bucket(count: int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A repeatable random number above 0 and at most 1."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1) / 2.0**53
+
+
 def lot(customer_id: Column, seed: int = SEED) -> Column:
     """A customer's ticket in a random draw: the same on every run, in any tool that has MD5."""
     return F.md5(F.concat(F.lit(f"{seed}:"), customer_id.cast("string")))

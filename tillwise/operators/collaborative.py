@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import highest_first
-from tillwise.operators import approximate_cosine, cosine
+from tillwise.operators import cosine, signatures
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N, SortKeys, top_per_group
@@ -14,6 +14,7 @@ from tillwise.sources.scratch import materialize
 
 CELL = ["customer_id", "stock_code"]
 LOOK_ALIKES = 10
+STANDARD_ERROR = 0.01
 
 _SIMILAR_ITEMS = ("stock_code", "rec_rank", "recommended", "similarity")
 _SIMILAR_CUSTOMERS = ("customer_id", "neighbour_rank", "neighbour_id", "similarity")
@@ -46,10 +47,12 @@ def similar_items(matrix: DataFrame, top_n: int = DEFAULT_TOP_N, products: DataF
     return cosine.nearest(_vectors(matrix, "stock_code", "customer_id"), top_n, queries).toDF(*_SIMILAR_ITEMS)
 
 
-def approximate_similar_items(matrix: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Nearly the lists of ``similar_items``, at a cost that does not depend on the widest customers."""
+def approximate_similar_items(
+    matrix: DataFrame, top_n: int = DEFAULT_TOP_N, standard_error: float = STANDARD_ERROR
+) -> DataFrame:
+    """Nearly the lists of ``similar_items``, from sampled co-purchases. ``standard_error`` is the worst case."""
     products = _vectors(matrix, "stock_code", "customer_id")
-    return approximate_cosine.nearest_by_main_axes(products, top_n).toDF(*_SIMILAR_ITEMS)
+    return cosine.estimated_nearest(products, top_n, standard_error).toDF(*_SIMILAR_ITEMS)
 
 
 def similar_customers(matrix: DataFrame, targets: DataFrame, top_n: int = LOOK_ALIKES) -> DataFrame:
@@ -62,7 +65,7 @@ def similar_customers(matrix: DataFrame, targets: DataFrame, top_n: int = LOOK_A
 def approximate_similar_customers(matrix: DataFrame, top_n: int = LOOK_ALIKES) -> DataFrame:
     """Look-alikes for every customer, at a cost in proportion to the number of customers."""
     customers = _vectors(matrix, "customer_id", "stock_code")
-    return approximate_cosine.nearest_by_signatures(customers, top_n).toDF(*_SIMILAR_CUSTOMERS)
+    return signatures.nearest(customers, top_n).toDF(*_SIMILAR_CUSTOMERS)
 
 
 def user_based_recommendations(matrix: DataFrame, look_alikes: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact cosine similarity of sparse vectors.
+"""Cosine similarity of sparse vectors.
 
 The input has the columns ``vector``, ``axis`` and ``amount`` (above 0): products over customers, or
 customers over products. It is read several times and should come from a stored table.
@@ -28,7 +28,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import SCORE_SCALE, highest_first
+from tillwise.functions.numbers import SCORE_SCALE, highest_first, uniform
 from tillwise.operators import kernels
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_per_group
@@ -60,6 +60,11 @@ def nearest(entries: DataFrame, top_n: int, queries: DataFrame | None = None) ->
     return best_neighbours(_matrix_product(entries, queries, top_n), top_n)
 
 
+def estimated_nearest(entries: DataFrame, top_n: int, standard_error: float) -> DataFrame:
+    """Like ``nearest``, from unbiased estimates with at most the given ``standard_error``; see ``_sampled``."""
+    return best_neighbours(_matrix_product(entries, None, top_n, standard_error), top_n, rounded=False)
+
+
 def against_all(entries: DataFrame, queries: DataFrame) -> DataFrame:
     """The similarity of a few chosen vectors with all others that share an axis with them.
 
@@ -72,9 +77,13 @@ def against_all(entries: DataFrame, queries: DataFrame) -> DataFrame:
     return terms.groupBy("vector", "neighbour").agg(at_most_one(F.expr("sum(weight * neighbour_weight)")))
 
 
-def best_neighbours(similarities: DataFrame, top_n: int) -> DataFrame:
-    """Keep each vector's most similar neighbours, numbered by ``rank``. Ties go to the lowest id."""
-    best = top_per_group(similarities, ["vector"], [highest_first("similarity"), "neighbour"], top_n, "rank")
+def best_neighbours(similarities: DataFrame, top_n: int, rounded: bool = True) -> DataFrame:
+    """Keep each vector's most similar neighbours, numbered by ``rank``. Ties go to the lowest id.
+
+    Comparing ``rounded`` makes ties repeatable; without it the similarity never rises down a list.
+    """
+    order = [highest_first("similarity") if rounded else -F.col("similarity"), "neighbour"]
+    best = top_per_group(similarities, ["vector"], order, top_n, "rank")
     return best.select("vector", "rank", "neighbour", "similarity")
 
 
@@ -98,7 +107,9 @@ def at_most_one(cosine: Column) -> Column:
     return F.least(cosine, F.lit(1.0)).alias("similarity")
 
 
-def _matrix_product(entries: DataFrame, queries: DataFrame | None, top_n: int | None) -> DataFrame:
+def _matrix_product(
+    entries: DataFrame, queries: DataFrame | None, top_n: int | None, standard_error: float = 0.0
+) -> DataFrame:
     # Numbers in the order of the vectors travel in the arrays, and let a task break ties correctly.
     numbered = vector_sizes(entries, queries).orderBy("vector").withColumn("id", F.monotonically_increasing_id())
     widths = entries.groupBy("axis").count().selectExpr("axis", "count AS queries", "count AS partners")
@@ -106,6 +117,8 @@ def _matrix_product(entries: DataFrame, queries: DataFrame | None, top_n: int |
     roles = unit_weights(entries, vectors).selectExpr(
         "axis", "id", "size", "if(is_query, weight, 0) AS query_weight", "weight AS partner_weight"
     )
+    if standard_error:
+        roles = _sampled(roles, standard_error)
     if workload.wide_partners:
         if top_n is not None:
             roles = _defer_hub(roles, workload.widest_axis, top_n)
@@ -118,6 +131,18 @@ def _matrix_product(entries: DataFrame, queries: DataFrame | None, top_n: int |
     return named.select("query", "vector", at_most_one(F.col("similarity"))).toDF("vector", "neighbour", "similarity")
 
 
+def _sampled(roles: DataFrame, standard_error: float) -> DataFrame:
+    """Let the tasks skip most small terms of the dot products, after DIMSUM (Zadeh and Carlsson, 2013).
+
+    A term below the query's ``grain`` is formed only with a chance in proportion to its size, namely
+    if the partner's weight reaches ``bar``, and then counts as a whole grain. A sum of n terms has a
+    variance of at most the grain, and of at most n/4 times its square, which sets the grain. Pairs
+    with only small terms are mostly never formed, and the more so the longer the vectors are.
+    """
+    grain = F.greatest(F.lit(standard_error**2), 2 * standard_error / F.sqrt("size"))
+    return roles.withColumns({"grain": grain, "bar": grain * uniform("axis", "id") / F.col("query_weight")})
+
+
 def _measure(widths: DataFrame) -> _Workload:
     """Sum up a table of the number of ``queries`` and ``partners`` on each axis."""
     copies = f"queries * ceil(partners / {WIDE_AXIS}) + partners * ceil(queries / {WIDE_AXIS})"
@@ -188,7 +213,7 @@ def _summed_stripes(roles: DataFrame, workload: _Workload, top_n: int | None) ->
         roles.withColumn("slices", slices)
         .drop("size")
         .repartition(blocks, "axis")
-        .mapInArrow(partial(kernels.block_stripes, each_pair_once=top_n is None), stripe)
+        .mapInArrow(partial(kernels.block_stripes, top_n=top_n), stripe)
         .withColumn("merge", F.pmod(F.xxhash64("id", "slice"), F.lit(merges)))
         .groupBy("merge")
         .applyInArrow(lambda stripes: merge(stripes, top_n), "id bigint, partner bigint, similarity double")

@@ -15,21 +15,23 @@ from tillwise.functions import stages
 from tillwise.functions.dates import days, elapsed_days
 from tillwise.operators.moments import latest_moment
 from tillwise.operators.ranking import top_per_group
+from tillwise.sources.schemas import CUSTOMER_FEATURES
 from tillwise.sources.scratch import materialize
 
 CUSTOMER = ("customer_id",)
 FACETS = ("invoice_no", "stock_code", "country")
+COUNTS = {"invoices": "invoice_no", "unique_products": "stock_code"}
 AMOUNTS = ("line_count", "items", "total_spend")
 RETURN_WINDOW_DAYS = 90
 
 
-def customer_facts(lines: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
+def customer_facts(lines: DataFrame, keys: Sequence[str] = CUSTOMER, facets: Sequence[str] = FACETS) -> DataFrame:
     """Subtotals per customer and invoice, per customer and product, and per customer and country.
 
     Each row has at most one of the three filled. The country rows, marked ``by_country``, hold every
     line once.
     """
-    return lines.groupingSets([[*keys, facet] for facet in FACETS], *keys, *FACETS).agg(
+    return lines.groupingSets([[*keys, facet] for facet in facets], *keys, *facets).agg(
         (F.grouping("country") == 0).alias("by_country"),
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("items"),
@@ -46,8 +48,7 @@ def customer_totals(facts: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFra
     """
     country_vote = F.when(F.col("country").isNotNull(), F.struct(-F.col("line_count"), "country"))
     return facts.groupBy(*keys).agg(
-        F.count("invoice_no").alias("invoices"),
-        F.count("stock_code").alias("unique_products"),
+        *[F.count(facet).alias(name) for name, facet in COUNTS.items() if facet in facts.columns],
         *[F.expr(f"sum({amount}) FILTER (WHERE by_country) AS {amount}") for amount in AMOUNTS],
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
@@ -77,12 +78,11 @@ def updated_totals(
             F.bool_and("is_new").alias("is_new"),
         )
     )
-    counts = ("invoices", "unique_products")
-    earlier = totals.select(*CUSTOMER, F.struct(*counts).alias("earlier"), *keep)
+    earlier = totals.select(*CUSTOMER, F.struct(*COUNTS).alias("earlier"), *keep)
     return (
         customer_totals(combined.where("by_country OR is_new"))
         .join(earlier, list(CUSTOMER), "left")
-        .withColumns({count: F.expr(f"{count} + coalesce(earlier.{count}, 0)") for count in counts})
+        .withColumns({count: F.expr(f"{count} + coalesce(earlier.{count}, 0)") for count in COUNTS})
         .drop("earlier")
     )
 
@@ -91,31 +91,26 @@ def features_from_totals(totals: DataFrame, as_of: Column | None = None, keep: S
     """The customer table. Recency counts up to ``as_of``, by default anyone's latest purchase."""
     as_of = latest_moment(totals, "last_purchase") if as_of is None else as_of
     tenure = elapsed_days(F.col("first_purchase"), F.col("last_purchase"))
-    return totals.select(
-        "customer_id",
-        "invoices",
-        "items",
-        "unique_products",
-        "total_spend",
-        (F.col("total_spend") / F.col("line_count")).alias("avg_line_value"),
-        elapsed_days(F.col("last_purchase"), as_of).alias("recency_days"),
-        tenure.alias("tenure_days"),
-        (F.col("invoices") / F.greatest(tenure, F.lit(1))).alias("purchase_rate"),
-        "country",
-        stages.repeat_buyer(F.col("invoices")).alias("repeat_buyer"),
-        *keep,
+    features = totals.withColumns(
+        {
+            "avg_line_value": F.col("total_spend") / F.col("line_count"),
+            "recency_days": elapsed_days(F.col("last_purchase"), as_of),
+            "tenure_days": tenure,
+            "purchase_rate": F.col("invoices") / F.greatest(tenure, F.lit(1)),
+            "repeat_buyer": stages.repeat_buyer(F.col("invoices")),
+        }
     )
+    return features.select(*[name for name in CUSTOMER_FEATURES.names if name in features.columns], *keep)
 
 
 def customer_features(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Activity, spend, recency, tenure, main country and the repeat-buyer label, in one scan."""
-    return features_from_totals(materialize(customer_totals(customer_facts(lines))), keep=keep)
+    """Activity, spend, recency, tenure, main country and the repeat-buyer label."""
+    return features_from_totals(materialize(_totals(lines, CUSTOMER)), keep=keep)
 
 
 def customer_activity(lines: DataFrame) -> DataFrame:
     """``customer_features`` without ``unique_products``, which accounts for most of what is shuffled."""
-    without_products = lines.withColumn("stock_code", F.lit(None).cast("string"))
-    return customer_features(without_products).drop("unique_products")
+    return features_from_totals(materialize(_totals_without_products(lines, CUSTOMER)))
 
 
 def invoice_counts(lines: DataFrame) -> DataFrame:
@@ -181,7 +176,7 @@ def point_in_time_features(lines: DataFrame, window_days: int = RETURN_WINDOW_DA
     cutoff = F.when(F.col("side") == "train", latest - days(2 * window_days)).otherwise(latest - days(window_days))
     keys = ["side", "customer_id"]
     sided = lines.withColumn("side", F.explode(F.lit(["train", "test"])))
-    totals = customer_totals(customer_facts(sided.where(date <= cutoff), keys), keys)
+    totals = _totals(sided.where(date <= cutoff), keys)
     came_back = sided.where((date > cutoff) & (date <= cutoff + days(window_days))).select(*keys).distinct()
     return (
         features_from_totals(totals, as_of=cutoff, keep=["side"])
@@ -189,3 +184,13 @@ def point_in_time_features(lines: DataFrame, window_days: int = RETURN_WINDOW_DA
         .join(came_back.withColumn("returned", F.lit(1)), keys, "left")
         .fillna({"returned": 0})
     )
+
+
+def _totals_without_products(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return customer_totals(customer_facts(lines, keys, ("invoice_no", "country")), keys)
+
+
+def _totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Products hardly repeat within a customer. Counted apart, they are shuffled without the other subtotals."""
+    products = lines.groupBy(*keys).agg(F.count_distinct("stock_code").alias("unique_products"))
+    return _totals_without_products(lines, keys).join(products, list(keys))

@@ -17,6 +17,7 @@ from tillwise.sources.tables import literal_table
 
 SHUFFLES = 10
 CUSTOMERS_PER_CIRCLE = 1000
+CUSTOMERS_PER_TASK = 10_000
 
 
 def impurity_importance(spark: SparkSession, model: Classifier) -> DataFrame:
@@ -42,12 +43,16 @@ def permutation_importance(
     own_values = model.inputs.values().alias("own")
     baseline = materialize(model.score(customers).select("customer_id", "repeat_buyer", "predicted", own_values))
     unshuffled = scores(baseline).first()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(unshuffled["customers"] / CUSTOMERS_PER_TASK))
 
     position, donated = F.col("position"), F.col("donated")
     differences = F.transform("own", lambda value, index: F.when(value != donated[index], index))
     swapped = F.transform("own", lambda value, index: F.when(index == position, donated[index]).otherwise(value))
     altered = (
         _with_donors(baseline, unshuffled["customers"], shuffles, seed)
+        # Scoring is the cost. Similar rows in a row walk the same branches, which then stay in the CPU cache.
+        .repartition(tasks, "customer_id")
+        .sortWithinPartitions("predicted", "own")
         .withColumn("position", F.explode(F.array_compact(differences)))
         .select("position", "shuffle", "repeat_buyer", F.col("predicted").alias("before"), swapped.alias("values"))
     )
@@ -80,6 +85,5 @@ def _with_donors(customers: DataFrame, count: int, shuffles: int, seed: int) ->
     return (
         customers.withColumn("shuffle", F.explode(F.lit(list(range(shuffles)))))
         .withColumn("circle", bucket(max(1, math.ceil(count / CUSTOMERS_PER_CIRCLE)), *draw))
-        .repartition(customers.sparkSession.sparkContext.defaultParallelism, "shuffle", "circle")
         .withColumn("donated", F.coalesce(F.lead("own").over(circle), F.first("own").over(circle)))
     )

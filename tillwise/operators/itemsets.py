@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import exact
-from tillwise.operators.baskets import basket_items
+from tillwise.operators.baskets import basket_items, basket_lines
 from tillwise.operators.joins import lookup
+from tillwise.session import side_by_side
 from tillwise.sources.scratch import materialize
 
 MIN_SUPPORT = 0.01
@@ -50,12 +51,12 @@ def frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> Ite
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
-    entries = materialize(basket_items(lines))
-    basket_count = entries.select("invoice_no").distinct().count()
+    spark, invoices = lines.sparkSession, basket_lines(lines).select("invoice_no").distinct()
+    entries, basket_count = side_by_side(spark, lambda: materialize(basket_items(lines)), invoices.count)
     needed = _baskets_needed(min_support, basket_count)
     counts = entries.groupBy("stock_code").agg(F.count("*").alias("baskets"))
     frequent = materialize(counts.where(F.col("baskets") >= needed))
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(basket_count / BASKETS_PER_TASK))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(basket_count / BASKETS_PER_TASK))
     reduced = (
         lookup(entries, frequent, ["stock_code"], spread_by=["invoice_no"], how="left_semi")
         .repartition(tasks, "invoice_no")

@@ -15,13 +15,16 @@ from tillwise.functions.numbers import SCORE_SCALE
 # Tasks receive these functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TERMS_PER_STEP = 1 << 17
+TERMS_PER_STEP = 1 << 16
 # Keys that fill at least this share of their range are told apart by a table instead of by sorting.
 DENSE_FILL = 1 / 32
 
 
-def block_stripes(batches: Iterable[pa.RecordBatch], each_pair_once: bool) -> Iterator[pa.RecordBatch]:
-    """Multiply a block of axes: per query and slice, the partners met here and the dot products so far."""
+def block_stripes(batches: Iterable[pa.RecordBatch], top_n: int | None) -> Iterator[pa.RecordBatch]:
+    """Multiply a block of axes: per query and slice, the partners met here and the dot products so far.
+
+    Without ``top_n`` no lists are wanted but all pairs, and each is emitted only from its lower id.
+    """
     batches = list(batches)
     if not batches:
         return
@@ -32,9 +35,9 @@ def block_stripes(batches: Iterable[pa.RecordBatch], each_pair_once: bool) -> It
     slices = values["slices"][row_of]
     most_slices = slices.max()
 
-    for query, partner, sums in _sparse_product(vector_of, axis_of, values["query_weight"], values["partner_weight"]):
+    for query, partner, sums in _sparse_product(vector_of, axis_of, values, sure=(top_n or 0) + 1):
         stripe = query * most_slices + ids[partner] % slices[query]
-        kept = np.flatnonzero(partner > query if each_pair_once else partner != query)
+        kept = np.flatnonzero(partner > query if top_n is None else partner != query)
         kept = kept[np.argsort(stripe[kept], kind="stable")]
         query, partner, stripe = query[kept], partner[kept], stripe[kept]
         starts = np.flatnonzero(np.diff(stripe, prepend=-1))
@@ -116,23 +119,35 @@ def component_labels(edges: pa.Table) -> pa.Table:
 
 
 def _sparse_product(
-    vector_of: np.ndarray, axis_of: np.ndarray, query_weight: np.ndarray, partner_weight: np.ndarray
+    vector_of: np.ndarray, axis_of: np.ndarray, values: dict[str, np.ndarray], sure: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sorted queries, partners and their dot products, a few queries at a time. Weight 0 means no entry."""
-    partners = _rows_sorted_by(axis_of, partner_weight > 0)
-    partner_vector, partner_weight = vector_of[partners], partner_weight[partners]
-    widths = np.bincount(axis_of[partners], minlength=axis_of.max() + 1)
-    starts, vectors = np.cumsum(widths) - widths, vector_of.max() + 1
-    queries = _rows_sorted_by(vector_of, (query_weight > 0) & (widths[axis_of] > 0))
-    terms_so_far = np.cumsum(np.bincount(vector_of[queries], widths[axis_of[queries]]))
-    step_of = terms_so_far[vector_of[queries]] // TERMS_PER_STEP
+    """Sorted queries, partners and their dot products, a few queries at a time.
+
+    A weight of 0 means that the entry does not play that role. Partners lie axis by axis, heaviest
+    first. If terms are sampled, a query meets the first ``sure`` of them and all that reach the bar.
+    """
+    query_weight, partner_weight, is_sampled = values["query_weight"], values["partner_weight"], "bar" in values
+    place = 2.0 * axis_of - partner_weight
+    partners = _rows_sorted_by(place, partner_weight > 0)
+    partner_vector, partner_weight, vectors = vector_of[partners], partner_weight[partners], vector_of.max() + 1
+    per_axis = np.bincount(axis_of[partners], minlength=axis_of.max() + 1)
+    starts, widths = (np.cumsum(per_axis) - per_axis)[axis_of], per_axis[axis_of]
+    if is_sampled:
+        reaching = np.searchsorted(place[partners], 2.0 * axis_of - values["bar"], "right") - starts
+        widths = np.maximum(reaching, np.minimum(widths, sure))
+    queries = _rows_sorted_by(vector_of, (query_weight > 0) & (widths > 0))
+    step_of = np.cumsum(np.bincount(vector_of[queries], widths[queries]))[vector_of[queries]] // TERMS_PER_STEP
 
     for step in np.split(queries, np.flatnonzero(np.diff(step_of, prepend=-1)))[1:]:
-        width, first = widths[axis_of[step]], vector_of[step[0]]
-        met = np.repeat(starts[axis_of[step]] - np.cumsum(width) + width, width) + np.arange(width.sum())
+        width, first = widths[step], vector_of[step[0]]
+        offset = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+        met = np.repeat(starts[step], width) + offset
+        terms = np.repeat(query_weight[step], width) * partner_weight[met]
+        if is_sampled:
+            terms = np.maximum(terms, np.repeat(values["grain"][step], width) * (offset >= sure))
         pairs, pair_of = _distinct(np.repeat((vector_of[step] - first) * vectors, width) + partner_vector[met])
         query, partner = np.divmod(pairs, vectors)
-        yield query + first, partner, np.bincount(pair_of, np.repeat(query_weight[step], width) * partner_weight[met])
+        yield query + first, partner, np.bincount(pair_of, terms)
 
 
 def _rows_sorted_by(key: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -62,10 +62,15 @@ def products_or_best_sellers(stock: DataFrame) -> Column:
     return F.coalesce("products", F.slice(overall, 1, F.col("top_n")), F.array()).alias("products")
 
 
-def answerable(requests: DataFrame, *columns: str) -> DataFrame:
-    """Each request once, with ``top_n`` and the given columns, leaving out those that want no products."""
+def with_length(requests: DataFrame, *columns: str) -> DataFrame:
+    """The requests that want any products, with ``request_id``, ``top_n`` and the given columns."""
     length = F.coalesce("top_n", F.lit(DEFAULT_TOP_N)).alias("top_n")
-    return requests.select("request_id", length, *columns).where("top_n >= 1").distinct()
+    return requests.select("request_id", length, *columns).where("top_n >= 1")
+
+
+def answerable(requests: DataFrame, *columns: str) -> DataFrame:
+    """``with_length``, and each request once however often it was retried."""
+    return with_length(requests, *columns).distinct()
 
 
 def answer_by_length(requests: DataFrame, answer: Callable[[DataFrame, int], DataFrame]) -> DataFrame:

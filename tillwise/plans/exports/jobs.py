@@ -32,7 +32,7 @@ def csv_export_validation(spark: SparkSession, data_dir: str, output_dir: str |
 def csv_exports_to_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Treat the exports as a ledger of their own: store their clean lines and their customer table."""
     store = Store(spark, output_dir)
-    raw = materialize(csv_exports.loaded_lines(_parse(spark, data_dir)).drop("file_id", "record_no"))
+    raw = csv_exports.loaded_lines(materialize(_parse(spark, data_dir))).drop("file_id", "record_no")
     lines = store.write("export_clean_transactions", cleaning.clean_lines(raw))
     return store.write("export_customer_features", customers.customer_features(lines))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import stages
 from tillwise.operators import cleaning, collaborative, customers, factors
-from tillwise.operators.collaborative import CELL, LOOK_ALIKES
+from tillwise.operators.collaborative import CELL, LOOK_ALIKES, STANDARD_ERROR
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N
 from tillwise.plans.sales import Sales
@@ -42,9 +42,11 @@ def similar_items(
     return Store(spark, output_dir).write("similar_items", neighbours)
 
 
-def approx_similar_items(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Find good neighbours for every product without scoring all pairs."""
-    return collaborative.approximate_similar_items(Sales.from_ledger(spark, data_dir).matrix, top_n)
+def approx_similar_items(
+    spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N, standard_error: float = STANDARD_ERROR
+) -> DataFrame:
+    """Find good neighbours for every product from a sample of the co-purchases, without scoring all pairs."""
+    return collaborative.approximate_similar_items(Sales.from_ledger(spark, data_dir).matrix, top_n, standard_error)
 
 
 def approx_similar_customers(spark: SparkSession, data_dir: str, top_n: int = LOOK_ALIKES) -> DataFrame:

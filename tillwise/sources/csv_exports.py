@@ -20,16 +20,17 @@ LINES_PER_CHUNK = 1000
 
 # A quote opens only at the start of a field. Text between a closing quote and the comma is kept.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf',("{_QUOTED_TEXT}"?[^,]*+|[^,]*+)'
-_UNCLOSED_FIELD = rf'\A"{_QUOTED_TEXT}\z'
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_CLOSED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
-# What a value of each type must look like. The first group is the part that is converted.
+# What a value of each type must look like.
+_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _VALUE_PATTERNS = {
-    INT: r"\A(-?[0-9]+)\z",
-    LONG: r"\A(-?[0-9]+)(\.[0-9]+)?\z",
-    DOUBLE: r"\A(-?[0-9]+(\.[0-9]+)?)\z",
-    MOMENT: r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\z",
+    INT: r"\A-?[0-9]+\z",
+    LONG: _NUMBER,
+    DOUBLE: _NUMBER,
+    MOMENT: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 
 
@@ -50,14 +51,12 @@ def parse(files: DataFrame) -> DataFrame:
     Records have the typed columns of an invoice line, or a ``fault`` and their ``raw_text``. Store
     the result once, and take ``loaded_lines``, ``rejects`` and ``validation`` from it.
     """
-    fields, line, is_record = F.col("fields"), F.col("line"), F.col("record_no") > 0
-    fault = F.when(F.try_element_at(fields, F.lit(-1)).rlike(_UNCLOSED_FIELD), "unclosed_quote")
-    fault = fault.when(F.size(fields) != F.size("header"), "field_count")
+    fault = F.when(F.isnull("fields"), "unclosed_quote").when(F.size("fields") != F.size("header"), "field_count")
     records = (
-        _numbered_lines(_examined(files))
-        .withColumn("fields", _split(line))
-        .withColumn("fault", F.when(is_record, fault))
-        .withColumns({name: F.when(_is_loaded(), _field_text(name)) for name in INVOICE_LINES.names})
+        _split_lines(_examined(files))
+        .withColumn("fault", F.when(F.col("record_no") > 0, fault))
+        .withColumn("fields", F.when(_is_loaded(), F.col("fields")))
+        .withColumns({name: _field_text(name) for name in INVOICE_LINES.names})
     )
     return records.select(
         "file_id",
@@ -66,7 +65,7 @@ def parse(files: DataFrame) -> DataFrame:
         "status",
         "missing_columns",
         "fault",
-        F.when(F.col("fault").isNotNull(), line).alias("raw_text"),
+        F.expr("if(fault IS NULL, NULL, line) AS raw_text"),
         *[_typed(field).alias(field.name) for field in INVOICE_LINES],
     )
 
@@ -97,42 +96,47 @@ def validation(parsed: DataFrame) -> DataFrame:
 
 
 def _is_loaded() -> Column:
-    return (F.col("record_no") > 0) & (F.col("status") == OK) & F.col("fault").isNull()
+    return F.expr(f"record_no > 0 AND status = '{OK}' AND fault IS NULL")
 
 
 def _examined(files: DataFrame) -> DataFrame:
-    """Each file's encoding, non-empty lines, header names and status."""
-    as_utf8, encoding, header = F.col("content").cast("string"), F.col("encoding"), F.col("header")
-    text = F.when(encoding == "UTF-8", as_utf8).otherwise(F.decode("content", "ISO-8859-1"))
-    lines = F.array_remove(F.split(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r?\n"), "")
-    missing = F.array_except(F.lit(REQUIRED_HEADERS), header)
-    status = F.when(header.isNull(), EMPTY).when(F.col("missing_columns").isNull(), OK).otherwise(MISSING_COLUMNS)
+    """Each file's encoding, non-empty lines, header names and status. A header with an open quote names nothing."""
+    as_utf8, first_line = F.col("content").cast("string"), F.get("lines", 0)
+    encoding = F.when(F.is_valid_utf8(as_utf8), "UTF-8").when(as_utf8.isNotNull(), "ISO-8859-1")
+    text = F.when(F.col("encoding") == "UTF-8", as_utf8).otherwise(F.decode("content", "ISO-8859-1"))
+    # The byte-order mark, also as it reads in a file that turns out not to be UTF-8.
+    unmarked = F.regexp_replace(text, r"\A(\x{FEFF}|\xEF\xBB\xBF)", "")
+    names = F.coalesce(F.transform(_fields(first_line), lambda name: strip(name)), F.array())
+    missing = joined(F.array_except(F.lit(REQUIRED_HEADERS), "header"))
+    status = F.when(F.isnull("header"), EMPTY).when(F.isnull("missing_columns"), OK).otherwise(MISSING_COLUMNS)
     return (
-        files.withColumn("encoding", F.when(F.is_valid_utf8(as_utf8), "UTF-8").when(as_utf8.isNotNull(), "ISO-8859-1"))
-        .withColumn("lines", lines)
-        .withColumn("header", F.transform(_split(F.get("lines", 0)), lambda name: strip(_unquoted(name))))
-        .withColumn("missing_columns", F.nullif(joined(missing), F.lit("")))
+        files.withColumn("encoding", encoding)
+        .withColumn("lines", F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), ""))
+        .withColumn("header", F.when(first_line.isNotNull(), names))
+        .withColumn("missing_columns", F.nullif(missing, F.lit("")))
         .withColumn("status", status)
     )
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    """One row per line, and one for a file without any. Chunks spread a huge file over many tasks."""
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``fields``, and one row for a file without any. Chunks spread a huge file over tasks."""
     starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(LINES_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice("lines", start + 1, LINES_PER_CHUNK))
+    records = F.transform("chunk", lambda line: F.struct(line.alias("line"), _fields(line).alias("fields")))
     about_file = ["file_id", "encoding", "status", "missing_columns", "header"]
     return (
         files.select(*about_file, F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
         .repartition("file_id", "chunk_no")
-        .select(*about_file, "chunk_no", F.posexplode_outer("chunk").alias("offset", "line"))
-        .withColumn("record_no", F.col("chunk_no").cast(LONG) * LINES_PER_CHUNK + F.coalesce("offset", F.lit(0)))
+        .select(*about_file, "chunk_no", F.posexplode_outer(records).alias("place", "record"))
+        .selectExpr(*about_file, "record.*", f"bigint(chunk_no) * {LINES_PER_CHUNK} + coalesce(place, 0) AS record_no")
     )
 
 
-def _split(line: Column) -> Column:
-    """A line's fields, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+def _fields(line: Column) -> Column:
+    """A line's fields without their quotes; null if a quote is never closed."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_CLOSED_LINE), F.transform(with_quotes, _unquoted))
 
 
 def _unquoted(field: Column) -> Column:
@@ -147,9 +151,10 @@ def _field_text(name: str) -> Column:
 
 
 def _typed(field: StructField) -> Column:
-    text = _unquoted(F.col(field.name))
+    text = F.col(field.name)
     if field.dataType not in _VALUE_PATTERNS:
         return F.nullif(text, F.lit(""))
-    value = F.nullif(F.regexp_extract(text, _VALUE_PATTERNS[field.dataType], 1), F.lit("")).try_cast(field.dataType)
+    digits = F.substring_index(text, ".", 1) if field.dataType == LONG else text
+    value = F.when(text.rlike(_VALUE_PATTERNS[field.dataType]), digits.try_cast(field.dataType))
     # Too many digits for a double give infinity instead of null.
     return F.when(F.abs(value) < float("inf"), value) if field.dataType == DOUBLE else value

@@ -16,7 +16,7 @@ from tillwise.sources.batched import AppendTable, KeyedTable
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import literal_table, read_invoice_lines, stream_table
-from tillwise.streaming.runner import run_stream
+from tillwise.streaming.runner import run_stream, without_copies
 
 
 def stream_clean_feed(
@@ -40,7 +40,7 @@ def stream_clean_feed(
     def rejected(rows: DataFrame) -> DataFrame:
         return rows.withColumn("rule_name", cleaning.broken_rule()).where(F.col("rule_name").isNotNull())
 
-    messages = stream_table(spark, data_dir, "invoice_feed").dropDuplicates(["message_id"])
+    messages = without_copies(stream_table(spark, data_dir, "invoice_feed"), ["message_id"])
     lines = AppendTable(store, "clean_feed", cleaned(messages).schema)
     rejects = AppendTable(store, "rejected_messages", rejected(messages).schema)
 
@@ -75,9 +75,9 @@ def stream_daily_country_revenue(
             F.when(~is_line, F.col("invoice_no")).alias("invoice_no"),
             F.when(is_line, F.col("total_price")).alias("total_price"),
         )
-        .dropDuplicates([*keys, "message_id", "invoice_no"])
     )
-    totals = events.groupBy(*keys).agg(
+    first_events = without_copies(events, [*keys, "message_id", "invoice_no"])
+    totals = first_events.groupBy(*keys).agg(
         F.count("message_id").alias("line_count"),
         F.count("invoice_no").alias("invoices"),
         F.sum("total_price").alias("revenue"),
@@ -95,15 +95,13 @@ def stream_weekly_top_products(
     Units only ever grow, so a new list is the best of the old list and the totals that just changed.
     """
     store, keys = Store(spark, output_dir), ["week_start", "country"]
-    units = (
+    sold = (
         _valid_feed(spark, data_dir)
         .where(F.col("country").isNotNull() & F.col("stock_code").isNotNull())
         .withColumn("week_start", week_start(F.col("invoice_date")))
         .select("message_id", *keys, "stock_code", "quantity")
-        .dropDuplicates(["message_id"])
-        .groupBy(*keys, "stock_code")
-        .agg(F.sum("quantity").alias("quantity"))
     )
+    units = without_copies(sold, ["message_id"]).groupBy(*keys, "stock_code").agg(F.sum("quantity").alias("quantity"))
     columns = "week_start date, country string, rec_rank int, stock_code string, quantity bigint"
     table = KeyedTable(store, "weekly_top_products", columns, keys)
 

@@ -1,10 +1,11 @@
-"""Running a stream into a store."""
+"""De-duplicating a stream and running it into a store."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import scratch
@@ -20,6 +21,20 @@ STATE_SETTINGS = {
 }
 
 
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let each row through once, however far apart its copies arrive. Rows with equal ``keys`` must be equal.
+
+    Unlike in a batch, Spark sends all copies of a streamed row to one task. So they are first thinned
+    out where they are read, and a flood of one message cannot stall the stream.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_batch, stream.schema.toNullable()).dropDuplicates(list(keys))
+
+
 def run_stream(
     stream: DataFrame,
     store: Store,

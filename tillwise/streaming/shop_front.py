@@ -16,7 +16,7 @@ from tillwise.sources.batched import AppendTable, KeyedTable
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import stream_table
-from tillwise.streaming.runner import run_stream
+from tillwise.streaming.runner import run_stream, without_copies
 
 
 def stream_product_requests(
@@ -46,7 +46,8 @@ def stream_product_requests(
         table.append(answers.withColumns({name: joined(name) for name in serving.PRODUCT_LISTS}), batch_id)
 
     on_product_page = stream_table(spark, data_dir, "rec_requests").where(F.col("stock_code").isNotNull())
-    run_stream(lists.answerable(on_product_page, "stock_code"), store, table.name, write_batch, every)
+    requests = without_copies(lists.with_length(on_product_page, "stock_code"), ["request_id"])
+    run_stream(requests, store, table.name, write_batch, every)
     return table.read()
 
 
