@@ -18,7 +18,7 @@ def test_ranking_scores(spark):
         (5, None, 5, ["A"]),
     ]
     shown = literal_table(spark, served, "list_id int, customer_id bigint, k int, products array<string>")
-    scores = [row[3:] for row in rows_of(list_evaluation.score_lists(shown, purchases, products=50))]
+    scores = [row[3:] for row in rows_of(list_evaluation.score_lists(shown, purchases, assortment=50))]
     assert scores == [
         pytest.approx((3, 2, 0.4, 2 / 3, 4.0, 0.703918, 5 / 9), abs=1e-6),
         pytest.approx((1, 1, 0.2, 1.0, 2.0, 1.0, 1.0)),

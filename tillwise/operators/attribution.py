@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days, epoch_micros
 from tillwise.operators.joins import lookup
+from tillwise.operators.moments import earliest_moment
 
 WINDOW_DAYS = 30
 MICROS_PER_HOUR = 3_600_000_000
@@ -57,6 +58,13 @@ def lists_touched_by(served: DataFrame, purchases: DataFrame, window_days: int =
     return served.join(touched.select("list_id"), "list_id", "left_semi")
 
 
+def purchases_of_listed(purchases: DataFrame, served: DataFrame) -> DataFrame:
+    """The purchases that could count for any of these lists."""
+    later = purchases.where(F.col("invoice_date") > earliest_moment(served, "served_at"))
+    listed = _entries(served).select(*_PAIR).distinct()
+    return lookup(later, listed, _PAIR, spread_by=["invoice_date"], how="left_semi")
+
+
 def _entries(served: DataFrame) -> DataFrame:
     """One row per list and distinct product. An empty list keeps a row, which nothing can match."""
     code = F.explode_outer(F.array_distinct("stock_codes")).alias("stock_code")

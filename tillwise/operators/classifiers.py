@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -137,9 +142,7 @@ class Experiment:
         if name == TREE:
             return DecisionTreeClassifier(maxDepth=settings.tree_depth, **shared)
         if name == FOREST:
-            return RandomForestClassifier(
-                numTrees=settings.forest_trees, maxDepth=settings.forest_depth, cacheNodeIds=True, **shared
-            )
+            return _Forest(numTrees=settings.forest_trees, maxDepth=settings.forest_depth, cacheNodeIds=True, **shared)
         raise ValueError(f"Unknown model '{name}'; choose one of {', '.join(MODEL_NAMES)}")
 
 
@@ -154,3 +157,16 @@ def propensity(customers: DataFrame, features: Sequence[str], label: str) -> Dat
     numeric = [*logarithms, *[name for name in features if name.endswith("_days")]]
     experiment = Experiment(prepared, numeric, label, balanced=False)
     return experiment.fit(LOGISTIC).score(experiment.test).drop(*logarithms)
+
+
+class _ForestModel(RandomForestClassificationModel):
+    """PySpark wraps every tree in a Python object as soon as a forest is fitted. This does so only on demand."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)

@@ -44,8 +44,8 @@ def valid_lines(raw: DataFrame) -> DataFrame:
 
 
 def valid_messages(feed: DataFrame) -> DataFrame:
-    """The valid lines of a feed that delivers at least once, each message a single time."""
-    return valid_lines(feed).dropDuplicates(["message_id"])
+    """The valid lines of a feed that delivers at least once, without the exact copies that this makes."""
+    return valid_lines(feed).distinct()
 
 
 def outlier_threshold(valid: DataFrame, quantile: float = OUTLIER_QUANTILE) -> float | None:

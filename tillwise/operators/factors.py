@@ -132,7 +132,7 @@ def _shards(matrix: DataFrame, key: str, lanes: int) -> DataFrame:
 
 
 def _with_shard(cells: DataFrame, shards: DataFrame, key: str, other_key: str, name: str) -> DataFrame:
-    shard_id = F.expr(f"int(ids[int(pmod(xxhash64({other_key}), size(ids)))])")
+    shard_id = F.expr(f"ids[int(pmod(xxhash64({other_key}), size(ids)))]")
     return lookup(cells, shards, [key], spread_by=[other_key]).withColumn(name, shard_id).drop("ids")
 
 

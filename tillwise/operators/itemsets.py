@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import exact
-from tillwise.operators.baskets import basket_items, basket_lines
+from tillwise.operators.baskets import basket_lines
 from tillwise.operators.joins import lookup
-from tillwise.session import side_by_side
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import literal_table
 
 MIN_SUPPORT = 0.01
-BASKETS_PER_TASK = 500_000
 # FP-growth builds, in one task, a tree of all the baskets that hold a product.
 MAX_BASKETS_FOR_TREES = 5_000_000
 
@@ -45,65 +44,68 @@ class Itemsets:
 def frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> Itemsets:
     """All product sets, of any size, that occur in at least ``min_support`` of the baskets.
 
-    Single products are counted by a plain aggregation, and only the frequent ones are gathered into
-    baskets. There are at most (mean basket size / ``min_support``) of them, which bounds the largest
-    basket. Larger sets come from FP-growth, or from counting where its trees would not fit a task.
+    A first scan counts the baskets and each product's lines. Only products with enough lines can be
+    frequent, and only those are gathered into baskets by the second scan. There are at most (lines
+    per basket / ``min_support``) of them, which bounds the largest basket. The sets then come from
+    FP-growth, or from counting where its trees would not fit a task.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
-    spark, invoices = lines.sparkSession, basket_lines(lines).select("invoice_no").distinct()
-    entries, basket_count = side_by_side(spark, lambda: materialize(basket_items(lines)), invoices.count)
+    entries = basket_lines(lines).select("invoice_no", "stock_code")
+    tallies = materialize(
+        entries.groupingSets([["invoice_no"], ["stock_code"]], "invoice_no", "stock_code")
+        .count()
+        .groupBy("stock_code")
+        .agg(F.count("invoice_no").alias("baskets"), F.sum("count").alias("lines"))
+    )
+    # The one row without a code stands for all invoices.
+    totals = tallies.where("stock_code IS NULL").first()
+    basket_count = totals["baskets"] if totals else 0
     needed = _baskets_needed(min_support, basket_count)
-    counts = entries.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-    frequent = materialize(counts.where(F.col("baskets") >= needed))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(basket_count / BASKETS_PER_TASK))
-    reduced = (
-        lookup(entries, frequent, ["stock_code"], spread_by=["invoice_no"], how="left_semi")
-        .repartition(tasks, "invoice_no")
+    candidates = tallies.where(F.col("lines") >= needed).select("stock_code")
+    baskets = (
+        lookup(entries, candidates, ["stock_code"], spread_by=["invoice_no"], how="left_semi")
         .groupBy("invoice_no")
-        .agg(F.expr("sort_array(collect_list(stock_code)) AS basket"))
-        .where("size(basket) > 1")
+        .agg(F.expr("sort_array(collect_set(stock_code)) AS basket"))
     )
     mine = _grow_trees if basket_count <= MAX_BASKETS_FOR_TREES else _count_by_size
-    singles = frequent.selectExpr("array(stock_code) AS items", "baskets")
-    return Itemsets(reduce(DataFrame.union, mine(reduced, needed), singles), basket_count)
+    return Itemsets(mine(baskets, needed), basket_count)
 
 
-def _grow_trees(baskets: DataFrame, needed: int) -> list[DataFrame]:
-    """FP-growth. Returns stored tables that together hold the frequent sets of two or more products."""
+def _grow_trees(baskets: DataFrame, needed: int) -> DataFrame:
+    """The sets in at least ``needed`` baskets, by FP-growth."""
     baskets = baskets.select("basket").persist()
     try:
         count = baskets.count()
         if count < needed:
-            return []
-        # FP-growth rounds its threshold up, so half a basket less is safe from float error.
-        found = FPGrowth(itemsCol="basket", minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
-        return [materialize(found.where("size(items) > 1").selectExpr("sort_array(items) AS items", "freq"))]
+            return literal_table(baskets.sparkSession, [], "items array<string>, baskets bigint")
+        # FP-growth takes the ceiling of its threshold, so half a basket less is safe from float error.
+        support, tasks = (needed - 0.5) / count, baskets.sparkSession.sparkContext.defaultParallelism
+        found = FPGrowth(itemsCol="basket", minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
+        return materialize(found.selectExpr("sort_array(items) AS items", "freq AS baskets").hint("rebalance"))
     finally:
         baskets.unpersist()
 
 
-def _count_by_size(baskets: DataFrame, needed: int) -> list[DataFrame]:
-    """Apriori, with the same result as ``_grow_trees``, in one pass over the baskets per set size.
+def _count_by_size(baskets: DataFrame, needed: int) -> DataFrame:
+    """The same sets by Apriori, in one pass over the baskets per set size.
 
     A basket extends each frequent set that it holds by each of its later products. The extensions
-    are counted where the basket lies, so what is shuffled does not grow with the baskets.
+    are counted where the basket lies, so a task shuffles one row per candidate set at most.
     """
     held = materialize(baskets).selectExpr("invoice_no", "basket", "slice(basket, 1, 0) AS items", "0 AS last")
-
-    def extended(sets: DataFrame) -> DataFrame:
-        unfinished = sets.where("last < size(basket)")
-        later = unfinished.withColumn("last", F.expr("explode(sequence(last + 1, size(basket)))"))
-        return later.withColumn("items", F.expr("items || array(element_at(basket, last))"))
-
-    held, levels = extended(held), []
+    levels = []
     while True:
-        held = extended(held)
-        frequent = materialize(held.groupBy("items").count().where(F.col("count") >= needed))
-        if frequent.isEmpty():
-            return levels
-        levels.append(frequent)
-        held = lookup(held, frequent, ["items"], spread_by=["invoice_no"], how="left_semi")
+        extended = (
+            held.where("last < size(basket)")
+            .withColumn("last", F.expr("explode(sequence(last + 1, size(basket)))"))
+            .withColumn("items", F.expr("items || array(element_at(basket, last))"))
+        )
+        counts = extended.groupBy("items").agg(F.count("*").alias("baskets"))
+        levels.append(materialize(counts.where(F.col("baskets") >= needed)))
+        if levels[-1].isEmpty():
+            return reduce(DataFrame.union, levels)
+        held = lookup(extended, levels[-1], ["items"], spread_by=["invoice_no"], how="left_semi")
 
 
 def _baskets_needed(min_support: float, basket_count: int) -> int:

@@ -38,12 +38,12 @@ def product_count(purchases: DataFrame) -> int:
     return purchases.select("stock_code").distinct().count()
 
 
-def score_lists(shown: DataFrame, purchases: DataFrame, products: int) -> DataFrame:
+def score_lists(shown: DataFrame, purchases: DataFrame, assortment: int = 0) -> DataFrame:
     """Replace the array ``products`` by ``n_relevant``, ``hits`` and the five scores at each row's ``k``.
 
     The other columns of ``shown``, which include ``customer_id``, must identify a list. Lift is
-    measured against drawing blindly from that many ``products``. List entries are joined to purchases
-    one by one, so no customer's purchases are ever gathered into a set.
+    measured against drawing blindly from an ``assortment`` of that many products, and is 0 without
+    one. Entries are joined to purchases one by one, so no customer's purchases are gathered into a set.
     """
     keys = [column for column in shown.columns if column != "products"]
     entries = shown.select(*keys, F.expr("posexplode_outer(slice(products, 1, k)) AS (index, stock_code)"))
@@ -58,7 +58,7 @@ def score_lists(shown: DataFrame, purchases: DataFrame, products: int) -> DataFr
         F.size(hits).alias("hits"),
         precision.alias("precision_at_k"),
         metrics.recall_at_k(hits, relevant).alias("recall_at_k"),
-        metrics.lift(precision, metrics.random_baseline(F.lit(products), k)).alias("lift"),
+        metrics.lift(precision, metrics.random_baseline(F.lit(assortment), k)).alias("lift"),
         metrics.ndcg_at_k(hits, relevant, k).alias("ndcg_at_k"),
         metrics.average_precision_at_k(hits, relevant, k).alias("map_at_k"),
     )
@@ -88,11 +88,11 @@ def compare_recommenders(
 
     ``shown`` has at most one list per ``recommender`` and customer. Empty lists only lower coverage.
     """
-    asked, products = side_by_side(shown.sparkSession, customers.count, lambda: product_count(purchases))
+    asked, assortment = side_by_side(shown.sparkSession, customers.count, lambda: product_count(purchases))
     answered = shown.where(F.size("products") > 0).join(customers, "customer_id", "left_semi")
     compared = SCORES[:3]
     summary = (
-        score_lists(answered.withColumn("k", F.lit(k)), purchases, products)
+        score_lists(answered.withColumn("k", F.lit(k)), purchases, assortment)
         .groupBy("recommender")
         .agg(
             F.count("*").alias("n_evaluated"),
@@ -106,7 +106,7 @@ def compare_recommenders(
 
 
 def evaluate_sources(
-    customers: DataFrame, stock: DataFrame, purchases: DataFrame, products: int, lengths: Sequence[int] = LIST_LENGTHS
+    customers: DataFrame, stock: DataFrame, purchases: DataFrame, assortment: int, lengths: Sequence[int] = LIST_LENGTHS
 ) -> DataFrame:
     """Mean scores and coverage of best sellers, rules and similarity, each without a fallback.
 
@@ -123,7 +123,7 @@ def evaluate_sources(
         .select(name.alias("recommender"), F.col("top_n").alias("k"), "customer_id", "products")
     )
     coverage = ratio(F.count("*"), F.lit(customers.count())).alias("coverage")
-    by_recommender = score_lists(shown, purchases, products).groupBy("recommender", "k")
+    by_recommender = score_lists(shown, purchases, assortment).groupBy("recommender", "k")
     return by_recommender.agg(*[F.avg(score).alias(score) for score in SCORES], coverage)
 
 
@@ -150,7 +150,7 @@ def evaluate_against_best_sellers(
     """Mean scores per method for the customers with ``purchases``, beside the precision of the ``k`` best sellers."""
     buyers = served.join(purchases.select("customer_id").distinct(), "customer_id", "left_semi")
     shown = buyers.select("customer_id", "method", F.lit(k).alias("k"), "products")
-    scored = score_lists(shown, purchases, products=0)
+    scored = score_lists(shown, purchases)
     # At most k rows.
     popular = F.broadcast(best_sellers.where(F.col("rec_rank") <= k))
     popular_hits = purchases.join(popular, "stock_code", "left_semi").groupBy("customer_id").count()

@@ -120,7 +120,7 @@ def evaluate_on_holdout(sales: Sales, leak_free: bool = False) -> DataFrame:
             return materialize(collaborative.similar_items(matrix.where(~is_test), longest, firsts.where(is_test)))
         return sales.first_product_neighbours(longest)
 
-    rules, neighbours, tested, purchases, products = side_by_side(
+    rules, neighbours, tested, purchases, assortment = side_by_side(
         spark,
         (Sales(sales.lines.where(~is_test)) if leak_free else sales).rules,
         similar_items,
@@ -133,7 +133,7 @@ def evaluate_on_holdout(sales: Sales, leak_free: bool = False) -> DataFrame:
         lists.rule_entries(rules, longest),
         lists.similarity_entries(neighbours),
     )
-    return list_evaluation.evaluate_sources(tested, stock, purchases, products)
+    return list_evaluation.evaluate_sources(tested, stock, purchases, assortment)
 
 
 def _holdout(lines: DataFrame) -> tuple[DataFrame, Column]:

@@ -39,12 +39,14 @@ class MergedTable(ABC):
     def merge(self, feed: DataFrame) -> None:
         """Take in those valid messages that have not been merged yet."""
         batch_id = self._committed()
-        unseen = cleaning.valid_messages(feed).join(self.log.read(batch_id), "message_id", "left_anti")
-        lines = self.log.append(unseen, batch_id)
+        lines = self.log.append(self._unseen(feed), batch_id)
         if not lines.isEmpty():
             with scratch.scope(self.store.spark):
                 self.result.upsert(self._changed_by(lines, batch_id), batch_id)
 
+    def _unseen(self, feed: DataFrame) -> DataFrame:
+        return cleaning.valid_messages(feed).join(self.log.read(self._committed()), "message_id", "left_anti")
+
     def _committed(self) -> int:
         batches = self.result.next_batch()
         if batches == 0:
@@ -77,7 +79,7 @@ class CustomerTable(MergedTable):
         """Start if need be, then merge the feed one calendar month of ``sent_at`` at a time."""
         self.start(clean_lines)
         month = month_end(F.col("sent_at"))
-        for (sent_in,) in sorted(feed.select(month).distinct().collect()):
+        for (sent_in,) in sorted(self._unseen(feed).select(month).distinct().collect()):
             self.merge(feed.where(month == sent_in))
 
     def read(self) -> DataFrame:

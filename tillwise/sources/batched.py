@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tillwise.operators.joins import lookup
 from tillwise.sources import files
 from tillwise.sources.store import Store
 
@@ -67,11 +68,14 @@ class KeyedTable(AppendTable):
 
     A batch costs only as much as its own rows; readers pick each key's latest batch. Now and then
     a snapshot is written, so that they need not look at ever more of them. Keys are never null.
+    If one key can have very many rows, name columns that tell them apart in ``spread_by``.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self, store: Store, name: str, schema: StructType | str, keys: Sequence[str], spread_by: Sequence[str] = ()
+    ):
         super().__init__(store, name, schema)
-        self.keys = list(keys)
+        self.keys, self.spread_by = list(keys), spread_by
 
     def upsert(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> DataFrame:
         """Write a batch and return its rows. Keys in ``cleared`` lose their old rows even without new ones."""
@@ -99,7 +103,11 @@ class KeyedTable(AppendTable):
             return rows
         # The first part is by far the largest and replaces nothing, so its keys need not be compared.
         newest = versions(parts[1:]).groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
-        return rows.join(newest, self.keys, "left").where("_newest IS NULL OR _batch = _newest").drop("_newest")
+        if self.spread_by:
+            compared = lookup(rows, newest, self.keys, self.spread_by)
+        else:
+            compared = rows.join(newest, self.keys, "left")
+        return compared.where("_newest IS NULL OR _batch = _newest").drop("_newest")
 
 
 def _part_name(kind: str, batch_id: int) -> str:

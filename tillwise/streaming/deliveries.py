@@ -18,7 +18,6 @@ from tillwise.streaming.runner import run_stream
 NAME = ["file_name"]
 
 _FILES = "file_name string, file_id bigint, delivered_at timestamp_ntz, deliveries bigint"
-_LINE_KEYS = "file_name string, file_id bigint, record_no bigint"
 _REJECTS = "file_id bigint, record_no bigint, reason string, detail string"
 
 
@@ -27,8 +26,9 @@ class Deliveries:
 
     def __init__(self, store: Store):
         self.spark = store.spark
+        line_columns = f"file_name string, file_id bigint, record_no bigint, {INVOICE_LINES.toDDL()}"
         self.files = KeyedTable(store, "current_exports", _FILES, NAME)
-        self.lines = KeyedTable(store, "current_export_lines", f"{_LINE_KEYS}, {INVOICE_LINES.toDDL()}", NAME)
+        self.lines = KeyedTable(store, "current_export_lines", line_columns, NAME, spread_by=["record_no"])
         self.rejects = AppendTable(store, "rejected_exports", _REJECTS)
 
     def take_in(self, files: DataFrame, batch_id: int) -> None:
@@ -38,7 +38,7 @@ class Deliveries:
             lambda: materialize(csv_exports.parse(files), self.spark),
             lambda: materialize(files.drop("content"), self.spark),
         )
-        loadable = csv_exports.validation(parsed).where(F.col("status") == csv_exports.OK)
+        loadable = csv_exports.validation(parsed).where(F.col("status") == csv_exports.OK).select("file_id")
         accepted = labels.join(loadable, "file_id", "left_semi").withColumn("deliveries", F.lit(1))
         rivals = self.files.read(batch_id, only=accepted.select(*NAME)).unionByName(accepted)
         decided = rivals.groupBy(*NAME).agg(

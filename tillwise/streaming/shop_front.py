@@ -70,17 +70,16 @@ def stream_served_list_hits(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         is_list = F.col("list_id").isNotNull()
-        pending, new_purchases = side_by_side(
+        pending, purchases = side_by_side(
             spark,
             lambda: seen_lists.append(batch.where(is_list), batch_id),
-            lambda: seen_purchases.append(batch.where(~is_list), batch_id),
+            lambda: seen_purchases.append(batch.where(~is_list).select(*bought.columns).distinct(), batch_id),
         )
         if batch_id > 0:
-            horizon = earliest_moment(new_purchases, "invoice_date") - days(attribution.WINDOW_DAYS)
+            horizon = earliest_moment(purchases, "invoice_date") - days(attribution.WINDOW_DAYS)
             recent = seen_lists.read(batch_id).where(F.col("served_at") >= horizon)
-            pending = materialize(pending.unionByName(attribution.lists_touched_by(recent, new_purchases)))
-        first_served = earliest_moment(pending, "served_at")
-        purchases = seen_purchases.read(batch_id + 1).where(F.col("invoice_date") > first_served)
+            pending = materialize(pending.unionByName(attribution.lists_touched_by(recent, purchases)))
+            purchases = purchases.unionByName(attribution.purchases_of_listed(seen_purchases.read(batch_id), pending))
         outcomes.upsert(attribution.list_outcomes(pending, purchases), batch_id)
 
     run_stream(served.unionByName(bought, allowMissingColumns=True), store, outcomes.name, write_batch, every)
