@@ -78,6 +78,18 @@ def test_resumed_neighbour_lists_equal_a_rebuild(run_in_two_parts, odd_shop):
     assert_same_rows(found.toArrow(), stated("incremental_similar_items", odd_shop).drop_columns("previous_rank"))
 
 
+def test_a_stream_may_start_before_the_first_file_and_sets_rejects_aside(spark, tmp_path):
+    data_dir, store = tmp_path / "data", Store(spark)
+    write_table(data_dir, "invoice_lines", [line()])
+    (data_dir / "invoice_feed.parquet").mkdir()
+    assert jobs()["stream_clean_feed"](spark, str(data_dir), store.folder).isEmpty()
+
+    write_table(data_dir, "invoice_feed", [line(message_id=1), line(message_id=2, unit_price=float("nan"))] * 15_000)
+    assert jobs()["stream_clean_feed"](spark, str(data_dir), store.folder).count() == 1
+    rejects = batched.AppendTable(store, "rejected_messages", "message_id bigint, rule_name string")
+    assert rows_of(rejects.read()) == [(2, "price")]
+
+
 def current_exports(data_dir):
     accepted = defaultdict(list)
     for export in read_exports(data_dir):

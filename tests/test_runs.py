@@ -116,6 +116,11 @@ def test_later_jobs_need_only_what_a_run_stored(spark, odd_shop, finished_run, t
         assert_same_rows(store.read(name).toArrow(), stated(name, odd_shop))
 
 
+def test_stored_clean_lines_stand_in_for_the_ledger_without_being_cut_again(spark, odd_shop, finished_run):
+    found = jobs()["overview_kpis"](spark, str(finished_run[0] / "clean_transactions"))
+    assert_same_rows(found.toArrow(), stated("overview_kpis", odd_shop))
+
+
 @pytest.mark.parametrize("job", [recommend_from_stored_tables, dashboard_from_stored_tables])
 def test_later_jobs_fail_clearly_without_a_run(spark, tmp_path, job):
     with pytest.raises(MissingOutputError, match=tmp_path.name):
@@ -139,6 +144,11 @@ def test_the_command_line_reports_a_missing_model(spark, tmp_path, capsys):
     assert "train the models first" in capsys.readouterr().err
 
 
+def test_the_command_line_reports_a_missing_table(spark, tmp_path, capsys):
+    assert cli.main(["monthly_revenue", "--data-dir", str(tmp_path)]) == 1
+    assert "invoice_lines.parquet does not exist" in capsys.readouterr().err
+
+
 def test_the_help_names_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in jobs())

@@ -15,10 +15,10 @@ from tillwise.catalog import Job, jobs
 from tillwise.operators.classifiers import ModelSettings
 from tillwise.session import build_session
 from tillwise.sources.schemas import SchemaError
-from tillwise.sources.store import MissingOutputError, Store
+from tillwise.sources.store import Store
 
 _OPTION_HELP = {
-    "data_dir": "folder with the input tables, or a .csv path or pattern for jobs that only read the ledger",
+    "data_dir": "folder with the input tables; in place of the ledger also *.csv or a stored clean_transactions",
     "output_dir": "folder for tables, reports and models; earlier outputs of the same name are replaced",
     "top_n": "length of each list",
     "k": "how many leading entries of a list are scored",
@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
         result = _run(build_session(options.master), options)
-    except (MissingOutputError, SchemaError) as error:
+    except (FileNotFoundError, SchemaError) as error:
         print(f"tillwise: {error}", file=sys.stderr)
         return 1
     if options.show:

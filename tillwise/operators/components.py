@@ -17,11 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into the one of its neighbourhood with the lowest hash. The graph
     shrinks by a constant factor whatever its shape, so even a chain takes a logarithmic number of
-    passes, each starting from a written table. Once no more than ``EDGES_PER_TASK`` edges are left,
-    one task finishes them, which saves the last dozen passes.
+    passes, each starting from a written table. Once a pass leaves no more than ``EDGES_PER_TASK``
+    edges, one task finishes that remainder, which saves the last dozen passes.
     """
     merges, edges = [], materialize(edges)
-    while edges.count() > EDGES_PER_TASK:
+    while not merges or edges.count() > EDGES_PER_TASK:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contracted(edges, merges[-1]))
     node_type, label = dict(edges.dtypes)["a"], kernels.component_labels

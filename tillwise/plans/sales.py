@@ -13,7 +13,9 @@ from tillwise.operators.classifiers import Experiment
 from tillwise.operators.itemsets import MIN_SUPPORT, Itemsets, frequent_itemsets
 from tillwise.operators.rules import MIN_CONFIDENCE, association_rules
 from tillwise.session import side_by_side
+from tillwise.sources.schemas import CLEAN_TRANSACTIONS
 from tillwise.sources.scratch import materialize
+from tillwise.sources.store import Store
 from tillwise.sources.tables import read_invoice_lines
 
 T = TypeVar("T")
@@ -33,7 +35,10 @@ class Sales:
 
     @classmethod
     def from_ledger(cls, spark: SparkSession, data_dir: str) -> Sales:
-        """Read and clean the raw invoice lines."""
+        """Read and clean the raw invoice lines. The path of a stored ``clean_transactions`` table is read as it is."""
+        folder, _, name = str(data_dir).rstrip("/").rpartition("/")
+        if name == "clean_transactions":
+            return cls(Store(spark, folder or ".").read(name, CLEAN_TRANSACTIONS))
         return cls(cleaning.clean_lines(read_invoice_lines(spark, data_dir)))
 
     @property

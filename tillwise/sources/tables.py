@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,25 +31,29 @@ MICRO_BATCH_BYTES = 64 * 1024**3
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns and types. Missing columns fail before any work."""
-    table = spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
-    schema = INPUT_TABLES[name]
+    table, schema = spark.read.parquet(_table_path(spark, data_dir, name)), INPUT_TABLES[name]
     require_columns(name, table.columns, schema.names)
-    return table.select([F.col(field.name).cast(field.dataType) for field in schema])
+    return table.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files. A backlog is worked off in batches of bounded size."""
-    schema = read_table(spark, data_dir, name).schema
+    try:
+        read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        # Before the first file arrives there are no columns to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # A plain path must be a folder for the file source; a pattern may match a single file as well.
     pattern = files.child(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(pattern)
+    return spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(pattern)
 
 
 def read_invoice_lines(spark: SparkSession, source: str) -> DataFrame:
     """The raw ledger, from a data folder or from a path or pattern that ends in ``.csv``."""
     if str(source).lower().endswith(".csv"):
         return read_ledger_csv(spark, str(source))
-    return conform_lines(spark.read.parquet(files.child(source, "invoice_lines.parquet")))
+    return conform_lines(spark.read.parquet(_table_path(spark, source, "invoice_lines")))
 
 
 def read_ledger_csv(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
@@ -77,6 +82,20 @@ def conform_lines(raw: DataFrame) -> DataFrame:
     return named.select([_converted(field, found.get(field.name)).alias(field.name) for field in INVOICE_LINES])
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows of parameters or summary figures as a relation whose size the optimizer knows."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = files.child(data_dir, f"{name}.parquet")
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"The input table {path} does not exist")
+    return path
+
+
 def _converted(field: StructField, found_type: str | None) -> Column:
     if found_type is None:
         return F.lit(OPTIONAL_LINE_COLUMNS[field.name]).cast(field.dataType)
@@ -89,10 +108,3 @@ def _converted(field: StructField, found_type: str | None) -> Column:
         # Spreadsheets export dates as month/day/year.
         value = F.regexp_replace(value, r"^(\d{1,2})/(\d{1,2})/(\d{4})", "$3-$1-$2")
     return value.try_cast(field.dataType)
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A few rows of parameters or summary figures as a relation whose size the optimizer knows."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
