@@ -1,9 +1,11 @@
-"""Ranking and classification scores worked out by hand."""
+"""Ranking scores, classification scores and the crediting of lists, worked out by hand."""
+
+from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import rows_of
-from tillwise.operators import list_evaluation, model_evaluation
+from tests.support import frame, line, rows_of
+from tillwise.operators import attribution, list_evaluation, model_evaluation
 from tillwise.sources.tables import literal_table
 
 
@@ -35,3 +37,13 @@ def test_classification_scores(spark):
         ("never", 2, 1, 0, 1, 0, 0.5, 0.0, 0.0, 0.0),
         ("some", 6, 0, 1, 2, 3, 0.5, 0.75, 0.6, 2 / 3),
     ]
+
+
+def test_a_purchase_counts_strictly_after_the_list_and_for_exactly_thirty_days(spark):
+    shown_at, tick, window = datetime(2025, 3, 10, 12), timedelta(microseconds=1), timedelta(days=30)
+    delays = {1: timedelta(0), 2: tick, 3: window, 4: window + tick}
+    lists = [{"list_id": n, "customer_id": n, "served_at": shown_at, "stock_codes": ["A", "A", None]} for n in delays]
+    purchases = [line(customer_id=n, invoice_date=shown_at + delay) for n, delay in delays.items()] * 2
+    outcomes = attribution.list_outcomes(frame(spark, "served_lists", lists), frame(spark, "invoice_lines", purchases))
+    expected = [(1, 0, None), (2, 1, shown_at + tick), (3, 1, shown_at + window), (4, 0, None)]
+    assert rows_of(outcomes.drop("recommender")) == expected

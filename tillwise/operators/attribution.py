@@ -16,37 +16,14 @@ _PAIR = ["customer_id", "stock_code"]
 
 
 def list_outcomes(served: DataFrame, purchases: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Per list, how many of its products the customer bought within the window after it, and when first.
-
-    Joining lists to purchases would pair every list of a busy customer with each of their repeat
-    purchases. Instead both go onto one timeline per customer, product and hour, where each entry
-    looks only at the next purchase. Every hour is told the first purchase that comes after it.
-    """
-    entries = _entries(served).withColumns({"moment": F.col("served_at"), "hour": _hour("served_at")})
-    bought = purchases.select(*_PAIR, F.col("invoice_date").alias("bought_at")).distinct()
-    bought = bought.withColumn("hour", _hour("bought_at"))
-
-    hours = entries.select(*_PAIR, "hour").unionByName(bought, allowMissingColumns=True)
-    later_hours = Window.partitionBy(*_PAIR).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    afterwards = (
-        hours.groupBy(*_PAIR, "hour")
-        .agg(F.min("bought_at").alias("first"), F.bool_or(F.col("bought_at").isNull()).alias("has_entries"))
-        .withColumn("bought_at", F.min("first").over(later_hours))
-        .where(F.col("has_entries") & F.col("bought_at").isNotNull())
-        .select(*bought.columns)
-    )
-    timeline = bought.union(afterwards).withColumn("moment", F.col("bought_at"))
-    timeline = entries.unionByName(timeline, allowMissingColumns=True)
-
-    # Going back in time, an entry comes before a purchase of the same moment and so does not see it.
-    backwards = Window.partitionBy(*_PAIR, "hour").orderBy(F.desc("moment"), F.col("list_id").isNull())
-    following = F.min("bought_at").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_time = F.when(F.col("following") <= F.col("served_at") + days(window_days), F.col("following"))
+    """Per list, how many of its products the customer bought within the window after it, and when first."""
+    entries, offer = _entries(served), [*_PAIR, "served_at"]
+    followed = _with_next_purchase(entries.select(*offer).distinct(), purchases)
+    hits = followed.where(F.col("next_purchase") <= F.col("served_at") + days(window_days))
     return (
-        timeline.withColumn("following", following)
-        .where(F.col("list_id").isNotNull())
+        lookup(entries, hits, offer, spread_by=["list_id"])
         .groupBy("list_id", "recommender")
-        .agg(F.count(in_time).cast("int").alias("products_bought"), F.min(in_time).alias("first_bought_at"))
+        .agg(F.expr("int(count(next_purchase)) AS products_bought"), F.min("next_purchase").alias("first_bought_at"))
     )
 
 
@@ -65,6 +42,35 @@ def purchases_of_listed(purchases: DataFrame, served: DataFrame) -> DataFrame:
     return lookup(later, listed, _PAIR, spread_by=["invoice_date"], how="left_semi")
 
 
+def _with_next_purchase(offers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """An as-of join: each offer with the customer's ``next_purchase`` of the product, strictly after ``served_at``.
+
+    A plain join would pair every offer to a busy customer with each of their repeat purchases.
+    Instead both go onto one timeline per customer, product and hour, where each offer looks only at
+    the next purchase. Every hour is told the first purchase that comes after it.
+    """
+    offers = offers.withColumn("hour", _hour("served_at"))
+    bought = purchases.select(*_PAIR, F.col("invoice_date").alias("bought_at")).distinct()
+    bought = bought.withColumn("hour", _hour("bought_at"))
+
+    later_hours = Window.partitionBy(*_PAIR).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    afterwards = (
+        offers.unionByName(bought, allowMissingColumns=True)
+        .groupBy(*_PAIR, "hour")
+        .agg(F.min("bought_at").alias("first"), F.count("served_at").alias("offers"))
+        .withColumn("bought_at", F.min("first").over(later_hours))
+        .where("offers > 0 AND bought_at IS NOT NULL")
+        .select(*bought.columns)
+    )
+    timeline = offers.unionByName(bought.union(afterwards), allowMissingColumns=True)
+
+    # Going back in time, an offer comes before a purchase of the same moment and so does not see it.
+    moment, is_purchase = F.coalesce("served_at", "bought_at"), F.isnull("served_at")
+    backwards = Window.partitionBy(*_PAIR, "hour").orderBy(moment.desc(), is_purchase)
+    next_purchase = F.min("bought_at").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return timeline.select(*_PAIR, "served_at", next_purchase.alias("next_purchase")).where(~is_purchase)
+
+
 def _entries(served: DataFrame) -> DataFrame:
     """One row per list and distinct product. An empty list keeps a row, which nothing can match."""
     code = F.explode_outer(F.array_distinct("stock_codes")).alias("stock_code")

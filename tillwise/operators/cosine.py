@@ -35,8 +35,12 @@ from tillwise.operators.ranking import top_per_group
 from tillwise.session import side_by_side
 from tillwise.sources.scratch import materialize
 
+# An axis with more entries than this is cut up.
 WIDE_AXIS = 2048
+# What one task of step 1 gets: entries bound its memory, and terms (single multiplications) its time.
 ENTRIES_PER_BLOCK = 4_000_000
+TERMS_PER_BLOCK = 500_000_000
+# A query gets one slice for this many of its entries, and step 2 handles about this many terms at once.
 ENTRIES_PER_SLICE = 20_000
 TERMS_PER_MERGE = 250_000
 
@@ -132,7 +136,7 @@ def _matrix_product(
 
 
 def _sampled(roles: DataFrame, standard_error: float) -> DataFrame:
-    """Let the tasks skip most small terms of the dot products, after DIMSUM (Zadeh and Carlsson, 2013).
+    """Let the tasks skip small terms of the dot products at random, after DIMSUM (Zadeh and Carlsson, 2013).
 
     A term below the query's ``grain`` is formed only with a chance in proportion to its size, namely
     if the partner's weight reaches ``bar``, and then counts as a whole grain. A sum of n terms has a
@@ -204,7 +208,8 @@ def _split_wide_axes(roles: DataFrame) -> tuple[DataFrame, _Workload]:
 
 def _summed_stripes(roles: DataFrame, workload: _Workload, top_n: int | None) -> DataFrame:
     """``id``, ``partner`` and ``similarity``: the best of each slice, or without ``top_n`` every pair once."""
-    blocks = max(roles.sparkSession.sparkContext.defaultParallelism, math.ceil(workload.entries / ENTRIES_PER_BLOCK))
+    cores = roles.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(cores, workload.entries / ENTRIES_PER_BLOCK, workload.terms / TERMS_PER_BLOCK))
     merges = max(1, math.ceil(workload.terms / TERMS_PER_MERGE))
     slices = F.ceil(F.col("size") / ENTRIES_PER_SLICE) + workload.wide_partners // TERMS_PER_MERGE
     stripe = "id bigint, slice bigint, partners array<bigint>, sums array<double>, hub_terms array<double>"

@@ -74,14 +74,14 @@ def frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> Ite
 
 def _grow_trees(baskets: DataFrame, needed: int) -> DataFrame:
     """The sets in at least ``needed`` baskets, by FP-growth."""
-    baskets = baskets.select("basket").persist()
+    spark = baskets.sparkSession
+    baskets = baskets.repartition(spark.sparkContext.defaultParallelism, "invoice_no").select("basket").persist()
     try:
         count = baskets.count()
         if count < needed:
-            return literal_table(baskets.sparkSession, [], "items array<string>, baskets bigint")
+            return literal_table(spark, [], "items array<string>, baskets bigint")
         # FP-growth takes the ceiling of its threshold, so half a basket less is safe from float error.
-        support, tasks = (needed - 0.5) / count, baskets.sparkSession.sparkContext.defaultParallelism
-        found = FPGrowth(itemsCol="basket", minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
+        found = FPGrowth(itemsCol="basket", minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
         return materialize(found.selectExpr("sort_array(items) AS items", "freq AS baskets").hint("rebalance"))
     finally:
         baskets.unpersist()

@@ -17,6 +17,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwise.session import is_local
 from tillwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
     return context.getCheckpointDir()
