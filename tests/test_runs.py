@@ -37,7 +37,7 @@ def assert_served_by_own_predictions(recommendations, folder):
         for n, row in enumerate(recommendations.collect())
     ]
     write_table(folder, "repeat_guesses", guesses)
-    write_table(folder, "rec_requests", [])
+    write_table(folder, "rec_requests", odd_tables()["rec_requests"])
     write_table(folder, "invoice_lines", odd_tables()["invoice_lines"])
     assert_same_rows(recommendations.toArrow(), stated("hybrid_routing", folder))
 
@@ -112,6 +112,8 @@ def test_the_hybrid_uses_all_four_methods(spark, odd_shop, tmp_path):
 def test_later_jobs_need_only_what_a_run_stored(spark, odd_shop, finished_run, tmp_path):
     store = Store(spark, finished_run[0])
     assert_served_by_own_predictions(recommend_from_stored_tables(spark, store.folder), tmp_path)
+    answers = jobs()["answer_from_stored_tables"](spark, odd_shop, store.folder)
+    assert_same_rows(answers.toArrow(), stated("hybrid_request_serving", tmp_path))
     for name, _ in dashboard_from_stored_tables(spark, store.folder).collect():
         assert_same_rows(store.read(name).toArrow(), stated(name, odd_shop))
 

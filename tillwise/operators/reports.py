@@ -92,23 +92,31 @@ def repeat_buyer_balance(customers: DataFrame) -> DataFrame:
 
 def overview(lines: DataFrame) -> DataFrame:
     """The headline figures, from one scan of the lines."""
-    facets = ["customer_id", "stock_code", "country"]
-    subtotals = lines.groupingSets([[facet] for facet in facets], *facets).agg(
+    facets = [["customer_id", "invoice_no"], ["stock_code"], ["country"]]
+    subtotals = lines.groupingSets(facets, "customer_id", "invoice_no", "stock_code", "country").agg(
         F.count("*").alias("lines"),
         F.sum("total_price").alias("spend"),
-        (F.min("invoice_no") != F.max("invoice_no")).alias("several_invoices"),
         F.min("invoice_date").alias("first"),
         F.max("invoice_date").alias("last"),
     )
+    # One row per customer, and one without a customer that counts the products and countries.
+    buyers = subtotals.groupBy("customer_id").agg(
+        F.count("invoice_no").alias("invoices"),
+        F.count("stock_code").alias("products"),
+        F.count("country").alias("countries"),
+        F.sum("lines").alias("lines"),
+        F.sum("spend").alias("spend"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
     is_customer, customers = F.col("customer_id").isNotNull(), F.count("customer_id")
-    repeat_buyers = F.count_if(is_customer & F.col("several_invoices"))
-    return subtotals.agg(
+    repeat_buyers = F.count_if(stages.repeat_buyer(F.col("invoices")) == 1)
+    return buyers.agg(
         F.coalesce(F.sum(F.when(is_customer, F.col("lines"))), F.lit(0)).alias("line_count"),
         customers.alias("customers"),
         repeat_buyers.alias("repeat_buyers"),
         F.try_divide(100 * repeat_buyers, customers).alias("repeat_pct"),
-        F.count("stock_code").alias("products"),
-        F.count("country").alias("countries"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("products", "countries")],
         F.avg(F.when(is_customer, F.col("spend"))).alias("avg_spend"),
         elapsed_days(F.min("first"), F.max("last")).alias("span_days"),
     )

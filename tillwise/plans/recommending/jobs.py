@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,18 +83,18 @@ def hybrid_request_serving(
 ) -> DataFrame:
     """Answer a batch of requests with the hybrid, including the cold start for unknown visitors."""
     sales = Sales.from_ledger(spark, data_dir)
-    requests = lists.answerable(read_table(spark, data_dir, "rec_requests"), "customer_id")
+    answers = _answer_requests(sales, data_dir, lambda: _logged_predictions(sales, data_dir, model), home_country)
+    return Store(spark, output_dir).write("hybrid_request_serving", answers)
 
-    def answer(asking: DataFrame, longest: int) -> DataFrame:
-        predictions, recommender = side_by_side(
-            spark,
-            lambda: _logged_predictions(sales, data_dir, model),
-            lambda: prepare_hybrid(sales, top_n=longest, customers=asking),
-        )
-        return recommender.for_requests(asking, predictions, home_country)
 
-    answers = lists.answer_by_length(requests, answer)
-    return Store(spark, output_dir).write("hybrid_request_serving", _as_text(answers))
+def answer_from_stored_tables(
+    spark: SparkSession, data_dir: str, output_dir: str, home_country: str = HOME_COUNTRY
+) -> DataFrame:
+    """Answer a batch of requests from the clean lines, customer table and best model that an earlier job stored."""
+    store = Store(spark, output_dir)
+    predictions = _saved_model_predictions(store)
+    sales = Sales(store.read("clean_transactions", CLEAN_TRANSACTIONS))
+    return store.write("hybrid_answers", _answer_requests(sales, data_dir, lambda: predictions, home_country))
 
 
 def recommendation_mix(spark: SparkSession, data_dir: str, model: str = ROUTING_MODEL) -> DataFrame:
@@ -136,6 +138,17 @@ def write_hybrid_recommendations(store: Store, recommender: HybridRecommender) -
     return _write_with_sample(store, recommender.for_customers(_saved_model_predictions(store)))
 
 
+def _answer_requests(sales: Sales, data_dir: str, predict: Callable[[], DataFrame], home_country: str) -> DataFrame:
+    def answer(asking: DataFrame, longest: int) -> DataFrame:
+        predictions, recommender = side_by_side(
+            sales.spark, predict, lambda: prepare_hybrid(sales, top_n=longest, customers=asking)
+        )
+        return recommender.for_requests(asking, predictions, home_country)
+
+    requests = lists.answerable(read_table(sales.spark, data_dir, "rec_requests"), "customer_id")
+    return _as_text(lists.answer_by_length(requests, answer))
+
+
 def _saved_model_predictions(store: Store) -> DataFrame:
     return load_model(store).score(store.read("customer_features", CUSTOMER_FEATURES))
 

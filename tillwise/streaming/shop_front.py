@@ -27,19 +27,18 @@ def stream_product_requests(
     Lists of the usual lengths are in stock. Longer ones are made for just the products that need them.
     """
     store = Store(spark, output_dir)
-    rules, matrix = _serving_tables(store, data_dir)
-
-    def product_lists(longest: int, products: DataFrame | None = None) -> DataFrame:
-        similar = collaborative.similar_items(matrix, longest, products)
-        return lists.gather(lists.rule_entries(rules, longest), lists.similarity_entries(similar))
-
-    usual_lists = store.read_or_write("serving_lists", lambda: product_lists(USUAL_LENGTH))
+    if not store.has("serving_lists"):
+        _write_serving_tables(store, Sales.from_ledger(spark, data_dir))
+    usual_lists = store.read("serving_lists")
     columns = "request_id bigint, stock_code string, similar_products string, also_bought string"
     table = AppendTable(store, "product_answers", columns)
 
     def answer(asking: DataFrame, longest: int) -> DataFrame:
-        stock = usual_lists if longest <= USUAL_LENGTH else materialize(product_lists(longest, asking))
-        return serving.product_answers(asking, stock)
+        if longest <= USUAL_LENGTH:
+            return serving.product_answers(asking, usual_lists)
+        similar = collaborative.similar_items(store.read("serving_matrix"), longest, products=asking)
+        long_lists = materialize(_product_lists(store.read("serving_rules"), similar, longest))
+        return serving.product_answers(asking, long_lists)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         answers = lists.answer_by_length(materialize(batch, spark), answer)
@@ -86,11 +85,16 @@ def stream_served_list_hits(
     return outcomes.read()
 
 
-def _serving_tables(store: Store, data_dir: str) -> list[DataFrame]:
-    """The stored rules and purchase matrix. The ledger is read only if they are not there yet."""
-    names = ("serving_rules", "serving_matrix")
-    if all(store.has(name) for name in names):
-        return [store.read(name) for name in names]
-    sales = Sales.from_ledger(store.spark, data_dir)
-    builders = (sales.rules, lambda: collaborative.purchase_matrix(sales.lines))
-    return list(store.write_all(dict(zip(names, builders, strict=True))).values())
+def _write_serving_tables(store: Store, sales: Sales) -> None:
+    """Store the rules, the purchase matrix and, last of all, the lists of the usual length."""
+
+    def similar_items() -> DataFrame:
+        matrix = store.write("serving_matrix", collaborative.purchase_matrix(sales.lines))
+        return materialize(collaborative.similar_items(matrix, USUAL_LENGTH))
+
+    rules, similar = side_by_side(store.spark, lambda: store.write("serving_rules", sales.rules()), similar_items)
+    store.write("serving_lists", _product_lists(rules, similar, USUAL_LENGTH))
+
+
+def _product_lists(rules: DataFrame, similar_items: DataFrame, longest: int) -> DataFrame:
+    return lists.gather(lists.rule_entries(rules, longest), lists.similarity_entries(similar_items))
