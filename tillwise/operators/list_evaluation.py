@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -22,6 +23,7 @@ from tillwise.sources.tables import literal_table
 SCORES = ("precision_at_k", "recall_at_k", "lift", "ndcg_at_k", "map_at_k")
 LIST_LENGTHS = (5, 10)
 REPORT_DECIMALS = 4
+CUSTOMERS_PER_TASK = 200_000
 
 # The name under which each source of lists is reported, in the order that settles ties.
 RECOMMENDER_NAMES = {
@@ -112,9 +114,14 @@ def evaluate_sources(
 
     ``customers`` are the test customers with their first product, if any, in ``stock_code``.
     """
-    source = F.col("source")
-    trials = customers.withColumn("source", F.explode(F.lit(list(RECOMMENDER_NAMES))))
-    trials = trials.withColumn("top_n", F.explode(F.lit(list(lengths))))
+    count, source = customers.count(), F.col("source")
+    # Each short row fans out into dozens of list entries, so tasks are sized by rows and not by bytes.
+    tasks = max(customers.sparkSession.sparkContext.defaultParallelism, math.ceil(count / CUSTOMERS_PER_TASK))
+    trials = (
+        customers.repartition(tasks, "customer_id")
+        .withColumn("source", F.explode(F.lit(list(RECOMMENDER_NAMES))))
+        .withColumn("top_n", F.explode(F.lit(list(lengths))))
+    )
     key = F.when(source == lists.OVERALL, "").otherwise(F.col("stock_code"))
     name = F.coalesce(*[F.when(source == list_source, name) for list_source, name in RECOMMENDER_NAMES.items()])
     shown = (
@@ -122,7 +129,7 @@ def evaluate_sources(
         .where("products IS NOT NULL")
         .select(name.alias("recommender"), F.col("top_n").alias("k"), "customer_id", "products")
     )
-    coverage = ratio(F.count("*"), F.lit(customers.count())).alias("coverage")
+    coverage = ratio(F.count("*"), F.lit(count)).alias("coverage")
     by_recommender = score_lists(shown, purchases, assortment).groupBy("recommender", "k")
     return by_recommender.agg(*[F.avg(score).alias(score) for score in SCORES], coverage)
 
