@@ -71,7 +71,8 @@ def test_neighbours_of_chosen_products(spark, matrix, product_cosines):
     assert rows_of(collaborative.similar_items(matrix, 5, chosen)) == list(best_of(product_cosines, ["085", "SHIP"], 5))
 
 
-def test_look_alikes_of_chosen_customers(spark, matrix, cells):
+def test_look_alikes_of_chosen_customers(spark, matrix, cells, monkeypatch):
+    monkeypatch.setattr(cosine, "ENTRIES_PER_SLICE", 10)
     targets = literal_table(spark, [[RESELLER], [3], [201], [999]], "customer_id bigint")
     expected = best_of(dense_cosines(cells, "customer_id", "stock_code"), [RESELLER, 3], 10)
     assert rows_of(collaborative.similar_customers(matrix, targets)) == list(expected)

@@ -72,13 +72,20 @@ def estimated_nearest(entries: DataFrame, top_n: int, standard_error: float) ->
 def against_all(entries: DataFrame, queries: DataFrame) -> DataFrame:
     """The similarity of a few chosen vectors with all others that share an axis with them.
 
-    With few ``queries`` the work is in proportion to the entries, and a plain join is cheapest.
+    With few ``queries`` the work is in proportion to the entries, and a plain join is cheapest. The
+    entries of an ordinary vector are brought together before it, so that its terms, which are many
+    more, add up without a shuffle. Those of a long vector stay spread out.
     """
     weighted = unit_weights(entries, vector_sizes(entries, queries))
-    asked = weighted.where("is_query").select("vector", "axis", "weight")
-    others = weighted.select(F.col("vector").alias("neighbour"), "axis", F.col("weight").alias("neighbour_weight"))
-    terms = lookup(others, asked, ["axis"], spread_by=["neighbour"], how="inner").where("vector != neighbour")
-    return terms.groupBy("vector", "neighbour").agg(at_most_one(F.expr("sum(weight * neighbour_weight)")))
+    asked = materialize(weighted.where("is_query").select("vector", "axis", "weight"))
+
+    def cosines(others: DataFrame) -> DataFrame:
+        neighbours = others.selectExpr("vector AS neighbour", "axis", "weight AS neighbour_weight")
+        terms = lookup(neighbours, asked, ["axis"], spread_by=["neighbour"], how="inner").where("vector != neighbour")
+        return terms.groupBy("vector", "neighbour").agg(at_most_one(F.expr("sum(weight * neighbour_weight)")))
+
+    is_long = F.col("size") > ENTRIES_PER_SLICE
+    return cosines(weighted.where(~is_long).repartition("vector")).union(cosines(weighted.where(is_long)))
 
 
 def best_neighbours(similarities: DataFrame, top_n: int, rounded: bool = True) -> DataFrame:

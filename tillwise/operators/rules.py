@@ -153,7 +153,7 @@ def threshold_sweep(
 
 
 def _is_confident(min_confidence: float) -> Column:
-    # Division rounds correctly, so counts in exactly the given proportion yield the very same double.
+    # Division is exact to the last bit, so counts in exactly the given proportion yield the very same double.
     return F.col("baskets") / F.col("antecedent_baskets") >= min_confidence
 
 

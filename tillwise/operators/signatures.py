@@ -35,17 +35,26 @@ def nearest(entries: DataFrame, top_n: int, sortings: int = SORTINGS) -> DataFra
     found = _compare_in_blocks(signed, count, top_n)
     if long_count:
         exact = materialize(cosine.against_all(entries, sizes.where(is_long)))
-        found = found.union(exact).union(exact.select("neighbour", "vector", "similarity"))
-    distinct = found.groupBy("vector", "neighbour").agg(cosine.at_most_one(F.max("similarity")))
+        both_ways = exact.union(exact.select("neighbour", "vector", "similarity"))
+        found = found.union(cosine.best_neighbours(_each_pair_once(both_ways), top_n).drop("rank"))
+    # No vector has more than a few short lists here, so one shuffle by vector serves both steps.
+    distinct = _each_pair_once(found.repartition("vector"))
     return cosine.best_neighbours(distinct, top_n, rounded=False)
 
 
+def _each_pair_once(similarities: DataFrame) -> DataFrame:
+    return similarities.groupBy("vector", "neighbour").agg(cosine.at_most_one(F.max("similarity")))
+
+
 def _signed(weighted: DataFrame, sortings: int) -> DataFrame:
     """One row per vector and sorting: its entries as arrays, and its two picks."""
     members = F.collect_list(F.struct(F.xxhash64("axis").alias("axis"), "weight"))
     picks = [F.struct(_pick(2 * n, "first_pick"), _pick(2 * n + 1, "second_pick")) for n in range(sortings)]
-    vectors = weighted.groupBy("vector").agg(
-        members["axis"].alias("axes"), members["weight"].alias("weights"), F.array(*picks).alias("picks")
+    # The bare entries are smaller to shuffle than partial aggregates with all their picks.
+    vectors = (
+        weighted.repartition("vector")
+        .groupBy("vector")
+        .agg(members["axis"].alias("axes"), members["weight"].alias("weights"), F.array(*picks).alias("picks"))
     )
     copies = materialize(vectors).select("*", F.posexplode("picks").alias("sorting", "pick"))
     return copies.select("vector", "axes", "weights", "sorting", "pick.*")
