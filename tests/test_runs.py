@@ -123,6 +123,12 @@ def test_stored_clean_lines_stand_in_for_the_ledger_without_being_cut_again(spar
     assert_same_rows(found.toArrow(), stated("overview_kpis", odd_shop))
 
 
+def test_stored_clean_lines_survive_being_both_input_and_output(spark, odd_shop, tmp_path):
+    jobs()["clean_transactions"](spark, odd_shop, str(tmp_path))
+    again = jobs()["clean_transactions"](spark, f"{tmp_path}/./clean_transactions/", tmp_path.as_uri())
+    assert_same_rows(again.toArrow(), stated("clean_transactions", odd_shop))
+
+
 @pytest.mark.parametrize("job", [recommend_from_stored_tables, dashboard_from_stored_tables])
 def test_later_jobs_fail_clearly_without_a_run(spark, tmp_path, job):
     with pytest.raises(MissingOutputError, match=tmp_path.name):

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, so that two spellings of it compare equal."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything at or below ``path``."""
     system, location = _resolve(spark, path)

@@ -85,6 +85,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return read_stored(spark, path, rows.schema)
 
 
+def is_stored_at(table: DataFrame, path: str) -> bool:
+    """Whether ``table`` is what ``read_stored`` returned for that path."""
+    spark = table.sparkSession
+    return table in _locations and files.qualified(spark, _locations[table]) == files.qualified(spark, path)
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size on disk of a table that ``materialize`` or ``read_stored`` returned."""
     return files.size_in_bytes(table.sparkSession, _locations[table])

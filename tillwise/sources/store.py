@@ -42,6 +42,9 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return it as read back. A table without rows is still written."""
+        if scratch.is_stored_at(rows, self.path(name)):
+            # Spark would remove the files before it reads them.
+            return rows
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
