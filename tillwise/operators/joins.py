@@ -9,9 +9,10 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import materialize, stored_bytes
+from tillwise.sources.scratch import is_stored, materialize, stored_bytes
 
 BROADCAST_BYTES = 8 * 1024**2
+BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 1_000_000
 MAX_HOT_KEYS = 100_000
 
@@ -21,14 +22,24 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key.
 
-    The table is computed now, stored and measured. A small one is broadcast. Otherwise the join is
-    salted: the rows of a hot key are spread over many tasks by a hash of ``spread_by``, columns
-    that vary within a key.
+    The table is computed now, stored and measured, and is broadcast if both its bytes and its rows are few.
+    Otherwise the keys of ``rows`` are counted if that costs only a scan of stored key columns, and the
+    rows of a hot key are spread over many tasks by a hash of ``spread_by``, columns that vary within
+    a key. Rows that are still to be computed are computed once, and adaptive execution splits their
+    skewed partitions.
     """
-    table = materialize(table)
-    if stored_bytes(table) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(materialize(rows), table, list(keys), spread_by, how)
+    table, keys = materialize(table), list(keys)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if is_stored(rows):
+        return _salted_join(rows, table, keys, spread_by, how)
+    return rows.join(table, keys, how)
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Distinct keys take a good part of a byte each however well they compress, so a tiny file needs no count."""
+    size = stored_bytes(table)
+    return size <= BROADCAST_BYTES and (size <= BROADCAST_ROWS or table.count() <= BROADCAST_ROWS)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:

@@ -10,7 +10,7 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -21,6 +21,7 @@ from tillwise.session import is_local
 from tillwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
 _own_folders: dict[str, str] = {}
@@ -81,10 +82,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         return rows
     spark = spark or rows.sparkSession
     path = new_path(spark, "table")
-    rows.write.parquet(path)
+    _write(rows, path)
     return read_stored(spark, path, rows.schema)
 
 
+def result_of(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, and free the intermediate tables that it made on the way."""
+    path = new_path(spark, "table")
+    with scope(spark):
+        rows = build()
+        _write(rows, path)
+    return read_stored(spark, path, rows.schema)
+
+
+def is_stored(table: DataFrame) -> bool:
+    """Whether ``table`` came straight from ``materialize`` or ``read_stored``, so that a second read costs a scan."""
+    return table in _locations
+
+
 def is_stored_at(table: DataFrame, path: str) -> bool:
     """Whether ``table`` is what ``read_stored`` returned for that path."""
     spark = table.sparkSession
@@ -96,6 +111,16 @@ def stored_bytes(table: DataFrame) -> int:
     return files.size_in_bytes(table.sparkSession, _locations[table])
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    """Nothing reads the shuffle files behind a written table again, so they need not wait for garbage collection."""
+    settings = rows.sparkSession.conf
+    with ExitStack() as restore:
+        if settings.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+            settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+            restore.callback(settings.unset, SHUFFLE_CLEANUP_SETTING)
+        rows.write.parquet(path)
+
+
 def _own_folder(spark: SparkSession) -> str:
     with _lock:
         shared = shared_folder(spark)
