@@ -12,6 +12,7 @@ from tillwise.catalog import jobs
 from tillwise.operators import components, quantiles, splits
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_per_group, top_rows
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import literal_table
 
 SAMPLES = {
@@ -53,7 +54,7 @@ def test_rankings_of_any_length(spark, n):
 def skewed(spark):
     """A third of the rows have key 0, and a third have none."""
     rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
-    return rows, spark.range(1000).selectExpr("id DIV 2 AS key", "id AS value")
+    return materialize(rows), spark.range(1000).selectExpr("id DIV 2 AS key", "id AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -74,9 +75,7 @@ def test_jobs_give_the_same_rows_when_no_table_is_small(spark, odd_shop, salted_
     assert_same_rows(jobs()[name](spark, odd_shop).toArrow(), stated(name, odd_shop))
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 10_000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
+def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain, rays = random.Random(5).sample(range(300), 300), range(301, 450)
     edges = [*zip(chain, chain[1:], strict=False), *[(300, ray) for ray in rays], (998, 999)]
     labels = components.connected_components(literal_table(spark, edges, "a bigint, b bigint"))

@@ -5,36 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators import kernels
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize
 
-EDGES_PER_TASK = 200_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an undirected edge ``(a, b)``, with a ``component`` label shared by all it can reach.
 
-    In each pass every node merges into the one of its neighbourhood with the lowest hash. The graph
-    shrinks by a constant factor whatever its shape, so even a chain takes a logarithmic number of
-    passes, each starting from a written table. Once a pass leaves no more than ``EDGES_PER_TASK``
-    edges, one task finishes that remainder, which saves the last dozen passes.
+    In each pass every node merges into the first of its neighbourhood, until no edge is left. The
+    first pass goes by the nodes' own order, which ends cliques and stars around their lowest node
+    at once. Later ones go by a new hash each time, so the graph shrinks by a constant factor whatever
+    its shape, and even a chain takes a logarithmic number of passes. Each starts from a written table.
     """
     merges, edges = [], materialize(edges)
-    while not merges or edges.count() > EDGES_PER_TASK:
+    while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contracted(edges, merges[-1]))
-    node_type, label = dict(edges.dtypes)["a"], kernels.component_labels
-    labels = edges.groupBy().applyInArrow(lambda rest: label(rest), f"node {node_type}, component {node_type}")
+    labels = merges.pop()
     for merge in reversed(merges):
-        onward = lookup(merge, labels.toDF("target", "component"), ["target"], spread_by=["node"])
-        labels = onward.select("node", F.coalesce("component", "target").alias("component"))
-    return labels
+        onward = lookup(merge, labels.toDF("target", "final"), ["target"], spread_by=["node"])
+        labels = onward.select("node", F.coalesce("final", "target"))
+    return labels.toDF("node", "component")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
+        lot = F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(node).alias("node"))
 
     best = F.least(priority("a"), priority("b")).alias("best")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best)

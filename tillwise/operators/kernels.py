@@ -106,18 +106,6 @@ def best_unbought(
             yield pa.record_batch(columns, ["customer_id", "stock_code", "score"])
 
 
-def component_labels(edges: pa.Table) -> pa.Table:
-    """Each node of a small graph with the node that stands for its component, by hooking and pointer jumping."""
-    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-
 def _sparse_product(
     vector_of: np.ndarray, axis_of: np.ndarray, values: dict[str, np.ndarray], sure: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
