@@ -109,6 +109,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return pair_hashes(hashes, lengths)
 
 
+def span_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ascending stretches of bytes that do not overlap, as binary values."""
+    with_gaps = binary_rows(data, np.append(np.stack([starts, ends], axis=1).ravel(), len(data)))
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each run of bytes other than ASCII white space, and the offsets of each text's words."""
     inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))

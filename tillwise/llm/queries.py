@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import byte_bpe, exact_dedup, packing, secret_scan, top_k
+from tillwise.llm import (
+    byte_bpe,
+    exact_dedup,
+    language,
+    near_dedup,
+    packing,
+    quality,
+    recompression,
+    secret_scan,
+    suffix_dedup,
+    top_k,
+)
 from tillwise.llm.documents import read_corpus_table
 from tillwise.llm.token_ids import TOKEN_ID, tokenizer_file
 
@@ -13,6 +24,7 @@ BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 4096
+GOOD_QUALITY = 0.7
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -26,6 +38,22 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every later copy of any 100 bytes: how much each document loses, and a digest of the rest."""
+    return suffix_dedup.remove_repeated_bytes(read_corpus_table(spark, data_dir), length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with a quarter of the labels held out for testing."""
+    return quality_verdicts(spark, read_corpus_table(spark, data_dir), data_dir)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's secrets by kind, and list where they and other random-looking strings lie."""
 
@@ -49,19 +77,50 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return top_k.top_inner_products(rows.where("vec_id % 50 = 0"), rows, k)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, with a fifth of the documents held out for testing."""
+    docs, held_out = read_corpus_table(spark, data_dir), _fold(5) == 0
+    found = language.identify(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the texts that are equal but for the case of A to Z, and name the one that stays."""
     return exact_dedup.exact_duplicates(read_corpus_table(spark, data_dir))
 
 
+def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all copies of any 35 words that repeat: how many each document loses, and a digest of the rest."""
+    cleaned = recompression.remove_repeated_words(read_corpus_table(spark, data_dir), length=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place all documents in as few training sequences as best fit finds, with a checksum of each piece."""
     pieces = training_pieces(read_corpus_table(spark, data_dir), tokenizer_dir)
     return packing.pack(pieces.drop("ids"), packing.SequenceLimits(SEQUENCE_TOKENS))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, and name the one that stays."""
+    return near_dedup.near_duplicates(read_corpus_table(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Judge ``docs`` by a classifier that learns from the labelled documents of the data folder."""
+    held_out, metadata = _fold(4) == 2, {"n_chars"}.intersection(docs.columns)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    scores = quality.score(docs, quality.fit(read_corpus_table(spark, data_dir), labels, sorted(metadata)))
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of at most one sequence, with their ``ids`` and ``ids_crc32``."""
     tokenizer = packing.TextTokenizer(tokenizer_file(PACKING_VOCABULARY, tokenizer_dir), by_words=True)
     pieces = packing.token_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
