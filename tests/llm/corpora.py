@@ -11,7 +11,7 @@ SYLLABLES = {
     "bb": ["sch", "ung", "ö", "keit", "ß", "ein", "pf", "ü"],
     "cc": ["жи", "во", "ть", "ск", "ая", "по", "ры", "не"],
 }
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "Été İß 😀́ 中文\x00﻿\xa0\x1c", "<|endoftext|> it's 12"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "Été İß 😀\u0301 中文\x00\ufeff\xa0\x1c", "<|endoftext|> it's 12"]
 # Names that the operators use for their own columns.
 CLASHING_NAMES = "start end key size label score group bucket chunk digest kept ids offset length count weight".split()
 

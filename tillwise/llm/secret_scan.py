@@ -6,6 +6,7 @@ Positions count code points from 0, and ends are exclusive.
 
 from __future__ import annotations
 
+import codecs
 import math
 import re
 import string
@@ -174,7 +175,7 @@ def _masked(text: Column, found: Column, mask: str) -> Column:
 
     def gaps(wide: Column) -> Column:
         def gap(start: Column, end: Column) -> Column:
-            cut = F.concat(F.lit("﻿".encode("utf-32-be")), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            cut = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
             return F.when(start <= end, F.decode(cut, "UTF-32"))
 
         return F.array_join(F.zip_with(gap_starts, gap_ends, gap), mask)
