@@ -4,14 +4,21 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_shop import odd_tables
-from tests.support import write_table
+from tests.support import plan_text, write_table
 from tillwise.operators import joins
 from tillwise.session import build_session
 from tillwise.sources.schemas import INPUT_TABLES
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -31,17 +38,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +76,19 @@ def salted_joins(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during the test, by path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer, path, **options):
+        plans[path] = plan_text(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture
 def session_settings(spark):
     """A function that changes settings, which are unset again after the test."""

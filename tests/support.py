@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import re
 import uuid
 from datetime import datetime
 from pathlib import Path
@@ -16,6 +17,7 @@ from tillwise.statements import statement
 
 # For tests of how jobs fit together. Model quality is tested with the default settings.
 SMALL_MODELS = ModelSettings(max_iterations=10, tree_depth=4, forest_trees=5, forest_depth=4)
+SLOW_NODES = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 def line(**changes):
@@ -52,13 +54,16 @@ def write_table(data_dir, name, rows):
 def stated(name, data_dir):
     """What the SQL statement of that name gives on a data folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement(name)).to_arrow_table()
 
 
+def plan_text(rows):
+    """What ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def rows_of(table):
     """A DataFrame's rows as sorted tuples, with nulls last."""
     return sorted((tuple(row) for row in table.collect()), key=lambda row: [(value is None, value) for value in row])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, stated
 from tillwise.catalog import jobs
-from tillwise.operators import components, quantiles, splits
+from tillwise.operators import components, joins, quantiles, splits
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_per_group, top_rows
 from tillwise.sources.scratch import materialize
@@ -75,6 +75,13 @@ def test_jobs_give_the_same_rows_when_no_table_is_small(spark, odd_shop, salted_
     assert_same_rows(jobs()[name](spark, odd_shop).toArrow(), stated(name, odd_shop))
 
 
+@pytest.mark.parametrize("filter_words", [1, joins.FILTER_WORDS])
+def test_sifting_a_history_is_exact_even_when_the_filter_is_full(spark, skewed, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    history, batch = skewed[0], skewed[1].selectExpr("int(key) AS key")
+    assert rows_of(joins.with_keys_of(history, batch, ["key"])) == rows_of(history.join(batch, "key", "left_semi"))
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain, rays = random.Random(5).sample(range(300), 300), range(301, 450)
     edges = [*zip(chain, chain[1:], strict=False), *[(300, ray) for ray in rays], (998, 999)]

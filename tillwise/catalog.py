@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,10 +40,15 @@ _MODULES = (
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of the job modules whose first argument is ``spark``."""
+    """Every retail job."""
+    return jobs_in(*_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of these modules whose first argument is ``spark``."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

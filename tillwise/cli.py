@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,21 +20,26 @@ from tillwise.sources.store import Store
 _OPTION_HELP = {
     "data_dir": "folder with the input tables; in place of the ledger also *.csv or a stored clean_transactions",
     "output_dir": "folder for tables, reports and models; earlier outputs of the same name are replaced",
+    "model_dir": "a saved model, such as OUTPUT/best_model",
+    "customers_dir": "a stored customer table, such as OUTPUT/customer_features",
+    "report_dir": "folder for the CSV exports (default: reports/ in the output folder)",
+    "customer_ids": "the customers to look up",
+    "longest": "the longest list that is stored and served",
     "top_n": "length of each list",
     "k": "how many leading entries of a list are scored",
     "min_support": "least share of the baskets that must hold a product set",
     "min_confidence": "least confidence of a rule",
     "model": "the system whose logged predictions steer the hybrid",
     "home_country": "the country whose best sellers unknown visitors get",
-    "standard_error": "most that an estimated similarity may have; a larger one saves work",
+    "standard_error": "of the estimates that pick the candidates; a larger one saves work",
     "sample_size": "number of customers to test on",
     "every": "keep running and look for new files this often, such as '1 minute'",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run one job and show the start of its result. Returns the exit status."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
@@ -47,11 +52,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser, made from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="tillwise", description="Retail purchase analytics on Spark.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser, made from the signatures and docstrings of the jobs on offer, by default the retail ones."""
+    parser = argparse.ArgumentParser(prog="tillwise", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -68,7 +73,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         defaults |= dataclasses.asdict(defaults.pop("settings"))
     for name, default in defaults.items():
         flag, about = f"--{name.replace('_', '-')}", _OPTION_HELP.get(name, "model setting")
-        if default is None or default is inspect.Parameter.empty:
+        if name == "customer_ids":
+            command.add_argument(flag, type=int, nargs="+", required=True, help=about)
+        elif default is None or default is inspect.Parameter.empty:
             command.add_argument(flag, required=default is not None, help=about)
         else:
             command.add_argument(flag, type=type(default), default=default, help=f"{about} (default: {default})")

@@ -1,4 +1,4 @@
-"""A join for rows of which a large part may carry the same key."""
+"""Joins for rows of which a large part may carry the same key, and for a long history with a short batch."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ BROADCAST_BYTES = 8 * 1024**2
 BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 1_000_000
 MAX_HOT_KEYS = 100_000
+FILTER_WORDS = 1 << 20
 
 
 def lookup(
@@ -36,6 +37,21 @@ def lookup(
     return rows.join(table, keys, how)
 
 
+def with_keys_of(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose keys are in ``batch``, without shuffling the rest.
+
+    The history is sifted where it is read, through a Bloom filter of the batch's keys. The filter has
+    at most ``FILTER_WORDS`` words, so a larger batch only lets more rows through to the exact join.
+    """
+    typed_keys = ", ".join(f"CAST({key} AS {dict(history.dtypes)[key]})" for key in keys)
+    lot = f"xxhash64({typed_keys})"
+    word = F.expr(f"pmod({lot}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({lot}, {skip}) & 63))" for skip in (32, 40, 48)))
+    words = F.broadcast(batch.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
+    may_match = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return history.join(words, may_match, "left_semi").join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def _is_small(table: DataFrame) -> bool:
     """Distinct keys take a good part of a byte each however well they compress, so a tiny file needs no count."""
     size = stored_bytes(table)

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import bucket
 
 DEFAULT_TOP_N = 5
+UNLIMITED = 2**31 - 1
 PRERANK_BUCKETS = 256
 
 SortKeys = Sequence[Column | str]
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: SortKeys, n: int, rank: str = "rec_rank") -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: SortKeys, n: int | Column, rank: str = "rec_rank"
+) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1 in the column ``rank``. Each may have its own ``n``.
 
     A huge group never reaches one task whole. For short lists Spark cuts every map task's share of
     a group to ``n`` rows before the shuffle; for longer ones, random parts of it are cut first.
@@ -30,7 +33,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: SortKeys, n: int,
         position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return table.withColumn(rank, position).where(F.col(rank) <= n)
 
-    if not _is_short(rows, n):
+    if isinstance(n, Column) or not _is_short(rows, n):
         rows = first_n(rows, *keys, bucket(PRERANK_BUCKETS, *order)).drop(rank)
     return first_n(rows, *keys)
 

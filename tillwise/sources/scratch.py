@@ -13,6 +13,7 @@ import weakref
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,6 +54,11 @@ def new_path(spark: SparkSession, label: str) -> str:
     return files.child(_scope.get() or _own_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the application ends, whatever ``scope`` encloses the call."""
+    return files.child(_own_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate tables made inside the block when it ends, so that a long stream piles none up."""
@@ -87,14 +93,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def result_of(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store the rows that ``build`` returns, and free the intermediate tables that it made on the way."""
+    """The rows that ``build`` returns as a stored table, with the intermediate tables that it made freed."""
     path = new_path(spark, "table")
     with scope(spark):
         rows = build()
+        if is_stored(rows) and not _locations[rows].startswith(_scope.get()):
+            return rows
         _write(rows, path)
     return read_stored(spark, path, rows.schema)
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job leave nothing in scratch space but its outputs and its result."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return result_of(spark, lambda: job(spark, *arguments, **options))
+
+    return run
+
+
 def is_stored(table: DataFrame) -> bool:
     """Whether ``table`` came straight from ``materialize`` or ``read_stored``, so that a second read costs a scan."""
     return table in _locations

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.session import side_by_side
-from tillwise.sources import files, scratch
+from tillwise.sources import csv_tables, files, scratch
 from tillwise.sources.schemas import require_columns
 
 logger = logging.getLogger(__name__)
@@ -30,7 +30,13 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else scratch.new_path(spark, "output")
+        self.folder = str(folder) if folder else scratch.lasting_path(spark, "output")
+
+    @classmethod
+    def around(cls, spark: SparkSession, path: str) -> tuple[Store, str]:
+        """The store that holds the table or model at ``path``, and its name there."""
+        folder, _, name = str(path).rstrip("/").rpartition("/")
+        return cls(spark, folder or "."), name
 
     def path(self, *names: str) -> str:
         """Where the table of that name lives."""
@@ -72,14 +78,7 @@ class Store:
         if decimals is not None:
             doubles = [column for column, kind in rows.dtypes if kind == "double"]
             rows = rows.withColumns({column: F.bround(column, decimals) for column in doubles})
-        rows.write.csv(
-            self.path("reports", name),
-            mode="overwrite",
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        csv_tables.write_csv(rows, self.path("reports", name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table that an earlier job wrote, checked against ``schema`` if one is given."""
