@@ -2,24 +2,26 @@
 
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support import dense_cosines, rows_of
-from tillwise.operators import collaborative, cosine
+from tillwise.operators import collaborative, cosine, inner_products
 from tillwise.sources.tables import literal_table
 
-RESELLER, SECOND_RESELLER = -1, -2
+RESELLER, SECOND_RESELLER, THIRD_RESELLER = -1, -2, -3
 
 
 def odd_cells():
-    """Two resellers, a product that everyone buys, exact ties, and ties that only rounding makes."""
+    """Three resellers, a product that everyone buys, exact ties, and ties that only rounding makes."""
     chance = random.Random(3)
     codes = [f"{number:03d}" for number in range(90)]
     cells = {(buyer, code): chance.randint(1, 4) for buyer in range(60) for code in chance.sample(codes[:60], 3)}
     cells |= {(buyer, "SHIP"): 1 for buyer in range(60)}
     cells |= {(RESELLER, code): chance.randint(1, 9) for code in codes[5:]}
     cells |= {(SECOND_RESELLER, code): chance.randint(1, 9) for code in codes[40:70]}
+    cells |= {(THIRD_RESELLER, code): chance.randint(1, 9) for code in codes[::7]}
     # Nearly all their weight is on the reseller, and their codes win the ties.
     for number in range(1, 9):
         cells |= {(RESELLER, f" {number}"): 200_000 * number, (100 + number, f" {number}"): 1}
@@ -52,6 +54,9 @@ def product_cosines(request, monkeypatch, cells):
     monkeypatch.setattr(cosine, "TERMS_PER_MERGE", 500)
     if request.param == "wide axes":
         monkeypatch.setattr(cosine, "WIDE_AXIS", 8)
+        monkeypatch.setattr(cosine, "MOST_HUBS", 2)
+        monkeypatch.setattr(inner_products, "LEADERS_PER_DIRECTION", 4)
+        monkeypatch.setattr(inner_products, "SHELF_SIZE", 8)
     return dense_cosines(cells, "stock_code", "customer_id")
 
 
@@ -86,3 +91,29 @@ def test_a_reseller_of_very_many_products_takes_linear_time(spark):
     lists = collaborative.similar_items(resold.union(products.selectExpr("id", "stock_code", "100 + id")), 2)
     expected = [("000000", count - 1), ("000001", count - 1), ("000002", 2)]
     assert rows_of(lists.groupBy("recommended").count()) == expected
+
+
+def test_two_resellers_equal_brute_force_without_scoring_their_pairs(spark, monkeypatch):
+    count, tiles, scored = 6000, [], inner_products._scored
+    amounts = np.random.default_rng(6).integers(1, 1000, (count, 3))
+    cells = [
+        (buyer, f"{product:04d}", amount)
+        for product, own in enumerate(amounts.tolist())
+        for buyer, amount in zip((RESELLER, SECOND_RESELLER, product // 2), own, strict=True)
+    ]
+
+    def counted(visits, shelved, excluded):
+        tiles.append(visits.select("shelf").join(shelved.select("shelf"), "shelf").count())
+        return scored(visits, shelved, excluded)
+
+    monkeypatch.setattr(inner_products, "SHELF_SIZE", 128)
+    monkeypatch.setattr(inner_products, "_scored", counted)
+    matrix = literal_table(spark, cells, "customer_id bigint, stock_code string, quantity bigint")
+    found = rows_of(collaborative.similar_items(matrix, 1).select("stock_code", "recommended"))
+
+    unit, twin = amounts / np.linalg.norm(amounts, axis=1, keepdims=True), np.arange(count) ^ 1
+    cosines = unit[:, :2] @ unit[:, :2].T
+    cosines[np.arange(count), twin] += unit[:, 2] * unit[twin, 2]
+    np.fill_diagonal(cosines, 0)
+    assert [int(code) for _, code in found] == [row.round(9).argmax() for row in cosines]
+    assert sum(tiles) < 0.25 * count**2

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import dense_cosines, rows_of, stated
-from tillwise.operators import collaborative, factors, reports, signatures
+from tillwise.operators import collaborative, factors, inner_products, reports, signatures
 from tillwise.plans.ledger import jobs as ledger
 from tillwise.plans.reporting import jobs as reporting
 from tillwise.plans.similarity import jobs as similarity
@@ -80,7 +80,7 @@ def test_estimates_without_any_sales(spark, empty_shop):
 
 def test_approximate_similar_items(spark, data_dir):
     cosines = dense_cosines(stated("customer_product_quantities", data_dir).to_pandas(), "stock_code", "customer_id")
-    assert_good_neighbours(similarity.approx_similar_items(spark, data_dir), cosines, 5, least_share=0.9, error=0.05)
+    assert_good_neighbours(similarity.approx_similar_items(spark, data_dir), cosines, 5, least_share=0.9, error=0)
 
 
 def test_estimated_similarities_hold_where_most_terms_are_skipped(spark):
@@ -93,38 +93,55 @@ def test_estimated_similarities_hold_where_most_terms_are_skipped(spark):
     )
     cosines = dense_cosines(matrix.toArrow().to_pandas(), "stock_code", "customer_id")
     found = collaborative.approximate_similar_items(matrix)
-    assert_good_neighbours(found, cosines, 5, least_share=0.99, error=0.05)
+    assert_good_neighbours(found, cosines, 5, least_share=0.99, error=0)
 
 
 def test_approximate_similar_customers(spark, data_dir, monkeypatch):
     cells = stated("customer_product_quantities", data_dir).to_pandas()
-    # The largest customer takes the path for those that do not fit in one row.
-    monkeypatch.setattr(signatures, "LONGEST_PACKED_VECTOR", int(cells.customer_id.value_counts().max()) - 1)
+    # The largest customers do not fit in one row, and their cosines must still be exact.
+    monkeypatch.setattr(signatures, "HEAVIEST_ENTRIES", int(cells.customer_id.value_counts().quantile(0.9)))
     cosines = dense_cosines(cells, "customer_id", "stock_code")
     assert_good_neighbours(similarity.approx_similar_customers(spark, data_dir), cosines, 10, least_share=0.8, error=0)
 
 
 def test_the_search_by_shelves_finds_the_highest_scores(spark, monkeypatch):
-    monkeypatch.setattr(factors, "FIRST_SHELF", 4)
+    for limit, value in {"LEADERS_PER_DIRECTION": 3, "SHELF_SIZE": 4, "QUERIES_PER_TILE": 10}.items():
+        monkeypatch.setattr(inner_products, limit, value)
     chance = np.random.default_rng(8)
     people, goods = chance.normal(size=(30, 3)), chance.normal(size=(60, 3)) * chance.random((60, 1))
     owned = chance.random((30, 60)) < 0.3
     owned[0, 2:], owned[1] = True, True
     coded_goods = [(str(n), row) for n, row in enumerate(goods.tolist())]
     found = factors.best_by_factors(
-        literal_table(spark, enumerate(people.tolist()), "customer_id bigint, features array<float>"),
-        literal_table(spark, coded_goods, "stock_code string, features array<float>"),
+        literal_table(spark, enumerate(people.tolist()), "customer_id bigint, features array<double>"),
+        literal_table(spark, coded_goods, "stock_code string, features array<double>"),
         literal_table(spark, [(n, str(m)) for n, m in np.argwhere(owned)], "customer_id bigint, stock_code string"),
         top_n=5,
+        rank=3,
     )
     order = np.argsort(-people @ goods.T)
     expected = [(n, rank, str(m)) for n, row in enumerate(order) for rank, m in enumerate(row[~owned[n, row]][:5], 1)]
     assert rows_of(found.drop("score")) == expected
 
 
-@pytest.mark.parametrize("cells_per_shard", [factors.CELLS_PER_SHARD, 500])
-def test_latent_factors_keep_up_with_best_sellers(spark, large_shop, monkeypatch, cells_per_shard):
-    monkeypatch.setattr(factors, "CELLS_PER_SHARD", cells_per_shard)
+def test_splitting_long_rows_and_columns_changes_no_factor(spark, monkeypatch):
+    quantities = np.random.default_rng(4).integers(0, 4, (25, 12))
+    cells = [(n, str(m), quantities[n, m]) for n, m in np.argwhere(quantities)]
+    matrix = literal_table(spark, cells, "customer_id bigint, stock_code string, quantity bigint")
+
+    def learned():
+        tables = factors.learn_factors(matrix, rank=3, iterations=1)
+        return [np.array([row[1] for row in sorted(table.collect(), key=lambda row: int(row[0]))]) for table in tables]
+
+    people, goods = learned()
+    confidence, is_bought = 1 + factors.CONFIDENCE_PER_PURCHASE * np.log1p(quantities[0]), quantities[0] > 0
+    left = (goods.T * confidence) @ goods + factors.REGULARIZATION * is_bought.sum() * np.eye(3)
+    np.testing.assert_allclose(people[0], np.linalg.solve(left, goods.T @ (confidence * is_bought)))
+    monkeypatch.setattr(factors, "CELLS_PER_BLOCK", 4)
+    np.testing.assert_allclose(np.concatenate(learned()), np.concatenate([people, goods]), rtol=1e-9)
+
+
+def test_latent_factors_keep_up_with_best_sellers(spark, large_shop):
     cells, fed = (stated(name, large_shop).to_pandas() for name in ("customer_product_quantities", "valid_feed_lines"))
     bought_later = set(zip(fed.customer_id, fed.stock_code, strict=True))
     owned = cells.groupby("customer_id").stock_code.apply(set)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import highest_first
@@ -14,7 +14,7 @@ from tillwise.sources.scratch import materialize
 
 CELL = ["customer_id", "stock_code"]
 LOOK_ALIKES = 10
-STANDARD_ERROR = 0.01
+STANDARD_ERROR = 0.05
 
 _SIMILAR_ITEMS = ("stock_code", "rec_rank", "recommended", "similarity")
 _SIMILAR_CUSTOMERS = ("customer_id", "neighbour_rank", "neighbour_id", "similarity")
@@ -41,16 +41,40 @@ def item_similarities(matrix: DataFrame) -> DataFrame:
     return cosine.all_pairs(_vectors(matrix, "stock_code", "customer_id")).toDF("item_a", "item_b", "similarity")
 
 
-def similar_items(matrix: DataFrame, top_n: int = DEFAULT_TOP_N, products: DataFrame | None = None) -> DataFrame:
-    """The most similar other products of every product, or of each ``stock_code`` in ``products``."""
-    queries = None if products is None else products.select(F.col("stock_code").alias("vector"))
-    return cosine.nearest(_vectors(matrix, "stock_code", "customer_id"), top_n, queries).toDF(*_SIMILAR_ITEMS)
+def similar_items(
+    matrix: DataFrame,
+    top_n: int | Column = DEFAULT_TOP_N,
+    products: DataFrame | None = None,
+    norms: DataFrame | None = None,
+) -> DataFrame:
+    """The most similar other products of every product, or of each ``stock_code`` in ``products``.
+
+    ``top_n`` may be a column of ``products``. Given the ``product_norms`` of the whole matrix, ``matrix``
+    need only hold the customers of those products.
+    """
+    depths = top_n if products is None else products.select("stock_code", F.lit(top_n)).toDF("vector", "depth")
+    sizes = norms and norms.selectExpr("stock_code AS vector", "sqrt(squares) AS length", "buyers AS size")
+    return cosine.nearest(_vectors(matrix, "stock_code", "customer_id"), depths, sizes).toDF(*_SIMILAR_ITEMS)
+
+
+def ranked_similarities(similarities: DataFrame, top_n: int, products: DataFrame) -> DataFrame:
+    """``similar_items`` of the given products, read off a stored table of ``item_similarities``."""
+    both_ways = similarities.union(similarities.select("item_b", "item_a", "similarity"))
+    asked = products.select(F.col("stock_code").alias("vector")).distinct()
+    pairs = lookup(both_ways.toDF("vector", "neighbour", "similarity"), asked, ["vector"], ["neighbour"], "left_semi")
+    return cosine.best_neighbours(pairs, top_n).toDF(*_SIMILAR_ITEMS)
+
+
+def product_norms(matrix: DataFrame) -> DataFrame:
+    """Each product's number of ``buyers`` and the exact sum of the ``squares`` of its quantities."""
+    squares = F.expr("sum(CAST(quantity AS DECIMAL(18)) * CAST(quantity AS DECIMAL(18))) AS squares")
+    return matrix.groupBy("stock_code").agg(F.count("*").alias("buyers"), squares)
 
 
 def approximate_similar_items(
     matrix: DataFrame, top_n: int = DEFAULT_TOP_N, standard_error: float = STANDARD_ERROR
 ) -> DataFrame:
-    """Nearly the lists of ``similar_items``, from sampled co-purchases. ``standard_error`` is the worst case."""
+    """Nearly the lists of ``similar_items``. Sampled co-purchases pick the candidates, and only those are scored."""
     products = _vectors(matrix, "stock_code", "customer_id")
     return cosine.estimated_nearest(products, top_n, standard_error).toDF(*_SIMILAR_ITEMS)
 

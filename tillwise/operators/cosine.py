@@ -16,7 +16,7 @@ Neither side of the matrix can overload a task:
 - A vector with many entries, such as a product that everyone buys, is already summed per block in
   step 1, and its stripes are cut into *slices* of partners that step 2 handles apart.
 - A wide axis, such as a reseller who buys everything, is cut into a grid of small ones.
-- For best-neighbour lists the pairs on the widest axis are not formed at all; see ``_defer_hub``.
+- For best-neighbour lists, the widest axes leave the product altogether; see ``_with_hubs``.
 """
 
 from __future__ import annotations
@@ -25,18 +25,20 @@ import math
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import SCORE_SCALE, highest_first, uniform
-from tillwise.operators import kernels
+from tillwise.functions.numbers import highest_first, uniform
+from tillwise.operators import inner_products, kernels
 from tillwise.operators.joins import lookup
-from tillwise.operators.ranking import top_per_group
+from tillwise.operators.ranking import UNLIMITED, top_per_group
 from tillwise.session import side_by_side
 from tillwise.sources.scratch import materialize
 
-# An axis with more entries than this is cut up.
+# An axis with more entries than this is cut up, unless it is one of the widest and is treated as a hub.
 WIDE_AXIS = 2048
+MOST_HUBS = 32
+CANDIDATES_PER_PLACE = 2
 # What one task of step 1 gets: entries bound its memory, and terms (single multiplications) its time.
 ENTRIES_PER_BLOCK = 4_000_000
 TERMS_PER_BLOCK = 500_000_000
@@ -51,22 +53,51 @@ class _Workload(NamedTuple):
     entries: float
     terms: float
     wide_partners: int
-    widest_axis: Any
 
 
 def all_pairs(entries: DataFrame) -> DataFrame:
     """The ``similarity`` of every ``vector`` with every higher ``neighbour`` that shares an axis with it."""
-    return _matrix_product(entries, queries=None, top_n=None)
+    product = _Product(entries, vector_sizes(entries).withColumn("depth", F.lit(UNLIMITED)))
+    return product.named(_summed_stripes(product.roles, product.workload, lists=False))
 
 
-def nearest(entries: DataFrame, top_n: int, queries: DataFrame | None = None) -> DataFrame:
-    """The ``top_n`` most similar others of each vector, or of just the ``vector`` values in ``queries``."""
-    return best_neighbours(_matrix_product(entries, queries, top_n), top_n)
+def nearest(entries: DataFrame, depths: int | DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """The most similar others by ``rank``: so many for every vector, or the ``depth`` of each ``vector`` of a table.
+
+    Given the stored ``vector_sizes``, ``entries`` need only hold the axes of the vectors that are asked for.
+    """
+    sizes = vector_sizes(entries) if sizes is None else sizes
+    if isinstance(depths, int):
+        return _Product(entries, sizes.withColumn("depth", F.lit(depths))).lists()
+    asked = depths.groupBy("vector").agg(F.max("depth").alias("depth"))
+    return _Product(entries, sizes.join(asked, "vector", "left").fillna({"depth": 0})).lists()
 
 
 def estimated_nearest(entries: DataFrame, top_n: int, standard_error: float) -> DataFrame:
-    """Like ``nearest``, from unbiased estimates with at most the given ``standard_error``; see ``_sampled``."""
-    return best_neighbours(_matrix_product(entries, None, top_n, standard_error), top_n, rounded=False)
+    """Good neighbours with their exact similarity. Only a few candidates for each place are ever scored.
+
+    They are picked by estimates with at most the given ``standard_error``; see ``_sampled``.
+    """
+    shortlist = F.lit(min(CANDIDATES_PER_PLACE * top_n, UNLIMITED))
+    product = _Product(entries, vector_sizes(entries).withColumn("depth", shortlist), standard_error)
+    return best_neighbours(of_pairs(entries, product.vectors, product.lists()), top_n, rounded=False)
+
+
+def of_pairs(entries: DataFrame, sizes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``similarity`` of given pairs of ``vector`` and ``neighbour``, at the cost of the shorter one's entries."""
+    ends = ["vector", "neighbour"]
+    for end in ends:
+        figures = sizes.select(F.col("vector").alias(end), F.struct("size", "vector", "length").alias(f"of_{end}"))
+        pairs = lookup(pairs, figures, [end], spread_by=ends, how="inner")
+    pairs = pairs.select(
+        *ends,
+        F.least("of_vector", "of_neighbour")["vector"].alias("shorter"),
+        F.greatest("of_vector", "of_neighbour")["vector"].alias("longer"),
+        F.expr("of_vector.length * of_neighbour.length AS lengths"),
+    )
+    probes = lookup(entries.toDF("shorter", "axis", "amount"), pairs, ["shorter"], spread_by=["axis"], how="inner")
+    terms = lookup(probes, entries.toDF("longer", "axis", "other"), ["longer", "axis"], ["shorter"], how="inner")
+    return terms.groupBy(*ends).agg(at_most_one(F.expr("sum(amount * other / lengths)")))
 
 
 def against_all(entries: DataFrame, queries: DataFrame) -> DataFrame:
@@ -76,8 +107,8 @@ def against_all(entries: DataFrame, queries: DataFrame) -> DataFrame:
     entries of an ordinary vector are brought together before it, so that its terms, which are many
     more, add up without a shuffle. Those of a long vector stay spread out.
     """
-    weighted = unit_weights(entries, vector_sizes(entries, queries))
-    asked = materialize(weighted.where("is_query").select("vector", "axis", "weight"))
+    weighted = unit_weights(entries, vector_sizes(entries))
+    asked = materialize(weighted.join(queries, "vector", "left_semi").select("vector", "axis", "weight"))
 
     def cosines(others: DataFrame) -> DataFrame:
         neighbours = others.selectExpr("vector AS neighbour", "axis", "weight AS neighbour_weight")
@@ -98,13 +129,9 @@ def best_neighbours(similarities: DataFrame, top_n: int, rounded: bool = True) -
     return best.select("vector", "rank", "neighbour", "similarity")
 
 
-def vector_sizes(entries: DataFrame, queries: DataFrame | None = None) -> DataFrame:
-    """Each vector's Euclidean ``length``, its number of entries as ``size``, and ``is_query``."""
-    sizes = entries.groupBy("vector").agg(F.expr("sqrt(sum(amount * amount)) AS length"), F.expr("count(*) AS size"))
-    if queries is None:
-        return sizes.withColumn("is_query", F.lit(True))
-    asked = queries.select("vector").distinct().withColumn("is_query", F.lit(True))
-    return sizes.join(asked, "vector", "left").fillna({"is_query": False})
+def vector_sizes(entries: DataFrame) -> DataFrame:
+    """Each vector's Euclidean ``length``, and its number of entries as ``size``."""
+    return entries.groupBy("vector").agg(F.expr("sqrt(sum(amount * amount)) AS length"), F.expr("count(*) AS size"))
 
 
 def unit_weights(entries: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -118,28 +145,66 @@ def at_most_one(cosine: Column) -> Column:
     return F.least(cosine, F.lit(1.0)).alias("similarity")
 
 
-def _matrix_product(
-    entries: DataFrame, queries: DataFrame | None, top_n: int | None, standard_error: float = 0.0
-) -> DataFrame:
-    # Numbers in the order of the vectors travel in the arrays, and let a task break ties correctly.
-    numbered = vector_sizes(entries, queries).orderBy("vector").withColumn("id", F.monotonically_increasing_id())
-    widths = entries.groupBy("axis").count().selectExpr("axis", "count AS queries", "count AS partners")
-    vectors, workload = side_by_side(entries.sparkSession, lambda: materialize(numbered), lambda: _measure(widths))
-    roles = unit_weights(entries, vectors).selectExpr(
-        "axis", "id", "size", "if(is_query, weight, 0) AS query_weight", "weight AS partner_weight"
-    )
-    if standard_error:
-        roles = _sampled(roles, standard_error)
-    if workload.wide_partners:
-        if top_n is not None:
-            roles = _defer_hub(roles, workload.widest_axis, top_n)
-        roles, workload = _split_wide_axes(materialize(roles))
-
-    found = _summed_stripes(roles, workload, top_n)
-    half_named = lookup(found, vectors, ["id"], spread_by=["partner"], how="inner")
-    half_named = half_named.selectExpr("vector AS query", "partner AS id", "similarity")
-    named = lookup(half_named, vectors, ["id"], spread_by=["query"], how="inner")
-    return named.select("query", "vector", at_most_one(F.col("similarity"))).toDF("vector", "neighbour", "similarity")
+class _Product:
+    """A measured matrix whose entries have their ``roles``: as a query where a list is wanted, and as a partner."""
+
+    def __init__(self, entries: DataFrame, sizes: DataFrame, standard_error: float = 0.0):
+        # Numbers in the order of the vectors travel in the arrays, and let a task break ties correctly.
+        numbered = sizes.orderBy("vector").withColumn("id", F.monotonically_increasing_id())
+        self.widths = entries.groupBy("axis").count().selectExpr("axis", "count AS queries", "count AS partners")
+        self.vectors, self.workload = side_by_side(
+            entries.sparkSession, lambda: materialize(numbered), lambda: _measure(self.widths)
+        )
+        roles = unit_weights(entries, self.vectors).selectExpr(
+            "axis", "id", "size", "depth", "if(depth > 0, weight, 0) AS query_weight", "weight AS partner_weight"
+        )
+        self.roles = _sampled(roles, standard_error) if standard_error else roles
+
+    def lists(self) -> DataFrame:
+        """The ``depth`` best neighbours of each vector. A pair that is found twice counts with its higher score."""
+        if self.workload.wide_partners:
+            widest = self.widths.where(F.col("partners") > WIDE_AXIS).orderBy(-F.col("partners"), "axis")
+            found = self._with_hubs([row["axis"] for row in widest.take(MOST_HUBS)])
+        else:
+            found = _summed_stripes(self.roles, self.workload, lists=True)
+        return self.named(self._ranked(found), "rank")
+
+    def named(self, pairs: DataFrame, *kept: str) -> DataFrame:
+        """Put ``vector`` and ``neighbour`` in place of the numbers ``id`` and ``partner``."""
+        half_named = lookup(pairs, self.vectors, ["id"], spread_by=["partner"], how="inner")
+        half_named = half_named.selectExpr("vector AS query", "partner AS id", "similarity", *kept)
+        named = lookup(half_named, self.vectors, ["id"], spread_by=["query"], how="inner")
+        neighbour, similarity = F.col("vector").alias("neighbour"), at_most_one(F.col("similarity"))
+        return named.select(F.col("query").alias("vector"), *kept, neighbour, similarity)
+
+    def _ranked(self, found: DataFrame) -> DataFrame:
+        pairs = found.repartition("id").groupBy("id", "partner").agg(F.max("similarity").alias("similarity"))
+        rank = F.row_number().over(Window.partitionBy("id").orderBy(highest_first("similarity"), "partner"))
+        ranked = lookup(pairs.withColumn("rank", rank), self.vectors, ["id"], spread_by=["partner"], how="inner")
+        return ranked.where("rank <= depth").select(*pairs.columns, "rank", F.expr("rank = depth AS is_last"))
+
+    def _with_hubs(self, hubs: list[Any]) -> DataFrame:
+        """Candidates for the lists, without forming the pairs on the hubs and without changing any list.
+
+        A vector's weights on the hubs are its *profile*. Pairs that meet on another axis add the dot
+        product of their profiles there. Any other pair scores just that dot product, so a search
+        among the profiles finds the few that can still beat the last place of a list.
+        """
+        is_hub = F.col("axis").isin(hubs)
+        weights = [F.sum(F.when(F.col("axis") == hub, F.col("partner_weight")).otherwise(0.0)) for hub in hubs]
+        profiles = materialize(self.roles.where(is_hub).groupBy("id", "depth").agg(F.array(*weights).alias("hub")))
+        elsewhere = lookup(self.roles.where(~is_hub), profiles, ["id", "depth"], spread_by=["axis"])
+        elsewhere = elsewhere.withColumn("hub", F.coalesce("hub", F.lit([0.0] * len(hubs))))
+        met = materialize(self._ranked(_summed_stripes(elsewhere, _measure(self.widths.where(~is_hub)), lists=True)))
+
+        queries = profiles.where("depth > 0").join(met.where("is_last"), "id", "left")
+        queries = materialize(queries.selectExpr("id AS query", "hub AS features", "depth", "similarity AS bar"))
+        # Of equal profiles only the lowest ids can be listed: one more than a list holds, for the query itself.
+        places = (queries.agg(F.max("depth")).first()[0] or 0) + 1
+        items = top_per_group(profiles, ["hub"], ["id"], places).selectExpr("id AS item", "hub AS features")
+        itself = queries.selectExpr("query", "query AS item")
+        on_hubs = inner_products.best_items(queries, items, itself, len(hubs)).where("score > 0")
+        return met.select("id", "partner", "similarity").union(on_hubs)
 
 
 def _sampled(roles: DataFrame, standard_error: float) -> DataFrame:
@@ -161,35 +226,10 @@ def _measure(widths: DataFrame) -> _Workload:
         f"coalesce(sum(double({copies})), 0)",
         "coalesce(sum(double(queries) * partners), 0)",
         f"coalesce(sum(partners) FILTER (WHERE partners > {WIDE_AXIS}), 0)",
-        "max_by(axis, partners)",
     )
     return _Workload(*totals.first())
 
 
-def _defer_hub(roles: DataFrame, hub: Any, top_n: int) -> DataFrame:
-    """Make the work on one axis, the hub, linear instead of quadratic, without changing any list.
-
-    Partners that share nothing but the hub with a query rank by their own weight on it. So only the
-    hub's leaders can enter a list that way, and only they remain partners on it. All others carry
-    their weight along as ``deferred_weight``, which is added where a pair meets on another axis.
-    """
-    is_hub = F.col("axis") == hub
-    on_hub = materialize(roles.where(is_hub).selectExpr("id", "partner_weight AS hub_weight"))
-    # One more than a list holds, since a query may itself be a leader.
-    places = top_n + 1
-    heaviest = top_per_group(roles.where(is_hub), ["axis"], [-F.col("partner_weight"), "id"], places)
-    last_place, lightest = heaviest.agg(F.min("partner_weight")).scalar(), on_hub.agg(F.min("hub_weight")).scalar()
-    # Scores are compared rounded, so a slightly lower weight can still tie and then win by its id.
-    contenders = on_hub.where(F.col("hub_weight") >= last_place - 2 / (SCORE_SCALE * lightest))
-    leaders = top_per_group(contenders, ["hub_weight"], ["id"], places, "place").select("id", "place")
-    weights = on_hub.join(leaders, "id", "left").selectExpr(
-        "id", "hub_weight", "if(place IS NULL, hub_weight, 0) AS deferred_weight"
-    )
-    marked = lookup(roles, weights, ["id"], spread_by=["axis"]).fillna(0.0, ["hub_weight", "deferred_weight"])
-    is_deferred = is_hub & (F.col("deferred_weight") > 0)
-    return marked.withColumn("partner_weight", F.when(is_deferred, 0.0).otherwise(F.col("partner_weight")))
-
-
 def _split_wide_axes(roles: DataFrame) -> tuple[DataFrame, _Workload]:
     """Cut each axis into a grid of narrow ones, in exactly one of which a query meets a partner."""
     counts = [F.expr("count_if(query_weight > 0) AS queries"), F.expr("count_if(partner_weight > 0) AS partners")]
@@ -213,20 +253,22 @@ def _split_wide_axes(roles: DataFrame) -> tuple[DataFrame, _Workload]:
     return cells.select(*roles.columns), _measure(widths)
 
 
-def _summed_stripes(roles: DataFrame, workload: _Workload, top_n: int | None) -> DataFrame:
-    """``id``, ``partner`` and ``similarity``: the best of each slice, or without ``top_n`` every pair once."""
+def _summed_stripes(roles: DataFrame, workload: _Workload, lists: bool) -> DataFrame:
+    """``id``, ``partner`` and ``similarity``: for ``lists`` the best of each slice, otherwise every pair once."""
+    if workload.wide_partners:
+        roles, workload = _split_wide_axes(materialize(roles))
     cores = roles.sparkSession.sparkContext.defaultParallelism
     blocks = math.ceil(max(cores, workload.entries / ENTRIES_PER_BLOCK, workload.terms / TERMS_PER_BLOCK))
     merges = max(1, math.ceil(workload.terms / TERMS_PER_MERGE))
     slices = F.ceil(F.col("size") / ENTRIES_PER_SLICE) + workload.wide_partners // TERMS_PER_MERGE
-    stripe = "id bigint, slice bigint, partners array<bigint>, sums array<double>, hub_terms array<double>"
+    stripe = "id bigint, depth int, slice bigint, partners array<bigint>, sums array<double>, hub_terms array<double>"
     merge = kernels.merge_stripes
     return (
         roles.withColumn("slices", slices)
         .drop("size")
         .repartition(blocks, "axis")
-        .mapInArrow(partial(kernels.block_stripes, top_n=top_n), stripe)
+        .mapInArrow(partial(kernels.block_stripes, lists=lists), stripe)
         .withColumn("merge", F.pmod(F.xxhash64("id", "slice"), F.lit(merges)))
         .groupBy("merge")
-        .applyInArrow(lambda stripes: merge(stripes, top_n), "id bigint, partner bigint, similarity double")
+        .applyInArrow(lambda stripes: merge(stripes, lists), "id bigint, partner bigint, similarity double")
     )

@@ -1,146 +1,89 @@
-"""Recommendations from latent factors, for matrices on which pairwise similarity costs too much."""
+"""Recommendations from latent factors, for matrices on which pairwise similarity costs too much.
+
+The factors come from alternating least squares on implicit feedback (Hu, Koren and Volinsky, 2008).
+MLlib's version gathers all buyers of a product in one task. Here a long row or column of the matrix
+is dealt over several, whose partial normal equations are added up before they are solved. The model
+is therefore the same however the work is divided.
+"""
 
 from __future__ import annotations
 
 import math
 
-import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import SEED, bucket
-from tillwise.operators import kernels
+from tillwise.functions.numbers import SEED, bucket, uniform
+from tillwise.operators import inner_products, kernels
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N, top_per_group
-from tillwise.session import side_by_side
-from tillwise.sources.scratch import enable_checkpoints, materialize
-from tillwise.sources.tables import literal_table
+from tillwise.sources.scratch import materialize
 
 RANK = 16
-ITERATIONS = 6
+ITERATIONS = 5
 REGULARIZATION = 0.1
 CONFIDENCE_PER_PURCHASE = 4.0
-CELLS_PER_BLOCK = 5_000_000
-CELLS_PER_SHARD = 500_000
-MIN_BLOCKS = 4
-
-FIRST_SHELF = 4096
-LARGEST_SHELF = 262_144
-
-_SCORES = "customer_id bigint, stock_code string, score double"
+CELLS_PER_BLOCK = 100_000
 
 
 def factor_recommendations(matrix: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each customer's highest-scoring products among those they have not bought."""
-    if matrix.isEmpty():
-        scores = literal_table(matrix.sparkSession, [], _SCORES)
-        return _best(scores, top_n)
     return best_by_factors(*learn_factors(matrix), matrix, top_n)
 
 
-def learn_factors(matrix: DataFrame, rank: int = RANK, iterations: int = ITERATIONS) -> list[DataFrame]:
-    """Customers and products with their ``features``, by alternating least squares on implicit feedback.
+def learn_factors(matrix: DataFrame, rank: int = RANK, iterations: int = ITERATIONS) -> tuple[DataFrame, DataFrame]:
+    """Customers and products with their ``features``.
 
     Confidence grows with the logarithm of the quantity, so that bulk orders do not drown the rest.
-    ALS solves each row and column of the matrix in one task, so a very long one is learned as
-    several shards. Each purchase is in just one of them, and their features add up to the whole's.
-    """
-    spark = matrix.sparkSession
-    enable_checkpoints(spark)
-    blocks = max(MIN_BLOCKS, math.ceil(matrix.count() / CELLS_PER_BLOCK))
-    customers, products = side_by_side(
-        spark, lambda: _shards(matrix, "customer_id", blocks), lambda: _shards(matrix, "stock_code", blocks)
-    )
-    ratings = _with_shard(matrix, customers, "customer_id", "stock_code", "user")
-    ratings = _with_shard(ratings, products, "stock_code", "customer_id", "item")
-    model = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=REGULARIZATION,
-        implicitPrefs=True,
-        alpha=CONFIDENCE_PER_PURCHASE,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=SEED,
-    ).fit(ratings.select("user", "item", F.log1p("quantity").alias("rating")).checkpoint())
-    return side_by_side(
-        spark,
-        lambda: _summed_features(customers, "customer_id", model.userFactors, rank),
-        lambda: _summed_features(products, "stock_code", model.itemFactors, rank),
-    )
-
-
-def best_by_factors(customers: DataFrame, products: DataFrame, matrix: DataFrame, top_n: int) -> DataFrame:
-    """The exact best unbought products by the dot product of ``features``, without scoring all pairs.
-
-    No score can exceed the product of the two lengths. Products are therefore tried in shelves of
-    bounded size, longest first, and a customer is done once the next shelf cannot beat their list.
-    Most are done after the first, so the long tail of rare products is hardly ever scored.
     """
-    waiting, untried = customers.withColumn("length", _length()), products.withColumn("length", _length())
-    best, shelf_size = None, FIRST_SHELF
-    while True:
-        shelf = untried.orderBy(-F.col("length"), "stock_code").limit(shelf_size + 1).toArrow()
-        scores = _score_shelf(waiting, shelf.slice(0, shelf_size), matrix, top_n)
-        best = materialize(_best(scores if best is None else scores.unionByName(best.drop("rec_rank")), top_n))
-        if len(shelf) <= shelf_size:
-            return best
-        length, code = shelf["length"][shelf_size].as_py(), shelf["stock_code"][shelf_size].as_py()
-        is_tied = (F.col("length") == length) & (F.col("stock_code") >= code)
-        untried = untried.where((F.col("length") < length) | is_tied)
-        to_beat = best.where(F.col("rec_rank") == top_n).select("customer_id", "score")
-        beatable = F.col("score").isNull() | (F.col("score") < F.col("length") * length)
-        waiting = materialize(waiting.join(to_beat, "customer_id", "left").where(beatable).drop("score"))
-        if waiting.isEmpty():
-            return best
-        shelf_size = min(8 * shelf_size, LARGEST_SHELF)
-
-
-def _score_shelf(customers: DataFrame, shelf: pa.Table, matrix: DataFrame, top_n: int) -> DataFrame:
-    spark = customers.sparkSession
-    factors = shelf["features"].combine_chunks().flatten().to_numpy().reshape(len(shelf), -1)
-    shared = spark.sparkContext.broadcast((shelf["stock_code"].combine_chunks(), factors))
-    # A shelf has at most LARGEST_SHELF products.
-    on_shelf = matrix.join(F.broadcast(spark.createDataFrame(shelf.select(["stock_code"]))), "stock_code", "left_semi")
-    owned = on_shelf.groupBy("customer_id").agg(F.collect_list("stock_code").alias("owned"))
-    best_unbought = kernels.best_unbought
+    blocks = max(matrix.sparkSession.sparkContext.defaultParallelism, math.ceil(matrix.count() / CELLS_PER_BLOCK))
+    cells = matrix.withColumn("confidence", CONFIDENCE_PER_PURCHASE * F.log1p("quantity"))
+    for key, other in (("customer_id", "stock_code"), ("stock_code", "customer_id")):
+        salts = matrix.groupBy(key).agg(F.ceil(F.count("*") / CELLS_PER_BLOCK).alias("salts")).where("salts > 1")
+        block = bucket(blocks, key, F.pmod(F.xxhash64(other), F.col("salts")))
+        cells = lookup(cells, salts, [key], spread_by=[other]).withColumn(f"{key}_block", block).drop("salts")
+    cells = materialize(cells)
+
+    at_random = F.array(*[uniform("customer_id", F.lit(SEED + place)) - 0.5 for place in range(rank)])
+    customers = materialize(cells.select("customer_id").distinct().withColumn("features", at_random))
+    for _ in range(iterations):
+        products = materialize(_refitted(cells, "stock_code", customers, rank, blocks))
+        customers = materialize(_refitted(cells, "customer_id", products, rank, blocks))
+    return customers, products
+
+
+def best_by_factors(
+    customers: DataFrame, products: DataFrame, matrix: DataFrame, top_n: int, rank: int = RANK
+) -> DataFrame:
+    """The exact best unbought products by the dot product of ``features``."""
+    queries = customers.selectExpr("customer_id AS query", "features", f"{top_n:d} AS depth", "double(NULL) AS bar")
+    bought = matrix.selectExpr("customer_id AS query", "stock_code AS item")
+    scores = inner_products.best_items(queries, products.selectExpr("stock_code AS item", "features"), bought, rank)
+    best = top_per_group(scores, ["query"], [-F.col("score"), "item"], top_n)
+    return best.selectExpr("query AS customer_id", "rec_rank", "item AS stock_code", "score")
+
+
+def _refitted(cells: DataFrame, key: str, fixed: DataFrame, rank: int, blocks: int) -> DataFrame:
+    """The best ``features`` for each ``key``, given those of the other side."""
+    other, key_type, gram = fixed.columns[0], dict(cells.dtypes)[key], _gram_matrix(fixed, rank)
+    equations, solve, penalty = kernels.normal_equations, kernels.solved_factors, REGULARIZATION
     return (
-        customers.join(owned, "customer_id", "left")
-        .repartition(spark.sparkContext.defaultParallelism, "customer_id")
-        .mapInArrow(lambda batches: best_unbought(batches, *shared.value, top_n), _SCORES)
-    )
-
-
-def _best(scores: DataFrame, top_n: int) -> DataFrame:
-    best = top_per_group(scores, ["customer_id"], [-F.col("score"), "stock_code"], top_n)
-    return best.select("customer_id", "rec_rank", "stock_code", "score")
-
-
-def _shards(matrix: DataFrame, key: str, lanes: int) -> DataFrame:
-    """Each key with the ``ids`` of its shards, the distinct small integers that ALS needs.
-
-    Each lane counts by itself, so nothing is sorted globally.
-    """
-    lane, shards, last = bucket(lanes, key), F.col("shards"), F.col("last")
-    return materialize(
-        matrix.groupBy(key)
-        .agg(F.ceil(F.count("*") / CELLS_PER_SHARD).alias("shards"))
-        .withColumn("last", F.sum(shards).over(Window.partitionBy(lane).orderBy(key)))
-        .select(key, F.transform(F.sequence(last - shards, last - 1), lambda n: n * lanes + lane).alias("ids"))
+        lookup(cells, fixed, [other], spread_by=[key], how="inner")
+        .selectExpr(f"{key} AS key", f"{key}_block AS block", "confidence", "features")
+        .groupBy("block")
+        .applyInArrow(lambda block: equations(block), f"key {key_type}, equations binary")
+        .withColumn("block", bucket(blocks, "key"))
+        .groupBy("block")
+        .applyInArrow(lambda block: solve(block, gram, penalty), f"key {key_type}, features array<double>")
+        .toDF(key, "features")
     )
 
 
-def _with_shard(cells: DataFrame, shards: DataFrame, key: str, other_key: str, name: str) -> DataFrame:
-    shard_id = F.expr(f"ids[int(pmod(xxhash64({other_key}), size(ids)))]")
-    return lookup(cells, shards, [key], spread_by=[other_key]).withColumn(name, shard_id).drop("ids")
-
-
-def _summed_features(shards: DataFrame, key: str, factors: DataFrame, rank: int) -> DataFrame:
-    sums = ", ".join(f"float(sum(features[{index}]))" for index in range(rank))
-    learned = shards.withColumn("id", F.explode("ids")).join(factors, "id")
-    return materialize(learned.groupBy(key).agg(F.expr(f"array({sums}) AS features")))
-
-
-def _length() -> Column:
-    return F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+def _gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer products of all features, which accounts for the cells without a purchase."""
+    entries = factors.select("features", F.posexplode("features").alias("row", "value"))
+    gram, sums = np.zeros((rank, rank)), [F.expr(f"sum(value * features[{column}])") for column in range(rank)]
+    for row, *values in entries.groupBy("row").agg(*sums).collect():
+        gram[row] = values
+    return gram

@@ -20,35 +20,36 @@ TERMS_PER_STEP = 1 << 16
 DENSE_FILL = 1 / 32
 
 
-def block_stripes(batches: Iterable[pa.RecordBatch], top_n: int | None) -> Iterator[pa.RecordBatch]:
+def block_stripes(batches: Iterable[pa.RecordBatch], lists: bool) -> Iterator[pa.RecordBatch]:
     """Multiply a block of axes: per query and slice, the partners met here and the dot products so far.
 
-    Without ``top_n`` no lists are wanted but all pairs, and each is emitted only from its lower id.
+    Where not ``lists`` are wanted but all pairs, each is emitted only from its lower id.
     """
     batches = list(batches)
     if not batches:
         return
     block = pa.concat_batches(batches)
     axis_of = block["axis"].dictionary_encode().indices.to_numpy()
-    values = {name: block[name].to_numpy() for name in block.column_names if name != "axis"}
+    values = {name: block[name].to_numpy() for name in block.column_names if name not in ("axis", "hub")}
     ids, row_of, vector_of = np.unique(values["id"], return_index=True, return_inverse=True)
     slices = values["slices"][row_of]
     most_slices = slices.max()
+    hubs = _matrix(block["hub"].take(row_of)) if "hub" in block.column_names else None
 
-    for query, partner, sums in _sparse_product(vector_of, axis_of, values, sure=(top_n or 0) + 1):
+    for query, partner, sums in _sparse_product(vector_of, axis_of, values):
         stripe = query * most_slices + ids[partner] % slices[query]
-        kept = np.flatnonzero(partner > query if top_n is None else partner != query)
+        kept = np.flatnonzero(partner != query if lists else partner > query)
         kept = kept[np.argsort(stripe[kept], kind="stable")]
         query, partner, stripe = query[kept], partner[kept], stripe[kept]
         starts = np.flatnonzero(np.diff(stripe, prepend=-1))
         offsets = np.append(starts, len(kept))
         hub_terms = pa.nulls(len(starts), pa.list_(pa.float64()))
-        if "hub_weight" in values:
-            terms = values["hub_weight"][row_of[query]] * values["deferred_weight"][row_of[partner]]
-            hub_terms = pa.ListArray.from_arrays(offsets, terms)
+        if hubs is not None:
+            hub_terms = pa.ListArray.from_arrays(offsets, np.einsum("ij,ij->i", hubs[query], hubs[partner]))
         yield pa.record_batch(
             {
                 "id": ids[query[starts]],
+                "depth": values["depth"][row_of[query[starts]]],
                 "slice": stripe[starts] % most_slices,
                 "partners": pa.ListArray.from_arrays(offsets, ids[partner]),
                 "sums": pa.ListArray.from_arrays(offsets, sums[kept]),
@@ -57,9 +58,9 @@ def block_stripes(batches: Iterable[pa.RecordBatch], top_n: int | None) -> Itera
         )
 
 
-def merge_stripes(stripes: pa.Table, top_n: int | None) -> pa.Table:
-    """Add up the stripes of some queries, and with ``top_n`` keep just the best partners of each."""
-    queries, query_of = np.unique(stripes["id"].to_numpy(), return_inverse=True)
+def merge_stripes(stripes: pa.Table, lists: bool) -> pa.Table:
+    """Add up the stripes of some queries, and for ``lists`` keep just the ``depth`` best partners of each."""
+    queries, first_stripe, query_of = np.unique(stripes["id"].to_numpy(), return_index=True, return_inverse=True)
     partners, partner_of, row_of = _flattened(stripes["partners"])
     pairs, pair_of = _distinct(query_of[row_of] * len(partners) + partner_of)
     cosines = np.bincount(pair_of, pc.list_flatten(stripes["sums"]).to_numpy())
@@ -67,15 +68,16 @@ def merge_stripes(stripes: pa.Table, top_n: int | None) -> pa.Table:
         # Every stripe that has a pair repeats its hub term. An indexed assignment applies it once.
         cosines[pair_of] += pc.list_flatten(stripes["hub_terms"]).to_numpy()
     query, partner = np.divmod(pairs, len(partners))
-    kept = slice(None) if top_n is None else _best_per_query(query, cosines, top_n)
+    kept = _best_per_query(query, cosines, stripes["depth"].to_numpy()[first_stripe]) if lists else slice(None)
     return pa.table({"id": queries[query[kept]], "partner": partners[partner[kept]], "similarity": cosines[kept]})
 
 
 def block_neighbours(group: pa.Table, block_size: int, top_n: int) -> pa.Table:
-    """Each vector's best neighbours within its block of vectors with nearby signatures."""
+    """Each vector's best neighbours in its block of nearby signatures, with the cosine if both are here whole."""
     group = group.sort_by([(key, "ascending") for key in ("first_pick", "second_pick", "vector")])
     _, axis_of, row_of = _flattened(group["axes"])
     weight, ids, found = pc.list_flatten(group["weights"]).to_numpy(), group["vector"], []
+    is_whole = group["is_whole"].to_numpy()
     for rows in np.array_split(np.arange(len(group)), -(-len(group) // block_size)):
         inside = slice(*np.searchsorted(row_of, [rows[0], rows[-1] + 1]))
         _, column, uses = np.unique(axis_of[inside], return_inverse=True, return_counts=True)
@@ -86,33 +88,66 @@ def block_neighbours(group: pa.Table, block_size: int, top_n: int) -> pa.Table:
         cosines = block[:, 1:] @ block[:, 1:].T
         np.fill_diagonal(cosines, 0)
         one, other, cosine = _best_per_row(cosines, top_n, above=0)
-        found.append({"vector": ids.take(rows[one]), "neighbour": ids.take(rows[other]), "similarity": cosine})
+        known = pa.array(cosine, mask=~(is_whole[rows[one]] & is_whole[rows[other]]))
+        found.append({"vector": ids.take(rows[one]), "neighbour": ids.take(rows[other]), "similarity": known})
     return pa.concat_tables(map(pa.table, found))
 
 
-def best_unbought(
-    batches: Iterable[pa.RecordBatch], codes: pa.Array, factors: np.ndarray, top_n: int
-) -> Iterator[pa.RecordBatch]:
-    """For each customer, the products among ``codes`` with the highest score that are not in ``owned``."""
-    step = max(1, 8 * TERMS_PER_STEP // len(codes))
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            customers = batch.slice(start, step)
-            scores = customers["features"].flatten().to_numpy().reshape(len(customers), -1) @ factors.T
-            owned = customers["owned"]
-            scores[owned.value_parent_indices().to_numpy(), pc.index_in(owned.flatten(), codes).to_numpy()] = -np.inf
-            customer, product, score = _best_per_row(scores, top_n, above=-np.inf)
-            columns = [customers["customer_id"].take(customer), codes.take(product), score.astype(np.float64)]
-            yield pa.record_batch(columns, ["customer_id", "stock_code", "score"])
+def best_of_shelf(queries: pa.Table, shelf: pa.Table) -> pa.Table:
+    """For each query, the ``depth`` items of the shelf with the highest dot product that are not ``barred``."""
+    shelf, found = shelf.sort_by("item"), []
+    items, vectors, never = shelf["item"].combine_chunks(), _matrix(shelf["features"]), np.iinfo(np.int64).max
+    for some in queries.to_batches(max(1, 4 * TERMS_PER_STEP // len(items))):
+        scores, depths, barred = _matrix(some["features"]) @ vectors.T, some["depth"].to_numpy(), some["barred"]
+        order = np.arange(len(items)) - np.floor(scores * SCORE_SCALE + 0.5).astype(np.int64) * len(items)
+        barred_rows = np.repeat(np.arange(len(some)), barred.value_lengths().fill_null(0))
+        order[barred_rows, pc.index_in(barred.flatten(), items).to_numpy()] = never
+        deepest = min(depths.max(), len(items))
+        best = np.sort(np.partition(order, deepest - 1)[:, :deepest])
+        query, place = np.nonzero((np.arange(deepest) < depths[:, None]) & (best != never))
+        item = best[query, place] % len(items)
+        found.append([some["query"].take(query), items.take(item), scores[query, item]])
+    schema = pa.schema({"query": queries["query"].type, "item": items.type, "score": pa.float64()})
+    return pa.Table.from_batches([pa.record_batch(columns, schema) for columns in found], schema)
+
+
+def normal_equations(cells: pa.Table) -> pa.Table:
+    """What these cells add to each key's least-squares problem: their count, the right side and half the matrix."""
+    cells = cells.sort_by("key")
+    starts = np.flatnonzero(np.diff(cells["key"].combine_chunks().dictionary_encode().indices, prepend=-1))
+    features, confidence = np.ascontiguousarray(_matrix(cells["features"]).T), cells["confidence"].to_numpy()
+    sums = [np.diff(starts, append=len(cells))[None], np.add.reduceat((1 + confidence) * features, starts, axis=1)]
+    sums += [np.add.reduceat(confidence * own * features[row:], starts, axis=1) for row, own in enumerate(features)]
+    equations = np.ascontiguousarray(np.concatenate(sums).T)
+    return pa.table({"key": cells["key"].take(starts), "equations": [row.tobytes() for row in equations]})
+
+
+def solved_factors(parts: pa.Table, gram: np.ndarray, penalty: float) -> pa.Table:
+    """Add up each key's ``normal_equations`` and solve them, with a penalty in proportion to its cells."""
+    keys, rank = parts["key"].combine_chunks().dictionary_encode(), len(gram)
+    equations = np.frombuffer(b"".join(parts["equations"].to_pylist())).reshape(len(parts), -1)
+    order = np.argsort(keys.indices.to_numpy(), kind="stable")
+    sums = np.add.reduceat(equations[order], np.flatnonzero(np.diff(keys.indices.to_numpy()[order], prepend=-1)))
+    (rows, columns), matrices = np.triu_indices(rank), np.empty((len(sums), rank, rank))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = sums[:, 1 + rank :]
+    matrices += gram
+    matrices[:, range(rank), range(rank)] += penalty * sums[:, :1]
+    features = np.linalg.solve(matrices, sums[:, 1 : 1 + rank, None]).ravel()
+    lists = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * rank, features)
+    return pa.table({"key": keys.dictionary, "features": lists})
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
 def _sparse_product(
-    vector_of: np.ndarray, axis_of: np.ndarray, values: dict[str, np.ndarray], sure: int
+    vector_of: np.ndarray, axis_of: np.ndarray, values: dict[str, np.ndarray]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Sorted queries, partners and their dot products, a few queries at a time.
 
     A weight of 0 means that the entry does not play that role. Partners lie axis by axis, heaviest
-    first. If terms are sampled, a query meets the first ``sure`` of them and all that reach the bar.
+    first. If terms are sampled, a query meets enough of the first to fill its list, and all that reach the bar.
     """
     query_weight, partner_weight, is_sampled = values["query_weight"], values["partner_weight"], "bar" in values
     place = 2.0 * axis_of - partner_weight
@@ -121,6 +156,7 @@ def _sparse_product(
     per_axis = np.bincount(axis_of[partners], minlength=axis_of.max() + 1)
     starts, widths = (np.cumsum(per_axis) - per_axis)[axis_of], per_axis[axis_of]
     if is_sampled:
+        sure = values["depth"] + np.int64(1)
         reaching = np.searchsorted(place[partners], 2.0 * axis_of - values["bar"], "right") - starts
         widths = np.maximum(reaching, np.minimum(widths, sure))
     queries = _rows_sorted_by(vector_of, (query_weight > 0) & (widths > 0))
@@ -132,7 +168,8 @@ def _sparse_product(
         met = np.repeat(starts[step], width) + offset
         terms = np.repeat(query_weight[step], width) * partner_weight[met]
         if is_sampled:
-            terms = np.maximum(terms, np.repeat(values["grain"][step], width) * (offset >= sure))
+            by_chance = offset >= np.repeat(sure[step], width)
+            terms = np.maximum(terms, np.repeat(values["grain"][step], width) * by_chance)
         pairs, pair_of = _distinct(np.repeat((vector_of[step] - first) * vectors, width) + partner_vector[met])
         query, partner = np.divmod(pairs, vectors)
         yield query + first, partner, np.bincount(pair_of, terms)
@@ -162,11 +199,11 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return used, place[keys]
 
 
-def _best_per_query(query: np.ndarray, cosine: np.ndarray, top_n: int) -> np.ndarray:
+def _best_per_query(query: np.ndarray, cosine: np.ndarray, depths: np.ndarray) -> np.ndarray:
     """Indices of each query's best pairs. Pairs come sorted, so the stable sort gives ties to the lower id."""
     order = np.argsort(query * (2 * int(SCORE_SCALE)) - (cosine * SCORE_SCALE + 0.5).astype(np.int64), kind="stable")
     counts = np.bincount(query)
-    return order[np.arange(len(order)) - (np.cumsum(counts) - counts)[query] < top_n]
+    return order[np.arange(len(order)) - (np.cumsum(counts) - counts)[query] < depths[query]]
 
 
 def _best_per_row(scores: np.ndarray, top_n: int, above: float) -> tuple[np.ndarray, ...]:

@@ -1,8 +1,9 @@
 """Good neighbours for very many short vectors, by sorting LSH, at a cost in proportion to their number.
 
-Each vector picks two of its axes by weighted MinHash, so similar vectors tend to pick alike. Sorted
-by their picks, the vectors are cut into small blocks and compared exactly within each. A pick that
-very many share just fills more blocks; nobody is left out. This is repeated with other hashes.
+Every vector takes part by its heaviest entries, so that it fits in a row. It picks two of their axes
+by weighted MinHash, and similar vectors tend to pick alike. Sorted by their picks, the vectors are cut
+into small blocks and compared within each. A pick that very many share just fills more blocks; nobody
+is left out. This is repeated with other hashes.
 
 Only the choice of neighbours is approximate; every similarity returned is the exact cosine. Input
 and output are as in ``cosine``.
@@ -18,46 +19,40 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import bucket, uniform
 from tillwise.operators import cosine, kernels
 from tillwise.operators.joins import lookup
+from tillwise.operators.ranking import top_per_group
 from tillwise.sources.scratch import materialize
 
 SORTINGS = 6
 BLOCK_SIZE = 128
 VECTORS_PER_GROUP = 4096
-LONGEST_PACKED_VECTOR = 4096
+HEAVIEST_ENTRIES = 1000
 
 
 def nearest(entries: DataFrame, top_n: int, sortings: int = SORTINGS) -> DataFrame:
-    """Up to ``top_n`` neighbours per vector. Those too long for one row are compared exactly with everyone."""
+    """Up to ``top_n`` neighbours per vector. Where a block saw only part of a vector, a join completes the cosine."""
     sizes = materialize(cosine.vector_sizes(entries))
-    is_long = F.col("size") > LONGEST_PACKED_VECTOR
-    count, long_count = sizes.agg(F.count("*"), F.count_if(is_long)).first()
-    signed = _signed(cosine.unit_weights(entries, sizes).where(~is_long), sortings)
-    found = _compare_in_blocks(signed, count, top_n)
-    if long_count:
-        exact = materialize(cosine.against_all(entries, sizes.where(is_long)))
-        both_ways = exact.union(exact.select("neighbour", "vector", "similarity"))
-        found = found.union(cosine.best_neighbours(_each_pair_once(both_ways), top_n).drop("rank"))
-    # No vector has more than a few short lists here, so one shuffle by vector serves both steps.
-    distinct = _each_pair_once(found.repartition("vector"))
-    return cosine.best_neighbours(distinct, top_n, rounded=False)
-
-
-def _each_pair_once(similarities: DataFrame) -> DataFrame:
-    return similarities.groupBy("vector", "neighbour").agg(cosine.at_most_one(F.max("similarity")))
+    weighted = cosine.unit_weights(entries, sizes)
+    heaviest = top_per_group(weighted, ["vector"], [-F.col("weight"), "axis"], HEAVIEST_ENTRIES)
+    found = _compare_in_blocks(_signed(heaviest, sortings), sizes.count(), top_n)
+    candidates = materialize(found.groupBy("vector", "neighbour").agg(F.max("similarity").alias("similarity")))
+    is_open = F.col("similarity").isNull()
+    known = candidates.where(~is_open).withColumn("similarity", cosine.at_most_one(F.col("similarity")))
+    completed = cosine.of_pairs(entries, sizes, candidates.where(is_open))
+    return cosine.best_neighbours(known.unionByName(completed), top_n, rounded=False)
 
 
 def _signed(weighted: DataFrame, sortings: int) -> DataFrame:
     """One row per vector and sorting: its entries as arrays, and its two picks."""
     members = F.collect_list(F.struct(F.xxhash64("axis").alias("axis"), "weight"))
     picks = [F.struct(_pick(2 * n, "first_pick"), _pick(2 * n + 1, "second_pick")) for n in range(sortings)]
-    # The bare entries are smaller to shuffle than partial aggregates with all their picks.
-    vectors = (
-        weighted.repartition("vector")
-        .groupBy("vector")
-        .agg(members["axis"].alias("axes"), members["weight"].alias("weights"), F.array(*picks).alias("picks"))
+    vectors = weighted.groupBy("vector").agg(
+        members["axis"].alias("axes"),
+        members["weight"].alias("weights"),
+        (F.count("*") == F.max("size")).alias("is_whole"),
+        F.array(*picks).alias("picks"),
     )
     copies = materialize(vectors).select("*", F.posexplode("picks").alias("sorting", "pick"))
-    return copies.select("vector", "axes", "weights", "sorting", "pick.*")
+    return copies.select("vector", "axes", "weights", "is_whole", "sorting", "pick.*")
 
 
 def _pick(draw: int, name: str) -> Column:

@@ -12,11 +12,12 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N
 from tillwise.plans.sales import Sales
 from tillwise.session import side_by_side
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import frees_scratch, materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import read_table
 
 
+@frees_scratch
 def customer_product_quantities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customer-by-product matrix as its non-zero cells."""
     matrix = collaborative.purchase_matrix(Sales.from_ledger(spark, data_dir).lines)
@@ -28,12 +29,14 @@ def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborative.sparsity(collaborative.purchase_matrix(Sales.from_ledger(spark, data_dir).lines))
 
 
+@frees_scratch
 def item_similarity_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cosine similarity of all pairs of products that have a buyer in common."""
     similarities = collaborative.item_similarities(Sales.from_ledger(spark, data_dir).matrix)
     return Store(spark, output_dir).write("item_similarity_matrix", similarities)
 
 
+@frees_scratch
 def similar_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
