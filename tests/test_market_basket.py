@@ -16,18 +16,12 @@ def mine(spark, baskets, min_support):
     return itemsets.frequent_itemsets(literal_table(spark, rows, "invoice_no string, stock_code string"), min_support)
 
 
-@pytest.fixture(params=["trees", "counting"])
-def either_miner(request, monkeypatch):
-    if request.param == "counting":
-        monkeypatch.setattr(itemsets, "MAX_BASKETS_FOR_TREES", 0)
-
-
 @pytest.fixture(scope="module")
 def few_rules(spark):
     return rules.association_rules(mine(spark, ["abc", "abc", "aab", "ac", "bd"], 0.4))
 
 
-def test_all_frequent_sets_are_found(spark, either_miner):
+def test_all_frequent_sets_are_found(spark):
     chance = random.Random(2)
     baskets = [chance.choices("aaabbbccdefgh", k=chance.randint(1, 10)) for _ in range(93)] + ["xyz"] * 7
     subsets = [items for basket in baskets for size in range(1, 9) for items in combinations(sorted(set(basket)), size)]
@@ -37,7 +31,7 @@ def test_all_frequent_sets_are_found(spark, either_miner):
     assert rows_of(mine(spark, baskets, 0.07).table) == expected
 
 
-def test_codes_are_trimmed_and_empty_baskets_do_not_count(spark, either_miner):
+def test_codes_are_trimmed_and_empty_baskets_do_not_count(spark):
     found = mine(spark, [["a", " a", None], ["A"], [" ", ""]], 0.5)
     assert (found.basket_count, rows_of(found.table)) == (2, [(["A"], 1), (["a"], 1)])
 

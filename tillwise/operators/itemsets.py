@@ -6,7 +6,6 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +13,8 @@ from tillwise.functions.numbers import exact
 from tillwise.operators.baskets import basket_lines
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import literal_table
 
 MIN_SUPPORT = 0.01
-# FP-growth builds, in one task, a tree of all the baskets that hold a product.
-MAX_BASKETS_FOR_TREES = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -46,8 +42,7 @@ def frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> Ite
 
     A first scan counts the baskets and each product's lines. Only products with enough lines can be
     frequent, and only those are gathered into baskets by the second scan. There are at most (lines
-    per basket / ``min_support``) of them, which bounds the largest basket. The sets then come from
-    FP-growth, or from counting where its trees would not fit a task.
+    per basket / ``min_support``) of them, which bounds the largest basket.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
@@ -68,44 +63,29 @@ def frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> Ite
         .groupBy("invoice_no")
         .agg(F.expr("sort_array(collect_set(stock_code)) AS basket"))
     )
-    mine = _grow_trees if basket_count <= MAX_BASKETS_FOR_TREES else _count_by_size
-    return Itemsets(mine(baskets, needed), basket_count)
-
-
-def _grow_trees(baskets: DataFrame, needed: int) -> DataFrame:
-    """The sets in at least ``needed`` baskets, by FP-growth."""
-    spark = baskets.sparkSession
-    baskets = baskets.repartition(spark.sparkContext.defaultParallelism, "invoice_no").select("basket").persist()
-    try:
-        count = baskets.count()
-        if count < needed:
-            return literal_table(spark, [], "items array<string>, baskets bigint")
-        # FP-growth takes the ceiling of its threshold, so half a basket less is safe from float error.
-        found = FPGrowth(itemsCol="basket", minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
-        return materialize(found.selectExpr("sort_array(items) AS items", "freq AS baskets").hint("rebalance"))
-    finally:
-        baskets.unpersist()
+    return Itemsets(_count_by_size(baskets, needed), basket_count)
 
 
 def _count_by_size(baskets: DataFrame, needed: int) -> DataFrame:
-    """The same sets by Apriori, in one pass over the baskets per set size.
+    """The sets in at least ``needed`` baskets, by Apriori with two set sizes in each pass.
 
-    A basket extends each frequent set that it holds by each of its later products. The extensions
-    are counted where the basket lies, so a task shuffles one row per candidate set at most.
+    Each frequent set that a basket holds is a stored row, with the basket's later products as its ``rest``.
+    Extensions are counted where that row lies, so a task shuffles one row per candidate set at most,
+    and no task has to hold all the baskets of a product, as in FP-growth.
     """
-    held = materialize(baskets).selectExpr("invoice_no", "basket", "slice(basket, 1, 0) AS items", "0 AS last")
-    levels = []
-    while True:
-        extended = (
-            held.where("last < size(basket)")
-            .withColumn("last", F.expr("explode(sequence(last + 1, size(basket)))"))
-            .withColumn("items", F.expr("items || array(element_at(basket, last))"))
-        )
-        counts = extended.groupBy("items").agg(F.count("*").alias("baskets"))
+    held, levels = materialize(baskets.selectExpr("slice(basket, 1, 0) AS items", "basket AS rest")), []
+    while not levels or not held.isEmpty():
+        by_one = _extended(held)
+        by_two = _extended(by_one)
+        counts = by_one.union(by_two).groupBy("items").agg(F.count("*").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= needed)))
-        if levels[-1].isEmpty():
-            return reduce(DataFrame.union, levels)
-        held = lookup(extended, levels[-1], ["items"], spread_by=["invoice_no"], how="left_semi")
+        held = materialize(lookup(by_two.where("size(rest) > 0"), levels[-1], ["items"], ["rest"], how="left_semi"))
+    return reduce(DataFrame.union, levels)
+
+
+def _extended(held: DataFrame) -> DataFrame:
+    each = held.selectExpr("*", "posexplode(rest) AS (place, product)")
+    return each.selectExpr("items || array(product) AS items", "slice(rest, place + 2, size(rest)) AS rest")
 
 
 def _baskets_needed(min_support: float, basket_count: int) -> int:

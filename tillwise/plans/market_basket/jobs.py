@@ -12,6 +12,7 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N
 from tillwise.operators.rules import MIN_CONFIDENCE
 from tillwise.plans.sales import Sales
+from tillwise.sources.scratch import frees_scratch
 from tillwise.sources.store import Store
 from tillwise.sources.tables import read_table
 
@@ -19,6 +20,7 @@ SWEPT_SUPPORTS = (0.005, 0.01, 0.03)
 SWEPT_CONFIDENCES = (0.3, 0.5, 0.7)
 
 
+@frees_scratch
 def transaction_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one basket of distinct products per invoice."""
     table = baskets.baskets(Sales.from_ledger(spark, data_dir).lines).select(
@@ -48,6 +50,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = M
     )
 
 
+@frees_scratch
 def association_rules(
     spark: SparkSession,
     data_dir: str,
@@ -96,6 +99,6 @@ def checkout_cart_recommendations(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def write_rules(store: Store, mined: DataFrame) -> DataFrame:
-    """Store the rule table, also when it is empty."""
+    """Store the rule table and a copy for people, also when it is empty."""
     table = rules.rules_as_text(mined).select("antecedents", "consequents", *rules.MEASURES)
-    return store.write("association_rules", table)
+    return store.write_report("association_rules", table)
