@@ -138,7 +138,7 @@ def test_merging_needs_a_started_table(spark):
 
 
 def test_a_keyed_table_shows_each_keys_latest_batch_across_snapshots(spark, monkeypatch):
-    monkeypatch.setattr(batched, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(batched, "COMPACT_EVERY", 2)
     columns = "key string, value int"
     table = batched.KeyedTable(Store(spark), "table", columns, ["key"])
 
@@ -153,3 +153,14 @@ def test_a_keyed_table_shows_each_keys_latest_batch_across_snapshots(spark, monk
     assert rows_of(table.read(before=2)) == [("a", 5), ("b", 3), ("c", 4)]
     assert rows_of(table.read()) == [("a", 5), ("c", 7), ("d", 6)]
     assert table.next_batch() == 4
+
+
+def test_an_append_table_reads_packs_in_place_of_old_batches(spark, monkeypatch):
+    monkeypatch.setattr(batched, "COMPACT_EVERY", 2)
+    table = batched.AppendTable(Store(spark), "table", "id bigint")
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert [rows_of(table.read(before)) for before in (2, 4, None)] == [list(zip(range(n))) for n in (2, 4, 5)]
+    read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert read == {"batch-000000000", "pack-000000002", "pack-000000004"}
+    assert [path.split("/")[-1] for path in table.superseded()] == ["batch-000000001", "batch-000000002"]

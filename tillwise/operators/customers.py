@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import stages
 from tillwise.functions.dates import days, elapsed_days
+from tillwise.operators.joins import with_keys_of
 from tillwise.operators.moments import latest_moment
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.schemas import CUSTOMER_FEATURES
@@ -68,7 +69,7 @@ def updated_totals(
     new = new_facts.withColumns({"subject": subject, "is_new": F.lit(True)})
     old = old_facts.withColumns({"subject": subject, "is_new": F.lit(False)})
     combined = (
-        old.join(new, [*CUSTOMER, "subject"], "left_semi")
+        with_keys_of(old, new, [*CUSTOMER, "subject"])
         .unionByName(new)
         .groupBy(*CUSTOMER, *FACETS, "by_country")
         .agg(

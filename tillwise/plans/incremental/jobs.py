@@ -24,14 +24,12 @@ def merge_feed_into_customers(spark: SparkSession, data_dir: str, output_dir: st
 def late_lines_monthly_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add fed and back-dated lines to the monthly data, restating only the months that they touch."""
     table = MonthlyTable(Store(spark, output_dir))
-    table.start(lambda: Sales.from_ledger(spark, data_dir).lines)
-    table.merge(read_table(spark, data_dir, "invoice_feed"))
+    table.catch_up(lambda: Sales.from_ledger(spark, data_dir).lines, read_table(spark, data_dir, "invoice_feed"))
     return table.read()
 
 
 def incremental_similar_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new purchases into the matrix, refresh the neighbours that they affect, and show how the lists moved."""
     table = NeighbourTable(Store(spark, output_dir))
-    table.start(lambda: Sales.from_ledger(spark, data_dir).lines)
-    table.merge(read_table(spark, data_dir, "invoice_feed"))
+    table.catch_up(lambda: Sales.from_ledger(spark, data_dir).lines, read_table(spark, data_dir, "invoice_feed"))
     return table.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_end
 from tillwise.operators import cleaning, collaborative, customers, reports
 from tillwise.operators.collaborative import CELL
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, with_keys_of
 from tillwise.sources import scratch
 from tillwise.sources.batched import AppendTable, KeyedTable
 from tillwise.sources.schemas import CLEAN_TRANSACTIONS
@@ -34,7 +34,17 @@ class MergedTable(ABC):
     def start(self, clean_lines: Callable[[], DataFrame]) -> None:
         """Build the table from the ledger's clean lines, unless that was done before."""
         if self.result.next_batch() == 0:
-            self.result.upsert(self._from_ledger(clean_lines()), 0)
+            with scratch.scope(self.store.spark):
+                self.result.upsert(self._from_ledger(clean_lines()), 0)
+
+    def catch_up(self, clean_lines: Callable[[], DataFrame], feed: DataFrame) -> None:
+        """Start if need be, then merge all new messages at once."""
+        self.start(clean_lines)
+        self.merge(feed)
+
+    def merged_lines(self) -> DataFrame:
+        """The lines of all messages that have been taken in."""
+        return self.log.read(self._committed()).drop("message_id")
 
     def merge(self, feed: DataFrame) -> None:
         """Take in those valid messages that have not been merged yet."""
@@ -45,7 +55,8 @@ class MergedTable(ABC):
                 self.result.upsert(self._changed_by(lines, batch_id), batch_id)
 
     def _unseen(self, feed: DataFrame) -> DataFrame:
-        return cleaning.valid_messages(feed).join(self.log.read(self._committed()), "message_id", "left_anti")
+        seen = with_keys_of(self.log.read(self._committed()), feed, ["message_id"])
+        return cleaning.valid_messages(feed).join(seen, "message_id", "left_anti")
 
     def _committed(self) -> int:
         batches = self.result.next_batch()
@@ -78,9 +89,10 @@ class CustomerTable(MergedTable):
     def catch_up_by_month(self, clean_lines: Callable[[], DataFrame], feed: DataFrame) -> None:
         """Start if need be, then merge the feed one calendar month of ``sent_at`` at a time."""
         self.start(clean_lines)
-        month = month_end(F.col("sent_at"))
-        for (sent_in,) in sorted(self._unseen(feed).select(month).distinct().collect()):
-            self.merge(feed.where(month == sent_in))
+        sent_at = F.col("sent_at")
+        for (month,) in sorted(self._unseen(feed).select(F.trunc(sent_at.cast("date"), "month")).distinct().collect()):
+            start, end = (F.add_months(F.lit(month), later).cast("timestamp_ntz") for later in (0, 1))
+            self.merge(feed.where((sent_at >= start) & (sent_at < end)))
 
     def read(self) -> DataFrame:
         """The current features and ``merge_status``. Recency is derived here, so time passing rewrites no row."""
@@ -143,12 +155,18 @@ class MonthlyTable(MergedTable):
 
 
 class NeighbourTable(MergedTable):
-    """The purchase matrix and every product's most similar products."""
+    """The purchase matrix, its products' norms, and every product's most similar products.
+
+    A merge rewrites the cells and norms that it changes, and multiplies only the customers of the
+    products whose lists can have moved.
+    """
 
     def __init__(self, store: Store):
         columns = "stock_code string, rec_rank int, recommended string, similarity double"
         super().__init__(KeyedTable(store, "neighbour_lists", columns, ["stock_code"]), "matrix_messages")
         self.cells = KeyedTable(store, "matrix_cells", "customer_id bigint, stock_code string, quantity bigint", CELL)
+        norms = "stock_code string, buyers bigint, squares decimal(38, 0)"
+        self.norms = KeyedTable(store, "product_norms", norms, ["stock_code"])
 
     def read(self) -> DataFrame:
         """The current lists, each entry with its ``previous_rank`` from before the latest merge."""
@@ -158,19 +176,26 @@ class NeighbourTable(MergedTable):
         return current.join(previous, pair, "left").select(*current.columns, "previous_rank")
 
     def _from_ledger(self, lines: DataFrame) -> DataFrame:
-        return collaborative.similar_items(self.cells.upsert(collaborative.purchase_matrix(lines), 0))
+        matrix = self.cells.upsert(collaborative.purchase_matrix(lines), 0)
+        return collaborative.similar_items(matrix, norms=self.norms.upsert(collaborative.product_norms(matrix), 0))
 
     def _changed_by(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        added = collaborative.purchase_matrix(lines)
-        earlier = self.cells.read(batch_id, only=added.select(*CELL))
+        added = materialize(collaborative.purchase_matrix(lines))
+        earlier = materialize(self.cells.read(batch_id, only=added.select(*CELL)))
         changed = self.cells.upsert(collaborative.purchase_matrix(earlier.unionByName(added)), batch_id)
-        matrix = materialize(self.cells.read(batch_id + 1))
+        sold_more = materialize(added.select("stock_code").distinct())
+        taken_back = collaborative.product_norms(earlier).select("stock_code", -F.col("buyers"), -F.col("squares"))
+        parts = self.norms.read(batch_id, only=sold_more).union(taken_back).union(collaborative.product_norms(changed))
+        self.norms.upsert(parts.groupBy("stock_code").sum().toDF(*parts.columns), batch_id)
+
+        def cells_of(rows: DataFrame, key: str) -> DataFrame:
+            return self.cells.read(batch_id + 1, only=materialize(rows.select(key).distinct()))
+
         # A cosine can rise only through a customer who bought more. It can fall wherever one of the
         # two products sold more, but that only matters to a list in which the product stands.
-        bought_more = changed.select("customer_id").distinct()
-        sold_more = changed.select(F.col("stock_code").alias("recommended")).distinct()
-        may_rise = lookup(matrix, bought_more, ["customer_id"], spread_by=["stock_code"], how="left_semi")
-        listed = self.result.read(batch_id)
-        may_fall = lookup(listed, sold_more, ["recommended"], spread_by=["stock_code"], how="left_semi")
-        affected = may_rise.select("stock_code").union(may_fall.select("stock_code"))
-        return collaborative.similar_items(matrix, products=affected)
+        may_rise, listed = cells_of(added, "customer_id"), self.result.read(batch_id)
+        may_fall = lookup(listed, sold_more.toDF("recommended"), ["recommended"], ["stock_code"], how="left_semi")
+        affected = materialize(may_rise.select("stock_code").union(may_fall.select("stock_code")).distinct())
+        matrix = materialize(cells_of(cells_of(affected, "stock_code"), "customer_id"))
+        norms = self.norms.read(batch_id + 1, only=matrix.select("stock_code").distinct())
+        return collaborative.similar_items(matrix, products=affected, norms=norms)

@@ -3,6 +3,9 @@
 Each batch goes into a subfolder of its own, which counts only when its write is committed. Writing
 a batch again replaces that subfolder, and reading ``before`` a batch shows the table as that batch
 first found it. So a job that stopped anywhere in a batch can simply run the batch again.
+
+Now and then the batches are compacted, so that readers need not open ever more small files. Nothing
+is removed, since a reader may still be at work; ``superseded`` lists what housekeeping may remove.
 """
 
 from __future__ import annotations
@@ -13,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, with_keys_of
 from tillwise.sources import files
 from tillwise.sources.store import Store
 
-CHANGES, SNAPSHOT = "batch", "snapshot"
-SNAPSHOT_EVERY = 50
+CHANGES, PACK, SNAPSHOT = "batch", "pack", "snapshot"
+COMPACT_EVERY = 50
 
 _BOOKKEEPING = [StructField("_batch", LongType()), StructField("_cleared", BooleanType())]
 
@@ -32,7 +35,11 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch, and return its rows as read back."""
-        return self._write(CHANGES, batch_id, self._stamped(rows, batch_id)).select(*self.schema.names)
+        written = self._write(CHANGES, batch_id, self._stamped(rows, batch_id))
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            loose = [part for part in self._parts(batch_id) if part[0] > batch_id - COMPACT_EVERY]
+            self._write(PACK, batch_id, self._scan(loose).unionByName(written).hint("rebalance"))
+        return written.select(*self.schema.names)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
@@ -42,6 +49,13 @@ class AppendTable:
         """The number after that of the last committed batch."""
         return max((batch_id + 1 for batch_id, _ in self._parts(None)), default=0)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither the table nor a repeat of its last batch reads any more."""
+        last = self.next_batch() - 1
+        needed = {name for before in (last, None) for _, name in self._parts(before)}
+        names = files.finished_subfolders(self.store.spark, self.store.path(self.name))
+        return [self.store.path(self.name, name) for name in sorted(set(names) - needed)]
+
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         declared = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
         return rows.select(*declared, F.lit(batch_id).cast("bigint").alias("_batch"), F.lit(False).alias("_cleared"))
@@ -50,12 +64,16 @@ class AppendTable:
         return self.store.write(f"{self.name}/{_part_name(kind, batch_id)}", rows)
 
     def _parts(self, before: int | None) -> list[tuple[int, str]]:
-        """Number and name of the subfolders that make up the table: the last snapshot and all after it."""
+        """Number and name of the subfolders that make up the table.
+
+        A snapshot stands for everything up to it, and a pack for the batches since the one before.
+        """
         names = files.finished_subfolders(self.store.spark, self.store.path(self.name))
         parts = sorted((int(name.rpartition("-")[2]), name) for name in names)
         parts = [part for part in parts if before is None or part[0] < before]
         start = max((index for index, (_, name) in enumerate(parts) if name.startswith(SNAPSHOT)), default=0)
-        return parts[start:]
+        packed = {last - back for last, name in parts if name.startswith(PACK) for back in range(COMPACT_EVERY)}
+        return [(number, name) for number, name in parts[start:] if name.startswith(PACK) or number not in packed]
 
     def _scan(self, parts: Sequence[tuple[int, str]]) -> DataFrame:
         reader = self.store.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
@@ -84,7 +102,7 @@ class KeyedTable(AppendTable):
             marks = cleared.select(*self.keys, F.lit(batch_id).alias("_batch"), F.lit(True).alias("_cleared"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         written = self._write(CHANGES, batch_id, changes)
-        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             parts = [*self._parts(batch_id), (batch_id, _part_name(CHANGES, batch_id))]
             self._write(SNAPSHOT, batch_id, self._current(parts))
         return written.where(~F.col("_cleared")).select(*self.schema.names)
@@ -96,7 +114,7 @@ class KeyedTable(AppendTable):
     def _current(self, parts: Sequence[tuple[int, str]], only: DataFrame | None = None) -> DataFrame:
         def versions(some_parts: Sequence[tuple[int, str]]) -> DataFrame:
             rows = self._scan(some_parts)
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
+            return rows if only is None else with_keys_of(rows, only, only.columns)
 
         rows = versions(parts).where("NOT _cleared")
         if len(parts) < 2:
