@@ -1,5 +1,6 @@
 """The classifiers, judged on held-out customers against an exact solver and against plain rules."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -90,6 +91,37 @@ def test_trees_keep_up_with_the_tenure_rule(trained, people, name):
     assert f1(tested.repeat_buyer, verdicts.predicted) >= tenure_rule_f1(tested) - 0.05
 
 
+def test_a_tree_over_many_customers_still_gives_a_single_one_their_own_leaf(spark):
+    customers = spark.range(20_000).selectExpr(
+        "id AS customer_id", "int(id % 2 = 1 OR id = 0) AS repeat_buyer", "'train' AS side", "id % 2 AS signal"
+    )
+    # Only customer 0 combines these two common values.
+    marked = customers.selectExpr("*", "int(id % 3 = 0) AS one", "int(id % 3 = 1 OR id = 0) AS other")
+    experiment = Experiment(marked, ["signal", "one", "other"])
+    assert experiment.fit(TREE).score(marked).where("predicted != repeat_buyer").isEmpty()
+    from_a_sample = experiment.fit(TREE, replace(DEFAULT_SETTINGS, max_tree_rows=100)).score(marked)
+    assert rows_of(from_a_sample.where("predicted != repeat_buyer").select("customer_id")) == [(0,)]
+
+
+def test_the_single_model_jobs_agree_with_the_comparison(spark, small_shop):
+    comparison = jobs.train_repeat_buyer_models(spark, small_shop, settings=SMALL_MODELS)
+    compared = {row.model: row for row in comparison.collect()}
+    for name, job in {LOGISTIC: jobs.logistic_repeat_model, FOREST: jobs.random_forest_repeat_model}.items():
+        verdicts = job(spark, small_shop, SMALL_MODELS).toPandas()
+        assert list(verdicts) == ["customer_id", "repeat_buyer", "probability", "predicted"]
+        assert len(verdicts) == compared[name].test_size
+        assert f1(verdicts.repeat_buyer, verdicts.predicted) == pytest.approx(compared[name].f1)
+
+
+def test_more_than_ten_thousand_spellings_of_countries_are_no_obstacle(spark):
+    customers = spark.range(10_050).selectExpr(
+        "id AS customer_id", "format_string('%05d', id) AS country", "int(id % 2) AS repeat_buyer"
+    )
+    experiment = Experiment(customers.selectExpr("*", "if(customer_id < 20, 'train', 'test') AS side"), ["country"])
+    assert experiment.inputs.width == 10_049
+    assert experiment.fit(LOGISTIC).score(customers.limit(20)).where("predicted != repeat_buyer").isEmpty()
+
+
 def test_the_comparison_reports_the_models_own_verdicts(trained):
     rows = {row.model: row for row in trained.result.comparison.collect()}
     for name in MODEL_NAMES:
@@ -123,7 +155,7 @@ def test_a_missing_or_half_saved_model_fails_clearly(spark, trained):
 def test_both_importances_put_tenure_first(spark, trained, people):
     forest, tested = trained.result.models[FOREST], people[people.side == "test"]
     countries = sorted(people.country.dropna().unique())[1:]
-    shares = importance.impurity_importance(spark, forest).toPandas().set_index("feature")
+    shares = importance.impurity_importance(forest).toPandas().set_index("feature")
     assert set(shares.index) == {*NUMERIC_INPUTS, *[f"Country_{country}" for country in countries]}
     assert shares.importance.sum() == pytest.approx(1)
     assert shares.importance_rank["tenure_days"] == 1

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import SEED
+from tillwise.functions.numbers import SEED, uniform
 from tillwise.operators import splits
 from tillwise.operators.model_inputs import DEFAULT_COLUMNS, ModelInputs
 from tillwise.session import side_by_side
@@ -37,16 +37,17 @@ MIN_TASKS = {LOGISTIC: 2, TREE: 2, FOREST: 8}
 class ModelSettings:
     """How large the models may get.
 
-    Trees are not pruned. But a model has to fit in one process, so with more customers than
-    ``max_leaves`` the smallest leaf grows instead of the trees.
+    Trees are not pruned, and 30 is the deepest that MLlib grows them. A model has to fit in one
+    process, so trees learn from at most about ``max_tree_rows`` labelled customers, drawn by a hash
+    of their id. Every customer is scored.
     """
 
     max_iterations: int = 2000
     tree_depth: int = 30
     forest_trees: int = 300
-    forest_depth: int = 15
-    max_leaves: int = 8192
-    bins: int = 32
+    forest_depth: int = 30
+    max_tree_rows: int = 2_000_000
+    bins: int = 128
     seed: int = SEED
 
 
@@ -63,10 +64,14 @@ class Classifier:
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of class 1, and ``predicted``. No row is lost."""
-        return self.score_values(customers.withColumn("values", self.inputs.values()))
+        return self.score_prepared(self.inputs.prepared(customers)).drop("inputs")
+
+    def score_prepared(self, rows: DataFrame) -> DataFrame:
+        """Like ``score``, for rows that have their ``inputs``."""
+        return self.score_values(rows.withColumn("values", self.inputs.values(F.col("inputs"))))
 
     def score_values(self, rows: DataFrame) -> DataFrame:
-        """Like ``score``, for rows whose inputs are already prepared in the array ``values``."""
+        """Like ``score``, for rows whose inputs are written out in the array ``values``."""
         kept = [column for column in rows.columns if column != "values"]
         scored = self.pipeline.transform(rows.withColumn("features", array_to_vector("values")))
         is_constant = dict(scored.dtypes)["probability"] == "double"
@@ -102,7 +107,8 @@ class Experiment:
             chance = next(iter(self.class_sizes), 0.5)
             fitted = SQLTransformer(statement=f"SELECT *, CAST({chance} AS DOUBLE) AS probability FROM __THIS__")
         else:
-            fitted = estimator.fit(self._examples.coalesce(self._tasks(name)))
+            share = 1.0 if name == LOGISTIC else settings.max_tree_rows / self.train_size
+            fitted = estimator.fit(self._examples.where(F.col("lot") <= share).coalesce(self._tasks(name)))
         return Classifier(name, self.inputs, PipelineModel([fitted]))
 
     def _tasks(self, name: str) -> int:
@@ -113,15 +119,16 @@ class Experiment:
         enable_checkpoints(self.customers.sparkSession)
         # Saying how many classes and inputs there are saves the passes that would find out.
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        width = {"ml_attr": {"num_attrs": len(self.inputs.names)}}
+        width = {"ml_attr": {"num_attrs": self.inputs.width}}
         return (
-            self.customers.where(F.col("side") == splits.TRAIN)
+            self.inputs.prepared(self.customers.where(F.col("side") == splits.TRAIN))
             .repartition(self._tasks(FOREST), "customer_id")
             .sortWithinPartitions("customer_id")
             .select(
                 F.col(label).cast("double").alias("label", metadata=two_classes),
                 weight.alias("weight"),
-                array_to_vector(self.inputs.values()).alias("features", metadata=width),
+                array_to_vector(self.inputs.values(F.col("inputs"))).alias("features", metadata=width),
+                uniform("customer_id").alias("lot"),
             )
             .checkpoint()
         )
@@ -133,12 +140,7 @@ class Experiment:
             return LogisticRegression(
                 maxIter=settings.max_iterations, regParam=1 / size, standardization=False, weightCol="weight"
             )
-        shared = {
-            "weightCol": "weight",
-            "seed": settings.seed,
-            "maxBins": settings.bins,
-            "minInstancesPerNode": math.ceil(size / settings.max_leaves),
-        }
+        shared = {"weightCol": "weight", "seed": settings.seed, "maxBins": settings.bins}
         if name == TREE:
             return DecisionTreeClassifier(maxDepth=settings.tree_depth, **shared)
         if name == FOREST:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import metrics
 from tillwise.functions.numbers import SEED, bucket
 from tillwise.operators.classifiers import Classifier
 from tillwise.operators.model_evaluation import scores
+from tillwise.operators.model_inputs import with_value
 from tillwise.operators.ranking import top_rows
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import literal_table
@@ -20,13 +21,13 @@ CUSTOMERS_PER_CIRCLE = 1000
 CUSTOMERS_PER_TASK = 10_000
 
 
-def impurity_importance(spark: SparkSession, model: Classifier) -> DataFrame:
+def impurity_importance(model: Classifier) -> DataFrame:
     """Each input's share of the decrease in Gini impurity over a tree model's splits; all 0 without splits."""
-    features = model.inputs.names
-    shares = getattr(model.pipeline.stages[-1], "featureImportances", [0.0] * len(features))
-    rows = [(feature, float(shares[position])) for position, feature in enumerate(features)]
-    table = literal_table(spark, rows, "feature string, importance double")
-    ranked = top_rows(table, [-F.col("importance"), "feature"], len(rows), "importance_rank")
+    inputs, fitted = model.inputs.to_table(), model.pipeline.stages[-1]
+    shares = fitted.featureImportances.toArray().tolist() if hasattr(fitted, "featureImportances") else []
+    found = literal_table(inputs.sparkSession, enumerate(shares), "position int, importance double")
+    table = inputs.join(found, "position", "left").select("feature", "importance").fillna(0.0)
+    ranked = top_rows(table, [-F.col("importance"), "feature"], model.inputs.width, "importance_rank")
     return ranked.select("feature", "importance", "importance_rank")
 
 
@@ -40,14 +41,18 @@ def permutation_importance(
     are corrected by the difference.
     """
     spark, outcomes = customers.sparkSession, ("tp", "fp", "fn")
-    own_values = model.inputs.values().alias("own")
-    baseline = materialize(model.score(customers).select("customer_id", "repeat_buyer", "predicted", own_values))
+    scored = model.score_prepared(model.inputs.prepared(customers))
+    baseline = materialize(scored.select("customer_id", "repeat_buyer", "predicted", F.col("inputs").alias("own")))
     unshuffled = scores(baseline).first()
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(unshuffled["customers"] / CUSTOMERS_PER_TASK))
 
-    position, donated = F.col("position"), F.col("donated")
-    differences = F.transform("own", lambda value, index: F.when(value != donated[index], index))
-    swapped = F.transform("own", lambda value, index: F.when(index == position, donated[index]).otherwise(value))
+    position, own, donated = F.col("position"), F.col("own"), F.col("donated")
+    numbers = F.transform(own["numbers"], lambda value, index: F.when(value != donated["numbers"][index], index))
+    moved = ~own["position"].eqNullSafe(donated["position"])
+    differences = F.concat(numbers, F.array(F.when(moved, own["position"]), F.when(moved, donated["position"])))
+    as_indicator = F.when(position == donated["position"], donated["value"]).otherwise(0.0)
+    donation = F.coalesce(F.get(donated["numbers"], position), as_indicator)
+    swapped = with_value(model.inputs.values(own), position, donation)
     altered = (
         _with_donors(baseline, unshuffled["customers"], shuffles, seed)
         # Scoring is the cost. Similar rows in a row walk the same branches, which then stay in the CPU cache.
@@ -65,7 +70,7 @@ def permutation_importance(
     )
     fall = unshuffled["f1"] - metrics.class_scores(*[F.col(name) + unshuffled[name] for name in outcomes])["f1"]
     return (
-        model.inputs.to_table(spark)
+        model.inputs.to_table()
         .withColumn("shuffle", F.explode(F.lit(list(range(shuffles)))))
         .join(shifts, ["position", "shuffle"], "left")
         .fillna(0, list(outcomes))

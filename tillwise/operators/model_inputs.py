@@ -2,43 +2,45 @@
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import lookup
 from tillwise.operators.splits import TRAIN
 from tillwise.session import side_by_side
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import literal_table
 
 # The invoice count and the purchase rate are left out: they would give the label away.
 NUMERIC_INPUTS = ("items", "unique_products", "total_spend", "avg_line_value", "recency_days", "tenure_days")
 DEFAULT_COLUMNS = (*NUMERIC_INPUTS, "country")
 COUNTRY_PREFIX = "Country_"
-MAX_COUNTRIES = 10_000
 
-_FIELDS = "feature string, country string, mean double, deviation double"
+_COLUMNS = "position int, feature string, country string, mean double, deviation double"
 
 
-class Input(NamedTuple):
-    """A numeric column, or if ``country`` is set the 0/1 indicator of that country."""
+class Number(NamedTuple):
+    """A numeric column with its training figures. Without training rows there is no mean."""
 
     feature: str
-    country: str | None
-    mean: float
+    mean: float | None
     deviation: float
 
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """The inputs in the order in which a model expects them. An unknown country sets no indicator."""
+    """The ``width`` inputs of a model: the numbers, then a 0/1 indicator for each country.
 
-    numeric: tuple[Input, ...]
-    indicators: tuple[Input, ...]
+    Countries are free text, so the ``indicators`` stay a table. An unknown country sets none.
+    """
+
+    numbers: tuple[Number, ...]
+    indicators: DataFrame
+    width: int
 
     @classmethod
     def fit(cls, customers: DataFrame, columns: Sequence[str] = DEFAULT_COLUMNS) -> ModelInputs:
@@ -47,71 +49,92 @@ class ModelInputs:
         If ``country`` is among the columns, every country on either side gets an indicator, except
         the lowest, which all zeros stand for.
         """
-        numeric, indicators = side_by_side(
-            customers.sparkSession,
-            lambda: _fit_numeric(customers, [name for name in columns if name != "country"]),
-            lambda: _fit_indicators(customers) if "country" in columns else [],
-        )
-        return cls(tuple(numeric), tuple(indicators))
+        spark, names = customers.sparkSession, [name for name in columns if name != "country"]
+
+        def fit_indicators() -> tuple[DataFrame, int]:
+            if "country" not in columns:
+                return literal_table(spark, [], _COLUMNS), 0
+            table = materialize(_indicators(customers, first_position=len(names)))
+            return table, table.count()
+
+        numbers, (indicators, count) = side_by_side(spark, lambda: _fit_numbers(customers, names), fit_indicators)
+        return cls(numbers, indicators, len(numbers) + count)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> ModelInputs:
         """Restore what ``to_table`` gave."""
-        inputs = [Input(*row[1:]) for row in sorted(table.select("position", *Input._fields).collect())]
-        numeric = tuple(item for item in inputs if item.country is None)
-        return cls(numeric, tuple(inputs[len(numeric) :]))
+        numbers = sorted(table.where("country IS NULL").select("position", *Number._fields).collect())
+        indicators = materialize(table.where("country IS NOT NULL").select("position", "country", *Number._fields))
+        return cls(tuple(Number(*row[1:]) for row in numbers), indicators, table.count())
 
-    @property
-    def names(self) -> list[str]:
-        """The names of all inputs."""
-        return [item.feature for item in self.numeric + self.indicators]
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
+    def to_table(self) -> DataFrame:
         """One row per input, with its ``position`` from 0."""
-        rows = [(position, *item) for position, item in enumerate(self.numeric + self.indicators)]
-        return literal_table(spark, rows, f"position int, {_FIELDS}")
-
-    def values(self) -> Column:
-        """All standardised inputs of a customer as an array."""
-        numbers = F.array(*self._standardised_numbers())
-        if not self.indicators:
-            return numbers
-        # One constant for all countries keeps the plan small, however many there are.
-        as_json = json.dumps([item._asdict() for item in self.indicators])
-        indicators = F.transform(
-            F.from_json(F.lit(as_json), f"array<struct<{_FIELDS}>>"),
-            lambda item: (item.country.eqNullSafe(F.col("country")).cast("double") - item.mean) / item.deviation,
-        )
-        return F.concat(numbers, indicators)
+        rows = [(position, name, None, *figures) for position, (name, *figures) in enumerate(self.numbers)]
+        return literal_table(self.indicators.sparkSession, rows, _COLUMNS).unionByName(self.indicators)
+
+    def prepared(self, customers: DataFrame) -> DataFrame:
+        """Add ``inputs``: the standardised ``numbers``, and ``position`` and ``value`` of the indicator that is set.
+
+        Indicators are scaled but not centred, so that all others stay 0. Neither a tree nor a
+        regression with an intercept can tell the difference.
+        """
+        numbers = F.array(*self._standardised_numbers()).cast("array<double>")
+        inputs = F.struct(numbers.alias("numbers"), "position", (1 / F.col("deviation")).alias("value"))
+        return self._with_indicator(customers).select(*customers.columns, inputs.alias("inputs"))
+
+    def values(self, inputs: Column) -> Column:
+        """Prepared ``inputs`` as an array of the full width."""
+        unset = F.concat(inputs["numbers"], F.array_repeat(F.lit(0.0), self.width - len(self.numbers)))
+        return F.coalesce(with_value(unset, inputs["position"], inputs["value"]), unset)
 
     def compact_matrix(self, customers: DataFrame) -> DataFrame:
         """The standardised inputs as columns, showing only the one country indicator that is set."""
-        indicators = self.to_table(customers.sparkSession).selectExpr(
-            "country", "feature AS country_feature", "(1 - mean) / deviation AS country_z"
+        country = F.col("feature").alias("country_feature"), F.expr("(1 - coalesce(mean, 0)) / deviation AS country_z")
+        return self._with_indicator(customers).select("customer_id", "side", *self._standardised_numbers(), *country)
+
+    def drift(self, customers: DataFrame) -> DataFrame:
+        """Each input's unscaled ``train_mean`` beside its ``current_mean`` over these customers."""
+        names = [number.feature for number in self.numbers]
+        count, *means = customers.agg(F.count("*"), *map(F.avg, names)).first()
+        share = F.try_divide(F.coalesce("count", F.lit(0)), F.lit(count))
+        current = F.when(F.col("country").isNull(), F.lit(means).cast("array<double>")[F.col("position")])
+        return (
+            self.to_table()
+            .join(customers.groupBy("country").count(), "country", "left")
+            .select("feature", F.col("mean").alias("train_mean"), current.otherwise(share).alias("current_mean"))
         )
-        # At most MAX_COUNTRIES rows.
-        matched = customers.join(F.broadcast(indicators), "country", "left")
-        return matched.select("customer_id", "side", *self._standardised_numbers(), "country_feature", "country_z")
+
+    def _with_indicator(self, customers: DataFrame) -> DataFrame:
+        if self.width == len(self.numbers):
+            unset = {field.name: F.lit(None).cast(field.dataType) for field in self.indicators.drop("country").schema}
+            return customers.withColumns(unset)
+        return lookup(customers, self.indicators, ["country"], spread_by=["customer_id"])
 
     def _standardised_numbers(self) -> list[Column]:
-        return [((F.col(name) - mean) / deviation).alias(f"{name}_z") for name, _, mean, deviation in self.numeric]
+        return [((F.col(name) - (mean or 0)) / deviation).alias(f"{name}_z") for name, mean, deviation in self.numbers]
+
+
+def with_value(values: Column, position: Column, value: Column) -> Column:
+    """The array with another value at that position from 0; null if the position is."""
+    return F.concat(F.slice(values, 1, position), F.array(value), F.slice(values, position + 2, F.size(values)))
 
 
-def _fit_numeric(customers: DataFrame, names: Sequence[str]) -> list[Input]:
+def _fit_numbers(customers: DataFrame, names: Sequence[str]) -> tuple[Number, ...]:
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in names]
     found = customers.where(F.col("side") == TRAIN).agg(*moments).first() if names else []
-    return [
-        Input(name, None, mean or 0.0, deviation or 1.0) for name, (mean, deviation) in zip(names, found, strict=True)
-    ]
-
-
-def _fit_indicators(customers: DataFrame) -> list[Input]:
-    counts = dict(customers.groupBy("country").agg(F.count_if(F.col("side") == TRAIN)).take(MAX_COUNTRIES + 1))
-    if len(counts) > MAX_COUNTRIES:
-        raise ValueError(f"More than {MAX_COUNTRIES} countries cannot be model inputs; map them to fewer first")
-    train_size = max(sum(counts.values()), 1)
-    shares = sorted((country, count / train_size) for country, count in counts.items() if country is not None)
-    return [
-        Input(COUNTRY_PREFIX + country, country, share, math.sqrt(share * (1 - share)) or 1.0)
-        for country, share in shares[1:]
-    ]
+    return tuple(Number(name, mean, deviation or 1.0) for name, (mean, deviation) in zip(names, found, strict=True))
+
+
+def _indicators(customers: DataFrame, first_position: int) -> DataFrame:
+    """The countries are numbered in one row, which is no wider than a customer's row of inputs."""
+    counts = customers.groupBy("country").agg(F.count_if(F.col("side") == TRAIN).alias("own"))
+    named = F.expr("sort_array(collect_list(struct(country, own)) FILTER (WHERE country IS NOT NULL)) AS named")
+    numbered = counts.agg(named, F.sum("own").alias("everyone")).select("everyone", F.posexplode("named"))
+    share = F.try_divide(F.col("col.own"), F.col("everyone"))
+    return numbered.where("pos > 0").select(
+        (F.col("pos") + first_position - 1).alias("position"),
+        F.concat(F.lit(COUNTRY_PREFIX), "col.country").alias("feature"),
+        "col.country",
+        share.alias("mean"),
+        F.when((share > 0) & (share < 1), F.sqrt(share * (1 - share))).otherwise(1.0).alias("deviation"),
+    )

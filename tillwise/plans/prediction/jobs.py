@@ -5,20 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import classifiers, customers, model_evaluation, splits
-from tillwise.operators.classifiers import DEFAULT_SETTINGS, FOREST, LOGISTIC, TREE, Experiment, ModelSettings
+from tillwise.operators import classifiers, customers, importance, model_evaluation, splits
+from tillwise.operators.classifiers import (
+    DEFAULT_SETTINGS,
+    FOREST,
+    LOGISTIC,
+    TREE,
+    Classifier,
+    Experiment,
+    ModelSettings,
+)
 from tillwise.operators.model_inputs import DEFAULT_COLUMNS, NUMERIC_INPUTS, ModelInputs
 from tillwise.plans.incremental.tables import CustomerTable
 from tillwise.plans.prediction import training
+from tillwise.plans.prediction.training import SAVED_FOREST, saved_forest
 from tillwise.plans.sales import Sales
 from tillwise.session import side_by_side
 from tillwise.sources.models import load_model, save_model
-from tillwise.sources.scratch import materialize
+from tillwise.sources.schemas import CUSTOMER_FEATURES
+from tillwise.sources.scratch import frees_scratch, materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import read_table
 
-SAVED_FOREST = "forest_model"
-
 
 def stratified_customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the customers 80/20 within each label, with the weights that balance the labels in training."""
@@ -34,11 +42,12 @@ def temporal_customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.temporal_split(materialize(last_purchases))
 
 
+@frees_scratch
 def scaled_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show the standardised model inputs of every customer, and store the figures that made them."""
     split = splits.stratified_split(Sales.from_ledger(spark, data_dir).customers)
     inputs = ModelInputs.fit(split)
-    Store(spark, output_dir).write("model_inputs", inputs.to_table(spark))
+    Store(spark, output_dir).write("model_inputs", inputs.to_table())
     return inputs.compact_matrix(split)
 
 
@@ -83,6 +92,7 @@ def random_forest_repeat_model(
     return _verdicts(Sales.from_ledger(spark, data_dir).experiment, FOREST, settings)
 
 
+@frees_scratch
 def train_repeat_buyer_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -91,6 +101,7 @@ def train_repeat_buyer_models(
     return training.train_and_save_best(Store(spark, output_dir), experiment, settings).comparison
 
 
+@frees_scratch
 def critical_evaluation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -104,23 +115,26 @@ def critical_evaluation(
     return training.write_critical_evaluation(Store(spark, output_dir), sales.experiment, forest, temporal)
 
 
+@frees_scratch
 def forest_impurity_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Rank the inputs by how much the saved forest relies on them for its splits."""
     store, experiment = Store(spark, output_dir), Sales.from_ledger(spark, data_dir).experiment
-    return training.write_impurity_importance(store, _saved_forest(store, experiment, settings), SAVED_FOREST)
+    return training.write_impurity_importance(store, saved_forest(store, experiment, settings), SAVED_FOREST)
 
 
+@frees_scratch
 def permutation_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Measure how far the saved forest's F1 on the test customers falls when each input is shuffled."""
     store, experiment = Store(spark, output_dir), Sales.from_ledger(spark, data_dir).experiment
-    forest = _saved_forest(store, experiment, settings)
+    forest = saved_forest(store, experiment, settings)
     return training.write_permutation_importance(store, forest, experiment.test, SAVED_FOREST)
 
 
+@frees_scratch
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -132,9 +146,51 @@ def score_with_saved_model(
         lambda: training.train_and_save_best(store, sales.experiment, settings),
         lambda: table.catch_up_by_month(lambda: sales.lines, read_table(spark, data_dir, "invoice_feed")),
     )
-    scored = load_model(store).score(table.read())
-    prediction = F.col("predicted").alias("is_repeat_predicted")
-    return store.write("repeat_buyer_scores", scored.select("customer_id", "repeat_buyer", prediction))
+    return _write_scores(store, load_model(store), table.read())
+
+
+@frees_scratch
+def score_from_stored_tables(
+    spark: SparkSession, model_dir: str, customers_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score a stored customer table with a model that an earlier run saved, fitting nothing."""
+    return _write_scores(Store(spark, output_dir), *_model_and_customers(spark, model_dir, customers_dir))
+
+
+@frees_scratch
+def saved_model_review(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Save a forest, merge the feed, and review the forest on all of today's customers that it did not learn from."""
+    store, sales = Store(spark, output_dir), Sales.from_ledger(spark, data_dir)
+    table = CustomerTable(store)
+    side_by_side(
+        spark,
+        lambda: save_model(store, sales.experiment.fit(FOREST, settings), SAVED_FOREST),
+        lambda: table.catch_up(lambda: sales.lines, read_table(spark, data_dir, "invoice_feed")),
+    )
+    learned_from = sales.experiment.customers.where(F.col("side") == splits.TRAIN)
+    store.write("reviewed_customers", table.read().join(learned_from, "customer_id", "left_anti"))
+    return review_from_stored_tables(spark, store.path(SAVED_FOREST), store.path("reviewed_customers"), store.folder)
+
+
+@frees_scratch
+def review_from_stored_tables(
+    spark: SparkSession, model_dir: str, customers_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tell how well a saved model predicts stored customers, what it relies on, and how its inputs have moved."""
+    model, reviewed = _model_and_customers(spark, model_dir, customers_dir)
+    store = Store(spark, output_dir)
+    scored, shuffled, drift = side_by_side(
+        spark,
+        lambda: _write_scores(store, model, reviewed),
+        lambda: importance.permutation_importance(model, reviewed),
+        lambda: model.inputs.drift(reviewed),
+    )
+    quality = model_evaluation.scores(scored.withColumnRenamed("is_repeat_predicted", "predicted")).first()
+    review = drift.join(importance.impurity_importance(model), "feature").drop("importance_rank")
+    overall = {"customers": F.lit(quality["customers"]).cast("bigint"), "f1": F.lit(quality["f1"])}
+    return store.write_report("saved_model_review", review.join(shuffled, "feature").withColumns(overall))
 
 
 def out_of_time_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,12 +213,14 @@ def first_invoice_repeat_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("customer_id", "age_days", "repeat_buyer", "probability")
 
 
+@frees_scratch
 def classifier_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the predictions that other systems logged with what the customers really did."""
     scores = model_evaluation.compare_guesses(read_table(spark, data_dir, "repeat_guesses"), _labels(spark, data_dir))
     return training.write_comparison(Store(spark, output_dir), "classifier_comparison", scores, prefix="classifier")
 
 
+@frees_scratch
 def classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each logged classifier's precision, recall and F1 per class, with accuracy and averages."""
     report = model_evaluation.classification_reports(_logged_scores(spark, data_dir))
@@ -192,6 +250,11 @@ def _verdicts(experiment: Experiment, name: str, settings: ModelSettings) -> Dat
     return scored.select("customer_id", "repeat_buyer", "probability", "predicted")
 
 
-def _saved_forest(store: Store, experiment: Experiment, settings: ModelSettings) -> classifiers.Classifier:
-    save_model(store, experiment.fit(FOREST, settings), SAVED_FOREST)
-    return load_model(store, SAVED_FOREST)
+def _model_and_customers(spark: SparkSession, model_dir: str, customers_dir: str) -> tuple[Classifier, DataFrame]:
+    store, name = Store.around(spark, customers_dir)
+    return load_model(*Store.around(spark, model_dir)), store.read(name, CUSTOMER_FEATURES)
+
+
+def _write_scores(store: Store, model: Classifier, features: DataFrame) -> DataFrame:
+    prediction = F.col("predicted").alias("is_repeat_predicted")
+    return store.write("repeat_buyer_scores", model.score(features).select("customer_id", "repeat_buyer", prediction))

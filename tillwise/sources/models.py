@@ -18,7 +18,7 @@ def save_model(store: Store, model: Classifier, name: str = BEST_MODEL) -> None:
     The input list is written last, so a save that was cut short cannot be loaded.
     """
     model.pipeline.write().overwrite().save(store.path(name))
-    inputs = model.inputs.to_table(store.spark).withColumn("model", F.lit(model.name))
+    inputs = model.inputs.to_table().withColumn("model", F.lit(model.name))
     store.write(f"{name}/inputs", inputs.hint("rebalance"))
 
 
