@@ -3,11 +3,14 @@
 A recommender supplies *entries*: ``source``, ``list_key``, ``rec_rank``, ``recommended`` and
 ``min_length``, the shortest list that includes the entry. They are gathered into a *stock* with one
 row per list. A row asks for a list by ``source`` and ``list_key``, and gets it cut to its ``top_n``.
+
+A *depth* is one length for all lists, or the table that ``depths`` makes from requests. With a table,
+only the lists that are asked for are built, each as deep as the longest request for it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,28 +18,43 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import popularity
 from tillwise.operators.joins import lookup
-from tillwise.operators.ranking import DEFAULT_TOP_N
+from tillwise.operators.ranking import DEFAULT_TOP_N, UNLIMITED, top_per_group
 from tillwise.operators.rules import rule_recommendations
+from tillwise.sources.scratch import materialize
 
 OVERALL, COUNTRY, RULES, SIMILARITY = "global", "country", "rules", "similarity"
-USUAL_LENGTH = 20
+
+Depth = int | DataFrame
 
 _LIST = ["source", "list_key"]
 
 
+def depths(asking: DataFrame) -> DataFrame:
+    """The ``depth`` to which each list is wanted by rows with ``source``, ``list_key`` and ``top_n``."""
+    return materialize(asking.groupBy(*_LIST).agg(F.max("top_n").alias("depth")))
+
+
 def overall_entries(sales: DataFrame, longest: int) -> DataFrame:
     """Entries of the one list of overall best sellers, whose key is the empty text."""
     return _entries(popularity.best_sellers(sales, longest), OVERALL, F.lit(""), "stock_code")
 
 
-def country_entries(sales: DataFrame, longest: int) -> DataFrame:
-    """Entries of each country's best sellers."""
-    return _entries(popularity.best_sellers_by_country(sales, longest), COUNTRY, F.col("country"), "stock_code")
+def country_entries(units: DataFrame, depth: Depth) -> DataFrame:
+    """Entries of each country's best sellers, from the units per country and product."""
+    if isinstance(depth, int):
+        best = popularity.best_sellers_by_country(units, depth)
+    else:
+        keyed = units.withColumns({"source": F.lit(COUNTRY), "list_key": F.col("country")})
+        wanted = lookup(keyed, depth, _LIST, spread_by=["stock_code"], how="inner")
+        best = top_per_group(wanted, ["country"], popularity.best_selling_first(), F.col("depth"))
+    return _entries(best, COUNTRY, F.col("country"), "stock_code")
 
 
-def rule_entries(rules: DataFrame, longest: int) -> DataFrame:
+def rule_entries(rules: DataFrame, depth: Depth) -> DataFrame:
     """Entries of what the rules suggest for each product."""
-    return _entries(rule_recommendations(rules, longest), RULES, F.col("stock_code"), "recommended", "min_length")
+    if not isinstance(depth, int):
+        return within(rule_entries(rules, UNLIMITED), depth)
+    return _entries(rule_recommendations(rules, depth), RULES, F.col("stock_code"), "recommended", "min_length")
 
 
 def similarity_entries(similar_items: DataFrame) -> DataFrame:
@@ -44,22 +62,41 @@ def similarity_entries(similar_items: DataFrame) -> DataFrame:
     return _entries(similar_items, SIMILARITY, F.col("stock_code"), "recommended")
 
 
+def within(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The entries that a table of ``depths`` calls for."""
+    asked = lookup(entries, wanted, _LIST, spread_by=["rec_rank"], how="inner")
+    return asked.where("min_length <= depth").drop("depth")
+
+
 def gather(*entries: DataFrame) -> DataFrame:
     """The stock of lists. Store it if it is to be used more than once."""
     in_order = F.expr("sort_array(collect_list(struct(rec_rank, recommended, min_length))) AS entries")
     return reduce(DataFrame.unionByName, entries).groupBy(*_LIST).agg(in_order)
 
 
+def stock_with_fallback(units: DataFrame, depth: Depth, *entries: DataFrame) -> DataFrame:
+    """The stored stock, with the overall list as deep as the longest request that finds no other."""
+    if isinstance(depth, int):
+        return materialize(gather(*entries, overall_entries(units, depth)))
+    stock = materialize(gather(*entries))
+    unserved = depth.join(stock, _LIST, "left_anti").agg(F.max("depth")).first()[0]
+    return materialize(stock.unionByName(gather(overall_entries(units, unserved)))) if unserved else stock
+
+
 def attach(rows: DataFrame, stock: DataFrame, source: Column, key: Column, ids: Sequence[str]) -> DataFrame:
     """Add ``source`` and the array ``products``, which is null if there is no such list. ``ids`` tell rows apart."""
     found = lookup(rows.withColumns({"source": source, "list_key": key}), stock, _LIST, spread_by=ids)
-    return found.withColumn("products", _cut(F.col("entries"))).drop("list_key", "entries")
+    due = F.filter(F.slice("entries", 1, F.col("top_n")), lambda entry: entry["min_length"] <= F.col("top_n"))
+    return found.withColumn("products", due["recommended"]).drop("list_key", "entries")
 
 
-def products_or_best_sellers(stock: DataFrame) -> Column:
-    """``products`` as attached, or else the overall list; empty if nothing was ever sold."""
-    overall = stock.where(F.col("source") == OVERALL).select("entries.recommended").scalar()
-    return F.coalesce("products", F.slice(overall, 1, F.col("top_n")), F.array()).alias("products")
+def serve(asking: DataFrame, stock: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Add the ``products`` asked for, or if ``is_fallback`` the overall list; empty if nothing was ever sold."""
+    own = attach(asking, stock, F.col("source"), F.col("list_key"), ids)
+    own = own.withColumnsRenamed({"source": "own_source", "products": "own"}).withColumn("is_fallback", F.isnull("own"))
+    both = attach(own, stock, F.lit(OVERALL), F.when(F.col("is_fallback"), ""), ids)
+    answer = {"source": F.col("own_source"), "products": F.coalesce("own", "products", F.array())}
+    return both.withColumns(answer).drop("own_source", "own")
 
 
 def with_length(requests: DataFrame, *columns: str) -> DataFrame:
@@ -73,23 +110,6 @@ def answerable(requests: DataFrame, *columns: str) -> DataFrame:
     return with_length(requests, *columns).distinct()
 
 
-def answer_by_length(requests: DataFrame, answer: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Call ``answer`` with the requests and their highest ``top_n``.
-
-    Those beyond ``USUAL_LENGTH`` get a call of their own, so that a rare long list does not make all
-    the others as deep.
-    """
-    longest = requests.agg(F.max("top_n")).first()[0] or DEFAULT_TOP_N
-    if longest <= USUAL_LENGTH:
-        return answer(requests, longest)
-    is_usual = F.col("top_n") <= USUAL_LENGTH
-    return answer(requests.where(is_usual), USUAL_LENGTH).unionByName(answer(requests.where(~is_usual), longest))
-
-
-def _cut(entries: Column) -> Column:
-    return F.filter(entries, lambda entry: entry["min_length"] <= F.col("top_n"))["recommended"]
-
-
 def _entries(ranked: DataFrame, source: str, key: Column, product: str, min_length: str = "rec_rank") -> DataFrame:
     entries = ranked.select(F.lit(source), key, "rec_rank", product, min_length)
     return entries.toDF(*_LIST, "rec_rank", "recommended", "min_length")

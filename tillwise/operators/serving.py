@@ -39,62 +39,57 @@ PRODUCT_LISTS = {"similar_products": SIMILARITY, "also_bought": RULES}
 
 @dataclass(frozen=True)
 class HybridRecommender:
-    """What the hybrid draws on: each customer's first product, and a stored ``stock`` of all four kinds of list.
-
-    Its methods take ``customers`` with ``invoices``, ``country`` and ``predicted``; a missing
-    prediction counts as "not expected back".
-    """
+    """What the hybrid draws on: each customer's first product, and a stored ``hybrid_stock``."""
 
     first_products: DataFrame
     stock: DataFrame
 
     def for_customers(self, customers: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-        """The ``method`` and ``products`` for every customer."""
-        return self._serve(self._profiles(customers).withColumn("top_n", F.lit(top_n)), ["customer_id"])
-
-    def for_requests(self, requests: DataFrame, customers: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
-        """Answer each request at its own ``top_n``. Unknown visitors get the best sellers of the home country."""
-        matched = lookup(requests, self._profiles(customers), ["customer_id"], spread_by=["request_id"])
-        is_unknown = F.col("is_repeat_predicted").isNull()
-        stand_ins = {"stage": COLD_START, "country": home_country}
-        visitors = matched.withColumns(
-            {name: F.when(is_unknown, value).otherwise(F.col(name)) for name, value in stand_ins.items()}
-        )
-        return self._serve(visitors, ["request_id", "customer_id"])
-
-    def _profiles(self, customers: DataFrame) -> DataFrame:
-        starts = self.first_products.select("customer_id", F.col("stock_code").alias("first_product"))
-        return customers.join(starts, "customer_id", "left").select(
-            "customer_id",
-            F.coalesce("predicted", F.lit(0)).alias("is_repeat_predicted"),
-            stages.stage(F.col("invoices")).alias("stage"),
-            "country",
-            "first_product",
-        )
+        """The ``method`` and ``products`` for every customer with ``invoices``, ``country`` and ``predicted``."""
+        asking = _routed(_profiles(customers, self.first_products).withColumn("top_n", F.lit(top_n)))
+        return hybrid_answers(asking, self.stock, ["customer_id"])
 
-    def _serve(self, visitors: DataFrame, ids: Sequence[str]) -> DataFrame:
-        stage, source = F.col("stage"), F.col("source")
-        is_casual = ~F.col("is_repeat_predicted").eqNullSafe(1) | (stage == stages.NEW)
-        route = F.when(is_casual, COUNTRY).when(stage == stages.EARLY, RULES).otherwise(SIMILARITY)
-        key = F.when(is_casual, F.col("country")).otherwise(F.col("first_product"))
-        method = F.when(F.col("products").isNull() & (source != COUNTRY), FALLBACK_METHOD)
-        for list_source, name in METHODS.items():
-            method = method.when(source == list_source, name)
-        return lists.attach(visitors, self.stock, route, key, ids).select(
-            *ids, "is_repeat_predicted", "stage", method.alias("method"), lists.products_or_best_sellers(self.stock)
-        )
+
+def hybrid_stock(units: DataFrame, rules: DataFrame, neighbours: DataFrame, depth: lists.Depth) -> DataFrame:
+    """All four kinds of list, stored."""
+    personal = lists.rule_entries(rules, depth), lists.similarity_entries(neighbours)
+    return lists.stock_with_fallback(units, depth, lists.country_entries(units, depth), *personal)
+
+
+def routed_requests(
+    requests: DataFrame, customers: DataFrame, first_products: DataFrame, home_country: str = HOME_COUNTRY
+) -> DataFrame:
+    """Add the list that each request asks for. Unknown visitors ask for the best sellers of the home country."""
+    matched = lookup(requests, _profiles(customers, first_products), ["customer_id"], spread_by=["request_id"])
+    is_unknown = F.col("is_repeat_predicted").isNull()
+    stand_ins = {"stage": COLD_START, "country": home_country}
+    filled = {name: F.when(is_unknown, value).otherwise(F.col(name)) for name, value in stand_ins.items()}
+    return _routed(matched.withColumns(filled))
 
 
-def country_answers(rows: DataFrame, units: DataFrame, longest: int, id_column: str = "request_id") -> DataFrame:
+def hybrid_answers(asking: DataFrame, stock: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The ``method`` and ``products`` for routed rows, each at its own ``top_n``."""
+    method = F.when(F.col("is_fallback") & (F.col("source") != COUNTRY), FALLBACK_METHOD)
+    for source, name in METHODS.items():
+        method = method.when(F.col("source") == source, name)
+    served = lists.serve(asking, stock, ids)
+    return served.select(*ids, "is_repeat_predicted", "stage", method.alias("method"), "products")
+
+
+def country_answers(rows: DataFrame, units: DataFrame, id_column: str = "request_id") -> DataFrame:
     """The best sellers of each row's ``country``, or the overall ones if it has no sales; ``source`` says which."""
-    stock = materialize(lists.gather(lists.country_entries(units, longest), lists.overall_entries(units, longest)))
-    served = lists.attach(rows, stock, F.lit(COUNTRY), F.col("country"), [id_column])
-    source = F.when(F.col("products").isNull(), OVERALL).otherwise(COUNTRY)
-    return served.select(id_column, source.alias("source"), lists.products_or_best_sellers(stock))
+    asking = rows.withColumns({"source": F.lit(COUNTRY), "list_key": F.col("country")})
+    depths = lists.depths(asking)
+    stock = lists.stock_with_fallback(units, depths, lists.country_entries(units, depths))
+    source = F.when(F.col("is_fallback"), OVERALL).otherwise(COUNTRY)
+    return lists.serve(asking, stock, [id_column]).select(id_column, source.alias("source"), "products")
 
 
-def product_answers(requests: DataFrame, stock: DataFrame) -> DataFrame:
+def product_answers(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``similar_products`` and ``also_bought`` for the ``stock_code`` of each request; null if there are none."""
+    sources = F.explode(F.lit(list(PRODUCT_LISTS.values()))).alias("source")
+    depths = lists.depths(requests.select(sources, F.col("stock_code").alias("list_key"), "top_n"))
+    stock = materialize(lists.gather(lists.within(entries, depths)))
     for name, source in PRODUCT_LISTS.items():
         served = lists.attach(requests, stock, F.lit(source), F.col("stock_code"), ["request_id"])
         requests = served.drop("source").withColumnRenamed("products", name)
@@ -149,3 +144,22 @@ def diversity(served: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.col("most_shown") / F.col("slots")).alias("top_product_share"),
         (F.col("departments") / F.col("customers")).alias("mean_departments"),
     )
+
+
+def _profiles(customers: DataFrame, first_products: DataFrame) -> DataFrame:
+    """A missing prediction counts as "not expected back"."""
+    starts = first_products.select("customer_id", F.col("stock_code").alias("first_product"))
+    return customers.join(starts, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("predicted", F.lit(0)).alias("is_repeat_predicted"),
+        stages.stage(F.col("invoices")).alias("stage"),
+        "country",
+        "first_product",
+    )
+
+
+def _routed(visitors: DataFrame) -> DataFrame:
+    is_casual = ~F.col("is_repeat_predicted").eqNullSafe(1) | (F.col("stage") == stages.NEW)
+    source = F.when(is_casual, COUNTRY).when(F.col("stage") == stages.EARLY, RULES).otherwise(SIMILARITY)
+    key = F.when(is_casual, F.col("country")).otherwise(F.col("first_product"))
+    return visitors.withColumns({"source": source, "list_key": key})

@@ -14,7 +14,7 @@ from tillwise.operators.ranking import DEFAULT_TOP_N
 from tillwise.plans.recommending.jobs import served_by_guesses
 from tillwise.plans.sales import Sales
 from tillwise.session import side_by_side
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import frees_scratch, materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import read_table
 
@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 SAMPLE_SIZE = 1000
 
 
+@frees_scratch
 def customer_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out a fifth of the customers, and store their lines and everyone else's as two tables."""
     store, lines = Store(spark, output_dir), Sales.from_ledger(spark, data_dir).lines
@@ -33,6 +34,7 @@ def customer_holdout_split(spark: SparkSession, data_dir: str, output_dir: str |
     return buyers.select("customer_id", splits.side(is_test).alias("side"), "line_count")
 
 
+@frees_scratch
 def recommender_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score best sellers, rules and similarity on held-out customers at list lengths 5 and 10.
 
@@ -43,6 +45,7 @@ def recommender_evaluation(spark: SparkSession, data_dir: str, output_dir: str |
     return Store(spark, output_dir).write_report("recommender_evaluation", evaluation, REPORT_DECIMALS)
 
 
+@frees_scratch
 def leak_free_recommender_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the three recommenders with nothing learned from the held-out customers' own purchases."""
     evaluation = evaluate_on_holdout(Sales.from_ledger(spark, data_dir), leak_free=True)
@@ -95,7 +98,7 @@ def popularity_comparison(spark: SparkSession, data_dir: str, k: int = DEFAULT_T
     units, tested = Sales(sales.lines.where(~is_test)).units, customers.where(is_test).withColumn("top_n", F.lit(k))
 
     def by_country(asking: DataFrame) -> DataFrame:
-        return serving.country_answers(asking, units, k, "customer_id")
+        return serving.country_answers(asking, units, "customer_id")
 
     def overall(asking: DataFrame) -> DataFrame:
         best = lists.gather(lists.overall_entries(units, k)).select("entries.recommended")

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import joined
-from tillwise.operators import lists, model_evaluation, popularity, serving
+from tillwise.operators import collaborative, lists, model_evaluation, popularity, serving
 from tillwise.operators.classifiers import DEFAULT_SETTINGS, ModelSettings
 from tillwise.operators.ranking import DEFAULT_TOP_N
 from tillwise.operators.serving import HOME_COUNTRY, HYBRID_MIN_SUPPORT, HybridRecommender
+from tillwise.plans.incremental.tables import CustomerTable
+from tillwise.plans.market_basket.jobs import write_rules
 from tillwise.plans.prediction.training import train_and_save_best
 from tillwise.plans.sales import Sales
 from tillwise.session import side_by_side
 from tillwise.sources.models import load_model
 from tillwise.sources.schemas import CLEAN_TRANSACTIONS, CUSTOMER_FEATURES
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import frees_scratch, materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import read_table
 
@@ -38,11 +40,10 @@ def popularity_by_country(spark: SparkSession, data_dir: str, top_n: int = DEFAU
 def country_popularity_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with its country's best sellers, or the overall ones if it has no sales."""
     requests = lists.answerable(read_table(spark, data_dir, "rec_requests"), "country")
-    units = Sales.from_ledger(spark, data_dir).units
-    answers = lists.answer_by_length(requests, lambda asking, longest: serving.country_answers(asking, units, longest))
-    return _as_text(answers)
+    return _as_text(serving.country_answers(materialize(requests), Sales.from_ledger(spark, data_dir).units))
 
 
+@frees_scratch
 def hybrid_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -58,6 +59,7 @@ def hybrid_recommendations(
     return write_hybrid_recommendations(store, recommender)
 
 
+@frees_scratch
 def recommend_from_stored_tables(spark: SparkSession, output_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Serve every customer from the clean lines, customer table and best model that an earlier job stored."""
     store = Store(spark, output_dir)
@@ -66,6 +68,51 @@ def recommend_from_stored_tables(spark: SparkSession, output_dir: str, top_n: in
     return _write_with_sample(store, recommender.for_customers(predictions, top_n))
 
 
+@frees_scratch
+def recommendation_refresh_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Refresh everyone's recommendations with the feed, after a first run on the ledger unless one is stored."""
+    store = Store(spark, output_dir)
+    if not store.has("hybrid_recommendations"):
+        hybrid_recommendations(spark, data_dir, store.folder, settings)
+    return refresh_from_stored_tables(spark, data_dir, store.folder)
+
+
+@frees_scratch
+def refresh_from_stored_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Take in new sales, rescore with the saved model, renew all lists, and tell whose recommendations changed.
+
+    The current tables go to ``refreshed/``. The model and the tables of the earlier run stay as they are,
+    and no message counts twice, so a second call gives the same rows.
+    """
+    store = Store(spark, output_dir)
+    model, earlier = load_model(store), store.read("hybrid_recommendations")
+    ledger, customers = store.read("clean_transactions", CLEAN_TRANSACTIONS), CustomerTable(store)
+    customers.catch_up(lambda: ledger, read_table(spark, data_dir, "invoice_feed"))
+    sales, fresh = Sales(ledger.unionByName(customers.merged_lines())), Store(spark, store.path("refreshed"))
+
+    rules, neighbours, features, *_ = side_by_side(
+        spark,
+        lambda: materialize(sales.rules(HYBRID_MIN_SUPPORT)),
+        lambda: fresh.write("similar_items", collaborative.similar_items(sales.matrix)),
+        lambda: fresh.write("customer_features", customers.read().drop("merge_status")),
+        lambda: fresh.write("popularity_global", popularity.best_sellers(sales.units)),
+        lambda: fresh.write("popularity_by_country", popularity.best_sellers_by_country(sales.units)),
+        lambda: sales.first_products,
+    )
+    write_rules(fresh, rules)
+    stock = serving.hybrid_stock(sales.units, rules, neighbours, DEFAULT_TOP_N)
+    served = _as_text(HybridRecommender(sales.first_products, stock).for_customers(model.score(features)))
+
+    before = F.col("previous_recommendations")
+    status = F.when(before.isNull(), "inserted").when(before != F.col("recommendations"), "changed").otherwise("kept")
+    previous = earlier.select("customer_id", F.col("recommendations").alias("previous_recommendations"))
+    compared = served.join(previous, "customer_id", "left").withColumn("list_status", status)
+    return fresh.write("hybrid_recommendations", compared)
+
+
+@frees_scratch
 def hybrid_routing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = ROUTING_MODEL
 ) -> DataFrame:
@@ -74,6 +121,7 @@ def hybrid_routing(
     return Store(spark, output_dir).write("hybrid_routing", _as_text(served))
 
 
+@frees_scratch
 def hybrid_request_serving(
     spark: SparkSession,
     data_dir: str,
@@ -87,6 +135,7 @@ def hybrid_request_serving(
     return Store(spark, output_dir).write("hybrid_request_serving", answers)
 
 
+@frees_scratch
 def answer_from_stored_tables(
     spark: SparkSession, data_dir: str, output_dir: str, home_country: str = HOME_COUNTRY
 ) -> DataFrame:
@@ -109,20 +158,16 @@ def recommendation_diversity(spark: SparkSession, data_dir: str, model: str = RO
 
 
 def prepare_hybrid(
-    sales: Sales,
-    min_support: float = HYBRID_MIN_SUPPORT,
-    top_n: int = DEFAULT_TOP_N,
-    customers: DataFrame | None = None,
+    sales: Sales, min_support: float = HYBRID_MIN_SUPPORT, top_n: int = DEFAULT_TOP_N
 ) -> HybridRecommender:
-    """Stock lists up to the length ``top_n``, to serve everyone or just the given ``customers``."""
-    units, rules, neighbours = side_by_side(
+    """Stock lists up to the length ``top_n`` for every customer."""
+    sources = side_by_side(
         sales.spark,
         lambda: sales.units,
-        lambda: materialize(lists.rule_entries(sales.rules(min_support), top_n)),
-        lambda: lists.similarity_entries(sales.first_product_neighbours(top_n, customers)),
+        lambda: materialize(sales.rules(min_support)),
+        lambda: sales.first_product_neighbours(top_n),
     )
-    stock = lists.gather(lists.country_entries(units, top_n), lists.overall_entries(units, top_n), rules, neighbours)
-    return HybridRecommender(sales.first_products, materialize(stock))
+    return HybridRecommender(sales.first_products, serving.hybrid_stock(*sources, top_n))
 
 
 def served_by_guesses(sales: Sales, data_dir: str, model: str = ROUTING_MODEL) -> DataFrame:
@@ -139,14 +184,21 @@ def write_hybrid_recommendations(store: Store, recommender: HybridRecommender) -
 
 
 def _answer_requests(sales: Sales, data_dir: str, predict: Callable[[], DataFrame], home_country: str) -> DataFrame:
-    def answer(asking: DataFrame, longest: int) -> DataFrame:
-        predictions, recommender = side_by_side(
-            sales.spark, predict, lambda: prepare_hybrid(sales, top_n=longest, customers=asking)
-        )
-        return recommender.for_requests(asking, predictions, home_country)
-
+    """Only the lists that are asked for are built, each as deep as the longest request for it."""
     requests = lists.answerable(read_table(sales.spark, data_dir, "rec_requests"), "customer_id")
-    return _as_text(lists.answer_by_length(requests, answer))
+    predictions, firsts, matrix, units, rules = side_by_side(
+        sales.spark,
+        predict,
+        lambda: sales.first_products,
+        lambda: sales.matrix,
+        lambda: sales.units,
+        lambda: sales.rules(HYBRID_MIN_SUPPORT),
+    )
+    asking = materialize(serving.routed_requests(requests, predictions, firsts, home_country))
+    depths = lists.depths(asking)
+    products = depths.where(F.col("source") == lists.SIMILARITY).withColumnRenamed("list_key", "stock_code")
+    stock = serving.hybrid_stock(units, rules, collaborative.similar_items(matrix, F.col("depth"), products), depths)
+    return _as_text(serving.hybrid_answers(asking, stock, ["request_id", "customer_id"]))
 
 
 def _saved_model_predictions(store: Store) -> DataFrame:

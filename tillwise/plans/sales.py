@@ -36,9 +36,9 @@ class Sales:
     @classmethod
     def from_ledger(cls, spark: SparkSession, data_dir: str) -> Sales:
         """Read and clean the raw invoice lines. The path of a stored ``clean_transactions`` table is read as it is."""
-        folder, _, name = str(data_dir).rstrip("/").rpartition("/")
-        if name == "clean_transactions":
-            return cls(Store(spark, folder or ".").read(name, CLEAN_TRANSACTIONS))
+        if str(data_dir).rstrip("/").rpartition("/")[2] == "clean_transactions":
+            store, name = Store.around(spark, data_dir)
+            return cls(store.read(name, CLEAN_TRANSACTIONS))
         return cls(cleaning.clean_lines(read_invoice_lines(spark, data_dir)))
 
     @property
@@ -76,16 +76,16 @@ class Sales:
         """Units per country and product."""
         return self._once("units", lambda: materialize(popularity.units_sold(self.lines)))
 
-    def first_product_neighbours(self, top_n: int, of: DataFrame | None = None) -> DataFrame:
-        """The products most similar to everyone's first product, or to that of each ``customer_id`` in ``of``."""
+    def first_product_neighbours(self, top_n: int, similarities: DataFrame | None = None) -> DataFrame:
+        """The products most similar to everyone's first product, read off stored ``similarities`` if there are any."""
 
         def build() -> DataFrame:
+            if similarities is not None:
+                return collaborative.ranked_similarities(similarities, top_n, self.first_products)
             matrix, starts = side_by_side(self.spark, lambda: self.matrix, lambda: self.first_products)
-            if of is not None:
-                starts = starts.join(of.select("customer_id").distinct(), "customer_id", "left_semi")
-            return materialize(collaborative.similar_items(matrix, top_n, starts))
+            return collaborative.similar_items(matrix, top_n, starts)
 
-        return self._once(("neighbours", top_n), build) if of is None else build()
+        return self._once(("neighbours", top_n), lambda: materialize(build()))
 
     def itemsets(self, min_support: float = MIN_SUPPORT) -> Itemsets:
         """The frequent product sets. Sets already mined at a lower support are filtered, not mined again."""

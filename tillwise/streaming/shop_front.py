@@ -2,46 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions.dates import days
 from tillwise.functions.text import joined
 from tillwise.operators import attribution, cleaning, collaborative, lists, serving
-from tillwise.operators.lists import USUAL_LENGTH
 from tillwise.operators.moments import earliest_moment
+from tillwise.operators.ranking import UNLIMITED
 from tillwise.plans.sales import Sales
 from tillwise.session import side_by_side
 from tillwise.sources.batched import AppendTable, KeyedTable
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, read_stored, scope
 from tillwise.sources.store import Store
 from tillwise.sources.tables import stream_table
 from tillwise.streaming.runner import run_stream, without_copies
 
+_ENTRY_COLUMNS = "source string, list_key string, rec_rank int, recommended string, min_length int, digits int"
+
 
 def stream_product_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    longest: int = UNLIMITED,
 ) -> DataFrame:
     """Answer product-page requests with similar and "also bought" products from tables stored beforehand.
 
-    Lists of the usual lengths are in stock. Longer ones are made for just the products that need them.
+    A request may ask for any length, so every list is stored whole, which is quadratic in the widest
+    customer. A shop that knows its ``longest`` list should say so. Entries are partitioned by the
+    length from which they count, and a batch reads only as deep as its own requests go.
     """
     store = Store(spark, output_dir)
-    if not store.has("serving_lists"):
-        _write_serving_tables(store, Sales.from_ledger(spark, data_dir))
-    usual_lists = store.read("serving_lists")
+    if not store.has("serving_entries"):
+        with scope(spark):
+            _write_serving_entries(store, Sales.from_ledger(spark, data_dir), longest)
+    entries = read_stored(spark, store.path("serving_entries"), StructType.fromDDL(_ENTRY_COLUMNS))
     columns = "request_id bigint, stock_code string, similar_products string, also_bought string"
     table = AppendTable(store, "product_answers", columns)
 
-    def answer(asking: DataFrame, longest: int) -> DataFrame:
-        if longest <= USUAL_LENGTH:
-            return serving.product_answers(asking, usual_lists)
-        similar = collaborative.similar_items(store.read("serving_matrix"), longest, products=asking)
-        long_lists = materialize(_product_lists(store.read("serving_rules"), similar, longest))
-        return serving.product_answers(asking, long_lists)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = lists.answer_by_length(materialize(batch, spark), answer)
+        asking = materialize(batch, spark)
+        deepest = asking.agg(F.max(_digits("top_n"))).first()[0]
+        answers = serving.product_answers(asking, entries.where(F.col("digits") <= F.lit(deepest)))
         table.append(answers.withColumns({name: joined(name) for name in serving.PRODUCT_LISTS}), batch_id)
 
     on_product_page = stream_table(spark, data_dir, "rec_requests").where(F.col("stock_code").isNotNull())
@@ -85,16 +90,15 @@ def stream_served_list_hits(
     return outcomes.read()
 
 
-def _write_serving_tables(store: Store, sales: Sales) -> None:
-    """Store the rules, the purchase matrix and, last of all, the lists of the usual length."""
-
-    def similar_items() -> DataFrame:
-        matrix = store.write("serving_matrix", collaborative.purchase_matrix(sales.lines))
-        return materialize(collaborative.similar_items(matrix, USUAL_LENGTH))
-
-    rules, similar = side_by_side(store.spark, lambda: store.write("serving_rules", sales.rules()), similar_items)
-    store.write("serving_lists", _product_lists(rules, similar, USUAL_LENGTH))
+def _write_serving_entries(store: Store, sales: Sales, longest: int) -> None:
+    by_rules, by_similarity = side_by_side(
+        store.spark,
+        lambda: lists.rule_entries(store.write("serving_rules", sales.rules()), longest),
+        lambda: lists.similarity_entries(collaborative.similar_items(sales.matrix, longest)),
+    )
+    entries = by_rules.unionByName(by_similarity).withColumn("digits", _digits("min_length"))
+    store.write("serving_entries", entries, ["digits"])
 
 
-def _product_lists(rules: DataFrame, similar_items: DataFrame, longest: int) -> DataFrame:
-    return lists.gather(lists.rule_entries(rules, longest), lists.similarity_entries(similar_items))
+def _digits(length: str) -> Column:
+    return F.length(F.col(length).cast("string"))
