@@ -6,17 +6,23 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.support import SLOW_NODES, plan_text
 from tillwise.catalog import jobs
 from tillwise.sources import scratch
 
+PLANNED_JOBS = [
+    "country_popularity_requests",
+    "hybrid_request_serving",
+    "user_based_recommendations",
+    "best_recommender",
+    "approx_similar_items",
+    "incremental_similar_items",
+]
 
-@pytest.fixture
-def plan_of(spark, small_shop, capsys):
-    def plan(name):
-        jobs()[name](spark, small_shop).explain("formatted")
-        return capsys.readouterr().out
 
-    return plan
+@pytest.fixture
+def plan_of(spark, small_shop):
+    return lambda name: plan_text(jobs()[name](spark, small_shop))
 
 
 def test_cleaning_rules_and_column_choice_reach_the_scan(plan_of):
@@ -30,9 +36,23 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("customer_purchase_summary"))
 
 
-@pytest.mark.parametrize("name", ["country_popularity_requests", "user_based_recommendations", "best_recommender"])
-def test_there_are_only_equi_joins_and_no_python_per_row(plan_of, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(name))
+@pytest.mark.parametrize("name", PLANNED_JOBS)
+def test_no_step_has_other_joins_than_equi_joins_or_python_per_row(plan_of, written_plans, name):
+    last = plan_of(name)
+    assert written_plans and not any(SLOW_NODES.search(plan) for plan in [last, *written_plans.values()])
+
+
+def test_without_broadcasts_all_pairs_are_still_written_only_once(plan_of, written_plans, salted_joins):
+    plan_of("item_similarity_matrix")
+    with_pairs = [Path(path).name for path, plan in written_plans.items() if "similarity#" in plan]
+    assert with_pairs == ["item_similarity_matrix"]
+
+
+def test_a_monthly_merge_reads_its_own_month_and_sifts_the_history_in_the_scan(plan_of, written_plans):
+    plan_of("merge_feed_into_customers")
+    by_table = {Path(path).parent.name: plan for path, plan in written_plans.items()}
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sent_at.*LessThan\(sent_at", by_table["customer_messages"])
+    assert all("filter_bits" in by_table[name] for name in ("customer_messages", "customer_totals"))
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):

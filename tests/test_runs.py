@@ -1,6 +1,7 @@
 """Whole runs, jobs that start from stored tables, and the command line."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from tillwise.operators.classifiers import FOREST
 from tillwise.plans.recommending.jobs import hybrid_recommendations, recommend_from_stored_tables
 from tillwise.plans.reporting.jobs import dashboard_from_stored_tables
 from tillwise.plans.runs.jobs import full_analytics_run, walkthrough_run_summary
+from tillwise.sources import files
 from tillwise.sources.schemas import SchemaError
 from tillwise.sources.store import MissingOutputError, Store
 
@@ -57,6 +59,7 @@ def test_the_full_run_writes_what_the_single_jobs_would(spark, odd_shop, finishe
 def test_reports_are_csv_with_a_header(finished_run):
     folder, counts = finished_run
     assert len(report(folder, "monthly_revenue")) == counts["monthly_revenue"]
+    assert len(report(folder, "association_rules")) == counts["association_rules"]
     assert " France" in [row["country"] for row in report(folder, "top_countries_revenue")]
     assert [int(row["customer_id"]) for row in report(folder, "hybrid_recommendations_sample")] == [-3, 0, 1, 2, 3]
     assert len(report(folder, "model_confusion_matrices")) == 6
@@ -65,18 +68,23 @@ def test_reports_are_csv_with_a_header(finished_run):
     assert lifts and lifts == [round(lift, 4) for lift in lifts]
 
 
-def test_a_rerun_leaves_nothing_stale(spark, odd_shop, empty_shop, tmp_path, monkeypatch, caplog):
+def test_a_run_multiplies_the_matrix_once_and_leaves_nothing_stale(
+    spark, odd_shop, empty_shop, tmp_path, monkeypatch, caplog, written_plans
+):
     store, own_file = Store(spark, tmp_path), tmp_path / "notes.txt"
     own_file.write_text("not the run's")
     with monkeypatch.context() as patch:
         patch.setattr(model_evaluation, "MODEL_NAMES", (FOREST,))
         full_analytics_run(spark, odd_shop, store.folder, SMALL_MODELS)
-    assert all(store.has(name) for name in IMPORTANCES)
+    assert all(store.has(name) and report(tmp_path, Path(name).name) for name in IMPORTANCES)
+    assert sum("FlatMapGroupsInArrow" in plan for plan in written_plans.values()) == 1
+    left_in_scratch = [path for path in written_plans if files.exists(spark, path) and store.folder not in path]
+    assert left_in_scratch == list(written_plans)[-1:]
 
     counts = dict(full_analytics_run(spark, empty_shop, store.folder, SMALL_MODELS).collect())
     assert len(counts) == 12
     assert {name for name in counts if counts[name]} == {"train_repeat_buyer_models", "critical_evaluation"}
-    assert not any(store.has(name) for name in IMPORTANCES)
+    assert not any(store.has(name) or report(tmp_path, Path(name).name) for name in IMPORTANCES)
     assert own_file.exists()
     assert "no test customers" in caplog.text
 

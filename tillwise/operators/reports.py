@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import stages
 from tillwise.functions.dates import elapsed_days, month_end
+from tillwise.operators.joins import lookup
 from tillwise.operators.quantiles import SKETCH_ACCURACY, quantiles
 from tillwise.operators.ranking import top_per_group, top_rows
+from tillwise.sources.scratch import materialize
 
 RFM_FEATURES = ("recency_days", "invoices", "total_spend")
 QUARTILES = (25, 50, 75)
@@ -265,6 +267,28 @@ def purchase_summary(lines: DataFrame, n: int = 10) -> DataFrame:
     return best.select("customer_id", "item_rank", "description", "quantity", "total_price")
 
 
+def customer_lookup(ids: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The card of each ``customer_id`` in ``ids`` with their articles, or with ``item_rank`` 0 if there are none."""
+    asked = materialize(ids.select("customer_id").dropna().distinct())
+    cards = profile_cards(lookup(customers, asked, ["customer_id"], ["customer_id"], how="left_semi"))
+    articles = purchase_summary(lookup(lines, asked, ["customer_id"], ["invoice_no", "stock_code"], how="left_semi"))
+    found = cards.select(F.lit(True).alias("found"), "*").join(articles, "customer_id", "left")
+    return asked.join(found, "customer_id", "left").fillna({"found": False, "item_rank": 0})
+
+
+def content_figures(name: str, table: DataFrame) -> DataFrame:
+    """One row with the table's header, rows, null cells and characters of text, to compare with a copy."""
+    nulls = sum(F.isnull(column).cast("bigint") for column in table.columns)
+    lengths = [F.coalesce(F.length(column), F.lit(0)) for column, kind in table.dtypes if kind == "string"]
+    return table.agg(
+        F.lit(name).alias("output_name"),
+        F.lit(",".join(table.columns)).alias("header"),
+        F.count("*").alias("row_count"),
+        F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells"),
+        F.coalesce(F.sum(sum(lengths, F.lit(0))), F.lit(0)).alias("text_length"),
+    )
+
+
 def revenue_scenarios(customers: DataFrame, uplifts: Mapping[str, float] = SCENARIO_UPLIFTS) -> DataFrame:
     """What today's revenue would grow to under each assumed uplift rate."""
     base = F.coalesce(F.sum("total_spend"), F.lit(0.0))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import cleaning, customers
 from tillwise.session import side_by_side
 from tillwise.sources import csv_exports
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import frees_scratch, materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import read_table
 
 
+@frees_scratch
 def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into one typed table, and set aside what cannot be read together with the reason."""
     store, parsed = Store(spark, output_dir), materialize(_parse(spark, data_dir))
@@ -23,12 +24,14 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | Non
     return lines
 
 
+@frees_scratch
 def csv_export_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for each file whether it can be loaded, in which encoding, and what is wrong with it."""
     report = csv_exports.validation(_parse(spark, data_dir))
     return Store(spark, output_dir).write_report("csv_export_validation", report)
 
 
+@frees_scratch
 def csv_exports_to_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Treat the exports as a ledger of their own: store their clean lines and their customer table."""
     store = Store(spark, output_dir)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import cleaning, customers
 from tillwise.plans.sales import Sales
+from tillwise.sources.scratch import frees_scratch
 from tillwise.sources.store import Store
 from tillwise.sources.tables import read_invoice_lines
 
 
+@frees_scratch
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the real purchases: no guests, cancellations, free or negative lines, nor the dearest 0.1%."""
     return Store(spark, output_dir).write("clean_transactions", Sales.from_ledger(spark, data_dir).lines)
@@ -25,11 +27,13 @@ def approx_outlier_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.estimated_outlier_cut(read_invoice_lines(spark, data_dir))
 
 
+@frees_scratch
 def customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's activity, spend, recency, tenure, main country and repeat-buyer label."""
     return Store(spark, output_dir).write("customer_features", Sales.from_ledger(spark, data_dir).customers)
 
 
+@frees_scratch
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place every customer in the stage new (1 invoice), early (2 or 3) or established (4 or more)."""
     return write_segmented_customers(Store(spark, output_dir), Sales.from_ledger(spark, data_dir).customers)

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import customers, reports
 from tillwise.plans.sales import Sales
 from tillwise.sources.schemas import CLEAN_TRANSACTIONS, CUSTOMER_FEATURES
+from tillwise.sources.scratch import frees_scratch
 from tillwise.sources.store import Store, row_counts
+from tillwise.sources.tables import literal_table, read_table
 
 
+@frees_scratch
 def top_countries_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the ten countries with the most revenue."""
     report = reports.top_countries(Sales.from_ledger(spark, data_dir).lines)
     return Store(spark, output_dir).write_report("top_countries_revenue", report)
 
 
+@frees_scratch
 def monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report revenue per calendar month, including months without sales."""
     report = reports.monthly_revenue(Sales.from_ledger(spark, data_dir).lines)
     return Store(spark, output_dir).write_report("monthly_revenue", report)
 
 
+@frees_scratch
 def repeat_buyer_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count repeat and one-time buyers: the class balance that the classifiers face."""
     labels = customers.invoice_counts(Sales.from_ledger(spark, data_dir).lines)
@@ -44,6 +51,7 @@ def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stage_distribution(customers.invoice_counts(Sales.from_ledger(spark, data_dir).lines))
 
 
+@frees_scratch
 def stage_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each stage by spend, invoices, product range and repeat rate."""
     report = reports.stage_statistics(Sales.from_ledger(spark, data_dir).customers)
@@ -60,6 +68,7 @@ def approx_rfm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.estimated_quartiles(Sales.from_ledger(spark, data_dir).activity)
 
 
+@frees_scratch
 def approx_monthly_distincts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate distinct customers, invoices and products per month and overall.
 
@@ -80,20 +89,40 @@ def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.purchase_summary(Sales.from_ledger(spark, data_dir).lines)
 
 
+@frees_scratch
+def customer_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store clean lines and customers, then look up the card and articles of every campaign customer."""
+    store = _store_lines_and_customers(spark, data_dir, output_dir)
+    return lookup_from_stored_tables(spark, store.folder, read_table(spark, data_dir, "campaign_targets"))
+
+
+@frees_scratch
+def lookup_from_stored_tables(
+    spark: SparkSession, output_dir: str, customer_ids: Sequence[int] | DataFrame
+) -> DataFrame:
+    """Show the card and most-bought articles of the given customers, from what an earlier job stored."""
+    store = Store(spark, output_dir)
+    tables = store.read("customer_features", CUSTOMER_FEATURES), store.read("clean_transactions", CLEAN_TRANSACTIONS)
+    if isinstance(customer_ids, DataFrame):
+        return reports.customer_lookup(customer_ids, *tables)
+    # Ids that are known now can be looked for in the scan.
+    ids = literal_table(spark, zip(customer_ids), "customer_id bigint")
+    return reports.customer_lookup(ids, *[table.where(F.col("customer_id").isin(*customer_ids)) for table in tables])
+
+
 def revenue_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project revenue without recommendations, with a flat gain, and with the hybrid recommender."""
     lines = Sales.from_ledger(spark, data_dir).lines
     return reports.revenue_scenarios(lines.groupBy("customer_id").agg(F.sum("total_price").alias("total_spend")))
 
 
+@frees_scratch
 def dashboard_tables_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store clean lines and customers, then rebuild the dashboard's tables from those two alone."""
-    store = Store(spark, output_dir)
-    lines = store.write("clean_transactions", Sales.from_ledger(spark, data_dir).lines)
-    store.write("customer_features", customers.customer_features(lines))
-    return dashboard_from_stored_tables(spark, store.folder)
+    return dashboard_from_stored_tables(spark, _store_lines_and_customers(spark, data_dir, output_dir).folder)
 
 
+@frees_scratch
 def dashboard_from_stored_tables(spark: SparkSession, output_dir: str) -> DataFrame:
     """Rebuild the dashboard's tables from what an earlier job stored, and count their rows."""
     store = Store(spark, output_dir)
@@ -108,3 +137,10 @@ def dashboard_from_stored_tables(spark: SparkSession, output_dir: str) -> DataFr
         "revenue_scenarios": lambda: reports.revenue_scenarios(features),
     }
     return row_counts(store.write_all(pages))
+
+
+def _store_lines_and_customers(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    store = Store(spark, output_dir)
+    lines = store.write("clean_transactions", Sales.from_ledger(spark, data_dir).lines)
+    store.write("customer_features", customers.customer_features(lines))
+    return store

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import collaborative, model_evaluation, reports
+from tillwise.operators import collaborative, importance, model_evaluation, reports
 from tillwise.operators.classifiers import DEFAULT_SETTINGS, FOREST, ModelSettings
 from tillwise.operators.itemsets import MIN_SUPPORT
 from tillwise.operators.list_evaluation import LIST_LENGTHS, REPORT_DECIMALS
@@ -20,11 +20,15 @@ from tillwise.plans.prediction import training
 from tillwise.plans.recommending.jobs import prepare_hybrid, write_hybrid_recommendations
 from tillwise.plans.sales import Sales
 from tillwise.session import side_by_side
+from tillwise.sources import csv_tables, files
+from tillwise.sources.models import BEST_MODEL
+from tillwise.sources.scratch import frees_scratch
 from tillwise.sources.store import Store, row_counts
 
 Tables = dict[str, DataFrame]
 
 
+@frees_scratch
 def full_analytics_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -61,7 +65,7 @@ def full_analytics_run(
         spark,
         lambda: training.write_critical_evaluation(store, sales.experiment, forest, temporal),
         lambda: write_hybrid_recommendations(store, recommender),
-        *(explanations if trained.best == FOREST else []),
+        *(explanations if trained.best == FOREST else [partial(training.empty_importance_reports, store)]),
     )
     model_tables = {
         "train_repeat_buyer_models": trained.comparison,
@@ -71,6 +75,7 @@ def full_analytics_run(
     return row_counts(ChainMap(model_tables, product_tables, customer_tables, {"clean_transactions": sales.lines}))
 
 
+@frees_scratch
 def walkthrough_run_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -93,6 +98,49 @@ def walkthrough_run_summary(
     )
 
 
+@frees_scratch
+def csv_results_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Store clean lines, customers, rules and both importance rankings, then hand all five over as CSV."""
+    store, sales = _start(spark, data_dir, output_dir)
+
+    def write_importances() -> None:
+        forest = training.saved_forest(store, sales.experiment, settings)
+        store.write(training.IMPURITY, importance.impurity_importance(forest))
+        store.write(training.PERMUTATION, importance.permutation_importance(forest, sales.experiment.test))
+
+    side_by_side(
+        spark,
+        write_importances,
+        lambda: store.write("customer_features", sales.customers),
+        lambda: write_rules(store, sales.rules()),
+    )
+    return export_from_stored_tables(spark, store.folder)
+
+
+@frees_scratch
+def export_from_stored_tables(spark: SparkSession, output_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Export five stored tables as CSV without loss, and measure each export as it reads back.
+
+    The importances may also be those that a job stored inside a saved model.
+    """
+    store = Store(spark, output_dir)
+    tables = {name: store.read(name) for name in ("clean_transactions", "customer_features", "association_rules")}
+    for name in training.IMPORTANCE_COLUMNS:
+        places = (name, f"{BEST_MODEL}/{name}", f"{training.SAVED_FOREST}/{name}")
+        tables[name] = training.most_important_first(store.read(next(filter(store.has, places), name)))
+
+    def export(name: str) -> DataFrame:
+        path = files.child(report_dir or store.path("reports"), name)
+        if files.qualified(spark, path) == files.qualified(spark, store.path(name)):
+            raise ValueError(f"The export would replace the table {path}; choose another report folder")
+        csv_tables.write_csv(tables[name], path)
+        return reports.content_figures(name, csv_tables.read_csv(spark, path, tables[name].schema))
+
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(export, name) for name in tables]))
+
+
 def _start(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Store, Sales]:
     lines = Sales.from_ledger(spark, data_dir).lines
     store = Store(spark, output_dir)
@@ -115,13 +163,16 @@ def _write_summary_reports(store: Store, sales: Sales) -> Tables:
 
 
 def _write_product_tables(store: Store, sales: Sales, hybrid_support: float) -> tuple[Tables, HybridRecommender]:
-    """Store rules and similarities, and prepare the hybrid from the same product sets and the same matrix."""
+    """Store rules and similarities, and prepare the hybrid from the same product sets and similarities."""
     longest = max(LIST_LENGTHS)
+
+    def write_similarities() -> DataFrame:
+        table = store.write("item_similarity_matrix", collaborative.item_similarities(sales.matrix))
+        sales.first_product_neighbours(longest, table)
+        return table
+
     rules, similarities, _ = side_by_side(
-        store.spark,
-        lambda: write_rules(store, sales.rules()),
-        lambda: store.write("item_similarity_matrix", collaborative.item_similarities(sales.matrix)),
-        lambda: sales.first_product_neighbours(longest),
+        store.spark, lambda: write_rules(store, sales.rules()), write_similarities, lambda: sales.first_products
     )
     tables = {"association_rules": rules, "item_similarity_matrix": similarities}
     return tables, prepare_hybrid(sales, hybrid_support, longest)
