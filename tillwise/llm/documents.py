@@ -22,13 +22,18 @@ from tillwise.sources import files
 from tillwise.sources.scratch import materialize
 
 PORTION_BYTES = 1 << 20
+ONE_SPLIT_BYTES = 128 << 20
 
 Model = TypeVar("Model")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The Parquet table of that name in a data folder, with all its columns."""
-    return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
+    """The Parquet table of that name in a data folder. One modest file would be one task, so it is dealt out."""
+    path = files.child(data_dir, f"{name}.parquet")
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) == 1 and 2 * PORTION_BYTES < files.size_in_bytes(spark, path) < ONE_SPLIT_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+    return table
 
 
 def whole_text() -> Column:
@@ -77,13 +82,20 @@ def map_portions(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            portion = offsets_of(pc.binary_length(batch[sized_by]).to_numpy())[:-1] // portion_bytes
-            for start, end in pairwise([*np.flatnonzero(run_heads(portion)), len(batch)]):
-                yield pa.RecordBatch.from_pydict(dict(transform(batch[start:end])), arrow_schema)
+            for portion in portions(batch, sized_by, portion_bytes):
+                yield pa.RecordBatch.from_pydict(dict(transform(portion)), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def portions(
+    batch: pa.RecordBatch, sized_by: str = "text", portion_bytes: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about that many bytes."""
+    portion = offsets_of(pc.binary_length(batch[sized_by]).to_numpy())[:-1] // portion_bytes
+    return (batch[start:end] for start, end in pairwise([*np.flatnonzero(run_heads(portion)), len(batch)]))
+
+
 def per_worker(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size. The function returned gives a task its worker's own lasting copy."""
     shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})

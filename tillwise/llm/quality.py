@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import factorisation_machine
@@ -26,7 +26,7 @@ from tillwise.llm.arrays import (
     span_hashes,
     word_spans,
 )
-from tillwise.llm.documents import doc_id, map_portions, one_per_id, per_worker, whole_bytes
+from tillwise.llm.documents import doc_id, map_portions, one_per_id, per_worker, portions, whole_bytes
 from tillwise.llm.factorisation_machine import SparseRows, Training
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize, scope
@@ -68,7 +68,7 @@ def fit(
     documents, drawn by a hash of the id, are learned from. Null labels and ids are ignored, the
     highest of several labels counts, and without any label every score will be 0.5.
     """
-    inputs = one_per_id(_inputs(docs, metadata))
+    inputs = one_per_id(docs.select(doc_id(), whole_bytes(), _numbers(metadata)))
     usable = labels.select(doc_id(), F.col("label").cast("int")).where("label IN (0, 1)")
     known = materialize(usable.groupBy("doc_id").agg(F.max("label").alias("label")).join(inputs, "doc_id", "left_semi"))
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
@@ -96,12 +96,19 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     There is one row per input row, also for null or repeated ids. A null text is scored as an empty
     one, null metadata as 0, and equal inputs get equal scores. Other columns are ignored.
     """
-    weights = per_worker(docs.sparkSession, model.weights)
+    return docs.select(doc_id(), score_column(docs.sparkSession, model).alias("score"))
 
-    def scored(rows: pa.RecordBatch) -> dict:
-        return {"doc_id": rows["doc_id"], "score": factorisation_machine.probabilities(weights(), text_features(rows))}
 
-    return map_portions(_inputs(docs, model.metadata), scored, "doc_id bigint, score double")
+def score_column(spark: SparkSession, model: QualityModel) -> Column:
+    """The score as an expression, by which documents can be filtered where they are read."""
+    weights = per_worker(spark, model.weights)
+
+    @F.arrow_udf("double")
+    def quality_score(text: pa.Array, metadata: pa.Array) -> pa.Array:
+        features = map(text_features, portions(pa.record_batch({"text": text, "metadata": metadata})))
+        return pa.array(np.concatenate([factorisation_machine.probabilities(weights(), some) for some in features]))
+
+    return quality_score(whole_bytes(), _numbers(model.metadata))
 
 
 def text_features(rows: pa.RecordBatch) -> SparseRows:
@@ -139,9 +146,9 @@ def text_features(rows: pa.RecordBatch) -> SparseRows:
     return SparseRows(features, values, row_offsets)
 
 
-def _inputs(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
+def _numbers(metadata: Sequence[str]) -> Column:
     numbers = [F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0)) for name in metadata]
-    return docs.select(doc_id(), whole_bytes(), F.array(*numbers).cast("array<double>").alias("metadata"))
+    return F.array(*numbers).cast("array<double>").alias("metadata")
 
 
 def _tally(rows: np.ndarray, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,6 +25,7 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 4096
 GOOD_QUALITY = 0.7
+QUALITY_METADATA = ("n_chars",)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -51,7 +52,10 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a quarter of the labels held out for testing."""
-    return quality_verdicts(spark, read_corpus_table(spark, data_dir), data_dir)
+    docs = read_corpus_table(spark, data_dir)
+    scores = quality.score(docs, quality_model(docs, data_dir))
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int")
+    return scores.select("doc_id", _tests_quality().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +110,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_corpus_table(spark, data_dir))
 
 
-def quality_verdicts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Judge ``docs`` by a classifier that learns from the labelled documents of the data folder."""
-    held_out, metadata = _fold(4) == 2, {"n_chars"}.intersection(docs.columns)
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
-    scores = quality.score(docs, quality.fit(read_corpus_table(spark, data_dir), labels, sorted(metadata)))
-    predicted = (F.col("score") >= GOOD_QUALITY).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """A classifier for ``docs``, learned from the data folder's labelled documents that are not held out."""
+    spark, metadata = docs.sparkSession, [name for name in QUALITY_METADATA if name in docs.columns]
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    return quality.fit(read_corpus_table(spark, data_dir), labels.where(~_tests_quality()), metadata)
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -122,5 +124,9 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _tests_quality() -> Column:
+    return _fold(4) == 2
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
