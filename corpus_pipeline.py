@@ -4,8 +4,8 @@
 
 Each stage works on all that the one before kept, and is written as Parquet before the next reads it.
 All but the last return the columns that they were given, further ones included. In every stage a null
-text counts as empty and an empty table stays empty. Rows without an id go, and rows that share one
-count once, in every stage but the masking of secrets, which drops no row.
+text counts as empty and an empty table stays empty. The quality filter and the masking of secrets treat
+each row by itself. In the other stages, rows without an id go and rows that share one count once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import exact_dedup, near_dedup, packing, queries, secret_scan
+from tillwise.llm import exact_dedup, near_dedup, packing, quality, queries, secret_scan
 from tillwise.llm.documents import one_per_id, read_corpus_table
 from tillwise.operators.joins import lookup
 from tillwise.session import build_session
@@ -25,7 +25,7 @@ from tillwise.sources.store import Store
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from the folder's documents and labels."""
-    return _without(docs, queries.quality_verdicts(spark, one_per_id(docs), sf_dir).where("predicted = 0"))
+    return docs.where(quality.score_column(spark, queries.quality_model(docs, sf_dir)) >= queries.GOOD_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
