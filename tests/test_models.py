@@ -93,7 +93,7 @@ def test_trees_keep_up_with_the_tenure_rule(trained, people, name):
 
 def test_a_tree_over_many_customers_still_gives_a_single_one_their_own_leaf(spark):
     customers = spark.range(20_000).selectExpr(
-        "id AS customer_id", "int(id % 2 = 1 OR id = 0) AS repeat_buyer", "'train' AS side", "id % 2 AS signal"
+        "id", "id AS customer_id", "int(id % 2 = 1 OR id = 0) AS repeat_buyer", "'train' AS side", "id % 2 AS signal"
     )
     # Only customer 0 combines these two common values.
     marked = customers.selectExpr("*", "int(id % 3 = 0) AS one", "int(id % 3 = 1 OR id = 0) AS other")

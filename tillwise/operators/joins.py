@@ -33,10 +33,29 @@ def lookup(
     if _is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_stored(rows):
-        return _salted_join(rows, table, keys, spread_by, how)
+        return salted_join(rows, table, rows.groupBy(*keys).count(), keys, spread_by, how)
     return rows.join(table, keys, how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, counts: DataFrame, keys: list[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Each key gets salts in proportion to its ``count`` of rows, so only the table rows of hot keys are copied.
+
+    The limit bounds the list of hot keys, not the result. A key beyond it is joined without salt,
+    and holds less than one in ``MAX_HOT_KEYS`` of the rows.
+    """
+    needs = counts.select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("salts"))
+    hot = F.broadcast(materialize(needs.where("salts > 1").orderBy(F.desc("salts")).limit(MAX_HOT_KEYS)))
+    salts, scatter = F.coalesce("salts", F.lit(1)), F.xxhash64(*spread_by)
+    # A row with a null key matches nothing, so it may go to any task.
+    has_null_key = reduce(or_, [F.isnull(key) for key in keys])
+    salt = F.when(has_null_key, scatter).otherwise(F.pmod(scatter, salts))
+    salted = rows.join(hot, keys, "left").withColumn("salt", salt)
+    copies = table.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
+
+
 def with_keys_of(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``history`` whose keys are in ``batch``, without shuffling the rest.
 
@@ -56,20 +75,3 @@ def _is_small(table: DataFrame) -> bool:
     """Distinct keys take a good part of a byte each however well they compress, so a tiny file needs no count."""
     size = stored_bytes(table)
     return size <= BROADCAST_BYTES and (size <= BROADCAST_ROWS or table.count() <= BROADCAST_ROWS)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
-    """Each key gets salts in proportion to its rows, so only the table rows of hot keys are copied.
-
-    The limit bounds the list of hot keys, not the result. A key beyond it is joined without salt,
-    and holds less than one in ``MAX_HOT_KEYS`` of the rows.
-    """
-    needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
-    hot = F.broadcast(materialize(needs.where("salts > 1").orderBy(F.desc("salts")).limit(MAX_HOT_KEYS)))
-    salts, scatter = F.coalesce("salts", F.lit(1)), F.xxhash64(*spread_by)
-    # A row with a null key matches nothing, so it may go to any task.
-    has_null_key = reduce(or_, [F.isnull(key) for key in keys])
-    salt = F.when(has_null_key, scatter).otherwise(F.pmod(scatter, salts))
-    salted = rows.join(hot, keys, "left").withColumn("salt", salt)
-    copies = table.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
