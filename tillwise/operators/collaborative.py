@@ -14,7 +14,7 @@ from tillwise.sources.scratch import materialize
 
 CELL = ["customer_id", "stock_code"]
 LOOK_ALIKES = 10
-STANDARD_ERROR = 0.05
+STANDARD_ERROR = 0.1
 
 _SIMILAR_ITEMS = ("stock_code", "rec_rank", "recommended", "similarity")
 _SIMILAR_CUSTOMERS = ("customer_id", "neighbour_rank", "neighbour_id", "similarity")

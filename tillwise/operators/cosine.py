@@ -85,19 +85,21 @@ def estimated_nearest(entries: DataFrame, top_n: int, standard_error: float) ->
 
 def of_pairs(entries: DataFrame, sizes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``similarity`` of given pairs of ``vector`` and ``neighbour``, at the cost of the shorter one's entries."""
-    ends = ["vector", "neighbour"]
+    ends = ["one", "other"]
+    pairs = pairs.select("vector", "neighbour").toDF(*ends)
     for end in ends:
-        figures = sizes.select(F.col("vector").alias(end), F.struct("size", "vector", "length").alias(f"of_{end}"))
-        pairs = lookup(pairs, figures, [end], spread_by=ends, how="inner")
-    pairs = pairs.select(
+        sized = lookup(pairs.withColumn("vector", F.col(end)), sizes, ["vector"], spread_by=ends, how="inner")
+        pairs = sized.select(*pairs.columns, F.struct("size", "vector", "length").alias(f"of_{end}"))
+    pairs = pairs.selectExpr(
         *ends,
-        F.least("of_vector", "of_neighbour")["vector"].alias("shorter"),
-        F.greatest("of_vector", "of_neighbour")["vector"].alias("longer"),
-        F.expr("of_vector.length * of_neighbour.length AS lengths"),
+        "least(of_one, of_other).vector AS shorter",
+        "greatest(of_one, of_other).vector AS longer",
+        "of_one.length * of_other.length AS lengths",
     )
     probes = lookup(entries.toDF("shorter", "axis", "amount"), pairs, ["shorter"], spread_by=["axis"], how="inner")
-    terms = lookup(probes, entries.toDF("longer", "axis", "other"), ["longer", "axis"], ["shorter"], how="inner")
-    return terms.groupBy(*ends).agg(at_most_one(F.expr("sum(amount * other / lengths)")))
+    terms = probes.join(entries.toDF("longer", "axis", "answer"), ["longer", "axis"])
+    cosines = terms.groupBy(*ends).agg(at_most_one(F.expr("sum(amount * answer / lengths)")))
+    return cosines.toDF("vector", "neighbour", "similarity")
 
 
 def against_all(entries: DataFrame, queries: DataFrame) -> DataFrame:

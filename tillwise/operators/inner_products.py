@@ -2,7 +2,7 @@
 
 Items lie on *shelves* of bounded size, next to those of similar length and direction. Every query
 first tries the longest items of each direction. It then visits only the shelves whose upper bound
-still reaches the last score on its list. Both steps run in tiles; no vector passes through the driver.
+still reaches the last score on its list. Both steps run in tiles of bounded size.
 """
 
 from __future__ import annotations

@@ -74,13 +74,16 @@ def _count_by_size(baskets: DataFrame, needed: int) -> DataFrame:
     and no task has to hold all the baskets of a product, as in FP-growth.
     """
     held, levels = materialize(baskets.selectExpr("slice(basket, 1, 0) AS items", "basket AS rest")), []
-    while not levels or not held.isEmpty():
+    while True:
         by_one = _extended(held)
         by_two = _extended(by_one)
         counts = by_one.union(by_two).groupBy("items").agg(F.count("*").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= needed)))
+        size = 2 * len(levels)
+        # A larger frequent set would have more than ``size`` frequent subsets of this size.
+        if levels[-1].where(F.size("items") == size).count() <= size:
+            return reduce(DataFrame.union, levels)
         held = materialize(lookup(by_two.where("size(rest) > 0"), levels[-1], ["items"], ["rest"], how="left_semi"))
-    return reduce(DataFrame.union, levels)
 
 
 def _extended(held: DataFrame) -> DataFrame:

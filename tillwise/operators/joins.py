@@ -19,22 +19,27 @@ FILTER_WORDS = 1 << 20
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key.
 
     The table is computed now, stored and measured, and is broadcast if both its bytes and its rows are few.
-    Otherwise the keys of ``rows`` are counted if that costs only a scan of stored key columns, and the
-    rows of a hot key are spread over many tasks by a hash of ``spread_by``, columns that vary within
-    a key. Rows that are still to be computed are computed once, and adaptive execution splits their
+    Otherwise the rows of a hot key are spread over many tasks by a hash of ``spread_by``, columns that
+    vary within a key. That takes the ``counts`` of rows per key, unless ``rows`` are stored and a scan of
+    their key columns tells. Other rows are not computed twice for it; adaptive execution splits their
     skewed partitions.
     """
     table, keys = materialize(table), list(keys)
     if _is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    if is_stored(rows):
-        return salted_join(rows, table, rows.groupBy(*keys).count(), keys, spread_by, how)
-    return rows.join(table, keys, how)
+    if counts is None and not is_stored(rows):
+        return rows.join(table, keys, how)
+    return salted_join(rows, table, rows.groupBy(*keys).count() if counts is None else counts, keys, spread_by, how)
 
 
 def salted_join(
