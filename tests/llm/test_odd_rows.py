@@ -1,6 +1,7 @@
 """What every operator and stage does with an empty table, and with null and repeated ids."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import documents, prose
@@ -17,6 +18,7 @@ from tillwise.llm import (
 )
 from tillwise.llm.documents import one_per_id
 from tillwise.session import side_by_side
+from tillwise.sources.store import Store
 
 TEXT = prose(1, 80)
 MESSY = [(None, TEXT), (None, None), (1, TEXT), (1, TEXT), (2, None), (2, TEXT), (3, "a"), (3, "b"), (4, None)]
@@ -64,3 +66,22 @@ def test_models_that_learned_nothing_do_not_guess(spark):
     nothing = docs.limit(0).selectExpr("doc_id", "text", "text AS lang", "1 AS label")
     assert {row[1] for row in rows_of(quality.score(docs, quality.fit(nothing, nothing)))} == {0.5}
     assert {row[1:] for row in rows_of(language.identify(docs, language.fit(nothing)))} == {("und", 0.0)}
+
+
+def test_the_pipeline_takes_odd_rows_and_no_rows(spark, tmp_path):
+    long, secret = prose(2, 50_000), "password=made-up-for-the-test"
+    rows = [*MESSY, (5, ""), (6, long), (7, f"{long} more"), (8, f"{prose(3, 80)} {secret}")]
+
+    def stages(name, texts):
+        docs, store = documents(spark, texts).withColumn("n_chars", F.length("text")), Store(spark, tmp_path / name)
+        store.write("documents.parquet", docs)
+        store.write("labels.parquet", docs.selectExpr("doc_id", "if(doc_id = 2, NULL, 1) AS quality"))
+        corpus_pipeline.run(spark, store.folder, store.folder)
+        *kept, packed = (store.read(stage) for stage, _ in corpus_pipeline.STAGES)
+        assert all(table.dtypes == docs.dtypes for table in kept)
+        assert kept[-1].where(F.col("text").contains(secret) | (F.col("n_chars") != F.length("text"))).isEmpty()
+        return [[row[0] for row in rows_of(table.select("doc_id"))] for table in [*kept, packed.where("piece = 0")]]
+
+    nothing, found = side_by_side(spark, lambda: stages("empty", []), lambda: stages("odd", rows))
+    assert nothing == [[]] * 5
+    assert found == [[1, 1, 2, 2, 3, 3, 4, 5, 6, 7, 8, None, None], [2, 3, 5, 6, 7, 8], *[[2, 3, 5, 6, 8]] * 3]

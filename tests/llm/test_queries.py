@@ -37,10 +37,10 @@ def test_held_out_languages_are_identified(spark, shop):
     assert judged.selectExpr("avg(int(lang_pred = lang))").first()[0] >= 0.98
 
 
-def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, small_shop, tmp_path, written_plans):
-    packed = corpus_pipeline.run(spark, small_shop, str(tmp_path))
+def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, shop, tmp_path, written_plans):
+    packed = corpus_pipeline.run(spark, shop, str(tmp_path))
     assert not any(SLOW_NODES.search(plan) for plan in written_plans.values())
-    docs = read_corpus_table(spark, small_shop)
+    docs = read_corpus_table(spark, shop)
     good, distinct, unlike, masked = (Store(spark, tmp_path).read(name) for name, _ in corpus_pipeline.STAGES[:-1])
     assert good.dtypes == distinct.dtypes == unlike.dtypes == masked.dtypes == docs.dtypes
 
@@ -48,7 +48,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, smal
         rows.write.parquet(str(tmp_path / name / "documents.parquet"))
         return {row["doc_id"] for row in stated(name, tmp_path / name).to_pylist() if row["kept"]}
 
-    quality = by_id(read_corpus_table(spark, small_shop, "labels"), "quality")
+    quality = by_id(read_corpus_table(spark, shop, "labels"), "quality")
     assert by_id(good, "text").keys() & quality.keys() == {number for number in quality if quality[number]}
     assert by_id(distinct, "text").keys() == kept_by("exact_copies", good) < by_id(good, "text").keys()
     assert by_id(unlike, "text").keys() == kept_by("near_copies", distinct) < by_id(distinct, "text").keys()

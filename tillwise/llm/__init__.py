@@ -1,8 +1,8 @@
 """Preparing text for language-model training: filtering, deduplication, tokenization and packing.
 
 Every operator takes a table of documents with an integer ``doc_id`` and a ``text``. It selects the
-columns that it needs, so further columns never clash with its own. A null text counts as empty,
-and an empty table gives an empty result with the usual columns.
+columns that it needs, so further columns never clash with its own. A null text counts as empty, a
+very long one is processed whole, and an empty table gives an empty result with the usual columns.
 
 Operators that judge each text by itself return one row per input row, whatever its id. Those that
 relate documents to each other go through ``documents.one_per_id``: rows without an id are left
