@@ -78,6 +78,14 @@ def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nd
     return values
 
 
+def minimisers(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of 32-bit hashes at which the leftmost least one changes, and the place of each such hash."""
+    keyed = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
+    least = sliding(keyed, width, np.minimum)
+    moves = np.flatnonzero(run_heads(least))
+    return moves, (least[moves] & 0xFFFFFFFF).astype(np.int64)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and the offsets of each."""
     texts = texts.cast(pa.large_binary())

@@ -8,9 +8,10 @@ Neighbouring windows mostly share theirs, and such a run of windows is a *piece*
 2. cuts the other pieces out of their texts and deals them by anchor into shards of bounded size;
 3. lets the method tell exactly which windows of each shard are equal.
 
-An anchor with more text than a shard holds is salted over several. Only the pieces that have the
-first copy of some window in their shard go on to another round, in which each window is its own
-anchor. Hashes only decide where windows meet; a collision costs work and changes no result.
+An anchor with more text than a task should hold is salted over several shards. Only the pieces that
+have the first copy of some window in their shard go on to another round. There the anchor spans most
+of a window, and after that all of it, which parts the windows at the edge of a common passage. Hashes
+only decide where windows meet; a collision costs work and changes no result.
 """
 
 from __future__ import annotations
@@ -25,13 +26,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import mix, offsets_of, owners, pair_hashes, ranges, run_heads, segment_sums, sliding
+from tillwise.llm.arrays import (
+    minimisers,
+    mix,
+    offsets_of,
+    owners,
+    pair_hashes,
+    ranges,
+    run_heads,
+    segment_sums,
+    sliding,
+)
 from tillwise.llm.documents import map_portions
 from tillwise.llm.expressions import let
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import salted_join
 from tillwise.sources.scratch import materialize, result_of
 
+# The usual text of a shard, and the most that one anchor adds to it.
 SHARD_BYTES = 1 << 18
+BYTES_PER_SALT = 1 << 21
 WINDOWS_PER_STEP = 1 << 16
 
 
@@ -87,21 +100,21 @@ def covered_units(repeats: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
 def _shared_pieces(fragments: DataFrame, method: WindowMethod, round_number: int) -> DataFrame:
     """Per fragment, the pieces whose anchor is seen again somewhere, each with the key by which it is dealt."""
     columns = "doc_id bigint, origin int, start int, offset int, size int, sightings int, anchor bigint"
-    pieces = materialize(map_portions(fragments, partial(_cut, method, round_number > 0), columns))
+    pieces = materialize(map_portions(fragments, partial(_cut, method, round_number), columns))
     # However long its pieces, an anchor gets far fewer salts than it has pieces, so the rounds come to an end.
-    load = F.sum(F.least("size", F.lit(SHARD_BYTES // 4)))
-    anchors = pieces.groupBy("anchor").agg(F.sum("sightings").alias("seen"), F.ceil(load / SHARD_BYTES).alias("salts"))
-    shared = lookup(pieces.drop("sightings"), anchors.where("seen > 1").drop("seen"), ["anchor"], ["doc_id"], "inner")
-    key = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start", F.lit(round_number)), F.col("salts")))
-    piece = F.struct("start", "offset", "size", key.alias("key"), (F.col("salts") > 1).alias("salted"))
+    parts = F.ceil(F.sum(F.least("size", F.lit(BYTES_PER_SALT // 4))) / BYTES_PER_SALT).alias("parts")
+    anchors = materialize(pieces.groupBy("anchor").agg(F.sum("sightings").alias("count"), parts).where("count > 1"))
+    shared = salted_join(pieces, anchors, counts=anchors, keys=["anchor"], spread_by=["doc_id"], how="inner")
+    key = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start", F.lit(round_number)), F.col("parts")))
+    piece = F.struct("start", "offset", "size", key.alias("key"), (F.col("parts") > 1).alias("salted"))
     return shared.groupBy("doc_id", "origin").agg(F.collect_list(piece).alias("pieces"), F.sum("size").alias("size"))
 
 
-def _cut(method: WindowMethod, singly: bool, fragments: pa.RecordBatch) -> dict:
+def _cut(method: WindowMethod, round_number: int, fragments: pa.RecordBatch) -> dict:
     """The pieces of some fragments. Periodic text meets one anchor again and again, and stays one piece."""
     units = method.units(fragments["text"], exact=False)
     steps = range(0, len(units.symbols) - method.length + 1, WINDOWS_PER_STEP)
-    found = [np.empty((5, 0), np.int64), *(_pieces_from(step, units, method, singly) for step in steps)]
+    found = [np.empty((5, 0), np.int64), *(_pieces_from(step, units, method, round_number) for step in steps)]
     row, first, stop, sightings, anchor = np.concatenate(found, axis=1)
     begin, end = units.byte_span(first, stop + method.length - 1)
     origin = fragments["origin"].to_numpy()[row]
@@ -116,14 +129,17 @@ def _cut(method: WindowMethod, singly: bool, fragments: pa.RecordBatch) -> dict:
     }
 
 
-def _pieces_from(low: int, units: Units, method: WindowMethod, singly: bool) -> np.ndarray:
+def _pieces_from(low: int, units: Units, method: WindowMethod, round_number: int) -> np.ndarray:
     """Row, first window, end of windows, sightings and anchor of the pieces in one step."""
     symbols = units.symbols[low : low + WINDOWS_PER_STEP + method.length - 1]
     high = low + len(symbols) - method.length + 1
-    if singly:
-        moves, hashes = np.arange(high - low), sliding(mix(symbols), method.length, pair_hashes)
-    else:
+    if round_number == 0:
         moves, hashes = method.anchors(symbols)
+    else:
+        slack = method.length // 6 if round_number == 1 else 0
+        hashes = sliding(mix(symbols), method.length - slack, pair_hashes)
+        moves, places = minimisers(hashes >> 32, slack + 1)
+        hashes = hashes[places]
     borders = np.concatenate([units.offsets, units.offsets - method.length + 1])
     first = np.sort(np.concatenate([low + moves, borders[(borders > low) & (borders < high)]]))
     stop, row = np.append(first[1:], high), np.searchsorted(units.offsets, first, "right") - 1

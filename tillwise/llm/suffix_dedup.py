@@ -14,7 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwise.llm.arrays import binary_rows, eight_bytes_at, flat_bytes, offsets_of, run_heads, sliding, span_hashes
+from tillwise.llm.arrays import (
+    binary_rows,
+    eight_bytes_at,
+    flat_bytes,
+    minimisers,
+    offsets_of,
+    run_heads,
+    sliding,
+    span_hashes,
+)
 from tillwise.llm.difference_cover import suffix_array
 from tillwise.llm.documents import doc_id, map_portions, one_per_id, whole_bytes
 from tillwise.llm.repeats import Units, covered_units, with_repeats
@@ -52,10 +61,7 @@ class SuffixSorting:
         """Of a window's substrings of about a third of its length, the leftmost with the lowest hash."""
         gram = 1 << (self.length // 3).bit_length() - 1
         hashes = sliding(symbols.astype(np.uint32), gram, _gram_hashes) * np.uint32(0x85EBCA6B)
-        keyed = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
-        least = sliding(keyed, self.length - gram + 1, np.minimum)
-        moves = np.flatnonzero(run_heads(least))
-        starts = (least[moves] & 0xFFFFFFFF).astype(np.int64)
+        moves, starts = minimisers(hashes, self.length - gram + 1)
         return moves, span_hashes(symbols, starts, starts + gram)
 
     def classes(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
