@@ -51,8 +51,9 @@ class SequenceLimits:
 class TextTokenizer:
     """A file of the ``tokenizers`` library, applied without adding special tokens.
 
-    Set ``by_words`` for a tokenizer that splits at white space and drops it. Each distinct word is
-    then encoded once and remembered, which gives the same ids many times faster.
+    Set ``by_words`` for a tokenizer that drops white space, and splits there and between a letter and
+    punctuation. Each distinct word is then encoded once and remembered, which gives the same ids many
+    times faster.
     """
 
     def __init__(self, path: str | Path, by_words: bool = False):
@@ -63,7 +64,7 @@ class TextTokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if self._by_words:
-            return ids_by_parts(pc.ascii_split_whitespace(texts), self._remembered)
+            return ids_by_parts(_words(texts), self._remembered)
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings], pa.binary())
 
@@ -148,3 +149,13 @@ def best_fit(lengths: np.ndarray, limits: SequenceLimits) -> tuple[np.ndarray, n
         sequences[piece], offsets[piece], opened = chosen, limits.tokens - free[0, chosen], max(opened, chosen + 1)
         free[:, chosen] -= demand
     return sequences, offsets
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """A full stop or comma after an ASCII letter begins a new word, so that it does not make the old one rarer."""
+    data, offsets = flat_bytes(texts)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    before = data[marks - 1] | 0x20
+    marks = marks[(before >= ord("a")) & (before <= ord("z"))]
+    spaced = binary_rows(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))

@@ -38,7 +38,7 @@ def ids_by_parts(parts: pa.ListArray, ids_of: Callable[[pa.Array], pa.Array]) ->
 class IdCache:
     """Remembers the ids of short words. When full it keeps its older half: frequent words turn up early."""
 
-    def __init__(self, capacity: int = 400_000, longest_word: int = 48):
+    def __init__(self, capacity: int = 1_000_000, longest_word: int = 48):
         self._capacity, self._longest_word = capacity, longest_word
         self._known: dict[bytes, bytes] = {}
 
