@@ -27,7 +27,7 @@ from tillwise.llm.arrays import (
     word_spans,
 )
 from tillwise.llm.documents import doc_id, map_portions, one_per_id, per_worker, portions, whole_bytes
-from tillwise.llm.factorisation_machine import SparseRows, Training
+from tillwise.llm.factorisation_machine import SparseRows, Training, probabilities
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize, scope
 
@@ -106,7 +106,7 @@ def score_column(spark: SparkSession, model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def quality_score(text: pa.Array, metadata: pa.Array) -> pa.Array:
         features = map(text_features, portions(pa.record_batch({"text": text, "metadata": metadata})))
-        return pa.array(np.concatenate([factorisation_machine.probabilities(weights(), some) for some in features]))
+        return pa.array(np.concatenate([probabilities(weights(), some) for some in features]))
 
     return quality_score(whole_bytes(), _numbers(model.metadata))
 
