@@ -34,6 +34,7 @@ from tillwise.sources.scratch import materialize, result_of
 # A tile has two sides of about this weight. A document weighs its bytes, and something for being there at all.
 SIDE_WEIGHT = 2 << 20
 LEAST_WEIGHT = 1024
+# A bucket with more classes than this is thinned out before its members are compared.
 CROWDED_BUCKET = 256
 
 
@@ -110,24 +111,23 @@ def _bucket_members(sets: DataFrame, likeness: Likeness) -> DataFrame:
     bands = sets.select("doc_id", "weight", "sketch", F.explode(starts).alias("start"))
     bucket = F.xxhash64("start", F.substring("sketch", F.col("start"), F.lit(size))).alias("bucket")
     cells = bands.select(bucket, "doc_id", "weight")
-    shared = lookup(cells, cells.groupBy("bucket").count().where("count > 1"), ["bucket"], ["doc_id"], "inner")
+    sizes = materialize(cells.groupBy("bucket").count().where("count > 1"))
+    shared = lookup(cells, sizes, ["bucket"], ["doc_id"], "inner", counts=sizes)
     return shared.withColumn("reach", F.sum("count").over(Window.partitionBy("doc_id"))).drop("count")
 
 
 def _divided(members: DataFrame) -> DataFrame:
-    """The buckets with more than one class as groups to compare. Of buckets with the same members, one is enough."""
-    size, content = F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("content")
-    classes = members.groupBy("bucket", "label").agg(size, content)
-    buckets = classes.groupBy("bucket").agg(
-        F.count("*").alias("classes"),
-        F.max_by("label", F.struct("size", "label")).alias("largest"),
-        F.sum("size").alias("size"),
-        F.bit_xor("content").alias("content"),
-    )
-    distinct = buckets.where("classes > 1").groupBy("largest", "size", "content").agg(F.min("bucket").alias("bucket"))
-    asks = (F.col("label") != F.col("largest")).alias("asks")
-    divided = lookup(members, distinct, ["bucket"], ["doc_id"], "inner")
-    return materialize(divided.select(F.col("bucket").alias("group"), "doc_id", "weight", "label", "size", asks))
+    """The buckets with more than one class, as groups to compare.
+
+    Buckets with the same largest class form one group, so that a large class travels once and not once per band.
+    """
+    largest = F.max_by("label", F.struct("count", "label")).alias("group")
+    buckets = members.groupBy("bucket", "label").count().groupBy("bucket").agg(F.count("*").alias("classes"), largest)
+    divided = lookup(members, buckets.where("classes > 1"), ["bucket"], ["doc_id"], "inner")
+    is_crowded = F.col("classes") > CROWDED_BUCKET
+    crowding = F.bool_or(is_crowded).alias("in_a_crowd"), F.bool_and(is_crowded).alias("only_in_crowds")
+    groups = divided.groupBy("group", "doc_id", "weight", "label").agg(*crowding)
+    return materialize(groups.withColumn("asks", F.col("label") != F.col("group")))
 
 
 def _without_loners(groups: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -135,8 +135,7 @@ def _without_loners(groups: DataFrame, candidates: DataFrame, likeness: Likeness
 
     A document can reach the threshold with nobody there if too many of its shingles are its own alone.
     """
-    is_crowded = F.col("size") > CROWDED_BUCKET
-    if groups.where(is_crowded).isEmpty():
+    if groups.where("in_a_crowd").isEmpty():
         return groups
 
     def shingles_of(rows: pa.RecordBatch) -> dict:
@@ -145,13 +144,14 @@ def _without_loners(groups: DataFrame, candidates: DataFrame, likeness: Likeness
         ids = np.repeat(rows["doc_id"].to_numpy(), sizes)
         return {"shingle": shingles.view(np.int64), "doc_id": ids, "total": np.repeat(sizes, sizes)}
 
-    crowd = candidates.join(groups.where(is_crowded), "doc_id", "left_semi")
+    crowd = candidates.join(groups.where("in_a_crowd"), "doc_id", "left_semi")
     shingles = map_portions(crowd.select("doc_id", "text"), shingles_of, "shingle bigint, doc_id bigint, total bigint")
     holder = [F.min(name).alias(name) for name in ("doc_id", "total")]
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *holder)
     own = holders.where("holders = 1").groupBy("doc_id", "total").count()
     loners = own.where(~likeness.is_reached(F.col("total") - F.col("count"), F.col("total"))).select("doc_id")
-    return groups.where(~is_crowded).unionByName(groups.where(is_crowded).join(loners, "doc_id", "left_anti"))
+    thinned = groups.where("only_in_crowds").join(loners, "doc_id", "left_anti")
+    return groups.where("NOT only_in_crowds").unionByName(thinned)
 
 
 def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
