@@ -20,7 +20,7 @@ def given_tables(name):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
@@ -30,7 +30,10 @@ def spark():
         # A zone with daylight saving, because no result may depend on it.
         "spark.sql.session.timeZone": "Europe/London",
     }
-    session = build_session("local[*]", settings)
+    with pytest.MonkeyPatch.context() as patch:
+        # Started elsewhere, the workers do not find the package, just as on a cluster.
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -35,6 +35,7 @@ def test_a_refresh_serves_ledger_and_feed_together_without_training_again(spark,
     lines = [row for name in ("clean_transactions", "valid_feed_lines") for row in stated(name, odd_shop).to_pylist()]
     # So many equally dear lines that the outlier cut removes them and nothing else.
     write_table(whole, "invoice_lines", lines + [line(unit_price=1e15)] * 50)
+    write_table(whole, "rec_requests", [])
     guess = {"guess_id": 1, "model": "crm_rules"}
     write_table(whole, "repeat_guesses", [row | guess | {"predicted": row["is_repeat_predicted"]} for row in rows])
     assert_same_rows(refreshed.drop(["previous_recommendations", "list_status"]), stated("hybrid_routing", whole))
