@@ -5,7 +5,7 @@ an *anchor* that depends on the window's content alone, so equal windows have eq
 Neighbouring windows mostly share theirs, and such a run of windows is a *piece*. A round
 
 1. counts the anchors of all pieces, without moving text. An anchor seen once proves its windows unique;
-2. cuts the other pieces out of their texts and deals them by anchor into shards of bounded size;
+2. cuts the other pieces out, bundles identical ones, and deals them by anchor into shards of bounded size;
 3. lets the method tell exactly which windows of each shard are equal.
 
 An anchor with more text than a task should hold is salted over several shards. Only the pieces that
@@ -23,10 +23,11 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import (
+    flat_bytes,
     minimisers,
     mix,
     offsets_of,
@@ -38,7 +39,6 @@ from tillwise.llm.arrays import (
     sliding,
 )
 from tillwise.llm.documents import map_portions
-from tillwise.llm.expressions import let
 from tillwise.operators.joins import salted_join
 from tillwise.sources.scratch import materialize, result_of
 
@@ -153,26 +153,37 @@ def _pieces_from(low: int, units: Units, method: WindowMethod, round_number: int
 
 def _judged(fragments: DataFrame, wanted: DataFrame, method: WindowMethod, spare_first: bool) -> DataFrame:
     """Repeated stretches as ``(doc_id, start, end)``, and pieces for the next round as ``(doc_id, start, text)``."""
-
-    def cut_out(text: Column) -> Column:
-        def filled(piece: Column) -> Column:
-            own_text = F.substring(text, piece["offset"] + 1, piece["size"]).alias("text")
-            return F.struct(piece["start"], piece["key"], piece["salted"], own_text)
-
-        return F.transform("pieces", filled)
-
     shards = (wanted.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
-    pieces = fragments.join(wanted, ["doc_id", "origin"]).select("doc_id", F.inline(let("text", cut_out)))
-    dealt = pieces.withColumn("key", F.pmod("key", F.lit(shards))).groupBy("key")
-    columns = "doc_id bigint, start int, end int, text binary"
-    return dealt.applyInArrow(lambda shard: _judge(shard, method, spare_first), columns)
+    bundle = "key bigint, salted boolean, text binary, doc_id array<bigint>, start array<int>"
+    bundles = map_portions(fragments.join(wanted, ["doc_id", "origin"]), partial(_bundled, shards), bundle)
+    verdict = "doc_id bigint, start int, end int, text binary"
+    return bundles.groupBy("key").applyInArrow(lambda shard: _judge(shard, method, spare_first), verdict)
+
+
+def _bundled(shards: int, fragments: pa.RecordBatch) -> dict:
+    """The text of each distinct piece once per shard, with the ids and starts of all its copies here."""
+    pieces, row = fragments["pieces"].flatten(), fragments["pieces"].value_parent_indices().to_numpy()
+    data, offsets = flat_bytes(fragments["text"])
+    data, begins = data.tobytes(), offsets[row] + pieces.field("offset").to_numpy()
+    spans = zip(begins.tolist(), (begins + pieces.field("size").to_numpy()).tolist(), strict=True)
+    shared = {
+        "key": pieces.field("key").to_numpy() % shards,
+        "salted": pieces.field("salted"),
+        "text": pa.array([data[begin:end] for begin, end in spans], pa.binary()),
+    }
+    own = {"doc_id": fragments["doc_id"].take(row), "start": pieces.field("start")}
+    copies = pa.table(shared | own).group_by(list(shared), use_threads=False)
+    grouped = copies.aggregate([(name, "list") for name in own])
+    return {name: grouped[name if name in shared else f"{name}_list"].combine_chunks() for name in shared | own}
 
 
-def _judge(shard: pa.Table, method: WindowMethod, spare_first: bool) -> pa.Table:
+def _judge(bundles: pa.Table, method: WindowMethod, spare_first: bool) -> pa.Table:
     """Identical pieces are classified once. In corpus order, a class's lowest window is its earliest."""
+    copies = {name: pc.list_flatten(bundles[name]) for name in ("doc_id", "start")}
+    shard = pa.table(copies | {"bundle": pc.list_parent_indices(bundles["start"])})
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    coded = shard["text"].combine_chunks().dictionary_encode()
-    units, kind = method.units(coded.dictionary, exact=True), coded.indices.to_numpy()
+    coded, bundle = bundles["text"].combine_chunks().dictionary_encode(), shard["bundle"].to_numpy()
+    units, kind = method.units(coded.dictionary, exact=True), coded.indices.to_numpy()[bundle]
     windows = np.diff(units.offsets) - method.length + 1
     classes = method.classes(units.symbols, ranges(units.offsets[:-1], windows))
     classes, windows = classes[ranges(offsets_of(windows)[kind], windows[kind])], windows[kind]
@@ -191,6 +202,6 @@ def _judge(shard: pa.Table, method: WindowMethod, spare_first: bool) -> pa.Table
         "start": starts.astype(np.int32),
         "end": (starts + lengths + method.length - 1).astype(np.int32),
     }
-    goes_on = shard["salted"].to_numpy() & (segment_sums(is_first, offsets) > 0)
-    undecided = shard.select(["doc_id", "start", "text"]).filter(goes_on)
+    goes_on = bundles["salted"].to_numpy()[bundle] & (segment_sums(is_first, offsets) > 0)
+    undecided = shard.drop("bundle").filter(goes_on).append_column("text", coded.dictionary.take(kind[goes_on]))
     return pa.concat_tables([pa.table(stretches), undecided], promote_options="default")
