@@ -40,7 +40,7 @@ class SequenceLimits:
     tokens: int = 4096
     pieces: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 1e-7, 1e-7)
+    weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
     rule: Literal["norm", "dot"] = "norm"
 
     def capacities(self) -> np.ndarray:
