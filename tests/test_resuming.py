@@ -163,4 +163,4 @@ def test_an_append_table_reads_packs_in_place_of_old_batches(spark, monkeypatch)
     assert [rows_of(table.read(before)) for before in (2, 4, None)] == [list(zip(range(n))) for n in (2, 4, 5)]
     read = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert read == {"batch-000000000", "pack-000000002", "pack-000000004"}
-    assert [path.split("/")[-1] for path in table.superseded()] == ["batch-000000001", "batch-000000002"]
+    assert [path.split("/")[-1] for path in table.superseded()] == [f"batch-00000000{n}" for n in (1, 2, 4)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import strip
-from tillwise.operators.quantiles import SKETCH_ACCURACY, quantiles
+from tillwise.operators.quantiles import estimated_quantiles, quantiles
 from tillwise.sources.scratch import materialize
 
 OUTLIER_QUANTILE = 0.999
@@ -90,13 +90,10 @@ def cleaning_funnel(raw: DataFrame, quantile: float = OUTLIER_QUANTILE) -> DataF
 
 
 def estimated_outlier_cut(raw: DataFrame, quantile: float = OUTLIER_QUANTILE) -> DataFrame:
-    """The threshold from a fixed-size sketch, and exactly what cutting there would keep.
-
-    The sketch shuffles no values at all. Its answer is off by at most one position in
-    ``SKETCH_ACCURACY``.
-    """
+    """The threshold from a fixed-size sketch, and exactly what cutting there would keep."""
     valid = valid_lines(raw)
-    estimate = valid.agg(F.percentile_approx("total_price", quantile, SKETCH_ACCURACY)).first()[0]
+    sketched = estimated_quantiles(valid, ["total_price"], [quantile]).first()
+    estimate = sketched and sketched["total_price"][0]
     kept = ~is_outlier(estimate)
     return valid.agg(
         F.count("*").alias("lines_before"),

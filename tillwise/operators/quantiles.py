@@ -24,8 +24,9 @@ from tillwise.functions.numbers import exact
 CELLS_PER_DOUBLING = 1024
 CELLS_PER_SPLIT = 4096
 HEX_DIGITS_PER_SPLIT = 3
-# Where an estimate will do, ``percentile_approx`` is off by at most one position in this many.
-SKETCH_ACCURACY = 20_000
+# Where an estimate will do: a sketch of this size is off by about one position in 20,000 at most.
+SKETCH_SIZE = 65_535
+SKETCH_MERGERS = 512
 
 
 class Ranked(NamedTuple):
@@ -41,6 +42,20 @@ class _Cell(NamedTuple):
     size: int
 
 
+def estimated_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """The ``count`` of rows and an array of estimates per column, in one pass; no row if there are none.
+
+    The tasks' sketches are merged in two steps, so that no task receives them all.
+    """
+    merger = (F.spark_partition_id() % SKETCH_MERGERS).alias("merger")
+    numbers = rows.select(merger, *[F.col(name).cast("double") for name in columns])
+    sketches = [F.kll_sketch_agg_double(name, SKETCH_SIZE).alias(name) for name in columns]
+    merged = [F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in columns]
+    whole = numbers.groupBy("merger").agg(F.count("*").alias("n"), *sketches).agg(F.sum("n").alias("count"), *merged)
+    estimates = [F.kll_sketch_get_quantile_double(name, F.lit(list(shares))).alias(name) for name in columns]
+    return whole.where("count > 0").select("count", *estimates)
+
+
 def quantiles(
     rows: DataFrame, value: Column, shares: Sequence[float], group: Column | None = None, copies: Column | None = None
 ) -> dict[Any, list[float]]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import stages
 from tillwise.functions.dates import elapsed_days, month_end
 from tillwise.operators.joins import lookup
-from tillwise.operators.quantiles import SKETCH_ACCURACY, quantiles
+from tillwise.operators.quantiles import estimated_quantiles, quantiles
 from tillwise.operators.ranking import top_per_group, top_rows
 from tillwise.sources.scratch import materialize
 
@@ -198,17 +198,13 @@ def describe(customers: DataFrame, features: Sequence[str] = RFM_FEATURES) -> Da
 
 def estimated_quartiles(customers: DataFrame, features: Sequence[str] = RFM_FEATURES) -> DataFrame:
     """The quartiles of each feature from fixed-size sketches, in a single pass."""
-    shares = [pct / 100 for pct in QUARTILES]
-    sketched = customers.agg(
-        F.count("*").alias("customers"),
-        *[F.percentile_approx(F.col(name).cast("double"), shares, SKETCH_ACCURACY).alias(name) for name in features],
-    )
+    sketched = estimated_quantiles(customers, features, [pct / 100 for pct in QUARTILES])
     rows = [
-        {"feature": F.lit(name), "pct": F.lit(pct), "customers": F.col("customers"), "estimate": F.col(name)[index]}
+        {"feature": F.lit(name), "pct": F.lit(pct), "customers": F.col("count"), "estimate": F.col(name)[index]}
         for name in features
         for index, pct in enumerate(QUARTILES)
     ]
-    return sketched.where(F.col("customers") > 0).select(F.inline(_array_of(rows)))
+    return sketched.select(F.inline(_array_of(rows)))
 
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
