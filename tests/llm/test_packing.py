@@ -22,7 +22,7 @@ def tokenizers():
     return [packing.TextTokenizer(tokenizer_file(PACKING_VOCABULARY), by_words) for by_words in (True, False)]
 
 
-@given(st.lists(st.text(st.characters(codec="utf-8")) | st.text(" \n\x0b\xa0\x1c\N{COMBINING CARON}'sSΣJe1!.,")))
+@given(st.lists(st.text(st.characters(codec="utf-8")) | st.text(" \n\x01\x0b\xa0\x1c\N{COMBINING CARON}'sSΣJe1!.,")))
 @settings(deadline=None, database=None)
 def test_encoding_by_words_changes_no_id(tokenizers, texts):
     by_words, whole = (tokenizer.encode(pa.array(texts, pa.string())) for tokenizer in tokenizers)

@@ -8,6 +8,7 @@ corpus's mix of lengths, and every group is packed by itself, longest piece firs
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import Literal
 
@@ -26,6 +27,10 @@ from tillwise.sources.scratch import materialize
 
 PIECES_PER_GROUP = 8192
 WORDS_PER_CALL = 256
+# A word of its own that marks where each real one ends when many are encoded in one call.
+WORD_END = b" \x01 "
+# The larger a portion, the more of its words are repeats that need no work of their own.
+PORTION_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -60,24 +65,33 @@ class TextTokenizer:
         self._tokenizer, self._by_words, self._cache = Tokenizer.from_file(str(path)), by_words, IdCache()
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        marker = self._tokenizer.encode(WORD_END.decode(), add_special_tokens=False).ids
+        self._word_end = marker[0] if len(marker) == 1 else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if self._by_words:
             return ids_by_parts(_words(texts), self._remembered)
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings], pa.binary())
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
 
     def _remembered(self, words: pa.Array) -> pa.Array:
-        return pa.array(self._cache.ids(words.cast(pa.binary()).to_pylist(), self._word_ids), pa.binary())
+        words = words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        return pa.array(self._cache.ids(words, self._word_ids), pa.binary())
 
     def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Where a word itself yields the marker's id, the words of that call are encoded one by one."""
         found = []
         for start in range(0, len(words), WORDS_PER_CALL):
-            some = [word.decode() for word in words[start : start + WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            found += binary_rows(np.array(encoding.ids, TOKEN_ID), offsets_of(counts)).to_pylist()
+            some = words[start : start + WORDS_PER_CALL]
+            ids = self._ids((WORD_END.join(some) + WORD_END).decode())
+            ends = np.flatnonzero(ids == self._word_end).tolist()
+            if len(ends) == len(some):
+                found += [ids[before + 1 : end].tobytes() for before, end in pairwise([-1, *ends])]
+            else:
+                found += [self._ids(word.decode()).tobytes() for word in some]
         return found
 
 
@@ -106,7 +120,7 @@ def token_pieces(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, longest
         }
 
     columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_portions(one_per_id(docs.select(doc_id(), whole_text())), cut, columns)
+    return map_portions(one_per_id(docs.select(doc_id(), whole_text())), cut, columns, portion_bytes=PORTION_BYTES)
 
 
 def pack(pieces: DataFrame, limits: SequenceLimits = SequenceLimits()) -> DataFrame:
