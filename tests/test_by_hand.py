@@ -60,6 +60,12 @@ def run(spark, tmp_path_factory):
     write_table(folder, "rec_requests", REQUESTS)
     write_table(folder, "campaign_targets", [{"customer_id": 3}, {"customer_id": 99}])
     write_table(folder, "product_catalog", [{"stock_code": code, "department": code} for code in "ABCDWXYZ"])
+    shown = [("x", 1, "BCD"), ("x", 1, "AZ"), ("x", 3, "EDA"), ("x", 99, "A"), ("y", 1, "")]
+    served = [
+        {"list_id": number, "recommender": name, "customer_id": buyer, "stock_codes": list(codes)}
+        for number, (name, buyer, codes) in enumerate(shown)
+    ]
+    write_table(folder, "served_lists", served)
     fed = [(1, "C", "91"), (4, "G", "92"), (4, "G", "93"), (4, "G", "94")]
     sent = {"invoice_date": datetime(2025, 1, 1), "sent_at": datetime(2025, 1, 1)}
     messages = [line(customer_id=buyer, stock_code=code, invoice_no=no, message_id=int(no)) for buyer, code, no in fed]
@@ -134,6 +140,20 @@ def test_rules_rank_by_confidence_then_lift_then_text(run):
     assert rows_of(run("rule_recommendations")) == expected
 
 
+def test_a_higher_confidence_leaves_fewer_rules(run):
+    """One basket in sixteen meets every support. Customers 1, 2 and 5 start from A."""
+    by_confidence = [(30, 11, 8, 3, 3), (50, 11, 6, 3, 3), (70, 11, 2, 2, 3)]
+    assert rows_of(run("rule_threshold_sweep")) == [(support, *row) for support in (5, 10, 30) for row in by_confidence]
+
+
+def test_outside_recommenders_are_judged_by_their_last_lists(run):
+    """Customer 1 owns one of the last list and four products in all. Customer 3 owns two and no more."""
+    assert rows_of(run("compare_recommenders")) == [
+        pytest.approx(("x", 2, 2 / 7, 0.3, 0.625, 0.42, 0.1, 0.375, 0.14)),
+        ("y", 0, 0.0, 0.0, 0.0, 0.0, None, None, None),
+    ]
+
+
 def test_look_alikes_pass_on_what_the_customer_lacks(run):
     assert rows_of(run("user_based_recommendations")) == [(3, 1, "A", 3), (3, 2, "B", 2), (3, 3, "C", 1)]
 

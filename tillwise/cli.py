@@ -24,6 +24,7 @@ _OPTION_HELP = {
     "customers_dir": "a stored customer table, such as OUTPUT/customer_features",
     "report_dir": "folder for the CSV exports (default: reports/ in the output folder)",
     "customer_ids": "the customers to look up",
+    "tokenizer_dir": "folder with the vocabulary files (default: the variable TOKENIZER_DIR)",
     "longest": "the longest list that is stored and served",
     "top_n": "length of each list",
     "k": "how many leading entries of a list are scored",

@@ -38,6 +38,7 @@ from tillwise.sources.scratch import materialize
 # An axis with more entries than this is cut up, unless it is one of the widest and is treated as a hub.
 WIDE_AXIS = 2048
 MOST_HUBS = 32
+# How many estimated neighbours are scored exactly for each place on a list.
 CANDIDATES_PER_PLACE = 2
 # What one task of step 1 gets: entries bound its memory, and terms (single multiplications) its time.
 ENTRIES_PER_BLOCK = 4_000_000
@@ -138,7 +139,8 @@ def vector_sizes(entries: DataFrame) -> DataFrame:
 
 def unit_weights(entries: DataFrame, sizes: DataFrame) -> DataFrame:
     """The entries with their vector's ``sizes`` and the ``weight`` that scales it to length 1."""
-    sized = lookup(entries, sizes, ["vector"], spread_by=["axis"], how="inner")
+    sizes = materialize(sizes)
+    sized = lookup(entries, sizes, ["vector"], ["axis"], "inner", counts=sizes.withColumnRenamed("size", "count"))
     return sized.withColumn("weight", F.expr("amount / length")).drop("amount", "length")
 
 

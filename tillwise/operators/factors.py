@@ -19,6 +19,7 @@ from tillwise.operators import inner_products, kernels
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N, top_per_group
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import literal_table
 
 RANK = 16
 ITERATIONS = 5
@@ -29,6 +30,9 @@ CELLS_PER_BLOCK = 100_000
 
 def factor_recommendations(matrix: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each customer's highest-scoring products among those they have not bought."""
+    if matrix.isEmpty():
+        columns = "customer_id bigint, rec_rank int, stock_code string, score double"
+        return literal_table(matrix.sparkSession, [], columns)
     return best_by_factors(*learn_factors(matrix), matrix, top_n)
 
 

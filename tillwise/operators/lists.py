@@ -94,7 +94,7 @@ def serve(asking: DataFrame, stock: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Add the ``products`` asked for, or if ``is_fallback`` the overall list; empty if nothing was ever sold."""
     own = attach(asking, stock, F.col("source"), F.col("list_key"), ids)
     own = own.withColumnsRenamed({"source": "own_source", "products": "own"}).withColumn("is_fallback", F.isnull("own"))
-    both = attach(own, stock, F.lit(OVERALL), F.when(F.col("is_fallback"), ""), ids)
+    both = attach(own, stock.where(F.col("source") == OVERALL), F.lit(OVERALL), F.when(F.col("is_fallback"), ""), ids)
     answer = {"source": F.col("own_source"), "products": F.coalesce("own", "products", F.array())}
     return both.withColumns(answer).drop("own_source", "own")
 
