@@ -99,10 +99,10 @@ def test_all_copies_of_words_go(spark):
 )
 def test_a_passage_too_common_for_one_shard_takes_more_rounds(spark, monkeypatch, remove, length, brute_force):
     corpus = numbered(*[f"{prose(n, 8)} {prose(1, 20)} {prose(n // 2, 8, 'cc')}" for n in range(200)])
-    judged, rounds = repeats._judged, []
+    compared, rounds = repeats._compared, []
     monkeypatch.setattr(repeats, "SHARD_BYTES", 1000)
     monkeypatch.setattr(repeats, "BYTES_PER_SALT", 1000)
-    monkeypatch.setattr(repeats, "_judged", lambda *arguments: rounds.append(1) or judged(*arguments))
+    monkeypatch.setattr(repeats, "_compared", lambda *arguments: rounds.append(1) or compared(*arguments))
     result = remove(documents(spark, corpus), length)
     assert by_id(result, *result.columns[1:]) == brute_force(corpus, length)
     assert len(rounds) > 2

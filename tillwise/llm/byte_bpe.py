@@ -27,7 +27,7 @@ from tillwise.llm.documents import doc_id, map_portions, per_worker, whole_text
 from tillwise.llm.perfect_hash import PerfectHash
 from tillwise.llm.token_ids import TOKEN_ID, IdCache, ids_by_parts
 
-# The pre-tokenizer of GPT-2: contractions, then letters, digits or symbols with their leading space.
+# The pre-tokenizer of GPT-2: English endings, then letters, digits or symbols with their leading space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 

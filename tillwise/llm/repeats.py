@@ -49,7 +49,10 @@ WINDOWS_PER_STEP = 1 << 16
 
 
 class Units(NamedTuple):
-    """Some texts as one sequence of units."""
+    """Some texts as one sequence of units, in which each text begins at its offset.
+
+    ``byte_span`` turns the starts and ends of stretches of units into places in the texts' joined bytes.
+    """
 
     symbols: np.ndarray
     offsets: np.ndarray
@@ -80,9 +83,9 @@ def with_repeats(texts: DataFrame, method: WindowMethod, spare_first: bool) -> D
     fragments, found = texts.withColumn("origin", F.lit(0)), []
     while not found or not fragments.isEmpty():
         wanted = result_of(texts.sparkSession, partial(_shared_pieces, fragments, method, len(found)))
-        verdicts = materialize(_judged(fragments, wanted, method, spare_first))
-        found.append(verdicts.where(F.isnotnull("end")).select("doc_id", "start", "end"))
-        fragments = verdicts.where(F.isnull("end")).select("doc_id", F.col("start").alias("origin"), "text")
+        outcomes = materialize(_compared(fragments, wanted, method, spare_first))
+        found.append(outcomes.where(F.isnotnull("end")).select("doc_id", "start", "end"))
+        fragments = outcomes.where(F.isnull("end")).select("doc_id", F.col("start").alias("origin"), "text")
     spans = F.collect_list(F.struct("start", "end")).alias("repeats")
     return texts.join(reduce(DataFrame.union, found).groupBy("doc_id").agg(spans), "doc_id", "left")
 
@@ -151,13 +154,13 @@ def _pieces_from(low: int, units: Units, method: WindowMethod, round_number: int
     return np.stack([row[heads], first[heads], stop[heads + sightings - 1], sightings, anchor[heads]])
 
 
-def _judged(fragments: DataFrame, wanted: DataFrame, method: WindowMethod, spare_first: bool) -> DataFrame:
+def _compared(fragments: DataFrame, wanted: DataFrame, method: WindowMethod, spare_first: bool) -> DataFrame:
     """Repeated stretches as ``(doc_id, start, end)``, and pieces for the next round as ``(doc_id, start, text)``."""
     shards = (wanted.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
     bundle = "key bigint, salted boolean, text binary, doc_id array<bigint>, start array<int>"
     bundles = map_portions(fragments.join(wanted, ["doc_id", "origin"]), partial(_bundled, shards), bundle)
-    verdict = "doc_id bigint, start int, end int, text binary"
-    return bundles.groupBy("key").applyInArrow(lambda shard: _judge(shard, method, spare_first), verdict)
+    outcome = "doc_id bigint, start int, end int, text binary"
+    return bundles.groupBy("key").applyInArrow(lambda shard: _compare(shard, method, spare_first), outcome)
 
 
 def _bundled(shards: int, fragments: pa.RecordBatch) -> dict:
@@ -177,7 +180,7 @@ def _bundled(shards: int, fragments: pa.RecordBatch) -> dict:
     return {name: grouped[name if name in shared else f"{name}_list"].combine_chunks() for name in shared | own}
 
 
-def _judge(bundles: pa.Table, method: WindowMethod, spare_first: bool) -> pa.Table:
+def _compare(bundles: pa.Table, method: WindowMethod, spare_first: bool) -> pa.Table:
     """Identical pieces are classified once. In corpus order, a class's lowest window is its earliest."""
     copies = {name: pc.list_flatten(bundles[name]) for name in ("doc_id", "start")}
     shard = pa.table(copies | {"bundle": pc.list_parent_indices(bundles["start"])})
