@@ -16,13 +16,15 @@ from tillwise.llm.packing import SequenceLimits
 from tillwise.llm.queries import PACKING_VOCABULARY
 from tillwise.llm.token_ids import tokenizer_file
 
+ALPHABETS = [st.characters(codec="utf-8"), packing.LATIN_LETTERS, " \n\x0b\xa0\x1c\N{COMBINING CARON}'sSΣJe1!.,"]
+
 
 @pytest.fixture(scope="module")
 def tokenizers():
     return [packing.TextTokenizer(tokenizer_file(PACKING_VOCABULARY), by_words) for by_words in (True, False)]
 
 
-@given(st.lists(st.text(st.characters(codec="utf-8")) | st.text(" \n\x01\x0b\xa0\x1c\N{COMBINING CARON}'sSΣJe1!.,")))
+@given(st.lists(st.one_of(*map(st.text, ALPHABETS))))
 @settings(deadline=None, database=None)
 def test_encoding_by_words_changes_no_id(tokenizers, texts):
     by_words, whole = (tokenizer.encode(pa.array(texts, pa.string())) for tokenizer in tokenizers)

@@ -7,8 +7,8 @@ corpus's mix of lengths, and every group is packed by itself, longest piece firs
 
 from __future__ import annotations
 
+import struct
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 from typing import Literal
 
@@ -26,9 +26,7 @@ from tillwise.llm.token_ids import TOKEN_ID, IdCache, ids_by_parts
 from tillwise.sources.scratch import materialize
 
 PIECES_PER_GROUP = 8192
-WORDS_PER_CALL = 256
-# A word of its own that marks where each real one ends when many are encoded in one call.
-WORD_END = b" \x01 "
+LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 # The larger a portion, the more of its words are repeats that need no work of their own.
 PORTION_BYTES = 4 << 20
 
@@ -65,8 +63,7 @@ class TextTokenizer:
         self._tokenizer, self._by_words, self._cache = Tokenizer.from_file(str(path)), by_words, IdCache()
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marker = self._tokenizer.encode(WORD_END.decode(), add_special_tokens=False).ids
-        self._word_end = marker[0] if len(marker) == 1 else None
+        self._spelling = self._letter_spelling() if by_words else {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
@@ -82,18 +79,28 @@ class TextTokenizer:
         return pa.array(self._cache.ids(words, self._word_ids), pa.binary())
 
     def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        """Where a word itself yields the marker's id, the words of that call are encoded one by one."""
-        found = []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            ids = self._ids((WORD_END.join(some) + WORD_END).decode())
-            ends = np.flatnonzero(ids == self._word_end).tolist()
-            if len(ends) == len(some):
-                found += [ids[before + 1 : end].tobytes() for before, end in pairwise([-1, *ends])]
+        """A word of Latin letters alone goes straight to the model, past the slower steps that come before."""
+        is_plain, tokenize, found = set(map(chr, self._spelling)).issuperset, self._tokenizer.model.tokenize, []
+        for word in map(bytes.decode, words):
+            if word and is_plain(word):
+                ids = [token.id for token in tokenize(word.translate(self._spelling))]
+                found.append(struct.pack(f"<{len(ids)}I", *ids))
             else:
-                found += [self._ids(word.decode()).tobytes() for word in some]
+                found.append(self._ids(word).tobytes())
         return found
 
+    def _letter_spelling(self) -> dict[int, str]:
+        """What those steps make of each letter. It is empty if a word of all the letters comes out otherwise."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            normalised = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalised)]
+
+        spelling = {ord(letter): own[0] for letter in LATIN_LETTERS if len(own := pieces(letter)) == 1}
+        probe = "".join(map(chr, spelling))
+        return spelling if pieces(probe) == [probe.translate(spelling)] else {}
+
 
 def token_pieces(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, longest: int = 4096) -> DataFrame:
     """Each document's ids and then ``end_id``, cut only where they exceed ``longest``.
