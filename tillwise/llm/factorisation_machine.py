@@ -60,7 +60,8 @@ def fit(examples: DataFrame, n_features: int, training: Training = Training()) -
     if not shards:
         return np.zeros(shape, np.float32)
     model = np.random.default_rng(training.seed).normal(0, 0.01, shape).astype(np.float32)
-    dealt = examples.withColumn("shard", F.pmod(F.hash("key"), F.lit(shards))).groupBy("shard")
+    dealt = examples.withColumn("shard", F.pmod(F.hash("key"), F.lit(shards)))
+    dealt = dealt.repartitionById(shards, "shard").groupBy("shard")
     for round_number in range(training.rounds):
         current = examples.sparkSession.sparkContext.broadcast(model)
 
