@@ -62,10 +62,15 @@ def salted_join(
 
 
 def with_keys_of(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` whose keys are in ``batch``, without shuffling the rest.
+    """The rows of ``history`` whose keys are in ``batch``, without shuffling the rest."""
+    return sifted(history, batch, keys).join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
-    The history is sifted where it is read, through a Bloom filter of the batch's keys. The filter has
-    at most ``FILTER_WORDS`` words, so a larger batch only lets more rows through to the exact join.
+
+def sifted(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose keys are in ``batch`` and a few others, picked where they are read.
+
+    The Bloom filter of the batch's keys has at most ``FILTER_WORDS`` words, so a larger batch only lets
+    more of the others through.
     """
     typed_keys = ", ".join(f"CAST({key} AS {dict(history.dtypes)[key]})" for key in keys)
     lot = f"xxhash64({typed_keys})"
@@ -73,7 +78,7 @@ def with_keys_of(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({lot}, {skip}) & 63))" for skip in (32, 40, 48)))
     words = F.broadcast(batch.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
     may_match = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-    return history.join(words, may_match, "left_semi").join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return history.join(words, may_match, "left_semi")
 
 
 def _is_small(table: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_end
 from tillwise.operators import cleaning, collaborative, customers, reports
 from tillwise.operators.collaborative import CELL
-from tillwise.operators.joins import lookup, with_keys_of
+from tillwise.operators.joins import lookup, sifted
 from tillwise.sources import scratch
 from tillwise.sources.batched import AppendTable, KeyedTable
 from tillwise.sources.schemas import CLEAN_TRANSACTIONS
@@ -55,7 +55,7 @@ class MergedTable(ABC):
                 self.result.upsert(self._changed_by(lines, batch_id), batch_id)
 
     def _unseen(self, feed: DataFrame) -> DataFrame:
-        seen = with_keys_of(self.log.read(self._committed()), feed, ["message_id"])
+        seen = sifted(self.log.read(self._committed()), feed, ["message_id"])
         return cleaning.valid_messages(feed).join(seen, "message_id", "left_anti")
 
     def _committed(self) -> int:
