@@ -1,14 +1,20 @@
 """The queries and the pipeline on the given tables."""
 
+from hashlib import sha256
+from zlib import crc32
+
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, documents, prose
 from tests.support import SLOW_NODES, assert_same_rows, plan_text, stated
 from tillwise import statements
 from tillwise.catalog import jobs_in
 from tillwise.llm import queries, secret_scan
+from tillwise.llm.byte_bpe import ByteBpe
 from tillwise.llm.documents import read_corpus_table
+from tillwise.llm.token_ids import tokenizer_file
 from tillwise.sources.store import Store
 
 STATED_QUERIES = {name: query for name, query in jobs_in(queries).items() if name in statements.names()}
@@ -25,6 +31,30 @@ def test_no_step_of_the_native_operators_runs_python(spark, small_shop, written_
     assert not any(word in plan for plan in plans for word in ("Python", "Arrow", "Pandas", "RDD"))
 
 
+def test_the_digest_columns_are_those_of_the_operators_own_outputs(spark, tmp_path):
+    # The credential is made up for the test.
+    passage, secret = prose(1, 40)[:120], "é token: abcdef0123456789abcdef01"
+    texts = {1: None, 2: secret, 3: passage, 4: f"<{passage}>"}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(data):
+        return sha256(data.encode() if isinstance(data, str) else data).hexdigest()
+
+    def result(query, *columns):
+        return by_id(query(spark, str(tmp_path)), *columns)
+
+    ids = ByteBpe.from_file(tokenizer_file(queries.BYTE_VOCABULARY)).encode(pa.array([secret]))[0].as_py()
+    tokens = result(queries.token_round_trip, "n_tokens", "ids_sha256", "decoded_sha256")
+    assert (tokens[1], tokens[2]) == ((0, digest(""), digest("")), (len(ids) // 4, digest(ids), digest(secret)))
+
+    kept = result(queries.repeated_byte_strings, "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert (kept[3], kept[4]) == ((120, 0, 0, digest(passage)), (122, 120, 1, digest("<>")))
+
+    found, spans = result(queries.secret_findings, "n_assign", "n_hex", "base_sha256", "spans"), "assign:2:33,hex:9:33"
+    assert (found[1], found[2]) == ((0, 0, digest(""), ""), (1, 1, digest(spans), spans))
+    assert result(queries.packed_sequences, "length", "ids_crc32")[1] == (1, crc32(bytes([1, 0, 0, 0])))
+
+
 def test_held_out_quality_labels_are_predicted(spark, shop):
     labels = read_corpus_table(spark, shop, "labels")
     judged = queries.quality_scores(spark, shop).where("held_out").join(labels, "doc_id")
