@@ -16,7 +16,7 @@ from tillwise.sources.schemas import INPUT_TABLES
 def given_tables(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
+    return str(Path(os.environ["TEST_DATA_DIR"], name).absolute())
 
 
 @pytest.fixture(scope="session")
