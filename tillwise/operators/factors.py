@@ -1,21 +1,26 @@
 """Recommendations from latent factors, for matrices on which pairwise similarity costs too much.
 
 The factors come from alternating least squares on implicit feedback (Hu, Koren and Volinsky, 2008).
-MLlib's version gathers all buyers of a product in one task. Here a long row or column of the matrix
-is dealt over several, whose partial normal equations are added up before they are solved. The model
-is therefore the same however the work is divided.
+MLlib's version gathers all buyers of a product in one task. Here the customers are packed once into
+*tiles* of bounded size. In each iteration a tile receives the factors of its products, solves its
+customers, and sends on what they add to each product's normal equations. So factors travel once per
+tile and not once per purchase. A customer too long for that is dealt over several blocks, whose partial
+equations are added up likewise. The model is therefore the same however the work is divided.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import SEED, bucket, uniform
-from tillwise.operators import inner_products, kernels
+from tillwise.operators import factor_kernels, inner_products, kernels
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import DEFAULT_TOP_N, top_per_group
 from tillwise.sources.scratch import materialize
@@ -25,7 +30,10 @@ RANK = 16
 ITERATIONS = 5
 REGULARIZATION = 0.1
 CONFIDENCE_PER_PURCHASE = 4.0
+# A customer with more cells than a block holds is in no tile.
 CELLS_PER_BLOCK = 100_000
+CELLS_PER_TILE = 1_000_000
+PARTS_PER_SOLVER = 20_000
 
 
 def factor_recommendations(matrix: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -41,20 +49,26 @@ def learn_factors(matrix: DataFrame, rank: int = RANK, iterations: int = ITERATI
 
     Confidence grows with the logarithm of the quantity, so that bulk orders do not drown the rest.
     """
-    blocks = max(matrix.sparkSession.sparkContext.defaultParallelism, math.ceil(matrix.count() / CELLS_PER_BLOCK))
-    cells = matrix.withColumn("confidence", CONFIDENCE_PER_PURCHASE * F.log1p("quantity"))
-    for key, other in (("customer_id", "stock_code"), ("stock_code", "customer_id")):
-        salts = matrix.groupBy(key).agg(F.ceil(F.count("*") / CELLS_PER_BLOCK).alias("salts")).where("salts > 1")
-        block = bucket(blocks, key, F.pmod(F.xxhash64(other), F.col("salts")))
-        cells = lookup(cells, salts, [key], spread_by=[other]).withColumn(f"{key}_block", block).drop("salts")
-    cells = materialize(cells)
-
-    at_random = F.array(*[uniform("customer_id", F.lit(SEED + place)) - 0.5 for place in range(rank)])
-    customers = materialize(cells.select("customer_id").distinct().withColumn("features", at_random))
+    cells = matrix.withColumn("confidence", CONFIDENCE_PER_PURCHASE * F.log1p("quantity")).drop("quantity")
+    sizes, is_long = materialize(matrix.groupBy("customer_id").count()), F.col("count") > CELLS_PER_BLOCK
+    at_random = F.array(*[uniform("customer_id", F.lit(SEED + place)) - 0.5 for place in range(rank)]).alias("features")
+    long = materialize(sizes.where(is_long).select("customer_id", at_random))
+    long_cells = materialize(lookup(cells, long, ["customer_id"], ["stock_code"], "left_semi"))
+    blocks = math.ceil(long_cells.count() / CELLS_PER_BLOCK)
+    ordinary = lookup(cells, long, ["customer_id"], ["stock_code"], "left_anti")
+    tiles = _Tiles(ordinary, matrix.count(), sizes.where(~is_long).select("customer_id", at_random))
+    solvers = _tasks(matrix, (tiles.routes.count() + blocks * CELLS_PER_BLOCK) / PARTS_PER_SOLVER)
     for _ in range(iterations):
-        products = materialize(_refitted(cells, "stock_code", customers, rank, blocks))
-        customers = materialize(_refitted(cells, "customer_id", products, rank, blocks))
-    return customers, products
+        parts, gram = tiles.product_parts(solvers), np.zeros((rank, rank))
+        if blocks:
+            parts = parts.unionByName(_equations(long_cells, "stock_code", long, blocks), allowMissingColumns=True)
+            gram = _gram_matrix(long, rank)
+        products = materialize(_solved_products(parts, gram, solvers))
+        gram = _gram_matrix(products, rank)
+        tiles.refit(products, gram)
+        if blocks:
+            long = materialize(_solved_customers(_equations(long_cells, "customer_id", products, blocks), gram))
+    return materialize(tiles.customers().union(long)), products
 
 
 def best_by_factors(
@@ -68,19 +82,77 @@ def best_by_factors(
     return best.selectExpr("query AS customer_id", "rec_rank", "item AS stock_code", "score")
 
 
-def _refitted(cells: DataFrame, key: str, fixed: DataFrame, rank: int, blocks: int) -> DataFrame:
-    """The best ``features`` for each ``key``, given those of the other side."""
-    other, key_type, gram = fixed.columns[0], dict(cells.dtypes)[key], _gram_matrix(fixed, rank)
-    equations, solve, penalty = kernels.normal_equations, kernels.solved_factors, REGULARIZATION
+class _Tiles:
+    """The cells of ordinary customers at one row a tile, and the way to those customers' current factors."""
+
+    def __init__(self, cells: DataFrame, size: int, customers: DataFrame):
+        self._types, self._count = dict(cells.dtypes), _tasks(cells, size / CELLS_PER_TILE)
+        tile, pack = bucket(self._count, "customer_id"), factor_kernels.packed_tile
+        columns = f"tile int, cells binary, products array<{self._types['stock_code']}>"
+        by_tile = self._by_tile(cells.withColumn("tile", tile))
+        self._packed = materialize(by_tile.applyInArrow(lambda own: pack(own), columns))
+        self.routes = materialize(self._packed.select("tile", F.explode("products").alias("stock_code")))
+        self._given, self._customers_of = customers.withColumn("tile", tile), lambda _, given: given
+
+    def refit(self, products: DataFrame, gram: np.ndarray) -> None:
+        """Let the customers follow from these products. They are solved in the task that needs them."""
+        self._given = lookup(self.routes, products, ["stock_code"], spread_by=["tile"], how="inner")
+        self._customers_of = partial(factor_kernels.solved_customers, gram=gram, penalty=REGULARIZATION)
+
+    def customers(self) -> DataFrame:
+        """Each customer's ``features``."""
+        return self._mapped(lambda _, own: own, f"customer_id {self._types['customer_id']}, features array<double>")
+
+    def product_parts(self, solvers: int) -> DataFrame:
+        """What each tile adds to the products' least-squares problems."""
+        columns = "equations binary, confidence double, features array<double>, solver int"
+        parts = partial(factor_kernels.product_parts, solvers=solvers)
+        return self._mapped(parts, f"key {self._types['stock_code']}, {columns}")
+
+    def _mapped(self, step: Callable[[pa.RecordBatch, pa.Table], pa.Table], columns: str) -> DataFrame:
+        unpack, customers_of = factor_kernels.unpacked_tile, self._customers_of
+
+        def run(tile: pa.Table, given: pa.Table) -> pa.Table:
+            cells = unpack(tile)
+            return step(cells, customers_of(cells, given))
+
+        tiles = self._by_tile(self._packed.drop("products"))
+        return tiles.cogroup(self._by_tile(self._given)).applyInArrow(run, columns)
+
+    def _by_tile(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self._count, "tile").groupBy("tile")
+
+
+def _tasks(rows: DataFrame, needed: float) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(needed))
+
+
+def _equations(cells: DataFrame, key: str, fixed: DataFrame, blocks: int) -> DataFrame:
+    """Each ``key``'s normal equations in parts, given the ``features`` of the other side."""
+    other, equations = fixed.columns[0], kernels.normal_equations
     return (
         lookup(cells, fixed, [other], spread_by=[key], how="inner")
-        .selectExpr(f"{key} AS key", f"{key}_block AS block", "confidence", "features")
-        .groupBy("block")
-        .applyInArrow(lambda block: equations(block), f"key {key_type}, equations binary")
-        .withColumn("block", bucket(blocks, "key"))
+        .select(F.col(key).alias("key"), bucket(blocks, key, other).alias("block"), "confidence", "features")
         .groupBy("block")
-        .applyInArrow(lambda block: solve(block, gram, penalty), f"key {key_type}, features array<double>")
-        .toDF(key, "features")
+        .applyInArrow(lambda block: equations(block), f"key {dict(cells.dtypes)[key]}, equations binary")
+    )
+
+
+def _solved_customers(parts: DataFrame, gram: np.ndarray) -> DataFrame:
+    solve, penalty = kernels.solved_factors, REGULARIZATION
+    columns = f"key {dict(parts.dtypes)['key']}, features array<double>"
+    solved = parts.groupBy("key").applyInArrow(lambda own: solve(own, gram, penalty), columns)
+    return solved.toDF("customer_id", "features")
+
+
+def _solved_products(parts: DataFrame, gram: np.ndarray, solvers: int) -> DataFrame:
+    solve, penalty, key_type = factor_kernels.solved_products, REGULARIZATION, dict(parts.dtypes)["key"]
+    return (
+        parts.withColumn("solver", F.coalesce("solver", bucket(solvers, "key")))
+        .repartitionById(solvers, "solver")
+        .groupBy("solver")
+        .applyInArrow(lambda own: solve(own, gram, penalty), f"key {key_type}, features array<double>")
+        .toDF("stock_code", "features")
     )
 
 
