@@ -32,3 +32,18 @@ def test_a_block_takes_few_bytes_an_entry_and_loses_no_term(lists, sampled):
         tracemalloc.stop()
     assert total == AXES * WIDTH * (WIDTH - 1) / (4 if lists else 8)
     assert peak < 64 * AXES * WIDTH
+
+
+@pytest.mark.parametrize("sampled", [False, True])
+def test_an_entry_is_held_once_for_both_of_its_roles(sampled, monkeypatch):
+    monkeypatch.setattr(kernels, "TERMS_PER_STEP", 8192)
+    # The first call imports modules, which are not the block's memory.
+    next(kernels.block_stripes(batches(sampled), True))
+    tracemalloc.start()
+    try:
+        stripes = sum(map(len, kernels.block_stripes(batches(sampled), True)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert stripes == 1 + 7 * (WIDTH - 1)
+    assert peak < 32 * AXES * WIDTH
