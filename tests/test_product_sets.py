@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import plan_text, rows_of
 from tillwise.operators import customers
 
 
@@ -38,3 +38,12 @@ def test_products_are_counted_in_bounded_sets_and_not_shuffled_one_by_one(lines,
     assert rows_of(counted) == rows_of(lines.groupBy("customer_id").agg(F.count_distinct("stock_code")))
     sizes = lines.groupBy("customer_id").agg(F.count("*").alias("line_count"))
     assert customers._product_sets(lines, sizes, ["customer_id"]).where("size(products) > 100").isEmpty()
+
+
+def test_the_facts_name_every_product_once_without_shuffling_them_one_by_one(lines):
+    facts = customers.customer_facts(lines)
+    assert not shuffles_single_products(plan_text(facts))
+    bought = lines.where("stock_code IS NOT NULL").select("customer_id", "stock_code").distinct()
+    assert rows_of(facts.where("stock_code IS NOT NULL").select(*bought.columns)) == rows_of(bought)
+    from_facts = customers.features_from_totals(customers.customer_totals(facts))
+    assert rows_of(from_facts) == rows_of(customers.customer_features(lines))
