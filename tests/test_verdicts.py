@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import SMALL_MODELS, rows_of
 from tillwise.operators import model_evaluation, tree_kernels
 from tillwise.operators.classifiers import FOREST, Experiment, ModelSettings
+from tillwise.plans.prediction.jobs import saved_model_review
 
 
 @pytest.fixture
@@ -33,3 +34,9 @@ def test_comparing_models_stops_asking_trees_once_a_verdict_is_certain(spark, fu
     assert comparison.where(comparison.model == FOREST).first()["test_size"] == 100
     for model in models:
         assert rows_of(model.predict(customers)) == rows_of(model.score(customers).drop("probability"))
+
+
+def test_a_review_stops_asking_trees_once_a_verdict_is_certain(spark, odd_shop, full_walks):
+    review = saved_model_review(spark, odd_shop, settings=SMALL_MODELS).collect()
+    assert review[0]["customers"] > 0 and sum(row["importance"] for row in review) == pytest.approx(1)
+    assert full_walks.value == 0
