@@ -3,8 +3,9 @@
 import pytest
 
 from tests.shuffles import shuffled_bytes
-from tests.support import rows_of
+from tests.support import SMALL_MODELS, rows_of
 from tillwise.operators import customers
+from tillwise.plans.runs.jobs import full_analytics_run
 from tillwise.plans.sales import Sales
 from tillwise.sources.scratch import materialize
 
@@ -37,3 +38,9 @@ def test_a_job_with_a_purchase_matrix_does_not_gather_the_products_again(spark,
     alone, many = with_shuffled_bytes(spark, lambda: customers.customer_features(lines))
     assert shared == alone and len(shared) == 20
     assert few < many / 10
+
+
+def test_a_whole_run_counts_the_products_in_its_purchase_matrix(spark, empty_shop, written_plans):
+    assert full_analytics_run(spark, empty_shop, settings=SMALL_MODELS).count() == 12
+    [counting] = [plan for plan in written_plans.values() if "AS unique_products" in plan and "Aggregate" in plan]
+    assert "stock_code" not in counting
